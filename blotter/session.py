@@ -1,0 +1,26 @@
+"""Helpers that let the jobs run in any session, without set-up and without changing it."""
+
+import sys
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of the defaults that the session has not set itself."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with their tasks, so executors need not import them."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

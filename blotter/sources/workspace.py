@@ -1,0 +1,32 @@
+"""Scratch space that outlives any executor, in the folder named by ``spark.checkpoint.dir``."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from blotter.sources import filesystem
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="blotter-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def output_folder(spark: SparkSession, requested: str | None = None) -> str:
+    """The folder the caller asked for, or else a new one inside the shared folder."""
+    return str(requested or filesystem.join(shared_folder(spark), f"blotter-{uuid4().hex}"))
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, cutting their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
