@@ -1,8 +1,8 @@
 """Reading the export's ``MM/dd/yyyy hh:mm:ss AM`` time stamps.
 
 One anchored pattern checks both shape and calendar, after which every part sits at a fixed offset.
-That is several times cheaper than a formatter, raises no exception per bad row, and depends
-neither on the session's time zone nor on its parser policy.
+That is cheaper than a formatter, raises no exception per bad row, and depends neither on the
+session's time zone nor on its parser policy.
 """
 
 from pyspark.sql import Column

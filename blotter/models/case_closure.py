@@ -1,7 +1,7 @@
 """Which cases get closed? Logistic regression on what a report says when it is filed."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,49 +9,70 @@ from pyspark.sql import functions as F
 from blotter.functions import rules
 from blotter.functions.dates import stamp_date
 from blotter.functions.text import tokens
+from blotter.operators.summaries import with_weights
 from blotter.schemas import INCIDENT_TABLES
 from blotter.sources.tables import read_table
+from blotter.sources.workspace import checkpoint
 
-# Traits are hashed, so the model's size is fixed and unseen values need no special care.
-HASHED_FEATURES = 2**15
+# Rarer terms are left out of the vocabulary, which also has a fixed greatest size.
+MIN_CASES_PER_TERM = 20
+MAX_TERMS = 20_000
 
 # The prior on every weight is normal with this precision. It tames rare method codes when there
 # are few cases and fades as the cases grow.
-PRIOR_PRECISION = 20.0
+PRIOR_PRECISION = 8.0
+
+# Log loss on held-out years stops improving after about this many passes.
+MAX_ITERATIONS = 12
 
-MAX_ITERATIONS = 25
 LEAST_PROBABILITY = 1e-6
 
+_TRAITS = ("crm_cd_desc", "area", "premis_desc", "delay")
+
+
+def _with_delay(incidents: DataFrame) -> DataFrame:
+    """Add the order of magnitude of the days between an incident and its report."""
+    days = F.datediff(stamp_date(F.col("date_rptd")), stamp_date(F.col("date_occ")))
+    return incidents.withColumn("delay", F.floor(F.log2(days + 1)))
+
 
-def with_features(incidents: DataFrame) -> DataFrame:
-    """Add a sparse ``features`` vector of offence, area, premises, reporting delay and codes."""
-    days_late = F.datediff(stamp_date(F.col("date_rptd")), stamp_date(F.col("date_occ")))
-    traits = {
-        "offence": F.col("crm_cd_desc"),
-        "area": F.col("area"),
-        "premises": F.col("premis_desc"),
-        "delay": F.floor(F.log2(days_late + 1)),
-    }
-    # A named trait contains a space, so it cannot be mistaken for a method code.
-    named = (F.concat_ws("", F.lit(f"{name} "), value.cast("string")) for name, value in traits.items())
-    terms = F.concat(F.array(*named), tokens(F.col("mocodes")))
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    return hasher.transform(incidents.withColumn("terms", terms)).drop("terms")
+def _with_terms(cases: DataFrame) -> DataFrame:
+    """Add the traits and method codes as ``terms``. A space tells a trait from a code."""
+    named = (F.concat_ws("", F.lit(f"{name} "), F.col(name).cast("string")) for name in _TRAITS)
+    return cases.withColumn("terms", F.array_union(F.array(*named), tokens(F.col("mocodes"))))
+
+
+def _encoder(examples: DataFrame) -> CountVectorizerModel | None:
+    """One feature for each common term, or None if no term is common."""
+    terms = examples.select(F.explode("terms").alias("term"), "weight")
+    uses = terms.groupBy("term").agg(F.sum("weight").alias("cases"))
+    common = uses.where(F.col("cases") >= MIN_CASES_PER_TERM).orderBy(F.desc("cases"), "term")
+    vocabulary = [row.term for row in common.take(MAX_TERMS)]
+    if not vocabulary:
+        return None
+    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
 
 
 def score_cases(training: DataFrame, cases: DataFrame) -> DataFrame:
-    """Learn from the outcomes of ``training`` and add each case's ``probability`` of closing."""
-    [(total, closed)] = training.agg(F.count("*"), F.count_if(rules.is_closed())).collect()
-    if closed in (0, total):
-        return cases.withColumn("probability", F.lit((closed + 1) / (total + 2)))
+    """Learn from the outcomes of ``training`` and add each case's ``probability`` of closing.
+
+    The inputs are offence, area, premises, reporting delay and method codes. Training cases that
+    agree in all of them are merged into one weighted example.
+    """
+    labelled = _with_delay(training).withColumn("label", rules.is_closed().cast("int"))
+    examples = _with_terms(checkpoint(with_weights(labelled, *_TRAITS, "mocodes", "label")))
+    outcomes = dict(examples.groupBy("label").sum("weight").collect())
+    total, encoder = sum(outcomes.values()), _encoder(examples)
+    if len(outcomes) < 2 or encoder is None:
+        return cases.withColumn("probability", F.lit((outcomes.get(1, 0) + 1) / (total + 2)))
     learner = LogisticRegression(
+        weightCol="weight",
         regParam=PRIOR_PRECISION / total,
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=1e-4,
     )
-    labelled = with_features(training).withColumn("label", rules.is_closed().cast("double"))
-    scored = learner.fit(labelled).transform(with_features(cases))
+    model = learner.fit(encoder.transform(examples))
+    scored = model.transform(encoder.transform(_with_terms(_with_delay(cases))))
     chance = F.get(vector_to_array("probability"), 1)
     bounded = F.greatest(F.lit(LEAST_PROBABILITY), F.least(F.lit(1 - LEAST_PROBABILITY), chance))
     return scored.select(*cases.columns, bounded.alias("probability"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.text import tokens
 from blotter.operators.dictionary import with_listed_tokens
 from blotter.operators.joins import broadcast_if_small
+from blotter.operators.summaries import with_weights
 from blotter.sources.tables import stack
 from blotter.sources.workspace import checkpoint
 
@@ -15,8 +16,8 @@ def _weighted_texts(rows: DataFrame, text: str) -> tuple[DataFrame, int]:
 
     A text is expanded once however often it is repeated.
     """
-    filled = rows.where(F.col(text).rlike(r"\S")).groupBy(F.col(text).alias("text"))
-    texts = checkpoint(filled.agg(F.count("*").alias("weight")))
+    filled = rows.where(F.col(text).rlike(r"\S")).select(F.col(text).alias("text"))
+    texts = checkpoint(with_weights(filled, "text"))
     [(total,)] = texts.agg(F.sum("weight")).collect()
     return texts, total or 0
 

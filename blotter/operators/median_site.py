@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_KM, bearing, haversine_km, unit_vector
 from blotter.operators.joins import broadcast_if_small
+from blotter.operators.sphere import unit_vectors
+from blotter.operators.summaries import with_weights
 from blotter.session import ship_with_tasks
 from blotter.sources.tables import stack
 from blotter.sources.workspace import checkpoint
 
 ship_with_tasks(__name__)
 
-# Bins are 4% of their distance wide and deep, which allows for about 120,000 of them on Earth.
-_BIN_WIDTH = 0.04
+# Bins are 5% of their distance wide and deep, which allows for fewer than 80,000 on Earth.
+_BIN_WIDTH = 0.05
 _INNERMOST_KM = 1e-9
 
 _MAX_PASSES = 30
@@ -42,7 +44,7 @@ def median_sites(points: DataFrame, group: str, tolerance: float = 5e-4) -> Data
     within 90 degrees of each other. The mean exceeds the least possible one by at most
     ``tolerance`` times it.
     """
-    places = checkpoint(points.groupBy(group, "lat", "lon").agg(F.count("*").alias("weight")))
+    places = checkpoint(with_weights(points, group, "lat", "lon"))
     sites = checkpoint(_centres(places, group))
     site = [group, "site_lat", "site_lon"]
     schema = f"{sites.schema.toDDL()}, {_VERDICT}"
@@ -86,8 +88,7 @@ def _bin_around_sites(places: DataFrame, site: list[str]) -> DataFrame:
 
 def _judge_site(site: tuple, bins: pd.DataFrame) -> pd.DataFrame:
     """The exact mean at one group's site, a lower bound on the best mean, and a better site."""
-    north, east = np.radians(site[1:])
-    start = np.array([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+    start = unit_vectors(*site[1:])
     sums = bins[["x", "y", "z"]].to_numpy()
     lengths = np.linalg.norm(sums, axis=1)
     points = bins["points"].sum()

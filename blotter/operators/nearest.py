@@ -1,62 +1,110 @@
-"""Giving points to their nearest site, and moving sites towards their points."""
+"""Giving points to their nearest site, and moving sites towards their points.
+
+Points have finite ``lat`` and ``lon``; sites have a bigint ``site_id`` and finite ``site_lat`` and
+``site_lon``. Ties go to the lowest id. Up to ``shipped_limit`` sites travel with the tasks and are
+compared with whole Arrow batches of points; more are searched on a grid.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import EARTH_RADIUS_KM, unit_vector
+from blotter.functions.geo import EARTH_RADIUS_KM
 from blotter.operators.joins import collect_if_few
 from blotter.operators.proximity import join_within
+from blotter.operators.sphere import nearest_index
+from blotter.operators.summaries import with_weights
 from blotter.sources.tables import stack
 from blotter.sources.workspace import checkpoint
 
-INLINE_LIMIT = 256
+Batches = Iterator[pa.RecordBatch]
 
-# Distances this close on the unit sphere (0.03 micrometres on Earth) differ by rounding only.
-_TIE = 5e-15
+SHIPPED_LIMIT = 1_000
 
+_SITE = ("site_id", "site_lat", "site_lon")
 _FIRST_SEARCH_KM = 0.5
 
 
 def with_nearest_site(
-    points: DataFrame, sites: DataFrame, inline_limit: int = INLINE_LIMIT
+    points: DataFrame, sites: DataFrame, shipped_limit: int = SHIPPED_LIMIT
 ) -> DataFrame:
-    """Add the ``site_id`` of each point's nearest site; ties go to the lowest id.
-
-    Points have finite ``lat`` and ``lon``; sites have a bigint ``site_id`` and finite ``site_lat``
-    and ``site_lon``. Without sites there are no rows. Up to ``inline_limit`` sites become one
-    expression that is evaluated during the scan; more are searched on a grid.
-    """
-    sites = sites.select("site_id", "site_lat", "site_lon")
-    few = collect_if_few(sites, inline_limit)
+    """Add the ``site_id`` of each point's nearest site. Without sites there are no rows."""
+    few = collect_if_few(sites.select(*_SITE), shipped_limit)
     if few is None:
-        return _by_widening_search(points, sites)
+        return _by_widening_search(points, sites.select(*_SITE))
     if not few:
         return points.withColumn("site_id", F.lit(None).cast("bigint")).where(F.lit(False))
-    return _by_expression(points, sorted(few))
+    ids, *positions = _site_arrays(few)
+
+    def nearest(lat: pa.Array, lon: pa.Array) -> pa.Array:
+        return pa.array(ids[nearest_index(lat.to_numpy(), lon.to_numpy(), *positions)])
+
+    # Declared non-deterministic so that a join on the result does not evaluate it a second time.
+    choose = F.arrow_udf(nearest, "bigint").asNondeterministic()
+    return points.withColumn("site_id", choose("lat", "lon"))
+
+
+def relocate_sites(
+    points: DataFrame, sites: DataFrame, iterations: int, shipped_limit: int = SHIPPED_LIMIT
+) -> DataFrame:
+    """Lloyd's algorithm: repeatedly move every site to the mean of the points nearest to it.
+
+    Returns the moved sites with the number of ``points`` they were last given; a site without
+    points stays where it is. The input is read once and reduced to weighted distinct places.
+    """
+    if iterations < 1:
+        raise ValueError("at least one iteration is needed")
+    few = collect_if_few(sites.select(*_SITE), shipped_limit)
+    if few:
+        return _relocate_shipped(points, few, iterations)
 
+    places, weight = checkpoint(with_weights(points, "lat", "lon")), F.col("weight")
+    moved = [
+        F.coalesce(F.sum(weight * F.col(axis)) / F.sum(weight), F.max(position)).alias(position)
+        for axis, position in (("lat", "site_lat"), ("lon", "site_lon"))
+    ]
+    given = F.coalesce(F.sum(weight), F.lit(0)).alias("points")
+    for _ in range(iterations):
+        members = with_nearest_site(places, sites, shipped_limit)
+        by_site = members.unionByName(sites, allowMissingColumns=True).groupBy("site_id")
+        sites = checkpoint(by_site.agg(*moved, given))
+    return sites
 
-def _squared_chord_sql(site: Row) -> str:
-    north, east = math.radians(site.site_lat), math.radians(site.site_lon)
-    vector = math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
-    offsets = (f"(_{axis} - {value!r}D)" for axis, value in zip("xyz", vector))
-    return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
+def _site_arrays(sites: Sequence[Row]) -> list[np.ndarray]:
+    return [np.array(column) for column in zip(*sorted(sites))]
 
-def _by_expression(points: DataFrame, sites: Sequence[Row]) -> DataFrame:
-    """Compare chords, which order sites as great circles do but need no trigonometry per site."""
-    vector = unit_vector(F.col("lat"), F.col("lon"))
-    axes = {f"_{axis}": F.coalesce(value, F.lit(0.0)) for axis, value in zip("xyz", vector)}
-    gaps = {f"_gap{number}": site for number, site in enumerate(sites)}
-    choices = " ".join(f"WHEN {gap} <= _least THEN {site.site_id}L" for gap, site in gaps.items())
-    return (
-        points.withColumns(axes)
-        .selectExpr("*", *(f"{_squared_chord_sql(site)} AS {gap}" for gap, site in gaps.items()))
-        .selectExpr("*", f"pow(sqrt(least(4D, {', '.join(gaps)})) + {_TIE}D, 2) AS _least")
-        .select(*points.columns, F.expr(f"CASE {choices} END").alias("site_id"))
-    )
+
+def _relocate_shipped(points: DataFrame, sites: Sequence[Row], iterations: int) -> DataFrame:
+    """Pack the places into numeric blocks once, so that an iteration decodes no single rows."""
+    ids, site_lat, site_lon = _site_arrays(sites)
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            block = np.array([column.to_numpy() for column in batch.columns], dtype="float64")
+            yield pa.record_batch({"block": [block.tobytes()]})
+
+    def sum_per_site(batches: Batches) -> Batches:
+        sums = np.zeros((3, len(ids)))
+        for block in (block for batch in batches for block in batch["block"]):
+            lat, lon, weight = np.frombuffer(block.as_buffer()).reshape(3, -1)
+            nearest = nearest_index(lat, lon, site_lat, site_lon)
+            sums += [np.bincount(nearest, weight * value, len(ids)) for value in (1, lat, lon)]
+        yield pa.record_batch([np.arange(len(ids)), *sums], ["site", "weight", "lat", "lon"])
+
+    blocks = checkpoint(with_weights(points, "lat", "lon").mapInArrow(pack, "block binary"))
+    for _ in range(iterations):
+        partial = blocks.mapInArrow(sum_per_site, "site bigint, weight double, lat double, lon double")
+        given = np.zeros_like(ids)
+        for site, weight, lat, lon in partial.groupBy("site").sum("weight", "lat", "lon").collect():
+            if weight:
+                given[site], site_lat[site], site_lon[site] = weight, lat / weight, lon / weight
+    moved = pa.table([ids, site_lat, site_lon, given], [*_SITE, "points"])
+    return points.sparkSession.createDataFrame(moved)
 
 
 def _by_widening_search(points: DataFrame, sites: DataFrame) -> DataFrame:
@@ -72,24 +120,3 @@ def _by_widening_search(points: DataFrame, sites: DataFrame) -> DataFrame:
         if places.isEmpty() or radius_km > math.pi * EARTH_RADIUS_KM:
             return points.join(stack(found), ["lat", "lon"]).select(*points.columns, "site_id")
         radius_km *= 4
-
-
-def relocate_sites(points: DataFrame, sites: DataFrame, iterations: int) -> DataFrame:
-    """Lloyd's algorithm: repeatedly move every site to the mean of the points nearest to it.
-
-    Returns the moved sites with the number of ``points`` they were last given; a site without
-    points stays where it is. The input is read once and reduced to weighted distinct places.
-    """
-    if iterations < 1:
-        raise ValueError("at least one iteration is needed")
-    places = checkpoint(points.groupBy("lat", "lon").agg(F.count("*").alias("weight")))
-    weight = F.col("weight")
-    moved = [
-        F.coalesce(F.sum(F.col(axis) * weight) / F.sum(weight), F.max(name)).alias(name)
-        for axis, name in (("lat", "site_lat"), ("lon", "site_lon"))
-    ]
-    given = F.coalesce(F.sum(weight), F.lit(0)).alias("points")
-    for _ in range(iterations):
-        members = with_nearest_site(places, sites).unionByName(sites, allowMissingColumns=True)
-        sites = checkpoint(members.groupBy("site_id").agg(*moved, given))
-    return sites

@@ -15,37 +15,40 @@ from blotter.operators.joins import broadcast_if_small
 from blotter.sources.tables import stack
 from blotter.sources.workspace import checkpoint
 
-_CUBE = ("cube_x", "cube_y", "cube_z")
+_AXES = ("_x", "_y", "_z")
 
 # Larger cubes copy a point into fewer of them, but offer it more candidates to reject.
-_SEARCH_CUBE_RADII = 4
+_SEARCH_CUBE_RADII = 5
 
 
-def _grid_position(lat: str, lon: str, edge_km: float) -> dict[str, Column]:
-    axes = unit_vector(F.col(lat), F.col(lon))
-    return {name: axis * (EARTH_RADIUS_KM / edge_km) for name, axis in zip(_CUBE, axes)}
-
-
-def _with_cube(points: DataFrame, lat: str, lon: str, edge_km: float) -> DataFrame:
-    position = _grid_position(lat, lon, edge_km)
-    return points.withColumns({name: F.floor(axis) for name, axis in position.items()})
+def _grid_position(lat: str, lon: str, edge_km: float) -> list[Column]:
+    return [axis * (EARTH_RADIUS_KM / edge_km) for axis in unit_vector(F.col(lat), F.col(lon))]
 
 
 def join_within(
-    points: DataFrame, others: DataFrame, radius_km: float, on: Sequence[str] = ()
+    points: DataFrame,
+    others: DataFrame,
+    radius_km: float,
+    on: Sequence[str] = (),
+    where: Column | None = None,
 ) -> DataFrame:
     """Pair points (``lat``, ``lon``) with the others (``other_lat``, ``other_lon``) in reach.
 
-    Pairs must also agree in the ``on`` columns, and get their distance as ``km``.
+    Pairs must also agree in the ``on`` columns and satisfy ``where``, which is tested before their
+    distance is computed and added as ``km``.
     """
     edge_km, reach = _SEARCH_CUBE_RADII * radius_km, 1.000001 / _SEARCH_CUBE_RADII
-    probes = points.withColumns(_grid_position("lat", "lon", edge_km))
-    for name in _CUBE:
-        in_reach = F.sequence(F.floor(F.col(name) - reach), F.floor(F.col(name) + reach))
-        probes = probes.withColumn(name, F.explode(in_reach))
-    pairs = probes.join(_with_cube(others, "other_lat", "other_lon", edge_km), [*_CUBE, *on])
+    probes = points.withColumns(dict(zip(_AXES, _grid_position("lat", "lon", edge_km))))
+    for axis in _AXES:
+        in_reach = F.sequence(F.floor(F.col(axis) - reach), F.floor(F.col(axis) + reach))
+        probes = probes.withColumn(axis, F.explode(in_reach))
+    probes = probes.select(*points.columns, F.xxhash64(*_AXES, *on).alias("_cube"))
+    own_cube = map(F.floor, _grid_position("other_lat", "other_lon", edge_km))
+    pairs = probes.join(others.withColumn("_cube", F.xxhash64(*own_cube, *on)), ["_cube", *on])
+    if where is not None:
+        pairs = pairs.where(where)
     km = haversine_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
-    return pairs.withColumn("km", km).where(F.col("km") <= radius_km).drop(*_CUBE)
+    return pairs.withColumn("km", km).where(F.col("km") <= radius_km).drop("_cube")
 
 
 def count_near_repeats(events: DataFrame, group: str, radius_km: float, days: int) -> DataFrame:
@@ -55,18 +58,14 @@ def count_near_repeats(events: DataFrame, group: str, radius_km: float, days: in
     An event is a near repeat if one of another report lies within the radius, one to ``days``
     days before it.
 
-    Events are merged into spots of one place and day. Where they are dense, a count per small
+    Events are merged into spots of one place and day. Where they are dense, an aggregate per small
     cube settles the question without comparing any two; only the remaining spots, which have
     quiet surroundings, search for neighbours.
     """
     if radius_km <= 0 or days < 1:
         raise ValueError("the radius and the number of days must be positive")
-    spots = events.groupBy("lat", "lon", "day", group).agg(
-        F.count("*").alias("events"),
-        F.min("report_no").alias("lowest"),
-        F.max("report_no").alias("highest"),
-    )
-    spots = checkpoint(_mark_crowded(checkpoint(spots), radius_km, days))
+    events = checkpoint(events.select(group, "lat", "lon", "day", "report_no"))
+    spots = checkpoint(_spots(events, group, radius_km, days))
     preceded = checkpoint(_find_preceded(spots.where(~F.col("crowded")), spots, radius_km, days))
 
     # A spot that is preceded by a single report does not make a repeat of that report itself.
@@ -76,31 +75,35 @@ def count_near_repeats(events: DataFrame, group: str, radius_km: float, days: in
     ).select("lat", "lon", "day", sole.alias("report_no"))
     own_events = events.join(broadcast_if_small(own_reports), own_reports.columns, "left_semi")
 
-    def tally(rows: DataFrame, incidents: Column, repeats: Column) -> DataFrame:
-        return rows.select(group, incidents.alias("incidents"), repeats.alias("repeats"))
-
     tallies = [
-        tally(spots, F.col("events"), F.col("events") * F.col("crowded").cast("int")),
-        tally(preceded, F.lit(0), F.col("events")),
-        tally(own_events, F.lit(0), F.lit(-1)),
+        spots.selectExpr(group, "events AS incidents", "if(crowded, events, 0) AS repeats"),
+        preceded.selectExpr(group, "0 AS incidents", "events AS repeats"),
+        own_events.selectExpr(group, "0 AS incidents", "-1 AS repeats"),
     ]
     totals = F.sum("incidents").alias("incidents"), F.sum("repeats").alias("near_repeats")
     return stack(tallies).groupBy(group).agg(*totals)
 
 
-def _mark_crowded(spots: DataFrame, radius_km: float, days: int) -> DataFrame:
-    """Flag the spots that follow two different reports in a cube too small to hold a far pair."""
+def _spots(events: DataFrame, group: str, radius_km: float, days: int) -> DataFrame:
+    """The events per place, day and group, with their ``lowest`` and ``highest`` report number.
+
+    A spot is ``crowded`` if it follows two different reports in a cube too small for a far pair.
+    """
     chord_km = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
-    located = _with_cube(spots, "lat", "lon", 0.999 * chord_km / math.sqrt(3))
-    before = Window.partitionBy(*_CUBE).orderBy("day").rangeBetween(-days, -1)
+    position = _grid_position("lat", "lon", edge_km=0.999 * chord_km / math.sqrt(3))
+    cube = dict(zip(_AXES, map(F.floor, position)))
+    reports = F.min("report_no").alias("lowest"), F.max("report_no").alias("highest")
+    before = Window.partitionBy(*_AXES).orderBy("day").rangeBetween(-days, -1)
     crowded = (
-        located.groupBy(*_CUBE, "day")
-        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+        events.withColumns(cube)
+        .groupBy(*_AXES, "day")
+        .agg(*reports)
         .withColumn("crowded", F.min("lowest").over(before) != F.max("highest").over(before))
         .where("crowded")
-        .select(*_CUBE, "day", "crowded")
+        .select(*_AXES, "day", "crowded")
     )
-    marked = located.join(crowded, [*_CUBE, "day"], "left")
+    spots = events.groupBy("lat", "lon", "day", group).agg(F.count("*").alias("events"), *reports)
+    marked = spots.withColumns(cube).join(crowded, [*_AXES, "day"], "left")
     return marked.select(*spots.columns, F.col("crowded").isNotNull().alias("crowded"))
 
 
@@ -111,17 +114,14 @@ def _find_preceded(probes: DataFrame, spots: DataFrame, radius_km: float, days:
         return F.floor(day / (2 * days))
 
     day = F.col("day")
+    known = ("lat", "lon", "day", "lowest", "highest")
     earlier = spots.select(
-        span_of(day).alias("span"),
-        *(F.col(name).alias(f"other_{name}") for name in ("lat", "lon", "day", "lowest", "highest")),
+        span_of(day).alias("span"), *(F.col(name).alias(f"other_{name}") for name in known)
     )
     spans = F.explode(F.sequence(span_of(day - days), span_of(day - 1)))
-    return (
-        join_within(probes.withColumn("span", spans), earlier, radius_km, on=["span"])
-        .where((day - F.col("other_day")).between(1, days))
-        .groupBy(probes.columns)
-        .agg(
-            F.min("other_lowest").alias("earlier_lowest"),
-            F.max("other_highest").alias("earlier_highest"),
-        )
+    in_time = (day - F.col("other_day")).between(1, days)
+    pairs = join_within(probes.withColumn("span", spans), earlier, radius_km, ["span"], in_time)
+    return pairs.groupBy(probes.columns).agg(
+        F.min("other_lowest").alias("earlier_lowest"),
+        F.max("other_highest").alias("earlier_highest"),
     )

@@ -1,0 +1,31 @@
+"""Two shapes of aggregate that several jobs share."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_weights(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of the columns with their number of rows as ``weight``.
+
+    However often a value repeats, it is one row from here on. The result keeps all shuffle
+    partitions: merging them by size would starve the costly steps that follow of parallelism.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = rows.groupBy(*columns).agg(F.count("*").alias("weight"))
+    return counted.repartition(partitions, *columns)
+
+
+def row_per_label(
+    rows: DataFrame, aggregates: Mapping[str, Sequence[Column]], names: Sequence[str]
+) -> DataFrame:
+    """One row for each label, holding it and its aggregates over all rows, from a single scan.
+
+    Unlike a grouping, this lets labels overlap and gives a row also to one that matches nothing.
+    """
+    labelled = (
+        F.struct(*(value.alias(name) for name, value in zip(names, [F.lit(label), *values])))
+        for label, values in aggregates.items()
+    )
+    return rows.agg(F.array(*labelled).alias("labelled")).select(F.inline("labelled"))

@@ -28,13 +28,13 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     value = F.col("value")
     widest = (
         csv.data_lines(lines)
-        .select("file_id", F.posexplode(csv.raw_fields()).alias("at", "field"))
-        .withColumn("value", csv.unquote(F.col("field")))
+        .select("file_id", F.posexplode(csv.fields()).alias("at", "value"))
+        .where(value != "")
         .withColumn("whole", parse_integer(value))
         .groupBy("file_id", "at")
         .agg(
-            F.count(value).alias("value_count"),
-            F.max(F.when(value.isNotNull(), _narrowest_type(value, F.col("whole")))).alias("type"),
+            F.count("*").alias("value_count"),
+            F.max(_narrowest_type(value, F.col("whole"))).alias("type"),
         )
     )
     headings = csv.file_headers(lines).select(
@@ -90,11 +90,8 @@ def judge_incident_lines(lines: DataFrame) -> DataFrame:
         },
         default="ok",
     )
-    return (
-        csv.with_text_columns(below_headers, INCIDENT_COLUMNS)
-        .withColumns({field.name: csv.typed(field) for field in INCIDENTS})
-        .select(*lines.columns, *INCIDENT_COLUMNS, verdict.alias("verdict"))
-    )
+    records = csv.with_columns(below_headers, INCIDENTS)
+    return records.select(*lines.columns, *INCIDENT_COLUMNS, verdict.alias("verdict"))
 
 
 def incident_csv_validation(

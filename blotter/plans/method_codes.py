@@ -9,6 +9,7 @@ from blotter.functions import rules
 from blotter.functions.text import mentions_any, tokens
 from blotter.operators.dictionary import with_listed_tokens
 from blotter.operators.itemsets import frequent_sets, token_pairs
+from blotter.operators.summaries import row_per_label
 from blotter.sources.code_list import read_codes
 from blotter.sources.tables import read_incidents
 
@@ -69,25 +70,23 @@ def keyword_class_closure(
     """Compare the closure rates of incidents in several keyword classes, in one scan."""
     if not classes:
         raise ValueError("name at least one keyword class")
-    labels = {f"class_{number}": name for number, name in enumerate(classes)}
-    dictionary = classify_codes(
-        read_codes(spark, data_dir), {label: classes[name] for label, name in labels.items()}
+    labels = {name: f"class_{number}" for number, name in enumerate(classes)}
+    listed = classify_codes(read_codes(spark, data_dir), classes)
+    incidents = with_listed_tokens(
+        read_incidents(spark, data_dir),
+        "mocodes",
+        listed.replace(labels, subset="label"),
+        list(labels.values()),
     )
-    incidents = with_listed_tokens(read_incidents(spark, data_dir), "mocodes", dictionary, [*labels])
-    members = incidents.select("status", *((F.size(label) > 0).alias(label) for label in labels))
-    tallies = (
-        F.struct(
-            F.lit(label).alias("label"),
-            F.lit(name).alias("keyword_class"),
-            F.count_if(label).alias("incidents"),
-            F.count_if(F.col(label) & rules.is_closed()).alias("closed_cases"),
-        )
-        for label, name in labels.items()
-    )
-    outcomes = members.agg(F.array(*tallies).alias("classes")).select(F.inline("classes"))
-    sizes = dictionary.groupBy("label").agg(F.count_distinct("token").alias("codes"))
+    members = incidents.withColumns({label: F.size(label) > 0 for label in labels.values()})
+    counts = {
+        name: [F.count_if(label), F.count_if(F.col(label) & rules.is_closed())]
+        for name, label in labels.items()
+    }
+    outcomes = row_per_label(members, counts, ["label", "incidents", "closed_cases"])
+    sizes = listed.groupBy("label").agg(F.count_distinct("token").alias("codes"))
     return outcomes.join(sizes, "label", "left").select(
-        "keyword_class",
+        F.col("label").alias("keyword_class"),
         F.coalesce("codes", F.lit(0)).alias("codes"),
         "incidents",
         F.try_divide("closed_cases", "incidents").alias("closed_rate"),

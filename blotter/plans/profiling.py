@@ -1,11 +1,15 @@
 """First looks at the staged tables: what is there, what repeats and what is dirty."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import rules
 from blotter.functions.dates import is_stamp, stamp_time
 from blotter.operators.joins import rows_with_keys
+from blotter.operators.summaries import row_per_label
+from blotter.plans.income import read_zip_tables
 from blotter.schemas import INCIDENT_COLUMNS, PERIODS
 from blotter.sources.tables import read_incidents, read_table, stack
 from blotter.sources.workspace import checkpoint
@@ -57,19 +61,19 @@ def report_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return years.where(F.col("report_days") > 0).orderBy("report_year")
 
 
-def _rows_per_period() -> list[Column]:
-    return [F.count_if(F.col("period") == period).alias(f"rows_{period}") for period in PERIODS]
-
-
-def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the reports that are stored more than once, and tell copies from amended rows.
+def _repeated_versions(incidents: DataFrame) -> DataFrame:
+    """The distinct rows of the reports that occur more than once, with their rows per period.
 
     Report numbers alone show which reports repeat, so only those are compared in all columns.
     """
-    incidents = read_incidents(spark, data_dir)
     repeated = checkpoint(incidents.groupBy("report_no").count().where(F.col("count") > 1))
-    suspects = rows_with_keys(incidents, repeated, "report_no")
-    versions = suspects.groupBy(*INCIDENT_COLUMNS).agg(*_rows_per_period())
+    rows = (F.count_if(F.col("period") == period).alias(f"rows_{period}") for period in PERIODS)
+    return rows_with_keys(incidents, repeated, "report_no").groupBy(*INCIDENT_COLUMNS).agg(*rows)
+
+
+def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the reports that are stored more than once, and tell copies from amended rows."""
+    versions = _repeated_versions(read_incidents(spark, data_dir))
     return versions.groupBy("report_no").agg(
         *(F.sum(f"rows_{period}").alias(f"rows_{period}") for period in PERIODS),
         F.count("*").alias("versions"),
@@ -78,54 +82,55 @@ def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows and distinct rows of each table, of all incidents and of the matched zips.
+    """Count the rows and distinct rows of each table, of all incidents and of the matched zips."""
+    stations = _copies(read_table(spark, data_dir, "stations"))
+    return stack(
+        [
+            _incident_sizes(read_incidents(spark, data_dir)),
+            _sum_sizes(stations, {"stations": (F.col("copies"), F.lit(1))}),
+            _zip_sizes(*read_zip_tables(spark, data_dir)),
+        ]
+    )
 
-    One shuffle of the incidents serves their three counts. Pairs of census and income rows are
-    counted by multiplying per zip code, without being formed.
-    """
 
-    def copies(name: str) -> DataFrame:
-        table = read_table(spark, data_dir, name)
-        return table.groupBy(table.columns).agg(F.count("*").alias("copies"))
+def _copies(table: DataFrame) -> DataFrame:
+    return table.groupBy(table.columns).agg(F.count("*").alias("copies"))
 
-    def per_zip(name: str) -> DataFrame:
-        sizes = F.sum("copies").alias(f"{name}_total"), F.count("*").alias(f"{name}_distinct")
-        return copies(name).groupBy("zip_code").agg(*sizes)
 
-    def sizes_of(copies_of_row: Column) -> tuple[Column, Column]:
-        return copies_of_row, (copies_of_row > 0).cast("bigint")
+def _incident_sizes(incidents: DataFrame) -> DataFrame:
+    """Every row counts as distinct at first; then the surplus copies are taken off."""
+    in_period = ((F.col("period") == period).cast("int").alias(f"rows_{period}") for period in PERIODS)
+    rows = incidents.select(*in_period, F.lit(False).alias("merged"))
+    versions = _repeated_versions(incidents).withColumn("merged", F.lit(True))
+    copies = {name: F.col(f"rows_{period}") for period, name in PERIODS.items()}
+    copies["incidents_all"] = sum(copies.values())
 
-    incidents = read_incidents(spark, data_dir).groupBy(*INCIDENT_COLUMNS)
-    incident_sizes = {name: sizes_of(F.col(f"rows_{period}")) for period, name in PERIODS.items()}
-    census, income = (
-        (F.col(f"{name}_total"), F.col(f"{name}_distinct")) for name in ("zip_census", "zip_income")
-    )
-    return stack(
-        [
-            _sum_sizes(
-                incidents.agg(F.count("*").alias("copies"), *_rows_per_period()),
-                **incident_sizes,
-                incidents_all=sizes_of(F.col("copies")),
-            ),
-            _sum_sizes(copies("stations"), stations=sizes_of(F.col("copies"))),
-            _sum_sizes(
-                per_zip("zip_census").join(per_zip("zip_income"), "zip_code", "full"),
-                zip_census=census,
-                zip_income=income,
-                census_income=(census[0] * income[0], census[1] * income[1]),
-            ),
-        ]
-    )
+    def adds(count: Column) -> tuple[Column, Column]:
+        merged, surplus = F.col("merged"), F.greatest(count - 1, F.lit(0))
+        return F.when(~merged, count), F.when(merged, -surplus).otherwise(count)
 
+    both = rows.unionByName(versions.select(rows.columns))
+    return _sum_sizes(both, {source: adds(count) for source, count in copies.items()})
 
-def _sum_sizes(rows: DataFrame, **sources: tuple[Column, Column]) -> DataFrame:
-    """One result row per source, summing what each row adds to its total and distinct count."""
-    sums = (
-        F.struct(
-            F.lit(source).alias("source"),
-            F.coalesce(F.sum(total), F.lit(0)).alias("total_rows"),
-            F.coalesce(F.sum(distinct), F.lit(0)).alias("distinct_rows"),
-        )
-        for source, (total, distinct) in sources.items()
+
+def _zip_sizes(census: DataFrame, income: DataFrame) -> DataFrame:
+    """Pairs of census and income rows are counted by multiplying per zip, without being formed."""
+    left, right = (
+        _copies(table).groupBy("zip_code").agg(F.sum("copies").alias("all"), F.count("*").alias("own"))
+        for table in (census, income)
     )
-    return rows.agg(F.array(*sums).alias("sources")).select(F.inline("sources"))
+    sizes = {
+        "zip_census": (left["all"], left["own"]),
+        "zip_income": (right["all"], right["own"]),
+        "census_income": (left["all"] * right["all"], left["own"] * right["own"]),
+    }
+    return _sum_sizes(left.join(right, "zip_code", "full"), sizes)
+
+
+def _sum_sizes(rows: DataFrame, sources: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+    """One row per source, summing what each of the rows adds to its total and distinct count."""
+    sums = {
+        source: [F.coalesce(F.sum(added), F.lit(0)) for added in additions]
+        for source, additions in sources.items()
+    }
+    return row_per_label(rows, sums, ["source", "total_rows", "distinct_rows"])

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.summaries import row_per_label
 from blotter.schemas import CSV_DATASETS, INCIDENT_COLUMNS, INCIDENT_TABLES, TABLES
 from blotter.sources.code_list import split_code_lines
 from blotter.sources.csv_records import file_layouts, parse_records
@@ -55,23 +56,11 @@ def ingest_all_sources(
     tables = parse_datasets(csv_lines, CSV_DATASETS) | {"mo_codes": split_code_lines(code_lines)}
     staged = stage(spark, tables, output_folder(spark, output_dir))
 
-    source = F.col("source")
-    lines = [csv_lines.select("dataset"), code_lines.select(F.lit("mo_codes"))]
-    rows = [table.select(F.lit(name)) for name, table in staged.items()]
-    seen = stack(
-        frame.toDF("source").withColumn("written", F.lit(written))
-        for written, frames in ((False, lines), (True, rows))
-        for frame in frames
-    )
-    reports = (
-        F.struct(
-            F.lit(name).alias("source"),
-            F.count_if((source == name) & ~F.col("written")).alias("lines_read"),
-            F.count_if((source == name) & F.col("written")).alias("rows_written"),
-        )
-        for name in staged
-    )
-    return seen.agg(F.array(*reports).alias("sources")).select(F.inline("sources"))
+    lines = [csv_lines.select("dataset"), code_lines.select(F.lit("mo_codes").alias("dataset"))]
+    rows = (table.select(F.lit(name).alias("table")) for name, table in staged.items())
+    both = stack(lines).unionByName(stack(rows), allowMissingColumns=True)
+    counts = {name: [F.count_if(both[side] == name) for side in both.columns] for name in staged}
+    return row_per_label(both, counts, ["source", "lines_read", "rows_written"])
 
 
 def ingest_incident_csv(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions import rules
 from blotter.functions.geo import haversine_km
 from blotter.functions.labels import bucketize, first_label
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import broadcast_if_small, is_small
 from blotter.operators.median_site import median_sites
 from blotter.operators.nearest import relocate_sites
 from blotter.sources.tables import read_incidents, read_table
@@ -48,19 +48,25 @@ def incident_station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closure_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare closure rates by the distance to the nearest station of the incident's own area."""
+    """Compare closure rates by the distance to the nearest station of the incident's own area.
+
+    An area's few stations travel in one row, so an incident meets them all without being
+    multiplied and regrouped.
+    """
     sites = read_sites(spark, data_dir).where(is_usable_site())
-    places = (
-        read_incidents(spark, data_dir)
-        .groupBy("area", "lat", "lon")
-        .agg(F.count("*").alias("cases"), F.count_if(rules.is_closed()).alias("closed_cases"))
+    positions = F.collect_set(F.struct("site_lat", "site_lon")).alias("sites")
+    areas = sites.groupBy(F.col("prec").alias("area")).agg(positions)
+    incidents = read_incidents(spark, data_dir).join(
+        F.broadcast(areas) if is_small(sites) else areas, "area", "left"
+    )
+    distances = F.transform(
+        "sites", lambda site: haversine_km(F.col("lat"), F.col("lon"), site.site_lat, site.site_lon)
     )
-    nearest = F.min(F.when(rules.is_usable_point(), F.col("distance_km"))).alias("km")
-    distances = pair_with_stations(places, sites, "left").groupBy(places.columns).agg(nearest)
     band = F.coalesce(bucketize(F.col("km"), DISTANCE_BOUNDS, DISTANCE_BANDS), F.lit("unknown"))
-    return distances.groupBy(band.alias("distance_band")).agg(
-        F.sum("cases").alias("incidents"),
-        (F.sum("closed_cases") / F.sum("cases")).alias("closed_rate"),
+    return (
+        incidents.withColumn("km", F.when(rules.is_usable_point(), F.array_min(distances)))
+        .groupBy(band.alias("distance_band"))
+        .agg(F.count("*").alias("incidents"), rules.closed_share())
     )
 
 

@@ -141,11 +141,9 @@ def weapon_near_repeats(
 ) -> DataFrame:
     """Count, per area, the weapon incidents that follow another one close by within days."""
     placed_and_dated = rules.is_mappable_point() & is_stamp(F.col("date_rptd"))
-    day = F.unix_date(stamp_date(F.col("date_rptd"))).alias("day")
+    day = F.unix_date(stamp_date(F.col("date_rptd")))
     events = read_weapon_incidents(spark, data_dir).where(placed_and_dated)
-    return count_near_repeats(
-        events.select("area", "lat", "lon", day, "report_no"), "area", radius_km, days
-    )
+    return count_near_repeats(events.withColumn("day", day), "area", radius_km, days)
 
 
 def weapon_hotspot_clusters(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from blotter.functions.numbers import parse_decimal, parse_integer
 from blotter.operators.joins import broadcast_if_small
@@ -17,7 +17,13 @@ from blotter.sources.workspace import checkpoint
 
 # A field is a chain of quoted runs (which is what doubling inner quotes amounts to) or has no
 # quotes at all. The quantifiers are possessive, so a line of any length is matched in one pass.
-_FIELD = '(?:"[^"]*+")++|[^",]*+'
+_FIELD = '(?:(?:"[^"]*+")++|[^",]*+)'
+_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
+# A comma and the field after it; the group is the field without its outer quotes.
+_NEXT_FIELD = ',"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?'
+
+_PARSERS = {LongType(): parse_integer, DoubleType(): parse_decimal}
 
 
 def is_header() -> Column:
@@ -32,18 +38,12 @@ def is_blank() -> Column:
 
 def is_well_quoted() -> Column:
     """Whether every field of a line is either wholly quoted or free of quotes."""
-    return F.col("line").rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
-
-
-def raw_fields() -> Column:
-    """The fields of a well-quoted line, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(f",({_FIELD})"), 1)
+    return F.col("line").rlike(_LINE)
 
 
-def unquote(field: Column) -> Column:
-    """The text that a raw field stands for; null if that is empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def fields() -> Column:
+    """The fields of a well-quoted line without their outer quotes; inner ones are still doubled."""
+    return F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_NEXT_FIELD), 1)
 
 
 def column_name(heading: Column) -> Column:
@@ -59,10 +59,9 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file with a first line: its ``headings``, or null if they are unreadable."""
     first_lines = lines.where(is_header()).groupBy("file_id")
-    readable = ~is_blank() & is_well_quoted()
-    headings = F.transform(raw_fields(), lambda field: F.coalesce(unquote(field), F.lit("")))
+    headings = F.transform(fields(), lambda field: F.replace(field, F.lit('""'), F.lit('"')))
     return first_lines.agg(F.min_by("line", "line_id").alias("line")).select(
-        "file_id", F.when(readable, headings).alias("headings")
+        "file_id", F.when(~is_blank() & is_well_quoted(), headings).alias("headings")
     )
 
 
@@ -80,37 +79,32 @@ def file_layouts(lines: DataFrame, columns: Sequence[str], spaced_only: bool = F
         names = F.transform("headings", column_name)
         wanted = {column: column for column in columns}
     headers = file_headers(lines).where(F.col("headings").isNotNull()).withColumn("names", names)
-    layouts = headers.select(
+    layouts = headers.selectExpr(
         "file_id",
-        F.size("names").alias("header_width"),
-        *(
-            (F.array_position("names", name) - 1).cast("int").alias(f"{column}_at")
-            for column, name in wanted.items()
-        ),
+        "size(names) AS header_width",
+        *(f"int(array_position(names, '{name}')) - 1 AS {key}_at" for key, name in wanted.items()),
     )
     return broadcast_if_small(checkpoint(layouts))
 
 
-def with_text_columns(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``fields`` and the unquoted text of each column to lines joined to their layouts."""
-    return (
-        lines.withColumn("fields", raw_fields())
-        .withColumns({column: F.get("fields", f"{column}_at") for column in columns})
-        .withColumns({column: unquote(F.col(column)) for column in columns})
-    )
-
+def with_columns(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add ``fields`` and the schema's columns to lines that are joined to their layouts.
 
-def typed(field: StructField) -> Column:
-    """The text column of that name in its declared type; null where the text does not fit."""
-    text = F.col(field.name)
-    if field.dataType == LongType():
-        return parse_integer(text).alias(field.name)
-    if field.dataType == DoubleType():
-        return parse_decimal(text).alias(field.name)
-    return text
+    A field that is absent, empty or not of its column's type becomes null.
+    """
+    texts = (
+        f"""nullif(replace(get(fields, {name}_at), '""', '"'), '') AS {name}"""
+        for name in schema.names
+    )
+    numbers = {
+        field.name: _PARSERS[field.dataType](F.col(field.name))
+        for field in schema
+        if field.dataType in _PARSERS
+    }
+    return lines.withColumn("fields", fields()).selectExpr("*", *texts).withColumns(numbers)
 
 
 def parse_records(lines: DataFrame, layouts: DataFrame, schema: StructType) -> DataFrame:
     """One typed record, with its ``line_id``, for each data line of a file that has a layout."""
-    aligned = with_text_columns(data_lines(lines).join(layouts, "file_id"), schema.names)
-    return aligned.select("line_id", *map(typed, schema))
+    aligned = with_columns(data_lines(lines).join(layouts, "file_id"), schema)
+    return aligned.select("line_id", *schema.names)
