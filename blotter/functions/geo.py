@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.functions.numbers import is_finite
+from blotter.functions.numbers import clamp, is_finite
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -16,7 +16,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 
     narrowing = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
     spread = haversine(lat1, lat2) + narrowing * haversine(lon1, lon2)
-    half_chord = F.sqrt(F.greatest(F.lit(0.0), F.least(F.lit(1.0), spread)))
+    half_chord = F.sqrt(clamp(spread, 0.0, 1.0))
     known = is_finite(lat1) & is_finite(lon1) & is_finite(lat2) & is_finite(lon2)
     return F.when(known, 2 * EARTH_RADIUS_KM * F.asin(half_chord))
 

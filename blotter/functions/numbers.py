@@ -50,6 +50,11 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(is_finite(denominator), F.try_divide(numerator, denominator))
 
 
+def clamp(number: Column, lowest: Column | float, highest: Column | float) -> Column:
+    """A number that is not null, moved into a range."""
+    return F.greatest(F.lit(lowest), F.least(F.lit(highest), number))
+
+
 def rounded_share(part: Column, whole: Column, places: int) -> Column:
     """One count over another, rounded half to even in decimal so that halves are exact."""
     exact = F.try_divide(part.cast("decimal(19, 0)"), whole.cast("decimal(19, 0)"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from blotter.sources import filesystem
-from blotter.sources.tables import write_folder
+from blotter.sources.tables import no_rows, write_folder
 
 MAX_PARTS = 64
 
@@ -37,7 +37,7 @@ class Ledger:
         if table not in self._tables:
             if like is None:
                 raise FileNotFoundError(f"{self._folder} holds no table of {table} yet")
-            return self._spark.createDataFrame([], like.schema).limit(0)
+            return no_rows(self._spark, like.schema)
         schema = StructType.fromJson(self._tables[table]["schema"])
         return self._spark.read.schema(schema).parquet(*map(self._path, self.parts(table)))
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from blotter.incremental.ledger import Ledger
 from blotter.incremental.revisions import REVISION_ORDER, newest_per_report, superseding
 from blotter.operators.joins import rows_with_keys
-from blotter.sources.tables import stack
+from blotter.schemas import FEED
+from blotter.sources.tables import no_rows, stack
 
 
 @dataclass(frozen=True)
@@ -51,34 +52,44 @@ class RevisableTotals:
         """Correct the totals for a delivery of feed messages, in any order and with repeats."""
         ledger = Ledger(self._spark, self._folder)
         if self._stored is not None and not ledger.parts("opening"):
-            ledger.replace("opening", self._summed(self._signed(self._cases(self._stored, 1))))
+            ledger.replace("opening", self._totals_of(self._stored))
             ledger.commit()
 
         messages = delivery.select("report_no", *REVISION_ORDER, *self._tally.columns)
         counted = ledger.read("counted", like=messages).select(messages.columns)
         if ledger.parts("counted"):
             counted = rows_with_keys(counted, messages, "report_no")
-        changes = ledger.append("counted", superseding(messages, counted))
+        corrections = self._corrections(ledger.append("counted", superseding(messages, counted)))
 
-        is_first = F.col("previous").isNull()
-        cases = [self._cases(changes, 1), self._cases(changes.where(~is_first).select("previous.*"), -1)]
-        if self._stored is not None:
-            replaced = rows_with_keys(self._stored, changes.where(is_first), "report_no")
-            cases.append(self._cases(replaced, -1))
-        corrections = self._signed(stack(cases))
         so_far = ledger.read("totals" if ledger.parts("totals") else "opening", like=corrections)
-        ledger.replace("totals", self._summed(stack([so_far.select(corrections.columns), corrections])))
+        corrected = corrections.unionByName(so_far.select(corrections.columns))
+        ledger.replace("totals", self._summed(corrected))
         ledger.tidy("counted", newest_per_report)
         ledger.commit()
 
     def current(self) -> DataFrame:
         """The totals after the last delivery. Groups that have lost all their cases are gone."""
-        return Ledger(self._spark, self._folder).read("totals")
+        ledger = Ledger(self._spark, self._folder)
+        if ledger.parts("totals"):
+            return ledger.read("totals")
+        return self._totals_of(no_rows(self._spark, FEED) if self._stored is None else self._stored)
 
     def opening(self) -> DataFrame:
         """The totals of the stored rows, before any delivery."""
         return Ledger(self._spark, self._folder).read("opening")
 
+    def _totals_of(self, rows: DataFrame) -> DataFrame:
+        return self._summed(self._signed(self._cases(rows, 1)))
+
+    def _corrections(self, changes: DataFrame) -> DataFrame:
+        """The facts of the new versions, and the negated facts of all that they displace."""
+        is_first = F.col("previous").isNull()
+        displaced = [changes.where(~is_first).select("previous.*")]
+        if self._stored is not None:
+            displaced.append(rows_with_keys(self._stored, changes.where(is_first), "report_no"))
+        taken_out = (self._cases(rows, -1) for rows in displaced)
+        return self._signed(stack([self._cases(changes, 1), *taken_out]))
+
     def _cases(self, rows: DataFrame, sign: int) -> DataFrame:
         return rows.select(*self._tally.columns, F.lit(sign).cast("bigint").alias("incidents"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import rules
 from blotter.functions.dates import stamp_date
+from blotter.functions.numbers import clamp
 from blotter.functions.text import tokens
 from blotter.operators.summaries import with_weights
 from blotter.schemas import INCIDENT_TABLES
@@ -74,7 +75,7 @@ def score_cases(training: DataFrame, cases: DataFrame) -> DataFrame:
     model = learner.fit(encoder.transform(examples))
     scored = model.transform(encoder.transform(_with_terms(_with_delay(cases))))
     chance = F.get(vector_to_array("probability"), 1)
-    bounded = F.greatest(F.lit(LEAST_PROBABILITY), F.least(F.lit(1 - LEAST_PROBABILITY), chance))
+    bounded = clamp(chance, LEAST_PROBABILITY, 1 - LEAST_PROBABILITY)
     return scored.select(*cases.columns, bounded.alias("probability"))
 
 

@@ -1,15 +1,20 @@
-"""Next year's reports per area and month: level, times growth, times season.
+"""Next year's reports per area and month: the city's volume, times the area's share and season.
 
-A single area's months are noisy, so each factor leans on the whole city as far as it safely can.
+A single area's months are noisy, so each factor leans on the whole city unless the area has enough
+reports to speak for itself. Only the city's monthly totals, which the calendar bounds, leave the
+cluster.
 """
 
 import calendar
+from collections import Counter
 from statistics import median
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import stamp_date
+from blotter.functions.numbers import clamp
 from blotter.sources.tables import read_incidents
 from blotter.sources.workspace import checkpoint
 
@@ -18,73 +23,107 @@ MONTHS = range(1, 13)
 # In an area's share of the city, each year weighs this much of the year after it.
 SHARE_DECAY = 0.6
 
+# The city's growth is judged from this many of its latest yearly changes.
+GROWTH_YEARS = 5
+
+# A drift in an area's share is followed only beyond this many standard errors.
+DRIFT_THRESHOLD = 3
+
 # An area's own seasonal pattern outweighs the city's once it rests on this many reports.
 SEASON_CREDIBILITY = 20_000
 
-# Yearly growth is believed only within these limits.
+# Neither the city's volume nor an area's share is extrapolated beyond these factors.
 GROWTH_LIMITS = (0.5, 2.0)
 
 
 def monthly_counts(incidents: DataFrame) -> DataFrame:
-    """The ``incidents`` per ``area``, ``year`` and ``report_month``, where area and date are known."""
+    """The ``incidents`` per ``area``, ``year`` and ``report_month``, where all three are known."""
     dated = incidents.select("area", stamp_date(F.col("date_rptd")).alias("day"))
-    months = dated.groupBy("area", F.year("day").alias("year"), F.month("day").alias("report_month"))
-    counts = months.agg(F.count("day").alias("incidents"))
+    month = F.year("day").alias("year"), F.month("day").alias("report_month")
+    counts = dated.groupBy("area", *month).agg(F.count("day").alias("incidents"))
     return counts.where(F.col("area").isNotNull() & (F.col("incidents") > 0))
 
 
-def _lookup(values: dict[int, float], key: str) -> Column:
-    keys, numbers = F.lit(list(values)).cast("array<int>"), F.lit(list(values.values()))
-    return F.try_element_at(F.map_from_arrays(keys, numbers.cast("array<double>")), F.col(key))
-
-
-def _typical_growth(yearly: dict[int, float]) -> float:
-    """The median change from one year to the next, which a one-off break does not move."""
-    changes = [total / yearly[year - 1] for year, total in yearly.items() if year - 1 in yearly]
-    return median([*GROWTH_LIMITS, median([1.0, *changes])])
-
-
 def forecast_year(counts: DataFrame, year: int) -> DataFrame:
     """The ``forecast`` for each month of a year, for the areas active in the year before.
 
     Only earlier years are used. Leap days are taken out of them and put back into the forecast.
     """
-    in_leap_month = F.dayofmonth(F.last_day(F.make_date("year", "report_month", F.lit(1)))) == 29
-    volume = F.col("incidents") * F.when(in_leap_month, 28 / 29).otherwise(1.0)
-    past = counts.where(F.col("year") < year).withColumn("volume", volume)
-
-    yearly: dict[int, float] = {}
-    monthly = dict.fromkeys(MONTHS, 0.0)
-    for past_year, month, total in sorted(past.groupBy("year", "report_month").sum("volume").collect()):
-        yearly[past_year] = yearly.get(past_year, 0.0) + total
-        monthly[month] += total
-    weights = {past_year: SHARE_DECAY ** (year - 1 - past_year) for past_year in yearly}
-    city_since = {
-        first: sum(weights[later] * yearly[later] for later in yearly if later >= first)
-        for first in yearly
-    }
-    city_next = yearly.get(year - 1, 0.0) * _typical_growth(yearly)
-    city_total = sum(monthly.values()) or 1.0
-    city_season = {month: total / city_total for month, total in monthly.items()}
+    month, volume, ago = F.col("report_month"), F.col("volume"), F.col("years_ago")
+    days = F.dayofmonth(F.last_day(F.make_date("year", month, F.lit(1))))
+    past = counts.where(F.col("year") < year).withColumns(
+        {
+            "years_ago": year - F.col("year"),
+            "volume": F.col("incidents") * F.when(days == 29, 28 / 29).otherwise(1.0),
+        }
+    )
+    city_years, city_months = Counter(), Counter()
+    for years_ago, number, total in sorted(past.groupBy(ago, month).sum("volume").collect()):
+        city_years[years_ago] += total
+        city_months[number] += total
 
-    by_month = (F.sum(F.when(F.col("report_month") == m, F.col("volume")).otherwise(0.0)) for m in MONTHS)
+    recent = volume * F.pow(SHARE_DECAY, ago)
     areas = past.groupBy("area").agg(
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.sum(F.col("volume") * _lookup(weights, "year")).alias("recent"),
-        F.sum("volume").alias("total"),
-        F.array(*by_month).alias("by_month"),
+        F.min(ago).alias("last_seen"),
+        F.max(ago).alias("first_seen"),
+        F.sum(recent).alias("recent"),
+        F.try_divide(F.sum(recent * ago), F.sum(recent)).alias("age"),
+        F.try_divide(F.sum(recent * ago * ago), F.sum(recent)).alias("squared_age"),
+        F.sum(volume).alias("total"),
+        F.array(*(F.sum(F.when(month == number, volume)) for number in MONTHS)).alias("by_month"),
     )
     months = (
-        areas.where(F.col("last_year") == year - 1)
+        areas.where(F.col("last_seen") == 1)
+        .withColumn("city", _city_since(city_years, F.col("first_seen")))
         .select("*", F.posexplode("by_month").alias("at", "in_month"))
         .withColumn("report_month", F.col("at") + 1)
     )
-    share = F.col("recent") / _lookup(city_since, "first_year")
-    borrowed = SEASON_CREDIBILITY * _lookup(city_season, "report_month")
-    season = (F.col("in_month") + borrowed) / (F.col("total") + SEASON_CREDIBILITY)
-    leap_day = F.when(F.col("report_month") == 2, calendar.monthrange(year, 2)[1] / 28).otherwise(1.0)
-    return months.select("area", "report_month", (city_next * share * season * leap_day).alias("forecast"))
+    leap_day = F.when(month == 2, calendar.monthrange(year, 2)[1] / 28).otherwise(1.0)
+    forecast = _city_volume(city_years) * _share() * _season(city_months) * leap_day
+    return months.select("area", month, forecast.alias("forecast"))
+
+
+def _city_volume(city_years: Counter) -> float:
+    """Last year's volume times the median yearly change, which a one-off break does not move."""
+    ages = [age for age in range(1, GROWTH_YEARS + 1) if city_years[age + 1]]
+    growth = median([city_years[age] / city_years[age + 1] for age in ages] or [1.0])
+    return city_years[1] * float(np.clip(growth, *GROWTH_LIMITS))
+
+
+def _city_since(city_years: Counter, first_seen: Column) -> Column:
+    """The city's ``recent`` volume, mean ``age`` and mean ``squared_age`` over an area's years."""
+    ages = np.arange(1, max(city_years, default=1) + 1)
+    weights = np.array([city_years[age] for age in ages]) * SHARE_DECAY**ages
+    recent = np.maximum(np.cumsum(weights), np.finfo(float).tiny)
+    figures = {
+        "recent": recent,
+        "age": np.cumsum(weights * ages) / recent,
+        "squared_age": np.cumsum(weights * ages**2) / recent,
+    }
+    return F.struct(*(F.get(F.lit(figures[name]), first_seen - 1).alias(name) for name in figures))
+
+
+def _share() -> Column:
+    """The area's share of the city, carried forward along its drift.
+
+    An area is gaining if its reports are younger on average than the city's; that lead over the
+    variance of the ages is the yearly rate of the gain.
+    """
+    age, city_age = F.col("age"), F.col("city.age")
+    lead = city_age - age
+    variance = (F.col("squared_age") - age**2 + F.col("city.squared_age") - city_age**2) / 2
+    doubt = F.try_divide(DRIFT_THRESHOLD**2 * variance, F.col("recent") * lead**2)
+    believed = (F.col("first_seen") > 2) & (doubt < 1)
+    drift = F.coalesce(F.when(believed, F.try_divide(lead, variance) * (1 - doubt)), F.lit(0.0))
+    change = clamp(F.exp(drift * (age + city_age) / 2), *GROWTH_LIMITS)
+    return F.col("recent") / F.col("city.recent") * change
+
+
+def _season(city_months: Counter) -> Column:
+    """The month's part of the area's year: its own pattern, blended with the city's."""
+    city_pattern = np.array([city_months[number] for number in MONTHS]) / (city_months.total() or 1)
+    borrowed = SEASON_CREDIBILITY * F.get(F.lit(city_pattern), "at")
+    return (F.coalesce("in_month", F.lit(0.0)) + borrowed) / (F.col("total") + SEASON_CREDIBILITY)
 
 
 def monthly_incident_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:

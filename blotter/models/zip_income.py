@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.numbers import is_finite
+from blotter.functions.numbers import clamp, is_finite
 from blotter.plans.income import household_income, read_zip_tables
 from blotter.sources.workspace import checkpoint
 
@@ -87,7 +87,7 @@ def estimate_incomes(census: DataFrame, income: DataFrame) -> DataFrame:
     models = F.array(*(F.lit(fit).cast("array<double>") for fit in _fit_folds(zips, [*features])))
     model = F.col("model")
     fitted = sum(F.col(name) * model[at] for at, name in enumerate(features))
-    bounded = F.greatest(model[len(features)], F.least(model[len(features) + 1], fitted))
+    bounded = clamp(fitted, model[len(features)], model[len(features) + 1])
     return zips.withColumn("model", F.get(models, "fold")).select(
         "zip_code", "known_income", F.exp(bounded).alias("estimated_income")
     )

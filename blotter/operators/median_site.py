@@ -12,10 +12,11 @@ second pass.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_KM, bearing, haversine_km, unit_vector
+from blotter.functions.numbers import clamp
 from blotter.operators.joins import broadcast_if_small
 from blotter.operators.sphere import unit_vectors
 from blotter.operators.summaries import with_weights
@@ -62,13 +63,12 @@ def median_sites(points: DataFrame, group: str, tolerance: float = 5e-4) -> Data
 
 def _centres(places: DataFrame, group: str) -> DataFrame:
     """Mean positions, kept inside the points' range so that a lone place is returned exactly."""
-    means = {axis: F.sum(F.col(axis) * F.col("weight")) / F.sum("weight") for axis in ("lat", "lon")}
-    return places.groupBy(group).agg(
-        *(
-            F.greatest(F.min(axis), F.least(F.max(axis), mean)).alias(f"site_{axis}")
-            for axis, mean in means.items()
-        )
-    )
+
+    def centre(axis: str) -> Column:
+        mean = F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")
+        return clamp(mean, F.min(axis), F.max(axis)).alias(f"site_{axis}")
+
+    return places.groupBy(group).agg(centre("lat"), centre("lon"))
 
 
 def _bin_around_sites(places: DataFrame, site: list[str]) -> DataFrame:

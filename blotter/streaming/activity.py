@@ -46,6 +46,10 @@ def _countables(feed: DataFrame) -> DataFrame:
     return feed.select(day, "area", F.inline(F.array(message, report)))
 
 
+def _as_counts(countables: DataFrame) -> DataFrame:
+    return countables.select(*_GROUP, *(F.col(name).cast("bigint") for name in _COUNTS))
+
+
 def _add_to_counts(new: DataFrame, batch_id: int, folder: str) -> None:
     """Add a batch to the stored counts, whose version is the number of the last batch added."""
     ledger = Ledger(new.sparkSession, folder)
@@ -53,7 +57,7 @@ def _add_to_counts(new: DataFrame, batch_id: int, folder: str) -> None:
         # The counts have this batch already, but the stream's state still has to see it.
         new.count()
         return
-    added = new.select(*_GROUP, *(F.col(name).cast("bigint") for name in _COUNTS))
+    added = _as_counts(new)
     groups = ledger.read("counts", like=added).unionByName(added).groupBy(*_GROUP)
     ledger.replace("counts", groups.agg(*(F.sum(name).alias(name) for name in _COUNTS)))
     ledger.commit()
@@ -69,4 +73,4 @@ def stream_daily_area_activity(
     folder = filesystem.join(output_folder(spark, output_dir), "daily_area_activity")
     new = first_sightings(_countables(read_feed(spark, data_dir, pace)))
     consume(new, lambda batch, batch_id: _add_to_counts(batch, batch_id, folder), folder, pace)
-    return Ledger(spark, folder).read("counts")
+    return Ledger(spark, folder).read("counts", like=_as_counts(new))

@@ -8,7 +8,9 @@ from blotter.incremental.ledger import Ledger
 from blotter.incremental.revisions import REVISION_ORDER
 from blotter.operators.joins import rows_with_keys
 from blotter.operators.ranking import last_per_key
+from blotter.schemas import FEED
 from blotter.sources import filesystem
+from blotter.sources.tables import no_rows
 from blotter.sources.workspace import output_folder
 from blotter.streaming.feed import Pace, consume, read_feed
 
@@ -87,6 +89,8 @@ def record_messages(delivery: DataFrame, folder: str) -> None:
 def read_cases(spark: SparkSession, folder: str) -> DataFrame:
     """The current row of every recorded case."""
     ledger = Ledger(spark, folder)
+    if not ledger.parts("cases"):
+        return summarize_cases(no_rows(spark, FEED))
     cases = ledger.read("cases")
     return _fullest_per_case(cases) if len(ledger.parts("cases")) > 1 else cases
 
