@@ -22,7 +22,6 @@ from blotter.plans import (
     stations,
     weapons,
 )
-from blotter.sources.tables import write_folder
 from blotter.streaming import activity, case_history, landing, live_reports
 from blotter.streaming.feed import Pace
 
@@ -77,7 +76,7 @@ def _add_command(commands: argparse.Action, name: str, job: Job) -> None:
                 help="default: %(default).60s",
                 **_OPTION_STYLES[parameter.annotation],
             )
-    command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet")
+    command.add_argument("--save", metavar="FOLDER", help="a new folder for the result, as Parquet")
     command.add_argument("--show", metavar="ROWS", type=int, default=60, help="rows to print")
 
 
@@ -96,8 +95,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("bytes_per_batch"))
-    result = JOBS[name](SparkSession.builder.appName(f"blotter {name}").getOrCreate(), **options)
+    spark = SparkSession.builder.appName(f"blotter {name}").getOrCreate()
+    result = JOBS[name](spark, **options)
     if save:
-        result = write_folder(result, save)
+        result.write.parquet(save)
+        result = spark.read.parquet(save)
     if show:
         result.show(show, truncate=False)

@@ -55,6 +55,13 @@ def clamp(number: Column, lowest: Column | float, highest: Column | float) -> Co
     return F.greatest(F.lit(lowest), F.least(F.lit(highest), number))
 
 
+def wilson_lower_bound(share: Column, count: Column, z: float = 1.96) -> Column:
+    """The lowest true share that is consistent with one observed in ``count`` cases (95%)."""
+    prior = z * z / count
+    margin = F.sqrt(prior * (share * (1 - share) + prior / 4))
+    return F.when(share > 0, (share + prior / 2 - margin) / (1 + prior)).otherwise(0.0)
+
+
 def rounded_share(part: Column, whole: Column, places: int) -> Column:
     """One count over another, rounded half to even in decimal so that halves are exact."""
     exact = F.try_divide(part.cast("decimal(19, 0)"), whole.cast("decimal(19, 0)"))

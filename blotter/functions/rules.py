@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import stamp_year
+from blotter.functions.dates import stamp_date, stamp_year
 from blotter.functions.labels import bucketize
 from blotter.functions.numbers import parse_integer
 from blotter.functions.text import WHITESPACE
@@ -32,6 +32,11 @@ def report_year() -> Column:
     return stamp_year(F.col("date_rptd")).alias("report_year")
 
 
+def days_to_report() -> Column:
+    """The calendar days from an incident to its report; null unless both dates are valid."""
+    return F.datediff(stamp_date(F.col("date_rptd")), stamp_date(F.col("date_occ")))
+
+
 def area_name() -> Column:
     """The area's name without the spaces that some exports pad it with."""
     return F.trim("area_name").alias("area_name")

@@ -1,8 +1,7 @@
 """Splitting, matching and tidying text."""
 
+import re
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +32,5 @@ def tokens(text: Column) -> Column:
 
 def mentions_any(text: Column, keywords: Iterable[str]) -> Column:
     """Whether the text contains a keyword, in any case and even inside a word. Never null."""
-    lowered = F.lower(text)
-    hits = (lowered.contains(keyword.lower()) for keyword in keywords)
-    return text.isNotNull() & reduce(or_, hits, F.lit(False))
+    any_keyword = "|".join(map(re.escape, keywords)) or "(?!)"
+    return text.isNotNull() & text.rlike(f"(?iu){any_keyword}")

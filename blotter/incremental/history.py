@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.incremental.ledger import Ledger
 from blotter.incremental.revisions import REVISION_ORDER, newest_per_report, superseding
-from blotter.operators.joins import broadcast_if_small, is_small, rows_with_keys
+from blotter.operators.joins import is_small, lookup_join, rows_with_keys
 from blotter.schemas import FEED, INCIDENT_COLUMNS
 
 
@@ -26,9 +26,9 @@ class IncidentHistory:
         """Load the first rows, unless the folder already holds a history."""
         ledger = Ledger(self._spark, self._folder)
         if not ledger.parts("base"):
-            unrevised = (F.lit(None).cast(FEED[name].dataType).alias(name) for name in REVISION_ORDER)
-            origin = F.lit("kept").alias("origin")
-            ledger.replace("base", incidents.select(*INCIDENT_COLUMNS, *unrevised, origin))
+            unrevised = {name: F.lit(None).cast(FEED[name].dataType) for name in REVISION_ORDER}
+            rows = incidents.select(*INCIDENT_COLUMNS).withColumns(unrevised)
+            ledger.replace("base", rows.withColumn("origin", F.lit("kept")))
             ledger.commit()
 
     def merge(self, delivery: DataFrame) -> None:
@@ -60,7 +60,7 @@ def _overlay(ledger: Ledger) -> DataFrame:
     if not ledger.parts("revisions"):
         return base
     revisions = ledger.read("revisions")
-    revised = broadcast_if_small(revisions.select("report_no"))
+    untouched = lookup_join(base, revisions.select("report_no"), "report_no", "left_anti")
     if len(ledger.parts("revisions")) > 1:
         revisions = newest_per_report(revisions)
-    return base.join(revised, "report_no", "left_anti").unionByName(revisions)
+    return untouched.unionByName(revisions)

@@ -60,11 +60,12 @@ class Ledger:
 
     def commit(self) -> None:
         """Make all changes since the last commit visible at once."""
-        manifest = {"version": self.version + 1, "tables": self._tables}
+        version = self.version + 1
+        manifest = json.dumps({"version": version, "tables": self._tables})
         draft = self._path("commits", f"{uuid4().hex}.draft")
-        filesystem.write_text(self._spark, draft, json.dumps(manifest))
-        filesystem.publish(self._spark, draft, self._path("commits", f"{self.version + 1:012}.json"))
-        self.version += 1
+        filesystem.write_text(self._spark, draft, manifest)
+        filesystem.publish(self._spark, draft, self._path("commits", f"{version:012}.json"))
+        self.version = version
 
     def _path(self, *names: str) -> str:
         return filesystem.join(self._folder, *names)

@@ -23,4 +23,5 @@ def superseding(delivery: DataFrame, held: DataFrame) -> DataFrame:
     current = newest_per_report(held).select("report_no", F.struct(held.columns).alias("previous"))
     offered = newest_per_report(delivery).join(current, "report_no", "left")
     held_order = F.struct(*(F.col("previous")[name].alias(name) for name in REVISION_ORDER))
-    return offered.where(held_order["message_id"].isNull() | (F.struct(*REVISION_ORDER) > held_order))
+    never_revised = F.col("previous.message_id").isNull()
+    return offered.where(never_revised | (F.struct(*REVISION_ORDER) > held_order))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import rules
-from blotter.functions.dates import stamp_date
 from blotter.functions.numbers import clamp
 from blotter.functions.text import tokens
 from blotter.operators.summaries import with_weights
@@ -33,8 +32,7 @@ _TRAITS = ("crm_cd_desc", "area", "premis_desc", "delay")
 
 def _with_delay(incidents: DataFrame) -> DataFrame:
     """Add the order of magnitude of the days between an incident and its report."""
-    days = F.datediff(stamp_date(F.col("date_rptd")), stamp_date(F.col("date_occ")))
-    return incidents.withColumn("delay", F.floor(F.log2(days + 1)))
+    return incidents.withColumn("delay", F.floor(F.log2(rules.days_to_report() + 1)))
 
 
 def _with_terms(cases: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.functions.text import tokens
-from blotter.operators.joins import collect_if_few
+from blotter.operators.joins import collect_if_few, salted_join
 
 INLINE_LIMIT = 5_000
 
@@ -56,4 +56,4 @@ def _by_join(rows: DataFrame, text: str, dictionary: DataFrame, labels: Sequence
         .agg(*lists)
     )
     filled = (F.coalesce(label, F.array()).alias(label) for label in labels)
-    return rows.join(found, text, "left").select(*rows.columns, *filled)
+    return salted_join(rows, found, text, "left").select(*rows.columns, *filled)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import lookup_join
 from blotter.sources.workspace import checkpoint
 
 _BUCKETS_PER_HITTER = 16
@@ -21,5 +21,5 @@ def heavy_hitters(rows: DataFrame, column: str, one_in: int) -> DataFrame:
     sketch = checkpoint(values.groupBy("bucket").count())
     [(total,)] = sketch.agg(F.sum("count")).collect()
     is_heavy = F.col("count") * one_in >= (total or 0)
-    suspects = values.join(broadcast_if_small(sketch.where(is_heavy)), "bucket", "left_semi")
+    suspects = lookup_join(values, sketch.where(is_heavy), "bucket", "left_semi")
     return suspects.groupBy(column).count().where(is_heavy)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import tokens
 from blotter.operators.dictionary import with_listed_tokens
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import lookup_join
 from blotter.operators.summaries import with_weights
 from blotter.sources.tables import stack
 from blotter.sources.workspace import checkpoint
@@ -85,7 +85,7 @@ def frequent_sets(rows: DataFrame, text: str, min_rows: int, one_in: int) -> Dat
         # A set of n + 1 tokens is frequent only if its n + 1 subsets of n tokens are.
         if frequent.count() <= len(levels):
             break
-        survivors = candidates.join(broadcast_if_small(frequent), "items", "left_semi")
+        survivors = lookup_join(candidates, frequent, "items", "left_semi")
         merged = survivors.where(F.size("ahead") > 0).groupBy("items", "ahead")
         sets = checkpoint(merged.agg(F.sum("weight").alias("weight")))
     return stack(

@@ -1,12 +1,17 @@
-"""Joins that measure their small side before they rely on it being small."""
+"""Joins that measure their small side before broadcasting it, and split hot keys otherwise."""
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import NumericType
+
+from blotter.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.blotter.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
+# A key is spread over all tasks if it may hold more than this share of the rows.
+HOT_KEY_SHARE = 0.001
+
 _SLOT_BYTES = 8
 
 
@@ -18,10 +23,8 @@ def is_small(rows: DataFrame) -> bool:
     """Whether the rows, measured now, are within the session's limit for a broadcast."""
     width = F.lit(_SLOT_BYTES * (len(rows.columns) + 1)).cast("bigint")
     for field in rows.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            width += F.coalesce(F.octet_length(field.name), F.lit(0))
+        if not isinstance(field.dataType, NumericType):
+            width += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     [(size,)] = rows.agg(F.sum(width)).collect()
     return (size or 0) <= _broadcast_limit(rows)
 
@@ -29,8 +32,9 @@ def is_small(rows: DataFrame) -> bool:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it is measured to be small.
 
-    A larger side is returned as it is, for a shuffle join whose hot keys adaptive execution
-    splits. Measuring evaluates the rows, so checkpoint them first if they are costly.
+    Measuring evaluates the rows, so checkpoint them first if they are costly. A larger side is
+    returned as it is, and adaptive execution splits the hot keys of the shuffle join. It does not
+    do so next to an aggregate on the join key; use ``lookup_join`` there.
     """
     return F.broadcast(rows) if is_small(rows) else rows
 
@@ -41,6 +45,28 @@ def collect_if_few(rows: DataFrame, limit: int) -> list[Row] | None:
     return fetched if len(fetched) <= limit else None
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """An inner or left shuffle join in which no key of ``rows`` can overload a task.
+
+    A bounded sketch finds the hot keys. Their rows stay apart by the partition they come from, and
+    their entries in ``lookup`` are copied to meet them; all other keys join as usual.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    [(candidates,)] = rows.freqItems([key], HOT_KEY_SHARE).collect()
+    is_hot = F.col(key).isNull() | F.col(key).isin(candidates)
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = rows.withColumn("_salt", own_salt)
+    return salted.join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that broadcasts ``lookup`` if it is small and is salted if not."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, how)
+
+
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large stored table whose numeric key occurs in ``wanted``.
 
@@ -48,7 +74,7 @@ def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     enough keys are broadcast, so that the table is not shuffled.
     """
     [(count, lowest, highest)] = wanted.agg(F.count(key), F.min(key), F.max(key)).collect()
-    keys = wanted.select(key).distinct()
+    in_range, keys = table.where(F.col(key).between(lowest, highest)), wanted.select(key).distinct()
     if 2 * _SLOT_BYTES * count <= _broadcast_limit(table):
-        keys = F.broadcast(keys)
-    return table.where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
+        return in_range.join(F.broadcast(keys), key, "left_semi")
+    return salted_join(in_range, keys, key, "left_semi")

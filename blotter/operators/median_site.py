@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_KM, bearing, haversine_km, unit_vector
 from blotter.functions.numbers import clamp
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import lookup_join
 from blotter.operators.sphere import unit_vectors
 from blotter.operators.summaries import with_weights
 from blotter.session import ship_with_tasks
@@ -52,7 +52,7 @@ def median_sites(points: DataFrame, group: str, tolerance: float = 5e-4) -> Data
     proven = F.col("mean_km") <= F.col("bound_km") * (1 + tolerance) + _INNERMOST_KM
     finished = []
     for _ in range(_MAX_PASSES):
-        bins = _bin_around_sites(places.join(broadcast_if_small(sites), group), site)
+        bins = _bin_around_sites(lookup_join(places, sites, group), site)
         verdicts = checkpoint(bins.groupBy(site).applyInPandas(_judge_site, schema))
         finished.append(verdicts.where(proven).select(group, "points", *site[1:], "mean_km"))
         sites = verdicts.where(~proven).select(group, "next_lat", "next_lon").toDF(*site)

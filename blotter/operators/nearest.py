@@ -26,6 +26,7 @@ Batches = Iterator[pa.RecordBatch]
 SHIPPED_LIMIT = 1_000
 
 _SITE = ("site_id", "site_lat", "site_lon")
+_SITE_SUMS = "site bigint, weight double, lat double, lon double"
 _FIRST_SEARCH_KM = 0.5
 
 
@@ -98,7 +99,7 @@ def _relocate_shipped(points: DataFrame, sites: Sequence[Row], iterations: int)
 
     blocks = checkpoint(with_weights(points, "lat", "lon").mapInArrow(pack, "block binary"))
     for _ in range(iterations):
-        partial = blocks.mapInArrow(sum_per_site, "site bigint, weight double, lat double, lon double")
+        partial = blocks.mapInArrow(sum_per_site, _SITE_SUMS)
         given = np.zeros_like(ids)
         for site, weight, lat, lon in partial.groupBy("site").sum("weight", "lat", "lon").collect():
             if weight:

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import shuffle_partitions
+
 
 def with_weights(rows: DataFrame, *columns: str) -> DataFrame:
     """The distinct values of the columns with their number of rows as ``weight``.
@@ -12,9 +14,8 @@ def with_weights(rows: DataFrame, *columns: str) -> DataFrame:
     However often a value repeats, it is one row from here on. The result keeps all shuffle
     partitions: merging them by size would starve the costly steps that follow of parallelism.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = rows.groupBy(*columns).agg(F.count("*").alias("weight"))
-    return counted.repartition(partitions, *columns)
+    return counted.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
 def row_per_label(

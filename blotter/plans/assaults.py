@@ -28,7 +28,9 @@ def label_victims(
     )
 
 
-AGE_GROUP_TALLY = Tally(columns=("crm_cd_desc", "vict_age"), facts=label_victims, keys=("age_group",))
+AGE_GROUP_TALLY = Tally(
+    columns=("crm_cd_desc", "vict_age"), facts=label_victims, keys=("age_group",)
+)
 
 
 def count_age_groups(victims: DataFrame) -> DataFrame:

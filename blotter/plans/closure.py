@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import rules
 from blotter.functions.dates import STAMP_PATTERN, year_in_text
-from blotter.functions.numbers import rounded_share
+from blotter.functions.numbers import rounded_share, wilson_lower_bound
 from blotter.functions.text import strip_whitespace
 from blotter.incremental.totals import Tally
 from blotter.operators.ranking import top_per_group, with_rank
@@ -115,6 +115,44 @@ def closure_top_areas_rounded(
     return leading_areas(rank_areas(closure_rates(facts).withColumn("closed_rate", rounded)), top)
 
 
+def closure_top_areas_confident(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """Name the yearly top areas by the closure rate they can be trusted to have.
+
+    In the plain ranking a misspelt name with a single closed case comes first. Here an area is
+    ranked by the lower end of its rate's confidence interval.
+    """
+    floor = wilson_lower_bound(F.col("closed_rate"), F.col("incidents"))
+    rates = closure_rate_by_area_year(spark, data_dir).withColumn("rate_floor", floor)
+    order = [F.desc("rate_floor"), F.asc("area_name")]
+    leaders = top_per_group(rates, "report_year", order, "area_rank", top)
+    return leaders.orderBy("report_year", "area_rank")
+
+
+def closure_rate_mix_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each area's closed cases with those that its mix of offences would predict.
+
+    Some offences close far more often than others. ``expected_closed`` applies the city's rate for
+    each offence to the area's cases; a ``closure_ratio`` above 1 means the area does better.
+    """
+    cells = (
+        read_incidents(spark, data_dir)
+        .groupBy(rules.area_name(), "crm_cd_desc")
+        .agg(F.count("*").alias("cases"), F.count_if(rules.is_closed()).alias("closed"))
+    )
+    offence = Window.partitionBy("crm_cd_desc")
+    city_rate = F.sum("closed").over(offence) / F.sum("cases").over(offence)
+    return (
+        cells.withColumn("expected", F.col("cases") * city_rate)
+        .groupBy("area_name")
+        .agg(
+            F.sum("cases").alias("incidents"),
+            F.sum("closed").alias("closed_cases"),
+            F.sum("expected").alias("expected_closed"),
+        )
+        .withColumn("closure_ratio", F.try_divide("closed_cases", "expected_closed"))
+    )
+
+
 def closure_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each area's closure rate and rank moved since the calendar year before."""
     by_year = Window.partitionBy("area_name").orderBy("report_year")

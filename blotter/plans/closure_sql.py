@@ -40,7 +40,7 @@ WITH lenient AS (
            status IS NULL OR status NOT IN ('UNK', 'IC') AS closed
     FROM {STORED_INCIDENTS}
 ), totals AS (
-    SELECT CASE WHEN regexp_full_match(piece, '[0-9]{{1,9}}') THEN piece::INTEGER END AS report_year,
+    SELECT CASE WHEN regexp_full_match(piece, '[0-9]{{1,9}}') THEN piece::INT END AS report_year,
            area_name, count(*) AS cases, 100000 * count(*) FILTER (closed) AS scaled
     FROM lenient GROUP BY 1, 2
 )
@@ -50,6 +50,26 @@ SELECT report_year, area_name, scaled // cases AS whole, 2 * (scaled % cases) AS
 FROM totals
 """)
 
+CLOSURE_TOP_AREAS_CONFIDENT = f"""
+WITH bounded AS (
+    SELECT *, if(closed_cases = 0, 0,
+                 (2 * closed_cases + 1.96 ** 2
+                  - 1.96 * sqrt(1.96 ** 2 + 4 * closed_cases * (1 - closed_rate)))
+                 / (2 * (incidents + 1.96 ** 2))) AS rate_floor
+    FROM ({closure_rates()})
+)
+SELECT *, row_number() OVER (PARTITION BY report_year
+                             ORDER BY rate_floor DESC, area_name NULLS FIRST)::INTEGER AS area_rank
+FROM bounded QUALIFY area_rank <= 3
+"""
+
+CLOSURE_RATE_MIX_ADJUSTED = f"""
+SELECT trimmed_name AS area_name, count(*) AS incidents, count(*) FILTER (closed) AS closed_cases,
+       sum(chance) AS expected_closed, closed_cases / nullif(expected_closed, 0) AS closure_ratio
+FROM (SELECT *, avg(closed::INTEGER) OVER (PARTITION BY crm_cd_desc) AS chance FROM {CASES})
+GROUP BY 1
+"""
+
 CLOSURE_RATE_CHANGE = f"""
 WITH ranked AS ({ranked_areas(closure_rates())})
 SELECT present.*, present.closed_rate - past.closed_rate AS rate_change,

@@ -24,7 +24,8 @@ def approx_weapon_distance_quantiles(spark: SparkSession, data_dir: str) -> Data
     """Estimate each area's median, 90th and 99th percentile distance of weapon incidents."""
     percents = (50, 90, 99)
     sketch = F.percentile_approx("distance_km", [p / 100 for p in percents], QUANTILE_ACCURACY)
-    pairs = usable_station_pairs(read_weapon_incidents(spark, data_dir), read_sites(spark, data_dir))
+    incidents, sites = read_weapon_incidents(spark, data_dir), read_sites(spark, data_dir)
+    pairs = usable_station_pairs(incidents, sites)
     areas = pairs.groupBy("area").agg(F.count("*").alias("incidents"), sketch.alias("km"))
     quantiles = (F.get("km", at).alias(f"p{percent}_km") for at, percent in enumerate(percents))
     return areas.select("area", "incidents", *quantiles)

@@ -50,7 +50,7 @@ def read_zip_tables(
 
 
 def match_incomes(census: DataFrame, income: DataFrame) -> DataFrame:
-    """Every census and income row of the same zip, with ``median_income`` and its share per head."""
+    """Pair the rows of each zip and add ``median_income`` and ``income_per_person``."""
     amounts = income.withColumn("median_income", household_income())
     pairs = census.join(amounts, "zip_code")
     return pairs.withColumn("income_per_person", _per_person(F.col("median_income")))
@@ -88,12 +88,12 @@ def zip_income_lookup(
 
 def top_income_zips(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Rank the zip codes with the highest income per person, each by its highest estimate."""
-    best = (
-        match_incomes(*read_zip_tables(spark, data_dir))
-        .groupBy("zip_code")
-        .agg(F.max("income_per_person").alias("income_per_person"))
-        .where(F.col("income_per_person").isNotNull())
-    )
+    census, income = read_zip_tables(spark, data_dir)
+    extremes = F.min(household_income()).alias("least"), F.max(household_income()).alias("most")
+    # The least amount gives the highest value where a household size is negative.
+    value = F.greatest(_per_person(F.col("least")), _per_person(F.col("most")))
+    zips = census.join(income.groupBy("zip_code").agg(*extremes), "zip_code")
+    best = zips.select("zip_code", value.alias("income_per_person")).dropna()
     return top_overall(best, [F.desc("income_per_person"), F.asc("zip_code")], "zip_rank", top)
 
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import rules
 from blotter.functions.dates import is_stamp, stamp_time
+from blotter.functions.labels import first_label
 from blotter.operators.joins import rows_with_keys
 from blotter.operators.summaries import row_per_label
 from blotter.plans.income import read_zip_tables
@@ -61,6 +62,57 @@ def report_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return years.where(F.col("report_days") > 0).orderBy("report_year")
 
 
+def report_delay_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each area's mean, median and 90th percentile of the days from incident to report.
+
+    Reports that lack either date, or precede their incident, are left out. The percentiles are
+    exact: they are read off a count per number of days, so no area's reports are ever sorted.
+    """
+    days, reports = F.col("days"), F.col("count")
+    delays = read_incidents(spark, data_dir).select("area", rules.days_to_report().alias("days"))
+    histogram = delays.groupBy("area", days).agg(F.count_if(days >= 0).alias("count"))
+    area = Window.partitionBy("area")
+    cumulative = histogram.where(reports > 0).withColumns(
+        {"so_far": F.sum(reports).over(area.orderBy(days)), "total": F.sum(reports).over(area)}
+    )
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("so_far") >= percent * F.col("total"), days))
+
+    return cumulative.groupBy("area").agg(
+        F.sum(reports).alias("incidents"),
+        (F.sum(reports * days) / F.sum(reports)).alias("mean_days"),
+        percentile(50).alias("median_days"),
+        percentile(90).alias("p90_days"),
+    )
+
+
+def area_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the names stored for each area number and how they differ from its usual name.
+
+    Closure rates group by name while stations match by number, so a stray name splits an area.
+    """
+    name, usual = F.col("area_name"), F.col("usual_name")
+    spellings = read_incidents(spark, data_dir).groupBy("area", name)
+    by_use = Window.partitionBy("area").orderBy(name.isNull(), F.desc("incidents"), name)
+    verdict = first_label(
+        {
+            "no_number": F.col("area").isNull(),
+            "no_name": name.isNull(),
+            "usual": name == usual,
+            "padded": F.trim(name) == usual,
+            "other_case": F.lower(F.trim(name)) == F.lower(usual),
+        },
+        default="other_name",
+    )
+    most_used = F.when(F.col("area").isNotNull(), F.trim(F.first(name).over(by_use)))
+    return (
+        spellings.agg(F.count("*").alias("incidents"))
+        .withColumn("usual_name", most_used)
+        .withColumn("verdict", verdict)
+    )
+
+
 def _repeated_versions(incidents: DataFrame) -> DataFrame:
     """The distinct rows of the reports that occur more than once, with their rows per period.
 
@@ -98,33 +150,35 @@ def _copies(table: DataFrame) -> DataFrame:
 
 
 def _incident_sizes(incidents: DataFrame) -> DataFrame:
-    """Every row counts as distinct at first; then the surplus copies are taken off."""
-    in_period = ((F.col("period") == period).cast("int").alias(f"rows_{period}") for period in PERIODS)
-    rows = incidents.select(*in_period, F.lit(False).alias("merged"))
-    versions = _repeated_versions(incidents).withColumn("merged", F.lit(True))
+    """Every row counts as distinct at first; then each repeated version takes off its surplus."""
+    one_row = {f"rows_{period}": (F.col("period") == period).cast("int") for period in PERIODS}
+    rows = incidents.withColumns(one_row).select(*one_row, F.lit(False).alias("is_version"))
+    versions = _repeated_versions(incidents).select(*one_row, F.lit(True).alias("is_version"))
     copies = {name: F.col(f"rows_{period}") for period, name in PERIODS.items()}
     copies["incidents_all"] = sum(copies.values())
 
     def adds(count: Column) -> tuple[Column, Column]:
-        merged, surplus = F.col("merged"), F.greatest(count - 1, F.lit(0))
-        return F.when(~merged, count), F.when(merged, -surplus).otherwise(count)
+        is_version, surplus = F.col("is_version"), F.greatest(count - 1, F.lit(0))
+        return F.when(~is_version, count), F.when(is_version, -surplus).otherwise(count)
 
-    both = rows.unionByName(versions.select(rows.columns))
-    return _sum_sizes(both, {source: adds(count) for source, count in copies.items()})
+    sources = {source: adds(count) for source, count in copies.items()}
+    return _sum_sizes(rows.unionByName(versions), sources)
 
 
 def _zip_sizes(census: DataFrame, income: DataFrame) -> DataFrame:
     """Pairs of census and income rows are counted by multiplying per zip, without being formed."""
-    left, right = (
-        _copies(table).groupBy("zip_code").agg(F.sum("copies").alias("all"), F.count("*").alias("own"))
-        for table in (census, income)
-    )
-    sizes = {
-        "zip_census": (left["all"], left["own"]),
-        "zip_income": (right["all"], right["own"]),
-        "census_income": (left["all"] * right["all"], left["own"] * right["own"]),
+
+    def per_zip(table: DataFrame) -> DataFrame:
+        sizes = F.sum("copies").alias("total"), F.count("*").alias("different")
+        return _copies(table).groupBy("zip_code").agg(*sizes)
+
+    left, right = per_zip(census), per_zip(income)
+    sources = {
+        "zip_census": (left.total, left.different),
+        "zip_income": (right.total, right.different),
+        "census_income": (left.total * right.total, left.different * right.different),
     }
-    return _sum_sizes(left.join(right, "zip_code", "full"), sizes)
+    return _sum_sizes(left.join(right, "zip_code", "full"), sources)
 
 
 def _sum_sizes(rows: DataFrame, sources: Mapping[str, tuple[Column, Column]]) -> DataFrame:

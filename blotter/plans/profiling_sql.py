@@ -1,6 +1,6 @@
 """The table profiles, restated in DuckDB SQL for the tests."""
 
-from blotter.plans.common_sql import CASES, INCIDENT_COLUMNS, STORED_INCIDENTS, usable
+from blotter.plans.common_sql import CASES, INCIDENT_COLUMNS, STORED_INCIDENTS, timestamp, usable
 from blotter.schemas import CSV_DATASETS
 
 INCIDENT_QUALITY_PROFILE = f"""
@@ -22,6 +22,29 @@ SELECT report_year, min(reported_at) AS first_reported, max(reported_at) AS last
 FROM {CASES} WHERE reported_at IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
+REPORT_DELAY_BY_AREA = f"""
+SELECT area, count(*) AS incidents, avg(delay) AS mean_days,
+       list(delay ORDER BY delay)[(incidents + 1) // 2]::INTEGER AS median_days,
+       list(delay ORDER BY delay)[(9 * incidents + 9) // 10]::INTEGER AS p90_days
+FROM (SELECT area, reported_at::DATE - ({timestamp("date_occ")})::DATE AS delay FROM {CASES})
+WHERE delay >= 0 GROUP BY 1
+"""
+
+AREA_NAME_AUDIT = f"""
+WITH spellings AS (
+    SELECT area, area_name, count(*) AS incidents FROM {STORED_INCIDENTS} GROUP BY ALL
+), usual AS (
+    SELECT area, trim(first(area_name ORDER BY incidents DESC, area_name), ' ') AS usual_name
+    FROM spellings WHERE area_name IS NOT NULL GROUP BY 1
+)
+SELECT *, CASE WHEN area IS NULL THEN 'no_number' WHEN area_name IS NULL THEN 'no_name'
+               WHEN area_name = usual_name THEN 'usual'
+               WHEN trim(area_name, ' ') = usual_name THEN 'padded'
+               WHEN lower(trim(area_name, ' ')) = lower(usual_name) THEN 'other_case'
+               ELSE 'other_name' END AS verdict
+FROM spellings LEFT JOIN usual USING (area)
+"""
+
 REPEATED_REPORTS = f"""
 SELECT report_no, count(*) FILTER (period = '2010s') AS rows_2010s,
        count(*) FILTER (period = '2020s') AS rows_2020s,

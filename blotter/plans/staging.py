@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter.operators.summaries import row_per_label
 from blotter.schemas import CSV_DATASETS, INCIDENT_COLUMNS, INCIDENT_TABLES, TABLES
 from blotter.sources.code_list import split_code_lines
-from blotter.sources.csv_records import file_layouts, parse_records
+from blotter.sources.csv_records import file_layouts, parse_records, read_uniform_csv
 from blotter.sources.raw import read_code_lines, read_csv_lines
 from blotter.sources.tables import stack, write_table
 from blotter.sources.workspace import output_folder
@@ -98,3 +98,13 @@ def ingest_mo_codes(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Stage the method code list as a dictionary of code and description."""
     codes = split_code_lines(read_code_lines(spark, data_dir))
     return write_table(codes, output_folder(spark, output_dir), "mo_codes")
+
+
+def ingest_other_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "other"
+) -> DataFrame:
+    """Stage CSV files that have no declared schema, with all their columns and inferred types.
+
+    ``data_dir`` is one file, or a folder of files with the same header.
+    """
+    return write_table(read_uniform_csv(spark, data_dir), output_folder(spark, output_dir), table)

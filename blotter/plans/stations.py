@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions import rules
 from blotter.functions.geo import haversine_km
 from blotter.functions.labels import bucketize, first_label
-from blotter.operators.joins import broadcast_if_small, is_small
+from blotter.operators.joins import lookup_join
 from blotter.operators.median_site import median_sites
 from blotter.operators.nearest import relocate_sites
 from blotter.sources.tables import read_incidents, read_table
@@ -32,19 +32,17 @@ def km_to_site() -> Column:
     return haversine_km(F.col("lat"), F.col("lon"), F.col("site_lat"), F.col("site_lon"))
 
 
-def pair_with_stations(incidents: DataFrame, sites: DataFrame, how: str = "inner") -> DataFrame:
+def pair_with_stations(incidents: DataFrame, sites: DataFrame) -> DataFrame:
     """Pair each incident with every station of its area, at their ``distance_km``."""
-    pairs = incidents.join(broadcast_if_small(sites), F.col("area") == F.col("prec"), how)
+    pairs = lookup_join(incidents, sites.withColumnRenamed("prec", "area"), "area")
     return pairs.withColumn("distance_km", km_to_site())
 
 
 def incident_station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every incident its distance to each station of its area, marking unusable positions."""
     pairs = pair_with_stations(read_incidents(spark, data_dir), read_sites(spark, data_dir))
-    in_bounds = rules.is_usable_point() & is_usable_site()
-    return pairs.select(
-        "report_no", F.col("site_id").alias("station_id"), "distance_km", in_bounds.alias("in_bounds")
-    )
+    in_bounds = (rules.is_usable_point() & is_usable_site()).alias("in_bounds")
+    return pairs.select("report_no", F.col("site_id").alias("station_id"), "distance_km", in_bounds)
 
 
 def closure_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +54,7 @@ def closure_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = read_sites(spark, data_dir).where(is_usable_site())
     positions = F.collect_set(F.struct("site_lat", "site_lon")).alias("sites")
     areas = sites.groupBy(F.col("prec").alias("area")).agg(positions)
-    incidents = read_incidents(spark, data_dir).join(
-        F.broadcast(areas) if is_small(sites) else areas, "area", "left"
-    )
+    incidents = lookup_join(read_incidents(spark, data_dir), areas, "area", "left")
     distances = F.transform(
         "sites", lambda site: haversine_km(F.col("lat"), F.col("lon"), site.site_lat, site.site_lon)
     )

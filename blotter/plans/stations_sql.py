@@ -46,7 +46,8 @@ def _relocation_step(step: int) -> str:
            coalesce(sum(lon * weight) / sum(weight), x) AS x,
            coalesce(sum(weight), 0)::BIGINT AS incidents
     FROM sites_{step} LEFT JOIN (
-        SELECT lat, lon, weight, first(station_id ORDER BY {KM_TO_STATION}, station_id) AS station_id
+        SELECT lat, lon, weight,
+               first(station_id ORDER BY {KM_TO_STATION}, station_id) AS station_id
         FROM places, sites_{step} GROUP BY lat, lon, weight
     ) USING (station_id)
     GROUP BY station_id, y, x

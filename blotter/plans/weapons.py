@@ -14,7 +14,7 @@ from blotter.functions.text import mentions_any
 from blotter.incremental.totals import Tally
 from blotter.operators.dictionary import with_listed_tokens
 from blotter.operators.grid_clusters import with_clusters
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import lookup_join
 from blotter.operators.nearest import with_nearest_site
 from blotter.operators.proximity import count_near_repeats
 from blotter.plans.method_codes import classify_codes
@@ -123,9 +123,9 @@ def area_year_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the weapon incidents nearest to each station, and those of them from other areas."""
-    sites = broadcast_if_small(read_sites(spark, data_dir).where(is_usable_site()))
+    sites = read_sites(spark, data_dir).where(is_usable_site())
     incidents = read_weapon_incidents(spark, data_dir).where(rules.is_usable_point())
-    served = with_nearest_site(incidents.select("area", "lat", "lon"), sites).join(sites, "site_id")
+    served = lookup_join(with_nearest_site(incidents, sites), sites, "site_id")
     elsewhere = F.coalesce(F.col("area") != F.col("prec"), F.lit(True))
     trips = served.select("site_id", km_to_site().alias("km"), elsewhere.alias("elsewhere"))
     with_idle_sites = trips.unionByName(sites.select("site_id"), allowMissingColumns=True)

@@ -7,7 +7,7 @@ plausible record, so lines are split with column expressions and joined to their
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
@@ -108,3 +108,12 @@ def parse_records(lines: DataFrame, layouts: DataFrame, schema: StructType) -> D
     """One typed record, with its ``line_id``, for each data line of a file that has a layout."""
     aligned = with_columns(data_lines(lines).join(layouts, "file_id"), schema)
     return aligned.select("line_id", *schema.names)
+
+
+def read_uniform_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Files of one layout through Spark's own reader, with inferred types and clean column names.
+
+    Inference costs an extra pass. A file with a different header fails the job.
+    """
+    rows = spark.read.csv(path, header=True, inferSchema=True, escape='"', enforceSchema=False)
+    return rows.toDF(*(heading.strip(" ").lower().replace(" ", "_") for heading in rows.columns))

@@ -46,7 +46,7 @@ def summarize_cases(messages: DataFrame) -> DataFrame:
 
 
 def _join_end_to_end(stretches: DataFrame, *keys: str) -> DataFrame:
-    """Merge consecutive stretches of messages, counting a reopening at a seam where there is one."""
+    """Merge consecutive stretches of messages, counting the reopenings at their seams."""
     in_order = Window.partitionBy(*keys).orderBy("start")
     reopened = F.lag(rules.is_closed(), default=False).over(in_order) & F.col("starts_open")
     return (

@@ -29,7 +29,8 @@ SELECT report_no, count(*) AS messages, last(status ORDER BY revised_at, message
        min(revised_at) AS first_revised_at, min(revised_at) FILTER (closed) AS first_closed_at,
        count(*) FILTER (was_closed AND NOT closed) AS reopenings
 FROM (
-    SELECT *, lag(closed) OVER (PARTITION BY report_no ORDER BY revised_at, message_id) AS was_closed
+    SELECT *,
+           lag(closed) OVER (PARTITION BY report_no ORDER BY revised_at, message_id) AS was_closed
     FROM {_MESSAGES}
 )
 GROUP BY 1

@@ -25,7 +25,7 @@ BAD_DATES = [
 ]
 AGES = [
     *(None, "", "x", "12.5", "30s", "99999999999", "2147483647", "2147483648", "1 8", "٣٤"),
-    *("-1", "-0", "0", "17", "18", "24", "25", "64", "65", " 034", "+41", "\t27\n", " 20"),
+    *("-1", "-0", "0", "17", "18", "24", "25", "64", "65", " 034", "+41", "\t27\n", "\u00a020"),
 ]
 CODE_TEXTS = [
     *(None, "", " \t ", "0416", "416", "0416 0416", "0416,0500", "\t0500\n0700 ", "0100 0200"),
@@ -115,6 +115,7 @@ def _as_lines(rows, columns, quoting=csv.QUOTE_MINIMAL):
 def _csv_lines(incidents, census, income):
     columns = TABLES["incidents_2010s"].names
     backwards = ",".join(f'"{name}"' for name in reversed(INCIDENT_HEADER.lower().split(",")))
+    all_quoted = _as_lines(incidents[150:300], columns[::-1], csv.QUOTE_ALL)
     sound = '1,01/02/2015 12:00:00 AM,,07,Ash,"A, ""B""",0416,20,F,,IC,a\\b,38.5,-117.0'
     damaged = [
         *("", "   ", "\t", INCIDENT_HEADER, sound, sound, sound + ",extra", sound + ",", "1,2"),
@@ -126,7 +127,7 @@ def _csv_lines(incidents, census, income):
     ]
     files = [
         ("incidents_2010s", INCIDENT_HEADER, *_as_lines(incidents[:150], columns), *damaged),
-        ("incidents_2020s", backwards, *_as_lines(incidents[150:300], columns[::-1], csv.QUOTE_ALL)),
+        ("incidents_2020s", backwards, *all_quoted),
         ("incidents_2020s", 'Area,,AREA ,report_no,"Odd ""Name""", Date  Rptd', "1,2,3,4,5,6", ""),
         ("incidents_2010s", '"Report No","Date R', sound, " "),
         ("incidents_2010s", "  ", sound),

@@ -36,6 +36,7 @@ STATED_RESULTS = {
     staging.ingest_census_csv: staging_sql.STAGED_CENSUS,
     staging.ingest_mo_codes: staging_sql.STAGED_CODES,
     answers.raw_files_to_answers: answers_sql.ANSWERS_FROM_RAW_FILES,
+    answers.answer_all_questions: answers_sql.ALL_ANSWERS,
     csv_audits.csv_schema_inference: csv_audits_sql.CSV_SCHEMA_INFERENCE,
     csv_audits.csv_header_audit: csv_audits_sql.CSV_HEADER_AUDIT,
     csv_audits.incident_csv_validation: csv_audits_sql.INCIDENT_CSV_VALIDATION,
@@ -47,6 +48,8 @@ STATED_RESULTS = {
     closure.closure_top_areas: closure_sql.CLOSURE_TOP_AREAS,
     closure.closure_top_areas_sql: closure_sql.CLOSURE_TOP_AREAS_AS_STORED,
     closure.closure_top_areas_rounded: closure_sql.CLOSURE_TOP_AREAS_ROUNDED,
+    closure.closure_top_areas_confident: closure_sql.CLOSURE_TOP_AREAS_CONFIDENT,
+    closure.closure_rate_mix_adjusted: closure_sql.CLOSURE_RATE_MIX_ADJUSTED,
     closure.closure_rate_by_area_year: closure_sql.CLOSURE_RATE_BY_AREA_YEAR,
     closure.closure_rate_change: closure_sql.CLOSURE_RATE_CHANGE,
     closure.top_offences_per_area: closure_sql.TOP_OFFENCES_PER_AREA,
@@ -76,6 +79,8 @@ STATED_RESULTS = {
     stations.station_relocation: stations_sql.STATION_RELOCATION,
     profiling.incident_quality_profile: profiling_sql.INCIDENT_QUALITY_PROFILE,
     profiling.report_year_coverage: profiling_sql.REPORT_YEAR_COVERAGE,
+    profiling.report_delay_by_area: profiling_sql.REPORT_DELAY_BY_AREA,
+    profiling.area_name_audit: profiling_sql.AREA_NAME_AUDIT,
     profiling.repeated_reports: profiling_sql.REPEATED_REPORTS,
     profiling.table_row_counts: profiling_sql.TABLE_ROW_COUNTS,
     estimates.approx_busiest_addresses: estimates_sql.BUSIEST_ADDRESSES,

@@ -27,7 +27,8 @@ def as_bag(rows):
 
 
 def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
-    exact = dict(fetch(folder, f"SELECT area, list(km ORDER BY km) FROM {station_distances()} GROUP BY 1"))
+    statement = f"SELECT area, list(km ORDER BY km) FROM {station_distances()} GROUP BY 1"
+    exact = dict(fetch(folder, statement))
     result = estimates.approx_weapon_distance_quantiles(spark, folder).collect()
     assert {row.area: row.incidents for row in result} == {a: len(kms) for a, kms in exact.items()}
     for area, count, *quantiles in result:
@@ -63,7 +64,8 @@ def test_sample_is_stored_unchanged_and_estimates_the_rate(spark, folder, tmp_pa
         assert closed_rate == pytest.approx(rate, abs=0.05 if total > size else 1e-12)
     sample = spark.read.parquet(str(tmp_path / "closure_sample.parquet")).collect()
     assert len(sample) == sum(row.sampled_rows for row in result)
-    assert as_bag(sample) <= as_bag(fetch(folder, f"SELECT {INCIDENT_COLUMNS} FROM {STORED_INCIDENTS}"))
+    stored = fetch(folder, f"SELECT {INCIDENT_COLUMNS} FROM {STORED_INCIDENTS}")
+    assert as_bag(sample) <= as_bag(stored)
 
 
 def test_preview_shows_stored_rows(spark, folder):

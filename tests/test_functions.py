@@ -69,7 +69,7 @@ def test_exact_halves_round_to_even(check):
 
 
 def test_tokens_split_on_ascii_white_space_only(check):
-    expected = {"\ta \v b\r\nc\f": ["a", "b", "c"], "a,b c": ["a,b c"], " ": [], None: []}
+    expected = {"\ta \v b\r\nc\f": ["a", "b", "c"], "a,b\u00a0c": ["a,b\u00a0c"], " ": [], None: []}
     check(text.tokens, expected)
 
 
@@ -88,7 +88,7 @@ def test_python_rule_is_not_called_for_null(check):
     check(rule, {1: "odd", 2: None, 3: "odd", None: None}, "int")
 
 
-@pytest.mark.parametrize(("bounds", "names"), [([2, 1], "abc"), ([1], "abc"), ([1], "aa"), ([], "a")])
+@pytest.mark.parametrize("bounds, names", [([2, 1], "abc"), ([1], "abc"), ([1], "aa"), ([], "a")])
 def test_bucketize_rejects_ranges_that_do_not_fit(spark, bounds, names):
     with pytest.raises(ValueError):
         labels.bucketize(F.lit(1), bounds, names)

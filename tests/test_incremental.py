@@ -18,6 +18,8 @@ from tests.stated_results import STATED_RESULTS
 
 FILE_BY_FILE = Pace(bytes_per_batch=1)
 
+MERGES = [history.incident_upsert, history.closure_rate_refresh]
+
 STREAMS = [
     landing.stream_incident_landing,
     live_reports.stream_assault_age_groups,
@@ -49,7 +51,7 @@ def stopped(monkeypatch, when):
 
     with monkeypatch.context() as patch:
         patch.setattr(filesystem, "publish", stop)
-        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped for the test"):
+        with pytest.raises((InterruptedError, StreamingQueryException), match="for the test"):
             yield
 
 
@@ -73,7 +75,7 @@ def test_ledger_shows_only_committed_changes(spark, tmp_path):
     assert stored() == [0, 1, 2]
 
 
-@pytest.mark.parametrize("job", [history.incident_upsert, history.closure_rate_refresh], ids=job_name)
+@pytest.mark.parametrize("job", MERGES, ids=job_name)
 class TestDeliveries:
     def test_stops_and_repeats_change_nothing(
         self, spark, job, awkward_city, make_city, monkeypatch, tmp_path

@@ -11,6 +11,7 @@ from blotter.models.forecast import forecast_year, monthly_incident_forecast
 from blotter.models.zip_income import zip_income_estimate
 from blotter.plans.common_sql import CASES
 from blotter.plans.income_sql import AMOUNT
+from blotter.schemas import INCIDENT_TABLES
 from tests.builders import incident
 from tests.compare import assert_rows, duck
 
@@ -23,7 +24,9 @@ def log_loss(outcomes):
     return -fmean(math.log(chance if closed else 1 - chance) for closed, chance in outcomes)
 
 
-@pytest.mark.parametrize("job", [case_closure_model, zip_income_estimate, monthly_incident_forecast])
+@pytest.mark.parametrize(
+    "job", [case_closure_model, zip_income_estimate, monthly_incident_forecast]
+)
 def test_no_rows_give_no_predictions(spark, empty_city, job):
     assert job(spark, empty_city).collect() == []
 
@@ -41,15 +44,16 @@ class TestCaseClosure:
         assert log_loss(scored) <= 0.98 * log_loss(baseline)
 
     def test_ignores_the_outcomes_it_scores(self, spark, awkward_city, make_city):
-        relabelled = make_city(
-            incidents_2010s=stored(awkward_city, "incidents_2010s"),
-            incidents_2020s=[row | {"status": "CH"} for row in stored(awkward_city, "incidents_2020s")],
-        )
+        older, newer = (stored(awkward_city, table) for table in INCIDENT_TABLES)
+        all_closed = [row | {"status": "CH"} for row in newer]
+        relabelled = make_city(incidents_2010s=older, incidents_2020s=all_closed)
         scored = case_closure_model(spark, awkward_city).drop("is_closed").collect()
         assert all(0 < row.probability < 1 for row in scored)
         assert_rows(case_closure_model(spark, relabelled).drop("is_closed"), scored)
 
-    @pytest.mark.parametrize(("statuses", "chance"), [([], 0.5), (["IC"] * 30, 1 / 32), (["IC", "CH"], 0.5)])
+    @pytest.mark.parametrize(
+        "statuses, chance", [([], 0.5), (["IC"] * 30, 1 / 32), (["IC", "CH"], 0.5)]
+    )
     def test_too_little_to_learn_from(self, spark, make_city, statuses, chance):
         older = [incident(status=status) for status in statuses]
         folder = make_city(incidents_2010s=older, incidents_2020s=[incident(9)])

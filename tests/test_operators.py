@@ -40,6 +40,20 @@ def test_broadcast_depends_on_measured_bytes(spark, settings):
     assert "BroadcastHashJoin" not in plan("long" * 50)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_spreads_hot_keys_and_changes_no_row(spark, settings, how):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    key = "CASE id % 4 WHEN 0 THEN 8 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id div 4 END AS key"
+    rows = spark.range(20_000, numPartitions=8).selectExpr(key, "id")
+    lookup = spark.range(4_000).selectExpr("id div 2 AS key", "id AS entry")
+    joined = joins.lookup_join(rows, lookup, "key", how)
+    assert_rows(joined, rows.join(lookup, "key", how).collect())
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
+    most_in_a_task = tasks.agg(F.max("count")).first()[0]
+    assert most_in_a_task <= joined.groupBy("key").count().agg(F.max("count")).first()[0] / 2
+
+
 @pytest.mark.parametrize("inline_limit", [100, 1], ids=["inlined", "joined"])
 def test_dictionary_lookup_keeps_every_row_once(spark, inline_limit):
     texts = ["a b a", "a b a", "\tc", "ab", "", None]
@@ -65,16 +79,16 @@ def test_radius_join_finds_exactly_the_close_pairs(spark, centre):
     assert_rows(pairs.select("lat", "lon", "other_lat", "other_lon"), expected)
 
 
-@pytest.mark.parametrize(("spread", "reports"), [(0.0005, 500), (0.004, 500), (0.002, 2)])
+@pytest.mark.parametrize("spread, reports", [(0.0005, 500), (0.004, 500), (0.002, 2)])
 def test_near_repeats(spark, spread, reports):
     rng = random.Random(3)
-    places = scatter(60, spread=spread)
+    places, days = scatter(60, spread=spread), range(-30, 30)
     events = [
-        (rng.choice([1, 2, None]), *rng.choice(places), rng.randrange(-30, 30), rng.randrange(reports))
+        (rng.choice([1, 2, None]), *rng.choice(places), rng.choice(days), rng.randrange(reports))
         for _ in range(300)
     ]
     # One spot holds three reports, and only the middle one occurs on the day before.
-    events += [(1, 40.0, -110.0, day, report) for day, report in ((0, 5), (1, 4), (1, 5), (1, 6))] * 2
+    events += 2 * [(1, 40.0, -110.0, *event) for event in ((0, 5), (1, 4), (1, 5), (1, 6))]
 
     def is_repeat(lat, lon, day, report):
         return any(

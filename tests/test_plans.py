@@ -53,7 +53,8 @@ def test_ranking_sees_only_totals_and_is_cut_before_its_shuffle(spark, small_cit
 
 
 def test_zip_lookup_reaches_both_scans(spark, small_city):
-    assert plan_of(income.zip_income_lookup(spark, small_city)).count("In(zip_code, [90002,90011])") == 2
+    plan = plan_of(income.zip_income_lookup(spark, small_city))
+    assert plan.count("In(zip_code, [90002,90011])") == 2
 
 
 @pytest.mark.parametrize(

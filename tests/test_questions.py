@@ -20,9 +20,11 @@ def in_order(result):
 class TestAssaults:
     @pytest.fixture
     def folder(self, make_city):
-        ages = ["-1", "0", "17", "18", "25", "64", " 034", "40", "65", "99", "70", "x", "12.5", None]
+        ages = ["-1", "0", "17", "18", "25", "64", " 034", "40", "65", "99", "70"]
+        ages += ["x", "12.5", None]
         rows = [incident(crm_cd_desc="AN AGGRAVATED ASSAULT", vict_age=age) for age in ages]
-        others = [incident(crm_cd_desc=text, vict_age="30") for text in ("aggravated assault", None)]
+        other_texts = ("aggravated assault", None)
+        others = [incident(crm_cd_desc=text, vict_age="30") for text in other_texts]
         return make_city(incidents_2010s=rows[:5] + others, incidents_2020s=rows[5:])
 
     def test_largest_group_comes_first(self, spark, folder):
@@ -49,7 +51,8 @@ class TestClosure:
         return make_city(incidents_2010s=rows, incidents_2020s=[undated])
 
     def test_ties_go_by_name_and_bad_dates_form_a_year(self, spark, folder):
-        expected = [(None, None, 1.0, 1), (2015, "D", 1.0, 1), (2015, "A", 0.5, 2), (2015, "B", 0.5, 3)]
+        expected = [(None, None, 1.0, 1)]
+        expected += [(2015, "D", 1.0, 1), (2015, "A", 0.5, 2), (2015, "B", 0.5, 3)]
         assert in_order(closure.closure_top_areas(spark, folder)) == expected
         assert in_order(closure.closure_top_areas(spark, folder, top=1)) == expected[:2]
 
@@ -62,7 +65,8 @@ class TestClosure:
         assert in_order(closure.closure_top_areas_sql(spark, folder, question)) == [(2,)]
 
     def test_lenient_variant(self, spark, folder):
-        expected = [(2015, "C", 1.0, 1), (2015, "D", 1.0, 2), (2015, "A", 0.5, 3), (2016, None, 1.0, 1)]
+        expected = [(2015, "C", 1.0, 1), (2015, "D", 1.0, 2), (2015, "A", 0.5, 3)]
+        expected += [(2016, None, 1.0, 1)]
         assert in_order(closure.closure_top_areas_rounded(spark, folder)) == expected
 
     def test_rounding_turns_a_near_tie_into_a_tie(self, spark, make_city):

@@ -24,7 +24,8 @@ def raw_files(small_city, tmp_path_factory):
     folder = tmp_path_factory.mktemp("raw")
     text = "string_agg(line || chr(10), '' ORDER BY line_no)"
     with duck(small_city) as tables:
-        files = tables.sql(f"SELECT dataset, file_id, {text} FROM csv_lines GROUP BY ALL").fetchall()
+        statement = f"SELECT dataset, file_id, {text} FROM csv_lines GROUP BY ALL"
+        files = tables.sql(statement).fetchall()
         [(codes,)] = tables.sql(f"SELECT {text} FROM mo_code_lines").fetchall()
     for dataset, file_id, content in files:
         (folder / f"{dataset}.csv").mkdir(exist_ok=True)
@@ -36,7 +37,7 @@ def raw_files(small_city, tmp_path_factory):
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"})
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 1001)]
-    (tmp_path / "windows.csv").write_bytes(("﻿" + "\r\n".join(lines)).encode())
+    (tmp_path / "windows.csv").write_bytes(("\ufeff" + "\r\n".join(lines)).encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(lines[:20]).encode()))
     found = read_text_files(spark, {"notes": str(tmp_path)})
     expected = [*enumerate(lines, start=1), *enumerate(lines[:20], start=1)]
@@ -81,6 +82,17 @@ def test_files_are_aligned_by_heading(spark, make_city):
     assert_rows(staged, [(1002, 1, "A", None), (2002, 2, "B", None)])
 
 
+def test_other_files_keep_all_columns_with_inferred_types(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('AREA ,Unit Name,Share\n01,"A ""B"", C",0.5\n2,D,1\n')
+    staged = staging.ingest_other_csv(spark, str(tmp_path))
+    assert staged.dtypes == [("area", "int"), ("unit_name", "string"), ("share", "double")]
+    assert_rows(staged, [(1, 'A "B", C', 0.5), (2, "D", 1.0)])
+
+    (tmp_path / "b.csv").write_text("Share,Unit Name,AREA \n1,E,3\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        staging.ingest_other_csv(spark, str(tmp_path))
+
+
 def test_very_long_lines_are_read_whole(spark, make_city):
     quotes, commas = '"' + '""a' * 100_000 + '"', "," * 100_000
     lines = csv_file(1, "zip_income", "Zip Code,Community", f"1,{quotes}", f"2,B{commas}")
