@@ -19,6 +19,7 @@ _AXES = ("_x", "_y", "_z")
 
 # Larger cubes copy a point into fewer of them, but offer it more candidates to reject.
 _SEARCH_CUBE_RADII = 5
+_ROUNDING_MARGIN = 1.000001
 
 
 def _grid_position(lat: str, lon: str, edge_km: float) -> list[Column]:
@@ -26,29 +27,30 @@ def _grid_position(lat: str, lon: str, edge_km: float) -> list[Column]:
 
 
 def join_within(
-    points: DataFrame,
-    others: DataFrame,
-    radius_km: float,
-    on: Sequence[str] = (),
-    where: Column | None = None,
+    points: DataFrame, others: DataFrame, radius_km: float, on: Sequence[str] = ()
 ) -> DataFrame:
     """Pair points (``lat``, ``lon``) with the others (``other_lat``, ``other_lon``) in reach.
 
-    Pairs must also agree in the ``on`` columns and satisfy ``where``, which is tested before their
-    distance is computed and added as ``km``.
+    Pairs must also agree in the ``on`` columns, in type and value, and get their distance as
+    ``km``. A point is copied into every cube that its reach touches, fewer than three on average;
+    the others are not copied.
     """
-    edge_km, reach = _SEARCH_CUBE_RADII * radius_km, 1.000001 / _SEARCH_CUBE_RADII
-    probes = points.withColumns(dict(zip(_AXES, _grid_position("lat", "lon", edge_km))))
+    edge_km, reach = _SEARCH_CUBE_RADII * radius_km, _ROUNDING_MARGIN / _SEARCH_CUBE_RADII
+    copies = points.withColumns(dict(zip(_AXES, _grid_position("lat", "lon", edge_km))))
     for axis in _AXES:
         in_reach = F.sequence(F.floor(F.col(axis) - reach), F.floor(F.col(axis) + reach))
-        probes = probes.withColumn(axis, F.explode(in_reach))
-    probes = probes.select(*points.columns, F.xxhash64(*_AXES, *on).alias("_cube"))
+        copies = copies.withColumn(axis, F.explode(in_reach))
+    copies = copies.select(*points.columns, F.xxhash64(*_AXES, *on).alias("_cube"))
     own_cube = map(F.floor, _grid_position("other_lat", "other_lon", edge_km))
-    pairs = probes.join(others.withColumn("_cube", F.xxhash64(*own_cube, *on)), ["_cube", *on])
-    if where is not None:
-        pairs = pairs.where(where)
-    km = haversine_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
-    return pairs.withColumn("km", km).where(F.col("km") <= radius_km).drop("_cube")
+    located = others.withColumn("_cube", F.xxhash64(*own_cube, *on)).drop(*on)
+
+    # Latitude alone rules out most candidates, without any trigonometry.
+    degrees = _ROUNDING_MARGIN * math.degrees(radius_km / EARTH_RADIUS_KM)
+    lat, other_lat = F.col("lat"), F.col("other_lat")
+    level = (F.abs(lat - other_lat) <= degrees) | (F.greatest(F.abs(lat), F.abs(other_lat)) > 90)
+    km = haversine_km(lat, F.col("lon"), other_lat, F.col("other_lon"))
+    candidates = copies.join(located, "_cube").where(level).drop("_cube")
+    return candidates.withColumn("km", km).where(F.col("km") <= radius_km)
 
 
 def count_near_repeats(events: DataFrame, group: str, radius_km: float, days: int) -> DataFrame:
@@ -108,20 +110,13 @@ def _spots(events: DataFrame, group: str, radius_km: float, days: int) -> DataFr
 
 
 def _find_preceded(probes: DataFrame, spots: DataFrame, radius_km: float, days: int) -> DataFrame:
-    """The probes with a spot shortly before and close by, and the range of those spots' reports."""
-
-    def span_of(day: Column) -> Column:
-        return F.floor(day / (2 * days))
+    """The probes with a spot shortly before and close by, and the range of those spots' reports.
 
-    day = F.col("day")
-    known = ("lat", "lon", "day", "lowest", "highest")
-    earlier = spots.select(
-        span_of(day).alias("span"), *(F.col(name).alias(f"other_{name}") for name in known)
-    )
-    spans = F.explode(F.sequence(span_of(day - days), span_of(day - 1)))
-    in_time = (day - F.col("other_day")).between(1, days)
-    pairs = join_within(probes.withColumn("span", spans), earlier, radius_km, ["span"], in_time)
-    return pairs.groupBy(probes.columns).agg(
-        F.min("other_lowest").alias("earlier_lowest"),
-        F.max("other_highest").alias("earlier_highest"),
-    )
+    A probe asks for each earlier day by name, so the spots of one very busy day never meet.
+    """
+    asking = {name: f"other_{name}" for name in probes.columns}
+    earlier_days = F.explode(F.sequence(F.col("other_day") - days, F.col("other_day") - 1))
+    questions = probes.withColumnsRenamed(asking).withColumn("day", earlier_days)
+    answers = join_within(spots, questions, radius_km, on=["day"]).groupBy(*asking.values())
+    reports = answers.agg(F.min("lowest"), F.max("highest"))
+    return reports.toDF(*probes.columns, "earlier_lowest", "earlier_highest")

@@ -116,16 +116,20 @@ def area_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _repeated_versions(incidents: DataFrame) -> DataFrame:
     """The distinct rows of the reports that occur more than once, with their rows per period.
 
-    Report numbers alone show which reports repeat, so only those are compared in all columns.
+    Report numbers alone show which reports repeat, so only those are compared in all columns,
+    along with any rows that were staged without a number.
     """
     repeated = checkpoint(incidents.groupBy("report_no").count().where(F.col("count") > 1))
+    unnumbered = incidents.where(F.col("report_no").isNull())
+    suspects = rows_with_keys(incidents, repeated, "report_no").unionByName(unnumbered)
     rows = (F.count_if(F.col("period") == period).alias(f"rows_{period}") for period in PERIODS)
-    return rows_with_keys(incidents, repeated, "report_no").groupBy(*INCIDENT_COLUMNS).agg(*rows)
+    return suspects.groupBy(*INCIDENT_COLUMNS).agg(*rows)
 
 
 def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the reports that are stored more than once, and tell copies from amended rows."""
-    versions = _repeated_versions(read_incidents(spark, data_dir))
+    numbered = read_incidents(spark, data_dir).where(F.col("report_no").isNotNull())
+    versions = _repeated_versions(numbered)
     return versions.groupBy("report_no").agg(
         *(F.sum(f"rows_{period}").alias(f"rows_{period}") for period in PERIODS),
         F.count("*").alias("versions"),

@@ -36,9 +36,14 @@ class Pace:
 
 
 def read_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    """Stream the files that appear in a location's ``incident_feed`` table."""
-    reader = spark.readStream.schema(FEED).option("maxBytesPerTrigger", pace.bytes_per_batch)
-    return reader.option("recursiveFileLookup", True).parquet(table_path(data_dir, "incident_feed"))
+    """Stream the files that appear in a location's ``incident_feed`` table, however old."""
+    return spark.readStream.schema(FEED).load(
+        table_path(data_dir, "incident_feed"),
+        format="parquet",
+        recursiveFileLookup=True,
+        maxFileAge="36500d",
+        maxBytesPerTrigger=pace.bytes_per_batch,
+    )
 
 
 def consume(

@@ -1,5 +1,8 @@
 """Stored results do not depend on how the feed is split, ordered, repeated or interrupted."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -160,6 +163,35 @@ def test_landed_folder_is_plain_parquet_and_survives_lost_progress(spark, follow
     assert_rows(spark.read.parquet(str(folder / "messages")).drop("delivery"), landed)
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken(follow, tmp_path):
+    follow(landing.stream_incident_landing, [message(2, 1, 0)])
+    old_file = tmp_path / "incident_feed.parquet" / "archive" / "old.parquet"
+    write_rows(old_file, "incident_feed", [message(1, 1, 0)])
+    os.utime(old_file, (1e9, 1e9))
+    assert follow(landing.stream_incident_landing).count() == 2
+
+
+def test_a_stream_with_an_interval_follows_the_feed_until_it_is_stopped(spark, tmp_path):
+    feed = tmp_path / "incident_feed.parquet"
+    write_rows(feed / "first.parquet", "incident_feed", [message(1, 1, 0)])
+    job, pace = landing.stream_incident_landing, Pace(interval="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, str(tmp_path), pace=pace)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_rows(tmp_path / "second.parquet", "incident_feed", [message(2, 1, 0)])
+            (tmp_path / "second.parquet").rename(feed / "second.parquet")
+            # The first wait may be ended by a look at the folder that began before the rename.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert running.result().count() == 2
+
+
 def test_streams_leave_the_session_as_it_was(spark, follow):
     before = spark.conf.getAll
     follow(activity.stream_daily_area_activity, [message(1, 1, 0)])

@@ -142,6 +142,12 @@ class TestWeapons:
         assert_rows(method_codes.keyword_class_closure(spark, folder, classes), expected)
 
 
+def test_rows_without_a_number_can_be_copies_but_are_no_report(spark, make_city):
+    folder = make_city(incidents_2010s=[incident(None), incident(None), incident(None, area=1)])
+    assert ("incidents_all", 3, 2) in profiling.table_row_counts(spark, folder).collect()
+    assert profiling.repeated_reports(spark, folder).isEmpty()
+
+
 def test_years_are_listed_in_order(spark, small_city):
     years = [row.report_year for row in profiling.report_year_coverage(spark, small_city).collect()]
     assert years == sorted(years)
