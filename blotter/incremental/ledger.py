@@ -7,10 +7,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from blotter.sources import filesystem
-from blotter.sources.tables import no_rows, write_folder
+from blotter.operators.frames import no_rows
+from blotter.runtime import filesystem
+from blotter.sources.tables import write_folder
 
-MAX_PARTS = 64
+# This many parts of one generation are merged into one part of the next.
+PARTS_PER_MERGE = 16
 
 
 class Ledger:
@@ -28,8 +30,8 @@ class Ledger:
         self._tables: dict[str, dict] = manifest.get("tables", {})
         self.version: int = manifest.get("version", -1)
 
-    def parts(self, table: str) -> list[str]:
-        """The folders that make up a table, relative to the ledger's own."""
+    def parts(self, table: str) -> list[dict]:
+        """The ``folder`` and ``generation`` of each part of a table, oldest first."""
         return self._tables.get(table, {}).get("parts", [])
 
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
@@ -38,8 +40,7 @@ class Ledger:
             if like is None:
                 raise FileNotFoundError(f"{self._folder} holds no table of {table} yet")
             return no_rows(self._spark, like.schema)
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        return self._spark.read.schema(schema).parquet(*map(self._path, self.parts(table)))
+        return self._scan(table, self.parts(table))
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return a scan of just those rows."""
@@ -54,9 +55,17 @@ class Ledger:
         self._tables.pop(table, None)
 
     def tidy(self, table: str, condense: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite a table through ``condense`` once appends have left it in many parts."""
-        if len(self.parts(table)) >= MAX_PARTS:
-            self.replace(table, condense(self.read(table)))
+        """Merge the parts that appends have piled up, passing their rows through ``condense``.
+
+        Only parts of the same generation are merged. The number of parts, and the number of times
+        a row is rewritten, therefore grow with the logarithm of the number of appends.
+        """
+        while len(parts := self.parts(table)) >= PARTS_PER_MERGE:
+            older, newest = parts[:-PARTS_PER_MERGE], parts[-PARTS_PER_MERGE:]
+            generation = newest[0]["generation"]
+            if generation != newest[-1]["generation"]:
+                break
+            self._write(table, condense(self._scan(table, newest)), older, generation + 1)
 
     def commit(self) -> None:
         """Make all changes since the last commit visible at once."""
@@ -70,8 +79,14 @@ class Ledger:
     def _path(self, *names: str) -> str:
         return filesystem.join(self._folder, *names)
 
-    def _write(self, table: str, rows: DataFrame, keep: list[str]) -> DataFrame:
-        part = f"{table}/{self.version + 1:012}-{uuid4().hex}"
-        written = write_folder(rows, self._path(part))
+    def _scan(self, table: str, parts: list[dict]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(self._tables[table]["schema"]))
+        return reader.parquet(*(self._path(part["folder"]) for part in parts))
+
+    def _write(
+        self, table: str, rows: DataFrame, keep: list[dict], generation: int = 0
+    ) -> DataFrame:
+        part = {"folder": f"{table}/{self.version + 1:012}-{uuid4().hex}", "generation": generation}
+        written = write_folder(rows, self._path(part["folder"]))
         self._tables[table] = {"schema": written.schema.jsonValue(), "parts": [*keep, part]}
         return written

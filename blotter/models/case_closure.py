@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from blotter.functions import rules
 from blotter.functions.numbers import clamp
 from blotter.functions.text import tokens
-from blotter.operators.summaries import with_weights
+from blotter.operators.frames import with_weights
+from blotter.runtime.workspace import checkpoint
 from blotter.schemas import INCIDENT_TABLES
 from blotter.sources.tables import read_table
-from blotter.sources.workspace import checkpoint
 
 # Rarer terms are left out of the vocabulary, which also has a fixed greatest size.
 MIN_CASES_PER_TERM = 20

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import stamp_date
 from blotter.functions.numbers import clamp
+from blotter.runtime.workspace import checkpoint
 from blotter.sources.tables import read_incidents
-from blotter.sources.workspace import checkpoint
 
 MONTHS = range(1, 13)
 

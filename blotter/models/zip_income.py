@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numbers import clamp, is_finite
 from blotter.plans.income import household_income, read_zip_tables
-from blotter.sources.workspace import checkpoint
+from blotter.runtime.workspace import checkpoint
 
 FOLDS = 10
 RIDGE = 0.1

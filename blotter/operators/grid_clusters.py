@@ -4,8 +4,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import ship_with_tasks
-from blotter.sources.workspace import checkpoint
+from blotter.runtime.session import ship_with_tasks
+from blotter.runtime.workspace import checkpoint
 
 ship_with_tasks(__name__)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
-from blotter.sources.workspace import checkpoint
+from blotter.runtime.workspace import checkpoint
 
 _BUCKETS_PER_HITTER = 16
 

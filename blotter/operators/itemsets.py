@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import tokens
 from blotter.operators.dictionary import with_listed_tokens
+from blotter.operators.frames import stack, with_weights
 from blotter.operators.joins import lookup_join
-from blotter.operators.summaries import with_weights
-from blotter.sources.tables import stack
-from blotter.sources.workspace import checkpoint
+from blotter.runtime.workspace import checkpoint
 
 
 def _weighted_texts(rows: DataFrame, text: str) -> tuple[DataFrame, int]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from blotter.session import shuffle_partitions
+from blotter.runtime.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.blotter.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_KM, bearing, haversine_km, unit_vector
 from blotter.functions.numbers import clamp
+from blotter.operators.frames import stack, with_weights
 from blotter.operators.joins import lookup_join
 from blotter.operators.sphere import unit_vectors
-from blotter.operators.summaries import with_weights
-from blotter.session import ship_with_tasks
-from blotter.sources.tables import stack
-from blotter.sources.workspace import checkpoint
+from blotter.runtime.session import ship_with_tasks
+from blotter.runtime.workspace import checkpoint
 
 ship_with_tasks(__name__)
 

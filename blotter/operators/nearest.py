@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_KM
+from blotter.operators.frames import stack, with_weights
 from blotter.operators.joins import collect_if_few
 from blotter.operators.proximity import join_within
 from blotter.operators.sphere import nearest_index
-from blotter.operators.summaries import with_weights
-from blotter.sources.tables import stack
-from blotter.sources.workspace import checkpoint
+from blotter.runtime.workspace import checkpoint
 
 Batches = Iterator[pa.RecordBatch]
 

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
+from blotter.operators.frames import stack
 from blotter.operators.joins import broadcast_if_small
-from blotter.sources.tables import stack
-from blotter.sources.workspace import checkpoint
+from blotter.runtime.workspace import checkpoint
 
 _AXES = ("_x", "_y", "_z")
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from blotter.session import ship_with_tasks
+from blotter.runtime.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

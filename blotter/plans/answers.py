@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.frames import stack
 from blotter.plans.assaults import assault_age_groups
 from blotter.plans.closure import closure_top_areas
 from blotter.plans.income import income_per_person
 from blotter.plans.staging import ingest_all_sources
 from blotter.plans.weapons import weapon_station_distance
-from blotter.sources.tables import stack
-from blotter.sources.workspace import output_folder
+from blotter.runtime.workspace import output_folder
 
 _COLUMNS = {
     "label": "string",

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import is_stamp
 from blotter.functions.labels import first_label
 from blotter.functions.numbers import is_decimal, parse_integer
+from blotter.runtime.workspace import output_folder
 from blotter.schemas import INCIDENT_COLUMNS, INCIDENT_TABLES, INCIDENTS
 from blotter.sources import csv_records as csv
 from blotter.sources.raw import read_csv_lines
 from blotter.sources.tables import write_table
-from blotter.sources.workspace import output_folder
 
 # Each type can hold the values of those before it.
 WIDENING_TYPES = ("int", "bigint", "double", "string")

@@ -9,9 +9,9 @@ from blotter.operators.heavy_hitters import heavy_hitters
 from blotter.operators.sampling import sample_per_group
 from blotter.plans.stations import read_sites
 from blotter.plans.weapons import read_weapon_incidents, usable_station_pairs
+from blotter.runtime.workspace import checkpoint, output_folder
 from blotter.schemas import INCIDENT_COLUMNS
 from blotter.sources.tables import read_incidents, write_table
-from blotter.sources.workspace import checkpoint, output_folder
 
 # 2 ** 15 registers give a standard error below 0.6%.
 HLL_BITS = 15

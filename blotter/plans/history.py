@@ -9,10 +9,10 @@ from blotter.functions.dates import stamp_time
 from blotter.incremental.history import IncidentHistory
 from blotter.incremental.totals import RevisableTotals
 from blotter.plans.closure import CLOSURE_TALLY, with_closed_rate
+from blotter.runtime import filesystem
+from blotter.runtime.workspace import output_folder
 from blotter.schemas import INCIDENT_COLUMNS
-from blotter.sources import filesystem
 from blotter.sources.tables import read_incidents, read_table, write_table
-from blotter.sources.workspace import output_folder
 
 
 def incident_history(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from blotter.functions import rules
 from blotter.functions.text import mentions_any, tokens
 from blotter.operators.dictionary import with_listed_tokens
+from blotter.operators.frames import row_per_label
 from blotter.operators.itemsets import frequent_sets, token_pairs
-from blotter.operators.summaries import row_per_label
 from blotter.sources.code_list import read_codes
 from blotter.sources.tables import read_incidents
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from blotter.functions import rules
 from blotter.functions.dates import is_stamp, stamp_time
 from blotter.functions.labels import first_label
+from blotter.operators.frames import row_per_label, stack
 from blotter.operators.joins import rows_with_keys
-from blotter.operators.summaries import row_per_label
 from blotter.plans.income import read_zip_tables
+from blotter.runtime.workspace import checkpoint
 from blotter.schemas import INCIDENT_COLUMNS, PERIODS
-from blotter.sources.tables import read_incidents, read_table, stack
-from blotter.sources.workspace import checkpoint
+from blotter.sources.tables import read_incidents, read_table
 
 
 def incident_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:

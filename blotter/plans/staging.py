@@ -10,13 +10,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.summaries import row_per_label
+from blotter.operators.frames import row_per_label, stack
+from blotter.runtime.workspace import output_folder
 from blotter.schemas import CSV_DATASETS, INCIDENT_COLUMNS, INCIDENT_TABLES, TABLES
 from blotter.sources.code_list import split_code_lines
 from blotter.sources.csv_records import file_layouts, parse_records, read_uniform_csv
 from blotter.sources.raw import read_code_lines, read_csv_lines
-from blotter.sources.tables import stack, write_table
-from blotter.sources.workspace import output_folder
+from blotter.sources.tables import write_table
 
 
 def parse_datasets(lines: DataFrame, datasets: Sequence[str]) -> dict[str, DataFrame]:

@@ -19,9 +19,9 @@ from blotter.operators.nearest import with_nearest_site
 from blotter.operators.proximity import count_near_repeats
 from blotter.plans.method_codes import classify_codes
 from blotter.plans.stations import is_usable_site, km_to_site, pair_with_stations, read_sites
+from blotter.runtime.workspace import checkpoint
 from blotter.sources.code_list import read_codes
 from blotter.sources.tables import read_incidents
-from blotter.sources.workspace import checkpoint
 
 
 def with_weapon_codes(incidents: DataFrame, codes: DataFrame) -> DataFrame:

@@ -5,7 +5,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.sources import filesystem
+from blotter.runtime import filesystem
+from blotter.runtime.session import default_settings
+
+# What is checkpointed is about to be worked on hard, so it is spread over the cores even if small.
+_KEEP_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,4 +33,5 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with default_settings(rows.sparkSession, _KEEP_PARALLEL):
+        return rows.checkpoint()

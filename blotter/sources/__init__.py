@@ -1 +1 @@
-"""Reading and writing: staged tables, raw deliveries and the shared scratch folder."""
+"""Reading and writing staged tables and raw deliveries."""

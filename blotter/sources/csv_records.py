@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from blotter.functions.numbers import parse_decimal, parse_integer
 from blotter.operators.joins import broadcast_if_small
-from blotter.sources.workspace import checkpoint
+from blotter.runtime.workspace import checkpoint
 
 # A field is a chain of quoted runs (which is what doubling inner quotes amounts to) or has no
 # quotes at all. The quantifiers are possessive, so a line of any length is matched in one pass.

@@ -10,11 +10,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.frames import stack
 from blotter.operators.joins import broadcast_if_small
+from blotter.runtime import filesystem
+from blotter.runtime.workspace import checkpoint, output_folder
 from blotter.schemas import CSV_DATASETS
-from blotter.sources import filesystem
-from blotter.sources.tables import has_table, read_table, stack, write_folder
-from blotter.sources.workspace import checkpoint, output_folder
+from blotter.sources.tables import has_table, read_table, write_folder
 
 
 def read_text_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

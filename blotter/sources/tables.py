@@ -1,14 +1,13 @@
 """Parquet tables. A location holds each as ``<name>.parquet``, a file or a folder."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from blotter.operators.frames import stack
+from blotter.runtime import filesystem
 from blotter.schemas import PERIODS, TABLES
-from blotter.sources import filesystem
 
 
 def table_path(location: str, name: str) -> str:
@@ -26,16 +25,6 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(location, name))
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so that it costs no work."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, repeats included, aligned by column name."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
-
-
 def read_incidents(spark: SparkSession, location: str) -> DataFrame:
     """The incidents of all periods, each with the ``period`` of the table it came from."""
     return stack(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions import rules
 from blotter.incremental.ledger import Ledger
-from blotter.sources import filesystem
-from blotter.sources.workspace import output_folder
+from blotter.runtime import filesystem
+from blotter.runtime.workspace import output_folder
 from blotter.streaming.feed import Pace, consume, read_feed
 
 LATE_AFTER_HOURS = 48

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from blotter.functions import rules
 from blotter.incremental.ledger import Ledger
 from blotter.incremental.revisions import REVISION_ORDER
+from blotter.operators.frames import no_rows
 from blotter.operators.joins import rows_with_keys
 from blotter.operators.ranking import last_per_key
+from blotter.runtime import filesystem
+from blotter.runtime.workspace import checkpoint, output_folder
 from blotter.schemas import FEED
-from blotter.sources import filesystem
-from blotter.sources.tables import no_rows
-from blotter.sources.workspace import output_folder
 from blotter.streaming.feed import Pace, consume, read_feed
 
 _MESSAGE = ("report_no", *REVISION_ORDER, "status")
@@ -75,7 +75,7 @@ def record_messages(delivery: DataFrame, folder: str) -> None:
     ledger = Ledger(delivery.sparkSession, folder)
     messages = delivery.select(*_MESSAGE).distinct()
     if ledger.parts("messages"):
-        logged = rows_with_keys(ledger.read("messages"), delivery, "report_no")
+        logged = checkpoint(rows_with_keys(ledger.read("messages"), delivery, "report_no"))
         unseen = ledger.append("messages", messages.join(logged, "message_id", "anti"))
         changed = unseen.unionByName(rows_with_keys(logged, unseen, "report_no"))
     else:

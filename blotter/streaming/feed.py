@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.runtime import filesystem
+from blotter.runtime.session import default_settings
 from blotter.schemas import FEED
-from blotter.session import default_settings
-from blotter.sources import filesystem
 from blotter.sources.tables import table_path
 
 # No message is ever too late, so state is never dropped. RocksDB keeps it off the heap, and a

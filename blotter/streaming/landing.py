@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import stamp_time
 from blotter.operators.joins import rows_with_keys
-from blotter.sources import filesystem
+from blotter.runtime import filesystem
+from blotter.runtime.workspace import output_folder
 from blotter.sources.tables import write_folder
-from blotter.sources.workspace import output_folder
 from blotter.streaming.feed import Pace, consume, read_feed
 
 

@@ -12,9 +12,9 @@ from blotter.plans.assaults import AGE_GROUP_TALLY
 from blotter.plans.closure import CLOSURE_TALLY, leading_areas
 from blotter.plans.stations import read_sites
 from blotter.plans.weapons import station_distance_tally
-from blotter.sources import filesystem
+from blotter.runtime import filesystem
+from blotter.runtime.workspace import output_folder
 from blotter.sources.code_list import read_codes
-from blotter.sources.workspace import output_folder
 from blotter.streaming.feed import Pace, consume, read_feed
 
 

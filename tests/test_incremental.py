@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from blotter.incremental import ledger
 from blotter.incremental.ledger import Ledger
 from blotter.plans import history
-from blotter.sources import filesystem
+from blotter.runtime import filesystem
 from blotter.streaming import activity, case_history, landing, live_reports
 from blotter.streaming.feed import Pace
 from tests.awkward import CODE_LIST, STATIONS, awkward_feed
@@ -78,12 +78,23 @@ def test_ledger_shows_only_committed_changes(spark, tmp_path):
     assert stored() == [0, 1, 2]
 
 
+def test_tidying_merges_young_parts_and_leaves_old_ones_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "PARTS_PER_MERGE", 2)
+    writer, generations = Ledger(spark, str(tmp_path)), []
+    for number in range(6):
+        writer.append("ids", spark.range(number, number + 1, numPartitions=1))
+        writer.tidy("ids", lambda rows: rows)
+        generations.append([part["generation"] for part in writer.parts("ids")])
+    assert generations == [[0], [1], [1, 0], [2], [2, 0], [2, 1]]
+    assert_rows(writer.read("ids"), [(number,) for number in range(6)])
+
+
 @pytest.mark.parametrize("job", MERGES, ids=job_name)
 class TestDeliveries:
     def test_stops_and_repeats_change_nothing(
         self, spark, job, awkward_city, make_city, monkeypatch, tmp_path
     ):
-        monkeypatch.setattr(ledger, "MAX_PARTS", 3)
+        monkeypatch.setattr(ledger, "PARTS_PER_MERGE", 3)
         first, second, third = (make_city(incident_feed=rows) for rows in overlapping_deliveries())
         job(spark, awkward_city, str(tmp_path), first)
         for when in ("before", "after"):
@@ -118,7 +129,7 @@ def follow(spark, tmp_path):
 
 @pytest.mark.parametrize("job", STREAMS, ids=job_name)
 def test_stream_resumes_after_stops(job, follow, awkward_city, monkeypatch):
-    monkeypatch.setattr(ledger, "MAX_PARTS", 3)
+    monkeypatch.setattr(ledger, "PARTS_PER_MERGE", 3)
     first, second, third = overlapping_deliveries()
     assert follow(job).count() == 0
     follow(job, first)

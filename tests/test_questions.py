@@ -79,6 +79,20 @@ class TestClosure:
         assert closure.closure_top_areas(spark, folder).first().area_name == "B"
         assert closure.closure_top_areas_rounded(spark, folder).first().area_name == "A"
 
+    def test_one_closed_case_does_not_win_the_confident_ranking(self, spark, make_city):
+        rows = [incident(area_name="Large", status=status) for status in ["CH", "IC"] * 50]
+        folder = make_city(incidents_2010s=[*rows, incident(area_name="Stray", status="CH")])
+        first, second = closure.closure_top_areas_confident(spark, folder).collect()
+        assert (first.area_name, first.rate_floor) == ("Large", pytest.approx(0.4038, abs=1e-4))
+        assert (second.area_name, second.rate_floor) == ("Stray", pytest.approx(0.2065, abs=1e-4))
+
+    def test_an_easy_mix_of_offences_earns_no_credit(self, spark, make_city):
+        easy, hard = {"crm_cd_desc": "EASY", "status": "CH"}, {"crm_cd_desc": "HARD"}
+        rows = [incident(area_name="A", **case) for case in (easy, easy, easy, hard)]
+        rows += [incident(area_name="B", **case) for case in (easy, hard, hard, hard)]
+        result = closure.closure_rate_mix_adjusted(spark, make_city(incidents_2010s=rows))
+        assert_rows(result, [("A", 4, 3, 3.0, 1.0), ("B", 4, 1, 1.0, 1.0)])
+
 
 class TestIncome:
     @pytest.fixture

@@ -1,6 +1,7 @@
 """Raw deliveries, from real files and from tables of lines. The damaged lines are made up."""
 
 import gzip
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -82,6 +83,31 @@ def test_files_are_aligned_by_heading(spark, make_city):
     assert_rows(staged, [(1002, 1, "A", None), (2002, 2, "B", None)])
 
 
+def test_every_short_line_is_split_as_a_csv_writer_would_have_joined_it(spark, make_city):
+    def texts(longest):
+        return ["".join(p) for size in range(longest + 1) for p in product('a," ', repeat=size)]
+
+    written = {'"' + text.replace('"', '""') + '"': text for text in texts(4)}
+    written |= {text: text for text in texts(6) if not set(text) & set(',"')}
+
+    def fields_of(line):
+        if line in written:
+            return [written[line]]
+        for at in (at for at, character in enumerate(line) if character == ","):
+            if line[:at] in written and (rest := fields_of(line[at + 1 :])):
+                return [written[line[:at]], *rest]
+        return None
+
+    lines = csv_file(0, "zip_income", "Community,Estimated Median Income", *texts(6))
+    expected = [
+        (line["line_id"], *(text or None for text in [*fields, None][:2]))
+        for line in lines[1:]
+        if line["line"].strip() and (fields := fields_of(line["line"]))
+    ]
+    staged = staging.ingest_income_csv(spark, make_city(csv_lines=lines))
+    assert_rows(staged.drop("zip_code"), expected)
+
+
 def test_other_files_keep_all_columns_with_inferred_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text('AREA ,Unit Name,Share\n01,"A ""B"", C",0.5\n2,D,1\n')
     staged = staging.ingest_other_csv(spark, str(tmp_path))

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from blotter.sources import workspace
+from blotter.runtime import workspace
 
 
 def session(master, folder=None):
