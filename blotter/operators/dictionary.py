@@ -1,11 +1,13 @@
 """Looking up the tokens of a text column in a dictionary, without multiplying rows."""
 
+import re
 from collections.abc import Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.text import tokens
+from blotter.functions.text import WHITESPACE, tokens
 from blotter.operators.joins import collect_if_few, salted_join
 
 INLINE_LIMIT = 5_000
@@ -21,24 +23,43 @@ def with_listed_tokens(
     """Add, for each label, a column with the tokens of ``text`` that are listed under it.
 
     ``dictionary`` has the columns ``token`` and ``label``. The new arrays are never null, keep
-    repeated tokens and are in no particular order. Up to ``inline_limit`` entries become constant
-    sets that are tested during the scan; a larger dictionary is joined.
+    repeated tokens and are in no particular order. Up to ``inline_limit`` entries become
+    constants that are tested during the scan; a larger dictionary is joined.
     """
     entries = collect_if_few(dictionary.select("token", "label"), inline_limit)
     if entries is None:
         return _by_join(rows, text, dictionary, labels)
-    return _by_constant_sets(rows, text, entries, labels)
+    words = {(word, label) for word, label in entries if word and set(word).isdisjoint(WHITESPACE)}
+    listed = {label: sorted(word for word, under in words if under == label) for label in labels}
+    if len(listed) == 1:
+        return _by_pattern(rows, text, *listed.popitem())
+    return _by_constant_sets(rows, text, listed)
 
 
-def _by_constant_sets(
-    rows: DataFrame, text: str, entries: Sequence[Row], labels: Sequence[str]
-) -> DataFrame:
-    def listed_under(label: str) -> Column:
-        listed = sorted({entry.token for entry in entries if entry.label == label and entry.token})
-        return F.filter("_tokens", lambda token: token.isin(listed))
+def _any_of(words: Sequence[str], shared_letters: int = 3) -> str:
+    """A pattern for sorted words that tests their first letters once instead of word by word."""
+    if len(words) == 1 or not shared_letters:
+        return "|".join(map(re.escape, words))
+    return "|".join(
+        f"{re.escape(letter)}(?:{_any_of([word[1:] for word in group], shared_letters - 1)})"
+        for letter, group in groupby(words, key=lambda word: word[:1])
+    )
+
+
+def _by_pattern(rows: DataFrame, text: str, label: str, listed: Sequence[str]) -> DataFrame:
+    """One regex pass, which unlike a lambda over the tokens stays in whole-stage generated code."""
+    pattern = F.lit(rf"\s({_any_of(listed) or '(?!)'})(?!\S)")
+    return rows.withColumn(label, F.regexp_extract_all(F.concat_ws(" ", F.lit(""), text), pattern))
+
+
+def _by_constant_sets(rows: DataFrame, text: str, listed: dict[str, list[str]]) -> DataFrame:
+    """With several labels it is cheaper to split the text once and test each token."""
+
+    def among(words: list[str]) -> Column:
+        return F.filter("_tokens", lambda token: token.isin(words))
 
-    tokenized = rows.withColumn("_tokens", tokens(F.col(text)))
-    return tokenized.withColumns({label: listed_under(label) for label in labels}).drop("_tokens")
+    found = {label: among(words) for label, words in listed.items()}
+    return rows.withColumn("_tokens", tokens(F.col(text))).withColumns(found).drop("_tokens")
 
 
 def _by_join(rows: DataFrame, text: str, dictionary: DataFrame, labels: Sequence[str]) -> DataFrame:

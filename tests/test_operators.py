@@ -69,6 +69,21 @@ def test_dictionary_lookup_keeps_every_row_once(spark, inline_limit):
     assert_rows(found, expected + [(text, [], [], []) for text in texts[3:]])
 
 
+def test_a_single_label_matches_whole_tokens_only(spark):
+    words = ["".join(letters) for size in range(1, 6) for letters in product("0.\\", repeat=size)]
+    words += ["é", "\U0001f600", "(", "a|b", "#", "-"]
+    listed = {*words[::2], *words[-6:], "0\t0", ""}
+    texts = [" ".join(words), "\t".join(reversed(words)) + "\n", "0\t0", "a", "", None]
+    found = with_listed_tokens(
+        spark.createDataFrame([(text,) for text in texts], "text string"),
+        "text",
+        spark.createDataFrame([(word, "x") for word in listed], "token string, label string"),
+        ["x"],
+    )
+    expected = [(text, [word for word in (text or "").split() if word in listed]) for text in texts]
+    assert_rows(found, expected)
+
+
 @pytest.mark.parametrize("centre", [(38.5, -117.0), (89.99, -150.0), (0.0, 180.0)])
 def test_radius_join_finds_exactly_the_close_pairs(spark, centre):
     left, right = (scatter(120, *centre, spread=0.002, seed=seed) for seed in (1, 2))
