@@ -10,8 +10,8 @@ _DECIMAL = rf"{_INTEGER}(?:\.[0-9]+)?"
 
 
 def parse_integer(text: Column, data_type: str = "bigint", padding: str = " ") -> Column:
-    """Signed digits between optional ``padding`` characters, if they fit ``data_type``."""
-    pattern = rf"\A[{padding}]*{_INTEGER}[{padding}]*\z"
+    """Signed digits that fit ``data_type``. The ``padding`` pattern may repeat around them."""
+    pattern = rf"\A{padding}*{_INTEGER}{padding}*\z"
     return F.when(text.rlike(pattern), text.try_cast(data_type))
 
 
@@ -27,7 +27,7 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_money(text: Column) -> Column:
     """An amount such as ``$41,250``; dollar signs and commas are optional."""
-    return parse_decimal(F.translate(text, "$,", ""))
+    return parse_decimal(F.replace(F.replace(text, F.lit(",")), F.lit("$")))
 
 
 def parse_dollar_marked(text: Column) -> Column:

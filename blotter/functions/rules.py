@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import stamp_date, stamp_year
 from blotter.functions.labels import bucketize
 from blotter.functions.numbers import parse_integer
-from blotter.functions.text import WHITESPACE
 
 # The statuses of a case that is still open.
 OPEN_STATUSES = ("UNK", "IC")
@@ -59,7 +58,7 @@ def is_aggravated_assault() -> Column:
 
 def victim_age() -> Column:
     """The victim's age if it is written as a whole number, which may be negative."""
-    return parse_integer(F.col("vict_age"), "int", padding=WHITESPACE)
+    return parse_integer(F.col("vict_age"), "int", padding=r"\s")
 
 
 def age_group(age: Column) -> Column:

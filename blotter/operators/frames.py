@@ -18,6 +18,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later steps filter on, and have it computed only once.
+
+    Spark moves a filter below a projection by copying the projected expression into it, once for
+    every mention. It cannot move one below the explosion of a single value.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def with_weights(rows: DataFrame, *columns: str) -> DataFrame:
     """The distinct values of the columns, each with its number of rows as ``weight``.
 

@@ -1,11 +1,11 @@
 """Tokens that occur together in one text: pairs with their lift, and frequent sets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.text import tokens
 from blotter.operators.dictionary import with_listed_tokens
-from blotter.operators.frames import stack, with_weights
+from blotter.operators.frames import stack, with_column_once, with_weights
 from blotter.operators.joins import lookup_join
 from blotter.runtime.workspace import checkpoint
 
@@ -21,10 +21,10 @@ def _weighted_texts(rows: DataFrame, text: str) -> tuple[DataFrame, int]:
     return texts, total or 0
 
 
-def _empty_sets(texts: DataFrame, token_column: str) -> DataFrame:
-    """Where sets start growing: nothing chosen, and all of a text's tokens still ``ahead``."""
-    ahead = F.sort_array(F.array_distinct(token_column))
-    return texts.select(F.lit(None).cast("string").alias("items"), ahead.alias("ahead"), "weight")
+def _singles(texts: DataFrame, held: Column) -> DataFrame:
+    """Each token that a text holds as a set of one, with the later tokens still ``ahead``."""
+    unstarted = texts.withColumn("items", F.lit(None).cast("string"))
+    return _grow(with_column_once(unstarted, "ahead", F.sort_array(F.array_distinct(held))))
 
 
 def _grow(sets: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def token_pairs(rows: DataFrame, text: str) -> DataFrame:
     are formed inside a row and summed in the same task, never by joining rows to each other.
     """
     texts, total = _weighted_texts(rows, text)
-    singles = _grow(_empty_sets(texts.withColumn("tokens", tokens(F.col("text"))), "tokens"))
+    singles = _singles(texts, tokens(F.col("text")))
     seconds = F.explode("ahead").alias("second")
     pairs = (
         singles.select(F.col("items").alias("first"), seconds, "weight")
@@ -73,10 +73,10 @@ def frequent_sets(rows: DataFrame, text: str, min_rows: int, one_in: int) -> Dat
     texts, total = _weighted_texts(rows, text)
     is_frequent = F.col("support") >= max(min_rows, -(-total // one_in))
 
-    singles = _grow(_empty_sets(texts.withColumn("tokens", tokens(F.col("text"))), "tokens"))
+    singles = _singles(texts, tokens(F.col("text")))
     levels = [checkpoint(_support(singles).where(is_frequent))]
     common = levels[0].select(F.col("items").alias("token"), F.lit("common").alias("label"))
-    sets = _grow(_empty_sets(with_listed_tokens(texts, "text", common, ["common"]), "common"))
+    sets = _singles(with_listed_tokens(texts, "text", common, ["common"]), F.col("common"))
     while True:
         candidates = _grow(sets)
         frequent = checkpoint(_support(candidates).where(is_frequent))

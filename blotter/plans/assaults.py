@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions import rules
 from blotter.functions.labels import LabelRule, python_rule
 from blotter.incremental.totals import Tally
+from blotter.operators.frames import with_column_once
 from blotter.sources.tables import read_incidents
 
 
@@ -18,10 +19,9 @@ def label_victims(
 
     ``rule`` maps an age column to a label column; ``python_rule`` makes one of a plain function.
     """
-    age = F.col("age")
+    assaults, age = incidents.where(rules.is_aggravated_assault()), F.col("age")
     return (
-        incidents.where(rules.is_aggravated_assault())
-        .withColumn("age", rules.victim_age())
+        with_column_once(assaults, "age", rules.victim_age())
         .where(age.isNotNull() if keep_negative_ages else age >= 0)
         .withColumn("age_group", rule(age))
         .where(F.col("age_group").isNotNull())

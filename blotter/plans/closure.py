@@ -11,6 +11,7 @@ from blotter.functions.dates import STAMP_PATTERN, year_in_text
 from blotter.functions.numbers import rounded_share, wilson_lower_bound
 from blotter.functions.text import strip_whitespace
 from blotter.incremental.totals import Tally
+from blotter.operators.frames import with_column_once
 from blotter.operators.ranking import top_per_group, with_rank
 from blotter.schemas import INCIDENT_TABLES
 from blotter.sources.tables import read_incidents, register_views
@@ -160,8 +161,9 @@ def closure_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
     def year_before(column: str) -> Column:
         return F.max(column).over(by_year.rangeBetween(-1, -1))
 
-    rates = closure_rate_by_area_year(spark, data_dir).where(F.col("report_year").isNotNull())
-    return rank_areas(rates).select(
+    year = F.col("report_year")
+    rates = with_column_once(closure_rate_by_area_year(spark, data_dir), "report_year", year)
+    return rank_areas(rates.where(year.isNotNull())).select(
         "report_year",
         "area_name",
         "closed_rate",

@@ -89,10 +89,11 @@ def zip_income_lookup(
 def top_income_zips(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Rank the zip codes with the highest income per person, each by its highest estimate."""
     census, income = read_zip_tables(spark, data_dir)
-    extremes = F.min(household_income()).alias("least"), F.max(household_income()).alias("most")
+    amounts = income.withColumn("amount", household_income()).groupBy("zip_code")
+    extremes = amounts.agg(F.min("amount").alias("least"), F.max("amount").alias("most"))
     # The least amount gives the highest value where a household size is negative.
     value = F.greatest(_per_person(F.col("least")), _per_person(F.col("most")))
-    zips = census.join(income.groupBy("zip_code").agg(*extremes), "zip_code")
+    zips = census.join(extremes, "zip_code")
     best = zips.select("zip_code", value.alias("income_per_person")).dropna()
     return top_overall(best, [F.desc("income_per_person"), F.asc("zip_code")], "zip_rank", top)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from blotter.functions.numbers import parse_decimal, parse_integer
+from blotter.operators.frames import with_column_once
 from blotter.operators.joins import broadcast_if_small
 from blotter.runtime.workspace import checkpoint
 
@@ -101,7 +102,7 @@ def with_columns(lines: DataFrame, schema: StructType) -> DataFrame:
         for field in schema
         if field.dataType in _PARSERS
     }
-    return lines.withColumn("fields", fields()).selectExpr("*", *texts).withColumns(numbers)
+    return with_column_once(lines, "fields", fields()).selectExpr("*", *texts).withColumns(numbers)
 
 
 def parse_records(lines: DataFrame, layouts: DataFrame, schema: StructType) -> DataFrame:

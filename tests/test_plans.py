@@ -33,6 +33,7 @@ def test_assault_filter_reaches_both_scans(spark, small_city):
     plan = plan_of(assaults.assault_age_groups(spark, small_city))
     assert plan.count("StringContains(crm_cd_desc,AGGRAVATED ASSAULT)") == 2
     assert columns_read(plan) == {"crm_cd_desc", "vict_age"}
+    assert plan.count("RLIKE(vict_age") == 1
     assert "Python" not in plan
 
 
@@ -52,6 +53,19 @@ def test_ranking_sees_only_totals_and_is_cut_before_its_shuffle(spark, small_cit
     assert columns_read(plan) == {"date_rptd", "area_name", "status"}
 
 
+@pytest.mark.parametrize(
+    "job, parse",
+    [
+        (closure.closure_rate_change, "RLIKE(date_rptd"),
+        (profiling.report_year_coverage, "RLIKE(date_rptd"),
+        (profiling.report_delay_by_area, "RLIKE(date_occ"),
+        (income.income_per_person_from_csv, "regexp_extract_all("),
+    ],
+)
+def test_text_is_parsed_once_in_each_of_the_two_scans(spark, small_city, job, parse):
+    assert plan_of(job(spark, small_city)).count(parse) == 2
+
+
 def test_zip_lookup_reaches_both_scans(spark, small_city):
     plan = plan_of(income.zip_income_lookup(spark, small_city))
     assert plan.count("In(zip_code, [90002,90011])") == 2
