@@ -28,12 +28,28 @@ from blotter.streaming.feed import Pace
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(staging, csv_audits, answers, assaults, closure, income, weapons, method_codes, stations),
-    *(profiling, estimates, history, landing, live_reports, activity, case_history),
-    *(case_closure, zip_income, forecast),
+    staging,
+    csv_audits,
+    answers,
+    assaults,
+    closure,
+    income,
+    weapons,
+    method_codes,
+    stations,
+    profiling,
+    estimates,
+    history,
+    landing,
+    live_reports,
+    activity,
+    case_history,
+    case_closure,
+    zip_income,
+    forecast,
 )
 
-# A job is a public function whose only required parameters are the session and the data location.
+# A job is a public function, other than a ``read_*`` helper, that requires just these parameters.
 _JOB_PARAMETERS = ["spark", "data_dir"]
 
 # How a parameter of each type is read from the command line. Other types are for Python callers.
@@ -48,6 +64,17 @@ _OPTION_STYLES = {
     method_codes.KeywordClasses: {"type": json.loads, "metavar": "JSON"},
 }
 
+_OPTION_HELP = {
+    "classes": "keywords by class name",
+    "delivery_dir": "location of the feed delivery, if it is not data_dir",
+    "output_dir": "where to store the tables; without it, a new folder under spark.checkpoint.dir",
+    "partition_by": "columns to partition the stored table by, such as report_year",
+    "places": "decimals to round to (default: %(default)s)",
+    "question": "SQL over the views incidents_2010s and incidents_2020s",
+    "raw": "read the raw CSV files instead of the staged tables (default: %(default)s)",
+    "top": "how many to rank (default: %(default)s)",
+}
+
 
 def _is_job(function: object) -> bool:
     if not inspect.isfunction(function) or function.__name__.startswith(("_", "read_")):
@@ -61,19 +88,28 @@ JOBS: dict[str, Job] = {
 }
 
 
+def _add_pace_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--interval", help="keep following the feed, such as every '5 minutes'")
+    command.add_argument(
+        "--bytes-per-batch",
+        type=int,
+        default=Pace.bytes_per_batch,
+        help="size of the batches in which a backlog is taken (default: %(default)s)",
+    )
+
+
 def _add_command(commands: argparse.Action, name: str, job: Job) -> None:
     summary = inspect.getdoc(job).splitlines()[0]
     command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
     command.add_argument("data_dir", help="folder or URI of the tables or the raw delivery")
     for parameter in inspect.signature(job).parameters.values():
         if parameter.annotation is Pace:
-            command.add_argument("--interval", help="keep following the feed, e.g. '5 minutes'")
-            command.add_argument("--bytes-per-batch", type=int, default=Pace.bytes_per_batch)
+            _add_pace_options(command)
         elif parameter.default is not parameter.empty and parameter.annotation in _OPTION_STYLES:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 default=parameter.default,
-                help="default: %(default).60s",
+                help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
                 **_OPTION_STYLES[parameter.annotation],
             )
     command.add_argument("--save", metavar="FOLDER", help="a new folder for the result, as Parquet")

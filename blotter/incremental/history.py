@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.incremental.ledger import Ledger
 from blotter.incremental.revisions import REVISION_ORDER, newest_per_report, superseding
-from blotter.operators.joins import is_small, lookup_join, rows_with_keys
+from blotter.operators.membership import rows_with_keys, rows_without_keys
 from blotter.schemas import FEED, INCIDENT_COLUMNS
 
 
@@ -15,8 +15,8 @@ class IncidentHistory:
     ``origin`` is ``kept`` for a row of the first load, ``updated`` for a message that replaced such
     rows and ``inserted`` for a report that only the feed knows.
 
-    A merge writes only the revisions that win, and reading lays them over the base without
-    shuffling it. The base is rewritten when the revised report numbers outgrow a broadcast.
+    A merge writes only the revisions that win, and reading lays them over the base. Reading gets
+    dearer as revisions pile up, until ``compact`` folds them into a new base.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -42,13 +42,16 @@ class IncidentHistory:
         was_loaded = F.col("previous.origin").isin("kept", "updated")
         origin = F.when(was_loaded, "updated").otherwise("inserted")
         ledger.append("revisions", winners.withColumn("origin", origin).select(base.columns))
+        ledger.tidy("revisions", newest_per_report)
+        ledger.commit()
 
-        if is_small(ledger.read("revisions").select("report_no")):
-            ledger.tidy("revisions", newest_per_report)
-        else:
+    def compact(self) -> None:
+        """Rewrite the whole history as one plain table. Its rows do not change."""
+        ledger = Ledger(self._spark, self._folder)
+        if ledger.parts("revisions"):
             ledger.replace("base", _overlay(ledger))
             ledger.forget("revisions")
-        ledger.commit()
+            ledger.commit()
 
     def read(self) -> DataFrame:
         """The history after the last completed merge."""
@@ -60,7 +63,7 @@ def _overlay(ledger: Ledger) -> DataFrame:
     if not ledger.parts("revisions"):
         return base
     revisions = ledger.read("revisions")
-    untouched = lookup_join(base, revisions.select("report_no"), "report_no", "left_anti")
+    untouched = rows_without_keys(base, revisions, "report_no")
     if len(ledger.parts("revisions")) > 1:
         revisions = newest_per_report(revisions)
     return untouched.unionByName(revisions)

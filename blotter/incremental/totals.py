@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from blotter.incremental.ledger import Ledger
 from blotter.incremental.revisions import REVISION_ORDER, newest_per_report, superseding
 from blotter.operators.frames import no_rows, stack
-from blotter.operators.joins import rows_with_keys
+from blotter.operators.membership import rows_with_keys
 from blotter.schemas import FEED
 
 

@@ -1,6 +1,6 @@
 """Joins that measure their small side before broadcasting it, and split hot keys otherwise."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -15,8 +15,9 @@ HOT_KEY_SHARE = 0.001
 _SLOT_BYTES = 8
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the jobs may broadcast in this session."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -26,7 +27,7 @@ def is_small(rows: DataFrame) -> bool:
         if not isinstance(field.dataType, NumericType):
             width += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     [(size,)] = rows.agg(F.sum(width)).collect()
-    return (size or 0) <= _broadcast_limit(rows)
+    return (size or 0) <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -65,16 +66,3 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how)
-
-
-def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a large stored table whose numeric key occurs in ``wanted``.
-
-    The range of the keys is pushed into the scan, which skips the row groups outside it. Few
-    enough keys are broadcast, so that the table is not shuffled.
-    """
-    [(count, lowest, highest)] = wanted.agg(F.count(key), F.min(key), F.max(key)).collect()
-    in_range, keys = table.where(F.col(key).between(lowest, highest)), wanted.select(key).distinct()
-    if 2 * _SLOT_BYTES * count <= _broadcast_limit(table):
-        return in_range.join(F.broadcast(keys), key, "left_semi")
-    return salted_join(in_range, keys, key, "left_semi")

@@ -40,7 +40,10 @@ def count_age_groups(victims: DataFrame) -> DataFrame:
 
 
 def assault_age_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count aggravated assaults by the victim's age group, largest group first."""
+    """Count aggravated assaults by the victim's age group, largest group first.
+
+    Ages that are negative or not whole numbers are left out; an age of 0 is a child's.
+    """
     return count_age_groups(label_victims(read_incidents(spark, data_dir)))
 
 

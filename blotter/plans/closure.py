@@ -84,7 +84,11 @@ def closure_rate_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closure_top_areas(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """Name the areas with the highest closure rate in each report year."""
+    """Name the areas with the highest closure rate in each report year.
+
+    No area is too small to be ranked, and equal rates go by name. Reports without a valid date are
+    ranked in a null year, so that they stay visible.
+    """
     return leading_areas(rank_areas(closure_rate_by_area_year(spark, data_dir)), top)
 
 

@@ -23,7 +23,11 @@ def _narrowest_type(value: Column, whole: Column) -> Column:
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the column types of every CSV file from all its values, to show where they drift."""
+    """Infer the column types of every CSV file from all its values, to show where they drift.
+
+    A column gets the narrowest of int, bigint, double and string that fits every value that is not
+    empty. Columns without values, and dates, are strings.
+    """
     lines = read_csv_lines(spark, data_dir)
     value = F.col("value")
     widest = (
@@ -51,7 +55,10 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the moved, missing and extra columns that forbid stacking incident files by position."""
+    """Find the moved, missing and extra columns that forbid stacking incident files by position.
+
+    Positions count from 1. A file with an unreadable header misses every column.
+    """
     headers = csv.file_headers(read_csv_lines(spark, data_dir, INCIDENT_TABLES))
     expected, found = F.lit(list(INCIDENT_COLUMNS)), F.col("found")
 

@@ -52,7 +52,11 @@ def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_busiest_addresses(spark: SparkSession, data_dir: str, one_in: int = 1_000) -> DataFrame:
-    """Find the addresses at which at least one in ``one_in`` incidents happens."""
+    """Find the addresses at which at least one in ``one_in`` incidents happens.
+
+    Runs of spaces do not tell addresses apart. A sketch picks the candidates, whose counts are then
+    exact.
+    """
     addressed = read_incidents(spark, data_dir).where(F.trim("address") != "")
     addresses = addressed.select(squeeze_spaces(F.col("address")).alias("address"))
     return heavy_hitters(addresses, "address", one_in).toDF("address", "incidents")

@@ -34,16 +34,20 @@ def incident_upsert(
     data_dir: str,
     output_dir: str | None = None,
     delivery_dir: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Merge a delivery of new and revised reports into the stored history.
 
     The first run loads the staged incidents. Each run merges the ``incident_feed`` table of
-    ``delivery_dir``, or else of ``data_dir``; deliveries may overlap and come in any order.
+    ``delivery_dir``, or else of ``data_dir``; deliveries may overlap and come in any order. Only
+    the changes are written, unless ``compact`` asks for a rewrite that makes later reads cheaper.
     """
     folder = filesystem.join(output_folder(spark, output_dir), "current_incidents")
     history = IncidentHistory(spark, folder)
     history.create_if_absent(read_incidents(spark, data_dir))
     history.merge(read_table(spark, delivery_dir or data_dir, "incident_feed"))
+    if compact:
+        history.compact()
     return history.read().select(*INCIDENT_COLUMNS, "message_id", "origin")
 
 
@@ -56,7 +60,8 @@ def closure_rate_refresh(
     """Correct the stored closure totals for a delivery, and set them beside the opening ones.
 
     The first run totals the staged incidents. Each run applies the ``incident_feed`` table of
-    ``delivery_dir``, or else of ``data_dir``; deliveries may overlap and come in any order.
+    ``delivery_dir``, or else of ``data_dir``; deliveries may overlap and come in any order. If the
+    incidents are staged anew, start again in a new ``output_dir``.
     """
     folder = filesystem.join(output_folder(spark, output_dir), "closure_totals")
     totals = RevisableTotals(spark, folder, CLOSURE_TALLY, stored=read_incidents(spark, data_dir))

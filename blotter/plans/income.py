@@ -57,7 +57,11 @@ def match_incomes(census: DataFrame, income: DataFrame) -> DataFrame:
 
 
 def income_per_person(spark: SparkSession, data_dir: str, raw: bool = False) -> DataFrame:
-    """Divide each zip code's median household income by its average household size."""
+    """Divide each zip code's median household income by its average household size.
+
+    A zip needs a row in both tables, and one that is listed twice gives two rows. The value is null
+    where the amount is unreadable or the size is missing or zero.
+    """
     pairs = match_incomes(*read_zip_tables(spark, data_dir, raw))
     return pairs.select("zip_code", "average_household_size", "median_income", "income_per_person")
 
@@ -99,7 +103,10 @@ def top_income_zips(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
 
 
 def income_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the census zip codes into bands of income per person and count their residents."""
+    """Sort the census zip codes into bands of income per person and count their residents.
+
+    A zip counts once, with the mean of its readable amounts. One without a value is ``unknown``.
+    """
     census, income = read_zip_tables(spark, data_dir)
     means = income.groupBy("zip_code").agg(F.avg(household_income()).alias("amount"))
     zips = census.join(means, "zip_code", "left").withColumn("value", _per_person(F.col("amount")))

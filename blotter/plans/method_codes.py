@@ -51,7 +51,10 @@ def mo_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mo_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the method codes that are recorded together, and how far beyond chance."""
+    """Find the method codes that are recorded together, and how far beyond chance.
+
+    A ``lift`` of 2 means that a pair occurs twice as often as independent codes would.
+    """
     pairs = token_pairs(read_incidents(spark, data_dir), "mocodes")
     return pairs.toDF("code_a", "code_b", "incidents", "lift")
 
@@ -59,7 +62,10 @@ def mo_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def mo_code_frequent_sets(
     spark: SparkSession, data_dir: str, min_rows: int = 10, one_in: int = 200
 ) -> DataFrame:
-    """Find all sets of method codes, of any size, that often occur in one incident."""
+    """Find all sets of method codes, of any size, that often occur in one incident.
+
+    A set must be held by ``min_rows`` incidents and by one in ``one_in`` of those with any code.
+    """
     sets = frequent_sets(read_incidents(spark, data_dir), "mocodes", min_rows, one_in)
     return sets.toDF("codes", "set_size", "incidents")
 
@@ -67,7 +73,11 @@ def mo_code_frequent_sets(
 def keyword_class_closure(
     spark: SparkSession, data_dir: str, classes: KeywordClasses = KEYWORD_CLASSES
 ) -> DataFrame:
-    """Compare the closure rates of incidents in several keyword classes, in one scan."""
+    """Compare the closure rates of incidents in several keyword classes, in one scan.
+
+    A code belongs to each class that has a keyword in its description, and an incident counts once
+    in each class that it has a code of.
+    """
     if not classes:
         raise ValueError("name at least one keyword class")
     labels = {name: f"class_{number}" for number, name in enumerate(classes)}

@@ -9,7 +9,7 @@ from blotter.functions import rules
 from blotter.functions.dates import is_stamp, stamp_time
 from blotter.functions.labels import first_label
 from blotter.operators.frames import row_per_label, stack
-from blotter.operators.joins import rows_with_keys
+from blotter.operators.membership import rows_with_keys
 from blotter.plans.income import read_zip_tables
 from blotter.runtime.workspace import checkpoint
 from blotter.schemas import INCIDENT_COLUMNS, PERIODS
@@ -127,7 +127,11 @@ def _repeated_versions(incidents: DataFrame) -> DataFrame:
 
 
 def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the reports that are stored more than once, and tell copies from amended rows."""
+    """Find the reports that are stored more than once, and tell copies from amended rows.
+
+    ``versions`` is 1 for plain copies. ``closure_differs`` marks a report that is both open and
+    closed.
+    """
     numbered = read_incidents(spark, data_dir).where(F.col("report_no").isNotNull())
     versions = _repeated_versions(numbered)
     return versions.groupBy("report_no").agg(

@@ -50,7 +50,12 @@ def _stage_csv(
 def ingest_all_sources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage the five CSV datasets and the code list, and count the lines in and the rows out."""
+    """Stage the five CSV datasets and the code list, and count the lines in and the rows out.
+
+    Headers, blank lines, badly quoted lines and files without a readable header give no rows. A
+    wrong number of fields or an unparsable value gives nulls. A dataset without files is staged
+    empty.
+    """
     csv_lines = read_csv_lines(spark, data_dir, CSV_DATASETS)
     code_lines = read_code_lines(spark, data_dir)
     tables = parse_datasets(csv_lines, CSV_DATASETS) | {"mo_codes": split_code_lines(code_lines)}

@@ -72,7 +72,11 @@ def _mean_distance_per_area(pairs: DataFrame) -> DataFrame:
 
 
 def weapon_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each area's weapon incidents and their mean distance to its police station."""
+    """Count each area's weapon incidents and their mean distance to its police station.
+
+    Unusable positions are left out. An incident counts once for each station of its area, so not at
+    all where there is none; ``station_match_audit`` shows the areas concerned.
+    """
     incidents, sites = read_weapon_incidents(spark, data_dir), read_sites(spark, data_dir)
     return _mean_distance_per_area(usable_station_pairs(incidents, sites))
 
@@ -122,7 +126,10 @@ def area_year_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the weapon incidents nearest to each station, and those of them from other areas."""
+    """Count the weapon incidents nearest to each station, and those of them from other areas.
+
+    Every station with a usable position is listed, also one that is nearest to no incident.
+    """
     sites = read_sites(spark, data_dir).where(is_usable_site())
     incidents = read_weapon_incidents(spark, data_dir).where(rules.is_usable_point())
     served = lookup_join(with_nearest_site(incidents, sites), sites, "site_id")

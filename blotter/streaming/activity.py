@@ -53,7 +53,9 @@ def _as_counts(countables: DataFrame) -> DataFrame:
 def _add_to_counts(new: DataFrame, batch_id: int, folder: str) -> None:
     """Add a batch to the stored counts, whose version is the number of the last batch added."""
     ledger = Ledger(new.sparkSession, folder)
-    if batch_id <= ledger.version:
+    if batch_id not in (ledger.version, ledger.version + 1):
+        raise RuntimeError(f"the counts in {folder} do not belong to the stream's progress there")
+    if batch_id == ledger.version:
         # The counts have this batch already, but the stream's state still has to see it.
         new.count()
         return

@@ -7,7 +7,7 @@ from blotter.functions import rules
 from blotter.incremental.ledger import Ledger
 from blotter.incremental.revisions import REVISION_ORDER
 from blotter.operators.frames import no_rows
-from blotter.operators.joins import rows_with_keys
+from blotter.operators.membership import rows_with_keys
 from blotter.operators.ranking import last_per_key
 from blotter.runtime import filesystem
 from blotter.runtime.workspace import checkpoint, output_folder

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import stamp_time
-from blotter.operators.joins import rows_with_keys
+from blotter.operators.membership import rows_with_keys
 from blotter.runtime import filesystem
 from blotter.runtime.workspace import output_folder
 from blotter.sources.tables import write_folder

@@ -16,7 +16,7 @@ from blotter.streaming import activity, case_history, landing, live_reports
 from blotter.streaming.feed import Pace
 from tests.awkward import CODE_LIST, STATIONS, awkward_feed
 from tests.builders import message, write_rows
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.stated_results import STATED_RESULTS
 
 FILE_BY_FILE = Pace(bytes_per_batch=1)
@@ -111,6 +111,14 @@ class TestDeliveries:
         assert_matches_sql(result, STATED_RESULTS[job], awkward_city)
 
 
+def test_compacting_the_history_changes_no_row(spark, awkward_city, make_city, tmp_path):
+    for rows, compact in zip(overlapping_deliveries(), (True, False, True)):
+        delivery = make_city(incident_feed=rows)
+        result = history.incident_upsert(spark, awkward_city, str(tmp_path), delivery, compact)
+        assert ("Join" not in plan_of(result)) == compact
+    assert_matches_sql(result, STATED_RESULTS[history.incident_upsert], awkward_city)
+
+
 @pytest.fixture
 def follow(spark, tmp_path):
     """A function that adds files to the feed and lets a job catch up with them one by one."""
@@ -203,6 +211,14 @@ def test_a_stream_with_an_interval_follows_the_feed_until_it_is_stopped(spark, t
         assert running.result().count() == 2
 
 
+def test_counts_refuse_a_stream_that_has_lost_its_progress(follow, tmp_path):
+    follow(activity.stream_daily_area_activity, [message(1, 1, 0)], [message(2, 1, 0)])
+    progress = tmp_path / "results" / "daily_area_activity" / "progress"
+    progress.rename(progress.with_name("mislaid"))
+    with pytest.raises(StreamingQueryException, match="do not belong"):
+        follow(activity.stream_daily_area_activity)
+
+
 def test_streams_leave_the_session_as_it_was(spark, follow):
     before = spark.conf.getAll
     follow(activity.stream_daily_area_activity, [message(1, 1, 0)])

@@ -14,6 +14,7 @@ from blotter.operators.grid_clusters import with_clusters
 from blotter.operators.heavy_hitters import heavy_hitters
 from blotter.operators.itemsets import frequent_sets
 from blotter.operators.median_site import median_sites
+from blotter.operators.membership import rows_with_keys, rows_without_keys
 from blotter.operators.nearest import relocate_sites, with_nearest_site
 from blotter.operators.proximity import count_near_repeats, join_within
 from blotter.operators.sampling import sample_per_group
@@ -54,6 +55,21 @@ def test_salted_join_spreads_hot_keys_and_changes_no_row(spark, settings, how):
     assert most_in_a_task <= joined.groupBy("key").count().agg(F.max("count")).first()[0] / 2
 
 
+@pytest.mark.parametrize(
+    "limit, way", [(20_000, "BroadcastHashJoin"), (2_400, "_bits"), (0, "SortMergeJoin")]
+)
+def test_rows_are_split_by_keys_in_each_of_the_three_ways(spark, settings, limit, way):
+    settings({joins.BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    values, keys = [*range(-2_000, 9_000), *[7] * 3_000, None], range(-700, 6_300, 7)
+    table, listed = (
+        spark.createDataFrame([(value,) for value in side], "key bigint") for side in (values, keys)
+    )
+    for select, is_kept in ((rows_with_keys, True), (rows_without_keys, False)):
+        result = select(table, listed, "key")
+        assert way in plan_of(result)
+        assert_rows(result, [(value,) for value in values if (value in keys) == is_kept])
+
+
 @pytest.mark.parametrize("inline_limit", [100, 1], ids=["inlined", "joined"])
 def test_dictionary_lookup_keeps_every_row_once(spark, inline_limit):
     texts = ["a b a", "a b a", "\tc", "ab", "", None]

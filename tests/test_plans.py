@@ -117,3 +117,29 @@ def test_results_are_the_same_without_broadcasts(spark, awkward_city, job):
     result = job(spark, awkward_city)
     assert "Broadcast" not in plan_of(result)
     assert_matches_sql(result, STATED_RESULTS[job], awkward_city)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_adaptive_execution_splits_a_huge_file_and_a_hot_zip_code(spark, settings):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    many = spark.range(1, 20_000, numPartitions=8)
+    lines = many.selectExpr(
+        "id AS line_id",
+        "id div 19990 AS file_id",
+        "id AS line_no",
+        "'zip_income' AS dataset",
+        "if(id = 1, 'Zip Code', string(id)) AS line",
+    )
+    records = staging.parse_datasets(lines, ["zip_income"])["zip_income"]
+    pairs = income.match_incomes(
+        spark.range(100).selectExpr("id AS zip_code", "2D AS average_household_size"),
+        many.selectExpr("id div 19990 AS zip_code", "string(id) AS estimated_median_income"),
+    )
+    for result in (records, pairs):
+        result.collect()
+        assert "skew=true" in plan_of(result)
