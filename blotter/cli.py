@@ -69,7 +69,7 @@ _OPTION_HELP = {
     "delivery_dir": "location of the feed delivery, if it is not data_dir",
     "output_dir": "where to store the tables; without it, a new folder under spark.checkpoint.dir",
     "partition_by": "columns to partition the stored table by, such as report_year",
-    "places": "decimals to round to (default: %(default)s)",
+    "places": "decimals to keep (default: %(default)s)",
     "question": "SQL over the views incidents_2010s and incidents_2020s",
     "raw": "read the raw CSV files instead of the staged tables (default: %(default)s)",
     "top": "how many to rank (default: %(default)s)",

@@ -36,14 +36,17 @@ def rows_without_keys(table: DataFrame, unwanted: DataFrame, key: str) -> DataFr
 
 def _filter(table: DataFrame, keys: DataFrame, count: int, how: str) -> DataFrame:
     [key], limit = keys.columns, broadcast_limit(table.sparkSession)
+    if count * _BYTES_PER_KEY > limit:
+        keys = checkpoint(keys.distinct())
+        count = keys.count()
     if count * _BYTES_PER_KEY <= limit:
         return table.join(F.broadcast(keys), key, how)
     words = limit // _BYTES_PER_WORD
     if count > words * _MOST_KEYS_PER_WORD:
-        return salted_join(table, keys.distinct(), key, how)
+        return salted_join(table, keys, key, how)
 
     bloom, passes = _bloom_filter(keys, key, words)
-    checked = salted_join(table.join(bloom, passes, "left_semi"), keys.distinct(), key, how)
+    checked = salted_join(table.join(bloom, passes, "left_semi"), keys, key, how)
     return checked if how == "left_semi" else checked.unionByName(table.join(bloom, passes, how))
 
 

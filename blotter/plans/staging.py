@@ -64,7 +64,10 @@ def ingest_all_sources(
     lines = [csv_lines.select("dataset"), code_lines.select(F.lit("mo_codes").alias("dataset"))]
     rows = (table.select(F.lit(name).alias("table")) for name, table in staged.items())
     both = stack(lines).unionByName(stack(rows), allowMissingColumns=True)
-    counts = {name: [F.count_if(both[side] == name) for side in both.columns] for name in staged}
+    counts = {
+        name: [F.count_if(F.col("dataset") == name), F.count_if(F.col("table") == name)]
+        for name in staged
+    }
     return row_per_label(both, counts, ["source", "lines_read", "rows_written"])
 
 

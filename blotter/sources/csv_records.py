@@ -16,10 +16,10 @@ from blotter.operators.frames import with_column_once
 from blotter.operators.joins import broadcast_if_small
 from blotter.runtime.workspace import checkpoint
 
-# A field is a chain of quoted runs (which is what doubling inner quotes amounts to) or has no
-# quotes at all. The quantifiers are possessive, so a line of any length is matched in one pass.
-_FIELD = '(?:(?:"[^"]*+")++|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# A quoted field is a chain of quoted runs, which is what doubling inner quotes amounts to, between
+# commas or line ends. Possessive quantifiers match a line of any length in one pass.
+_QUOTED_FIELD = '(?<![^,])(?:"[^"]*+")++(?![^,])'
+_LINE = rf'\A[^"]*+(?:{_QUOTED_FIELD}[^"]*+)*+\z'
 
 # A comma and the field after it; the group is the field without its outer quotes.
 _NEXT_FIELD = ',"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?'
@@ -44,7 +44,8 @@ def is_well_quoted() -> Column:
 
 def fields() -> Column:
     """The fields of a well-quoted line without their outer quotes; inner ones are still doubled."""
-    return F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_NEXT_FIELD), 1)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_NEXT_FIELD), 1)
+    return F.when(F.col("line").contains('"'), matched).otherwise(F.split("line", ","))
 
 
 def column_name(heading: Column) -> Column:
