@@ -22,6 +22,9 @@ MAX_TERMS = 20_000
 # are few cases and fades as the cases grow.
 PRIOR_PRECISION = 8.0
 
+# Copies add weight but no evidence, so past this many cases only distinct ones make the prior fade.
+CASES_AT_FACE_VALUE = 10_000
+
 # Log loss on held-out years stops improving after about this many passes.
 MAX_ITERATIONS = 12
 
@@ -41,11 +44,11 @@ def _with_terms(cases: DataFrame) -> DataFrame:
     return cases.withColumn("terms", F.array_union(F.array(*named), tokens(F.col("mocodes"))))
 
 
-def _encoder(examples: DataFrame) -> CountVectorizerModel | None:
+def _encoder(examples: DataFrame, min_cases: float) -> CountVectorizerModel | None:
     """One feature for each common term, or None if no term is common."""
     terms = examples.select(F.explode("terms").alias("term"), "weight")
     uses = terms.groupBy("term").agg(F.sum("weight").alias("cases"))
-    common = uses.where(F.col("cases") >= MIN_CASES_PER_TERM).orderBy(F.desc("cases"), "term")
+    common = uses.where(F.col("cases") >= min_cases).orderBy(F.desc("cases"), "term")
     vocabulary = [row.term for row in common.take(MAX_TERMS)]
     if not vocabulary:
         return None
@@ -60,13 +63,15 @@ def score_cases(training: DataFrame, cases: DataFrame) -> DataFrame:
     """
     labelled = _with_delay(training).withColumn("label", rules.is_closed().cast("int"))
     examples = _with_terms(checkpoint(with_weights(labelled, *_TRAITS, "mocodes", "label")))
-    outcomes = dict(examples.groupBy("label").sum("weight").collect())
-    total, encoder = sum(outcomes.values()), _encoder(examples)
-    if len(outcomes) < 2 or encoder is None:
-        return cases.withColumn("probability", F.lit((outcomes.get(1, 0) + 1) / (total + 2)))
+    sizes = F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("label"))
+    [(distinct, total, closed)] = examples.agg(*sizes).fillna(0).collect()
+    evidence = min(max(total, 1), max(distinct, CASES_AT_FACE_VALUE))
+    encoder = _encoder(examples, MIN_CASES_PER_TERM * total / evidence)
+    if closed in (0, total) or encoder is None:
+        return cases.withColumn("probability", F.lit((closed + 1) / (total + 2)))
     learner = LogisticRegression(
         weightCol="weight",
-        regParam=PRIOR_PRECISION / total,
+        regParam=PRIOR_PRECISION / evidence,
         standardization=False,
         maxIter=MAX_ITERATIONS,
     )

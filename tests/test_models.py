@@ -5,13 +5,16 @@ from statistics import fmean, median
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from blotter.models.case_closure import case_closure_model
+from blotter.functions.rules import is_closed
+from blotter.models.case_closure import case_closure_model, score_cases
 from blotter.models.forecast import forecast_year, monthly_incident_forecast
 from blotter.models.zip_income import zip_income_estimate
 from blotter.plans.common_sql import CASES
 from blotter.plans.income_sql import AMOUNT
 from blotter.schemas import INCIDENT_TABLES
+from blotter.sources.tables import read_table
 from tests.builders import incident
 from tests.compare import assert_rows, duck
 
@@ -43,6 +46,15 @@ class TestCaseClosure:
         assert sorted(closed for closed, _ in scored) == sorted(closed for closed, _ in baseline)
         assert log_loss(scored) <= 0.98 * log_loss(baseline)
 
+    def test_copies_do_not_make_it_overconfident(self, spark, city):
+        older, newer = (read_table(spark, city, table) for table in INCIDENT_TABLES)
+        repeated = older.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50))))
+        once, fifty_times = (
+            log_loss(score_cases(training, newer).select(is_closed(), "probability").collect())
+            for training in (older, repeated)
+        )
+        assert fifty_times == pytest.approx(once, rel=0.005)
+
     def test_ignores_the_outcomes_it_scores(self, spark, awkward_city, make_city):
         older, newer = (stored(awkward_city, table) for table in INCIDENT_TABLES)
         all_closed = [row | {"status": "CH"} for row in newer]
