@@ -10,7 +10,7 @@ from collections import Counter
 from statistics import median
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import stamp_date
@@ -20,6 +20,9 @@ from blotter.sources.tables import read_incidents
 
 MONTHS = range(1, 13)
 
+# A month is a one-off flood if it has this many times the usual reports, and this many more.
+FLOOD_FACTOR, FLOOD_MARGIN = 3, 20
+
 # In an area's share of the city, each year weighs this much of the year after it.
 SHARE_DECAY = 0.6
 
@@ -51,7 +54,7 @@ def forecast_year(counts: DataFrame, year: int) -> DataFrame:
     """
     month, volume, ago = F.col("report_month"), F.col("volume"), F.col("years_ago")
     days = F.dayofmonth(F.last_day(F.make_date("year", month, F.lit(1))))
-    past = counts.where(F.col("year") < year).withColumns(
+    past = _without_floods(counts.where(F.col("year") < year)).withColumns(
         {
             "years_ago": year - F.col("year"),
             "volume": F.col("incidents") * F.when(days == 29, 28 / 29).otherwise(1.0),
@@ -83,6 +86,21 @@ def forecast_year(counts: DataFrame, year: int) -> DataFrame:
     return months.select("area", month, forecast.alias("forecast"))
 
 
+def _without_floods(counts: DataFrame) -> DataFrame:
+    """Cut a month down to size if it towers over both its year and the same month of other years.
+
+    Such a month is a bulk load or a run of copies, and says nothing about the season.
+    """
+    typical = (
+        F.median("incidents").over(Window.partitionBy("area", period))
+        for period in ("year", "report_month")
+    )
+    count, usual = F.col("incidents"), F.col("usual")
+    calmed = F.when(count > FLOOD_FACTOR * usual + FLOOD_MARGIN, usual).otherwise(count)
+    compared = counts.repartition("area").withColumn("usual", F.greatest(*typical))
+    return compared.withColumn("incidents", calmed).drop("usual")
+
+
 def _city_volume(city_years: Counter) -> float:
     """Last year's volume times the median yearly change, which a one-off break does not move."""
     ages = [age for age in range(1, GROWTH_YEARS + 1) if city_years[age + 1]]

@@ -18,6 +18,8 @@ from blotter.sources.tables import read_table
 from tests.builders import incident
 from tests.compare import assert_rows, duck
 
+COUNTS = "area bigint, year int, report_month int, incidents bigint"
+
 
 def stored(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
@@ -133,11 +135,19 @@ class TestForecast:
             return 1e6 * (1 + area / 20) ** (year - 2015) * (2 + math.sin(month + 2 * area))
 
         months = [(a, y, m) for a in (-1, 0, 1, 2) for y in range(2015, 2023) for m in range(1, 13)]
-        schema = "area bigint, year int, report_month int, incidents bigint"
-        counts = spark.createDataFrame([(*key, round(expected(*key))) for key in months], schema)
+        counts = spark.createDataFrame([(*key, round(expected(*key))) for key in months], COUNTS)
         for area, month, forecast in forecast_year(counts, 2023).collect():
             assert forecast == pytest.approx(expected(area, 2023, month), rel=0.02)
 
+    @pytest.mark.parametrize("flood_year", [2017, 2022])
+    def test_a_one_off_flood_is_ignored_but_a_yearly_peak_is_not(self, spark, flood_year):
+        usual = {month: 9_000 if month == 7 else 1_000 for month in range(1, 13)}
+        counts = {(a, y, m): usual[m] for a in (1, 2) for y in range(2015, 2023) for m in usual}
+        counts[1, flood_year, 3] = 200_000
+        history = spark.createDataFrame([(*key, count) for key, count in counts.items()], COUNTS)
+        for _, month, forecast in forecast_year(history, 2023).collect():
+            assert forecast == pytest.approx(usual[month], rel=0.02)
+
     def test_scraps_of_history_give_finite_forecasts(self, spark, awkward_city):
         rows = monthly_incident_forecast(spark, awkward_city, 2017).collect()
         assert len(rows) == 5 * 12
