@@ -55,12 +55,16 @@ def closure_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = F.collect_set(F.struct("site_lat", "site_lon")).alias("sites")
     areas = sites.groupBy(F.col("prec").alias("area")).agg(positions)
     incidents = lookup_join(read_incidents(spark, data_dir), areas, "area", "left")
-    distances = F.transform(
-        "sites", lambda site: haversine_km(F.col("lat"), F.col("lon"), site.site_lat, site.site_lon)
-    )
+
+    def km_to(site: Column) -> Column:
+        return haversine_km(F.col("lat"), F.col("lon"), site.site_lat, site.site_lon)
+
+    # Lambdas are interpreted, so the first station, usually the only one, is measured outside.
+    to_others = F.transform(F.slice("sites", 2, F.size("sites")), km_to)
+    nearest = F.least(km_to(F.get("sites", 0)), F.array_min(to_others))
     band = F.coalesce(bucketize(F.col("km"), DISTANCE_BOUNDS, DISTANCE_BANDS), F.lit("unknown"))
     return (
-        incidents.withColumn("km", F.when(rules.is_usable_point(), F.array_min(distances)))
+        incidents.withColumn("km", F.when(rules.is_usable_point(), nearest))
         .groupBy(band.alias("distance_band"))
         .agg(F.count("*").alias("incidents"), rules.closed_share())
     )
