@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from blotter.operators.frames import unused_name
 from blotter.runtime.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.blotter.broadcastLimitBytes"
@@ -50,15 +51,18 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataF
     """An inner or left shuffle join in which no key of ``rows`` can overload a task.
 
     A bounded sketch finds the hot keys. Their rows stay apart by the partition they come from, and
-    their entries in ``lookup`` are copied to meet them; all other keys join as usual.
+    their entries in ``lookup`` are copied to meet them; all other keys join as usual. The key may
+    be of any type, but of the same on both sides.
     """
     salts = shuffle_partitions(rows.sparkSession)
-    [(candidates,)] = rows.freqItems([key], HOT_KEY_SHARE).collect()
-    is_hot = F.col(key).isNull() | F.col(key).isin(candidates)
+    salt = unused_name("salt", rows, lookup)
+    hashes = rows.select(F.xxhash64(key).alias("hash"))
+    [(candidates,)] = hashes.freqItems(["hash"], HOT_KEY_SHARE).collect()
+    is_hot = F.xxhash64(key).isin(candidates)
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", own_salt)
-    return salted.join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
+    salted = rows.withColumn(salt, own_salt)
+    return salted.join(lookup.withColumn(salt, every_salt), [key, salt], how).drop(salt)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

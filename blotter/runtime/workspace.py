@@ -1,6 +1,10 @@
 """Scratch space that outlives any executor, in the folder named by ``spark.checkpoint.dir``."""
 
+import atexit
+import shutil
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.runtime import filesystem
 from blotter.runtime.session import default_settings
 
+Store = Callable[[DataFrame], DataFrame]
+
 # What is checkpointed is about to be worked on hard, so it is spread over the cores even if small.
 _KEEP_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 
@@ -20,6 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="blotter-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -35,3 +42,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     with default_settings(rows.sparkSession, _KEEP_PARALLEL):
         return rows.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function that writes rows to the shared folder and returns a scan, valid in the block.
+
+    Unlike a checkpoint, a table is read by column and has a true size, so that Spark's estimates do
+    not compound over the passes of a loop. The tables are removed at the end of the block:
+    checkpoint whatever must outlive it.
+    """
+    folder = output_folder(spark)
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = filesystem.join(folder, uuid4().hex)
+        with default_settings(spark, _KEEP_PARALLEL):
+            rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        filesystem.discard(spark, folder)
