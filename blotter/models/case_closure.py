@@ -1,7 +1,7 @@
 """Which cases get closed? Logistic regression on what a report says when it is filed."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +14,16 @@ from blotter.runtime.workspace import checkpoint
 from blotter.schemas import INCIDENT_TABLES
 from blotter.sources.tables import read_table
 
-# Rarer terms are left out of the vocabulary, which also has a fixed greatest size.
-MIN_CASES_PER_TERM = 20
-MAX_TERMS = 20_000
+# Every term, however rare, is hashed to one of so many weights.
+FEATURES = 2**16
 
-# The prior on every weight is normal with this precision. It tames rare method codes when there
-# are few cases and fades as the cases grow.
+# The prior on every weight is normal with this precision. It tames rare terms, and fades as the
+# distinct cases grow: copies add weight but no evidence.
 PRIOR_PRECISION = 8.0
 
-# Copies add weight but no evidence, so past this many cases only distinct ones make the prior fade.
-CASES_AT_FACE_VALUE = 10_000
-
-# Log loss on held-out years stops improving after about this many passes.
-MAX_ITERATIONS = 12
+# The fit ends when the loss or its gradient changes by less than this. One that has not got there
+# after so many passes is an error.
+TOLERANCE, MAX_ITERATIONS = 1e-4, 1_000
 
 LEAST_PROBABILITY = 1e-6
 
@@ -44,17 +41,6 @@ def _with_terms(cases: DataFrame) -> DataFrame:
     return cases.withColumn("terms", F.array_union(F.array(*named), tokens(F.col("mocodes"))))
 
 
-def _encoder(examples: DataFrame, min_cases: float) -> CountVectorizerModel | None:
-    """One feature for each common term, or None if no term is common."""
-    terms = examples.select(F.explode("terms").alias("term"), "weight")
-    uses = terms.groupBy("term").agg(F.sum("weight").alias("cases"))
-    common = uses.where(F.col("cases") >= min_cases).orderBy(F.desc("cases"), "term")
-    vocabulary = [row.term for row in common.take(MAX_TERMS)]
-    if not vocabulary:
-        return None
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-
-
 def score_cases(training: DataFrame, cases: DataFrame) -> DataFrame:
     """Learn from the outcomes of ``training`` and add each case's ``probability`` of closing.
 
@@ -65,17 +51,19 @@ def score_cases(training: DataFrame, cases: DataFrame) -> DataFrame:
     examples = _with_terms(checkpoint(with_weights(labelled, *_TRAITS, "mocodes", "label")))
     sizes = F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("label"))
     [(distinct, total, closed)] = examples.agg(*sizes).fillna(0).collect()
-    evidence = min(max(total, 1), max(distinct, CASES_AT_FACE_VALUE))
-    encoder = _encoder(examples, MIN_CASES_PER_TERM * total / evidence)
-    if closed in (0, total) or encoder is None:
+    if closed in (0, total):
         return cases.withColumn("probability", F.lit((closed + 1) / (total + 2)))
+    encoder = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
     learner = LogisticRegression(
         weightCol="weight",
-        regParam=PRIOR_PRECISION / evidence,
+        regParam=PRIOR_PRECISION / distinct,
         standardization=False,
+        tol=TOLERANCE,
         maxIter=MAX_ITERATIONS,
     )
     model = learner.fit(encoder.transform(examples))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the fit has not converged after {MAX_ITERATIONS} passes")
     scored = model.transform(encoder.transform(_with_terms(_with_delay(cases))))
     chance = F.get(vector_to_array("probability"), 1)
     bounded = clamp(chance, LEAST_PROBABILITY, 1 - LEAST_PROBABILITY)

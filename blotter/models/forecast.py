@@ -1,42 +1,29 @@
-"""Next year's reports per area and month: the city's volume, times the area's share and season.
+"""Next year's reports per area and month: the city's curve, and each area's own way around it.
 
-A single area's months are noisy, so each factor leans on the whole city unless the area has enough
-reports to speak for itself. Only the city's monthly totals, which the calendar bounds, leave the
-cluster.
+A single area's months are noisy, so it follows the city's trend and season unless it has enough
+reports to speak for itself. Only monthly totals, which the calendar bounds, reach Python.
 """
 
-import calendar
-from collections import Counter
-from statistics import median
-
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.functions.dates import stamp_date
-from blotter.functions.numbers import clamp
+from blotter.models.monthly_series import Priors, fitted_curve
+from blotter.operators.frames import no_rows
+from blotter.runtime.session import ship_with_tasks
 from blotter.runtime.workspace import checkpoint
 from blotter.sources.tables import read_incidents
 
-MONTHS = range(1, 13)
-
-# A month is a one-off flood if it has this many times the usual reports, and this many more.
-FLOOD_FACTOR, FLOOD_MARGIN = 3, 20
-
-# In an area's share of the city, each year weighs this much of the year after it.
-SHARE_DECAY = 0.6
-
-# The city's growth is judged from this many of its latest yearly changes.
-GROWTH_YEARS = 5
-
-# A drift in an area's share is followed only beyond this many standard errors.
-DRIFT_THRESHOLD = 3
+ship_with_tasks(__name__)
 
-# An area's own seasonal pattern outweighs the city's once it rests on this many reports.
-SEASON_CREDIBILITY = 20_000
+# The city is measured against the lengths of the months, and an area against the city.
+CITY_PRIORS = Priors(trend=0.05, season=0.1)
+AREA_PRIORS = Priors(trend=0.015, season=0.03)
 
-# Neither the city's volume nor an area's share is extrapolated beyond these factors.
-GROWTH_LIMITS = (0.5, 2.0)
+_FORECASTS = "area bigint, report_month int, forecast double"
 
 
 def monthly_counts(incidents: DataFrame) -> DataFrame:
@@ -47,101 +34,35 @@ def monthly_counts(incidents: DataFrame) -> DataFrame:
     return counts.where(F.col("area").isNotNull() & (F.col("incidents") > 0))
 
 
+def _series(counts: pa.Table, year: int) -> np.ndarray:
+    """The counts of every month from the first year with any up to ``year``."""
+    years, months = counts["year"].to_numpy(), counts["report_month"].to_numpy()
+    first = years.min()
+    return np.bincount(12 * (years - first) + months - 1, counts["incidents"], 12 * (year - first))
+
+
 def forecast_year(counts: DataFrame, year: int) -> DataFrame:
     """The ``forecast`` for each month of a year, for the areas active in the year before.
 
-    Only earlier years are used. Leap days are taken out of them and put back into the forecast.
-    """
-    month, volume, ago = F.col("report_month"), F.col("volume"), F.col("years_ago")
-    days = F.dayofmonth(F.last_day(F.make_date("year", month, F.lit(1))))
-    past = _without_floods(counts.where(F.col("year") < year)).withColumns(
-        {
-            "years_ago": year - F.col("year"),
-            "volume": F.col("incidents") * F.when(days == 29, 28 / 29).otherwise(1.0),
-        }
-    )
-    city_years, city_months = Counter(), Counter()
-    for years_ago, number, total in sorted(past.groupBy(ago, month).sum("volume").collect()):
-        city_years[years_ago] += total
-        city_months[number] += total
-
-    recent = volume * F.pow(SHARE_DECAY, ago)
-    areas = past.groupBy("area").agg(
-        F.min(ago).alias("last_seen"),
-        F.max(ago).alias("first_seen"),
-        F.sum(recent).alias("recent"),
-        F.try_divide(F.sum(recent * ago), F.sum(recent)).alias("age"),
-        F.try_divide(F.sum(recent * ago * ago), F.sum(recent)).alias("squared_age"),
-        F.sum(volume).alias("total"),
-        F.array(*(F.sum(F.when(month == number, volume)) for number in MONTHS)).alias("by_month"),
-    )
-    months = (
-        areas.where(F.col("last_seen") == 1)
-        .withColumn("city", _city_since(city_years, F.col("first_seen")))
-        .select("*", F.posexplode("by_month").alias("at", "in_month"))
-        .withColumn("report_month", F.col("at") + 1)
-    )
-    leap_day = F.when(month == 2, calendar.monthrange(year, 2)[1] / 28).otherwise(1.0)
-    forecast = _city_volume(city_years) * _share() * _season(city_months) * leap_day
-    return months.select("area", month, forecast.alias("forecast"))
-
-
-def _without_floods(counts: DataFrame) -> DataFrame:
-    """Cut a month down to size if it towers over both its year and the same month of other years.
-
-    Such a month is a bulk load or a run of copies, and says nothing about the season.
-    """
-    typical = (
-        F.median("incidents").over(Window.partitionBy("area", period))
-        for period in ("year", "report_month")
-    )
-    count, usual = F.col("incidents"), F.col("usual")
-    calmed = F.when(count > FLOOD_FACTOR * usual + FLOOD_MARGIN, usual).otherwise(count)
-    compared = counts.repartition("area").withColumn("usual", F.greatest(*typical))
-    return compared.withColumn("incidents", calmed).drop("usual")
-
-
-def _city_volume(city_years: Counter) -> float:
-    """Last year's volume times the median yearly change, which a one-off break does not move."""
-    ages = [age for age in range(1, GROWTH_YEARS + 1) if city_years[age + 1]]
-    growth = median([city_years[age] / city_years[age + 1] for age in ages] or [1.0])
-    return city_years[1] * float(np.clip(growth, *GROWTH_LIMITS))
-
-
-def _city_since(city_years: Counter, first_seen: Column) -> Column:
-    """The city's ``recent`` volume, mean ``age`` and mean ``squared_age`` over an area's years."""
-    ages = np.arange(1, max(city_years, default=1) + 1)
-    weights = np.array([city_years[age] for age in ages]) * SHARE_DECAY**ages
-    recent = np.maximum(np.cumsum(weights), np.finfo(float).tiny)
-    figures = {
-        "recent": recent,
-        "age": np.cumsum(weights * ages) / recent,
-        "squared_age": np.cumsum(weights * ages**2) / recent,
-    }
-    return F.struct(*(F.get(F.lit(figures[name]), first_seen - 1).alias(name) for name in figures))
-
-
-def _share() -> Column:
-    """The area's share of the city, carried forward along its drift.
-
-    An area is gaining if its reports are younger on average than the city's; that lead over the
-    variance of the ages is the yearly rate of the gain.
+    All earlier years are used, and no later one.
     """
-    age, city_age = F.col("age"), F.col("city.age")
-    lead = city_age - age
-    variance = (F.col("squared_age") - age**2 + F.col("city.squared_age") - city_age**2) / 2
-    doubt = F.try_divide(DRIFT_THRESHOLD**2 * variance, F.col("recent") * lead**2)
-    believed = (F.col("first_seen") > 2) & (doubt < 1)
-    drift = F.coalesce(F.when(believed, F.try_divide(lead, variance) * (1 - doubt)), F.lit(0.0))
-    change = clamp(F.exp(drift * (age + city_age) / 2), *GROWTH_LIMITS)
-    return F.col("recent") / F.col("city.recent") * change
-
-
-def _season(city_months: Counter) -> Column:
-    """The month's part of the area's year: its own pattern, blended with the city's."""
-    city_pattern = np.array([city_months[number] for number in MONTHS]) / (city_months.total() or 1)
-    borrowed = SEASON_CREDIBILITY * F.get(F.lit(city_pattern), "at")
-    return (F.coalesce("in_month", F.lit(0.0)) + borrowed) / (F.col("total") + SEASON_CREDIBILITY)
+    past = counts.where(F.col("year") < year)
+    totals = past.groupBy("year", "report_month").agg(F.sum("incidents").alias("incidents"))
+    if not (totals := totals.toArrow()).num_rows:
+        return no_rows(counts.sparkSession, StructType.fromDDL(_FORECASTS))
+    in_city = _series(totals, year)
+    firsts = np.datetime64(f"{year:04}-01") + np.arange(-len(in_city), 13)
+    days = np.diff(firsts.astype("datetime64[D]")).astype(float)
+    city = fitted_curve(in_city, days, CITY_PRIORS)
+
+    def forecast_area(own: pa.Table) -> pa.Table:
+        in_area = _series(own, year)
+        curve = fitted_curve(in_area, city[-len(in_area) - 12 :], AREA_PRIORS)
+        area, months = pa.repeat(own["area"][0], 12), np.arange(1, 13, dtype=np.int32)
+        forecasts = pa.table({"area": area, "report_month": months, "forecast": curve[-12:]})
+        return forecasts if in_area[-12:].any() else forecasts.slice(0, 0)
+
+    return past.groupBy("area").applyInArrow(forecast_area, _FORECASTS)
 
 
 def monthly_incident_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:

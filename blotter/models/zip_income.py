@@ -1,8 +1,7 @@
-"""Household income estimated from census figures, by cross-fitted ridge regression.
+"""Household income estimated from census figures, by leave-one-out ridge regression.
 
-Zip codes are split into folds, and each is estimated by a model of the other folds, so that a
-zip's own income never influences its estimate. One aggregate yields the normal equations of all
-folds; their size depends on the number of features alone.
+Each zip code gets the estimate of a model of all the others, so its own income has no influence.
+Those models follow in closed form from a single one, whose normal equations are one aggregate.
 """
 
 from itertools import combinations_with_replacement
@@ -15,82 +14,80 @@ from blotter.functions.numbers import clamp, is_finite
 from blotter.plans.income import household_income, read_zip_tables
 from blotter.runtime.workspace import checkpoint
 
-FOLDS = 10
 RIDGE = 0.1
 
-# The typical value of each census figure, and the range outside which it is taken for missing.
-_FIGURES = {
-    "median_age": (37.0, 5.0, 100.0),
-    "average_household_size": (2.8, 0.5, 20.0),
-    "total_population": (17_000.0, 1.0, 1e8),
-    "total_households": (6_000.0, 1.0, 1e8),
-}
+_FIGURES = ("median_age", "average_household_size", "total_population", "total_households")
 _CURVED = ("median_age", "average_household_size")
 
 
-def _features() -> list[Column]:
-    """A constant, then each figure on a log scale around its typical value, and its absence."""
+def _log_if_usable(name: str) -> Column:
+    """The logarithm of a figure, or null if the figure is null, not finite or not positive."""
+    return F.when(is_finite(F.log(name)), F.log(name))
+
+
+def _features(census: DataFrame) -> list[Column]:
+    """A constant, then each figure on a log scale around its mean, and its absence.
+
+    The scale flattens far from the mean, so that an absurd figure cannot dominate the fit.
+    """
+    centres = census.agg(*(F.avg(_log_if_usable(name)) for name in _FIGURES)).first()
     features = [F.lit(1.0)]
-    for name, (typical, lowest, highest) in _FIGURES.items():
-        known = F.col(name).between(lowest, highest)
-        scaled = F.when(known, F.log(F.col(name) / typical)).otherwise(0.0)
-        features += [scaled, F.when(known, 0.0).otherwise(1.0)]
+    for name, centre in zip(_FIGURES, centres):
+        scaled = F.coalesce(F.asinh(_log_if_usable(name) - (centre or 0.0)), F.lit(0.0))
+        features += [scaled, _log_if_usable(name).isNull().cast("double")]
         if name in _CURVED:
             features.append(scaled * scaled)
     return features
 
 
-def _fit_folds(zips: DataFrame, features: list[str]) -> list[list[float] | None]:
-    """For each fold, the weights learned from the others, then their lowest and highest label."""
+def _weighted_sum(weights: np.ndarray, features: list[str]) -> Column:
+    return F.expr(" + ".join(f"{weight:.17e} * {name}" for weight, name in zip(weights, features)))
+
+
+def _fit_of_others(labelled: DataFrame, features: list[str]) -> Column:
+    """What the model fitted without a zip's own ``label`` predicts for it."""
     terms = [*features, "label"]
     products = [f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2)]
-    labelled = zips.withColumn("label", F.log("known_income")).where(is_finite(F.col("label")))
-    folds = labelled.groupBy("fold").agg(
-        F.expr(f"array({', '.join(products)})").alias("sums"),
-        F.min("label").alias("lowest"),
-        F.max("label").alias("highest"),
-    )
-    summaries = sorted(folds.collect())
+    moments = np.zeros((len(terms), len(terms)))
+    [moments[np.triu_indices(len(terms))]] = labelled.selectExpr(*products).collect()
+    moments += np.triu(moments, 1).T
     penalty = np.diag([0.0] + [RIDGE] * (len(features) - 1))
+    root = np.linalg.inv(np.linalg.cholesky(moments[:-1, :-1] + penalty))
+    fitted = _weighted_sum(root.T @ root @ moments[:-1, -1], features)
+    leverage = sum(F.pow(_weighted_sum(row, features), 2) for row in root)
+    return F.coalesce(F.try_divide(fitted - leverage * F.col("label"), 1 - leverage), fitted)
 
-    def fit_without(fold: int) -> list[float] | None:
-        others = [summary for summary in summaries if summary.fold != fold]
-        if not others:
-            return None
-        moments = np.zeros((len(terms), len(terms)))
-        moments[np.triu_indices(len(terms))] = np.sum([other.sums for other in others], axis=0)
-        moments += np.triu(moments, 1).T
-        weights = np.linalg.solve(moments[:-1, :-1] + penalty, moments[:-1, -1])
-        lowest, highest = min(o.lowest for o in others), max(o.highest for o in others)
-        return [*weights.tolist(), lowest, highest]
 
-    return [fit_without(fold) for fold in range(FOLDS)]
+def _extreme_of_others(labelled: DataFrame, ascending: bool) -> Column:
+    """The lowest or highest ``label`` of the other zips, or null if there is none."""
+    ranked = labelled.select("label").sort("label", ascending=ascending).take(2)
+    first, second = [*(label for (label,) in ranked), None][:2]
+    return F.when(F.col("label") == first, second).otherwise(first)
 
 
 def estimate_incomes(census: DataFrame, income: DataFrame) -> DataFrame:
     """Every census zip with its ``known_income``, if any, and its ``estimated_income``.
 
-    An estimate stays within the range of the incomes it was learned from.
+    An estimate stays within the range of the other zips' incomes, and is null only without any.
     """
     amounts = income.select("zip_code", household_income().alias("amount"))
     positive = F.when(F.col("amount") > 0, F.col("amount"))
     known = amounts.groupBy("zip_code").agg(F.avg(positive).alias("known_income"))
-    features = {f"x{number}": feature for number, feature in enumerate(_features())}
+    features = {f"x{number}": feature for number, feature in enumerate(_features(census))}
     zips = checkpoint(
         census.join(known, "zip_code", "left").select(
             "zip_code",
             "known_income",
-            F.pmod(F.hash("zip_code"), F.lit(FOLDS)).alias("fold"),
+            _log_if_usable("known_income").alias("label"),
             *(feature.alias(name) for name, feature in features.items()),
         )
     )
-    models = F.array(*(F.lit(fit).cast("array<double>") for fit in _fit_folds(zips, [*features])))
-    model = F.col("model")
-    fitted = sum(F.col(name) * model[at] for at, name in enumerate(features))
-    bounded = clamp(fitted, model[len(features)], model[len(features) + 1])
-    return zips.withColumn("model", F.get(models, "fold")).select(
-        "zip_code", "known_income", F.exp(bounded).alias("estimated_income")
-    )
+    labelled, estimate = zips.dropna(subset="label"), F.lit(None).cast("double")
+    if not labelled.isEmpty():
+        lowest, highest = (_extreme_of_others(labelled, ascending) for ascending in (True, False))
+        bounded = clamp(_fit_of_others(labelled, [*features]), lowest, highest)
+        estimate = F.when(lowest.isNotNull(), F.exp(bounded))
+    return zips.select("zip_code", "known_income", estimate.alias("estimated_income"))
 
 
 def zip_income_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.rules import is_closed
+from blotter.models import case_closure
 from blotter.models.case_closure import case_closure_model, score_cases
 from blotter.models.forecast import forecast_year, monthly_incident_forecast
-from blotter.models.zip_income import zip_income_estimate
+from blotter.models.zip_income import estimate_incomes, zip_income_estimate
 from blotter.plans.common_sql import CASES
+from blotter.plans.income import read_zip_tables
 from blotter.plans.income_sql import AMOUNT
 from blotter.schemas import INCIDENT_TABLES
 from blotter.sources.tables import read_table
@@ -65,6 +67,18 @@ class TestCaseClosure:
         assert all(0 < row.probability < 1 for row in scored)
         assert_rows(case_closure_model(spark, relabelled).drop("is_closed"), scored)
 
+    def test_learns_from_every_one_of_very_many_terms(self, spark, make_city):
+        cases = [incident(mocodes=str(n), status="CH" if n % 2 else "IC") for n in range(24_000)]
+        folder = make_city(incidents_2010s=cases, incidents_2020s=cases)
+        scored = case_closure_model(spark, folder).collect()
+        assert fmean((row.probability > 0.5) == row.is_closed for row in scored) > 0.88
+        assert fmean(abs(row.probability - 0.5) > 0.01 for row in scored) > 0.85
+
+    def test_a_fit_that_does_not_converge_is_an_error(self, spark, small_city, monkeypatch):
+        monkeypatch.setattr(case_closure, "MAX_ITERATIONS", 2)
+        with pytest.raises(RuntimeError, match="not converged"):
+            case_closure_model(spark, small_city)
+
     @pytest.mark.parametrize(
         "statuses, chance", [([], 0.5), (["IC"] * 30, 1 / 32), (["IC", "CH"], 0.5)]
     )
@@ -102,6 +116,21 @@ class TestZipIncome:
         assert after[90002] == pytest.approx(before[90002], rel=1e-9)
         assert after != pytest.approx(before, rel=1e-3)
 
+    def test_any_few_known_incomes_give_every_zip_an_estimate(self, spark, city):
+        census, income = read_zip_tables(spark, city)
+        estimated = estimate_incomes(census, income.where("pmod(hash(zip_code), 10) = 0"))
+        assert all(0 < row.estimated_income < math.inf for row in estimated.collect())
+
+    def test_figures_count_in_any_unit(self, spark, small_city):
+        census, income = read_zip_tables(spark, small_city)
+        in_days = census.withColumn("median_age", F.col("median_age") * 365)
+        assert_rows(estimate_incomes(in_days, income), estimate_incomes(census, income).collect())
+
+    def test_a_single_known_income_serves_all_but_its_own_zip(self, spark, make_city):
+        known = [{"zip_code": 1, "estimated_median_income": "$500"}]
+        folder = make_city(zip_census=[{"zip_code": 1}, {"zip_code": 2}], zip_income=known)
+        assert_rows(zip_income_estimate(spark, folder), [(1, 500.0, None), (2, None, 500.0)])
+
     def test_nothing_to_learn_from(self, spark, make_city):
         folder = make_city(zip_census=[{"zip_code": 1}])
         assert_rows(zip_income_estimate(spark, folder), [(1, None, None)])
@@ -148,6 +177,17 @@ class TestForecast:
         for _, month, forecast in forecast_year(history, 2023).collect():
             assert forecast == pytest.approx(usual[month], rel=0.02)
 
+    @pytest.mark.parametrize(
+        "since, level, expected",
+        [((2023, 8), 5_000, 5_000), ((2021, 3), 200, 200), ((2023, 12), 5_000, 1_000)],
+    )
+    def test_a_lasting_step_is_followed_but_one_month_is_not(self, spark, since, level, expected):
+        months = [(a, y, m) for a in (1, 2, 3) for y in range(2015, 2024) for m in range(1, 13)]
+        counts = [(a, y, m, level if a == 1 and (y, m) >= since else 1_000) for a, y, m in months]
+        rows = forecast_year(spark.createDataFrame(counts, COUNTS), 2024).collect()
+        for area, _, forecast in rows:
+            assert forecast == pytest.approx(expected if area == 1 else 1_000, rel=0.04)
+
     def test_scraps_of_history_give_finite_forecasts(self, spark, awkward_city):
         rows = monthly_incident_forecast(spark, awkward_city, 2017).collect()
         assert len(rows) == 5 * 12
