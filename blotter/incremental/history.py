@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.incremental.ledger import Ledger
 from blotter.incremental.revisions import REVISION_ORDER, newest_per_report, superseding
-from blotter.operators.membership import rows_with_keys, rows_without_keys
+from blotter.operators.membership import rows_without_keys
 from blotter.schemas import FEED, INCIDENT_COLUMNS
 
 
@@ -15,8 +15,8 @@ class IncidentHistory:
     ``origin`` is ``kept`` for a row of the first load, ``updated`` for a message that replaced such
     rows and ``inserted`` for a report that only the feed knows.
 
-    A merge writes only the revisions that win, and reading lays them over the base. Reading gets
-    dearer as revisions pile up, until ``compact`` folds them into a new base.
+    A merge looks up only the delivered reports and writes only the revisions that win. Reading lays
+    these over the base, and gets dearer as they pile up, until ``compact`` folds them into it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -28,20 +28,20 @@ class IncidentHistory:
         if not ledger.parts("base"):
             unrevised = {name: F.lit(None).cast(FEED[name].dataType) for name in REVISION_ORDER}
             rows = incidents.select(*INCIDENT_COLUMNS).withColumns(unrevised)
-            ledger.replace("base", rows.withColumn("origin", F.lit("kept")))
+            ledger.replace("base", rows.withColumn("origin", F.lit("kept")), key="report_no")
             ledger.commit()
 
     def merge(self, delivery: DataFrame) -> None:
         """Let each report's newest message replace all its rows, or add it."""
         ledger = Ledger(self._spark, self._folder)
-        base = ledger.read("base")
-        versions = base.unionByName(ledger.read("revisions", like=base))
         messages = delivery.select(*INCIDENT_COLUMNS, *REVISION_ORDER)
-        held = rows_with_keys(versions, messages, "report_no")
+        loaded = ledger.look_up("base", messages)
+        held = loaded.unionByName(ledger.look_up("revisions", messages, like=loaded))
         winners = superseding(messages, held.select("report_no", *REVISION_ORDER, "origin"))
         was_loaded = F.col("previous.origin").isin("kept", "updated")
         origin = F.when(was_loaded, "updated").otherwise("inserted")
-        ledger.append("revisions", winners.withColumn("origin", origin).select(base.columns))
+        revisions = winners.withColumn("origin", origin).select(loaded.columns)
+        ledger.append("revisions", revisions, key="report_no")
         ledger.tidy("revisions", newest_per_report)
         ledger.commit()
 
@@ -49,7 +49,7 @@ class IncidentHistory:
         """Rewrite the whole history as one plain table. Its rows do not change."""
         ledger = Ledger(self._spark, self._folder)
         if ledger.parts("revisions"):
-            ledger.replace("base", _overlay(ledger))
+            ledger.replace("base", _overlay(ledger), key="report_no")
             ledger.forget("revisions")
             ledger.commit()
 

@@ -1,60 +1,71 @@
 """A few Parquet tables that change together or not at all."""
 
-import json
 from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from blotter.incremental.commits import Commits
+from blotter.incremental.key_ranges import KeyRange, key_ranges, look_up, sorted_writer
 from blotter.operators.frames import no_rows
-from blotter.runtime import filesystem
-from blotter.sources.tables import write_folder
 
 # This many parts of one generation are merged into one part of the next.
-PARTS_PER_MERGE = 16
+PARTS_PER_MERGE = 8
 
 
 class Ledger:
     """The tables under one folder as of its last commit, plus this object's own changes.
 
-    Rows are always written to new folders. They count once ``commit`` has renamed a small manifest
-    into place, so a job that stops at any point leaves the previous state intact, and readers never
-    see half an update. There must be one writer at a time. Nothing is deleted.
+    Rows are always written to new folders, which count from the next ``commit`` on. A table that is
+    written with a ``key`` is kept sorted by it, and can be searched without being scanned.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
-        newest = filesystem.last_match(spark, self._path("commits", "*.json"))
-        manifest = json.loads(filesystem.read_text(spark, newest)) if newest else {}
-        self._tables: dict[str, dict] = manifest.get("tables", {})
-        self.version: int = manifest.get("version", -1)
+        self._spark, self._commits = spark, Commits(spark, folder)
+        self._tables: dict[str, dict] = self._commits.content.get("tables", {})
+
+    @property
+    def version(self) -> int:
+        """The number of the last commit, counted from 0; -1 before the first."""
+        return self._commits.version
 
     def parts(self, table: str) -> list[dict]:
-        """The ``folder`` and ``generation`` of each part of a table, oldest first."""
+        """The ``folder``, ``generation`` and key ``ranges`` of a table's parts, oldest first."""
         return self._tables.get(table, {}).get("parts", [])
 
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """A table's rows. One that was never written reads as empty if ``like`` gives its shape."""
-        if table not in self._tables:
+        if not self.parts(table):
             if like is None:
-                raise FileNotFoundError(f"{self._folder} holds no table of {table} yet")
+                raise FileNotFoundError(f"{self._commits.path()} holds no table of {table} yet")
             return no_rows(self._spark, like.schema)
         return self._scan(table, self.parts(table))
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def look_up(self, table: str, wanted: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """The rows of a keyed table whose key occurs in ``wanted``; ``like`` is as for ``read``."""
+        if not self.parts(table):
+            return self.read(table, like)
+        ranges = [
+            KeyRange(self._commits.path(part["folder"], file), lowest, highest)
+            for part in self.parts(table)
+            for file, lowest, highest in part["ranges"]
+        ]
+        return look_up(ranges, self._schema(table), wanted, self._tables[table]["key"])
+
+    def append(self, table: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Add rows to a table and return a scan of just those rows."""
-        return self._write(table, rows, keep=self.parts(table))
+        return self._write(table, rows, key, keep=self.parts(table))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Make the rows a table's whole content; they may derive from its present content."""
-        return self._write(table, rows, keep=[])
+        return self._write(table, rows, key, keep=[])
 
     def forget(self, table: str) -> None:
-        """Leave a table out of the next commit."""
-        self._tables.pop(table, None)
+        """Leave a table's rows out of the next commit."""
+        self._tables[table] = {"parts": []}
 
-    def tidy(self, table: str, condense: Callable[[DataFrame], DataFrame]) -> None:
+    def tidy(self, table: str, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Merge the parts that appends have piled up, passing their rows through ``condense``.
 
         Only parts of the same generation are merged. The number of parts, and the number of times
@@ -62,31 +73,38 @@ class Ledger:
         """
         while len(parts := self.parts(table)) >= PARTS_PER_MERGE:
             older, newest = parts[:-PARTS_PER_MERGE], parts[-PARTS_PER_MERGE:]
-            generation = newest[0]["generation"]
+            generation, key = newest[0]["generation"], self._tables[table]["key"]
             if generation != newest[-1]["generation"]:
                 break
-            self._write(table, condense(self._scan(table, newest)), older, generation + 1)
+            rows = self._scan(table, newest)
+            self._write(table, condense(rows) if condense else rows, key, older, generation + 1)
 
     def commit(self) -> None:
         """Make all changes since the last commit visible at once."""
-        version = self.version + 1
-        manifest = json.dumps({"version": version, "tables": self._tables})
-        draft = self._path("commits", f"{uuid4().hex}.draft")
-        filesystem.write_text(self._spark, draft, manifest)
-        filesystem.publish(self._spark, draft, self._path("commits", f"{version:012}.json"))
-        self.version = version
+        self._commits.commit({"tables": self._tables}, self._folders())
+
+    def leftovers(self) -> list[str]:
+        """The paths that the last commit does not need, to be removed once no job reads them."""
+        return self._commits.leftovers(self._tables, self._folders())
+
+    def _folders(self) -> list[str]:
+        return [part["folder"] for table in self._tables for part in self.parts(table)]
 
-    def _path(self, *names: str) -> str:
-        return filesystem.join(self._folder, *names)
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._tables[table]["schema"])
 
     def _scan(self, table: str, parts: list[dict]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(self._tables[table]["schema"]))
-        return reader.parquet(*(self._path(part["folder"]) for part in parts))
+        folders = (self._commits.path(part["folder"]) for part in parts)
+        return self._spark.read.schema(self._schema(table)).parquet(*folders)
 
     def _write(
-        self, table: str, rows: DataFrame, keep: list[dict], generation: int = 0
+        self, table: str, rows: DataFrame, key: str | None, keep: list[dict], generation: int = 0
     ) -> DataFrame:
         part = {"folder": f"{table}/{self.version + 1:012}-{uuid4().hex}", "generation": generation}
-        written = write_folder(rows, self._path(part["folder"]))
-        self._tables[table] = {"schema": written.schema.jsonValue(), "parts": [*keep, part]}
+        writer = sorted_writer(rows, key) if key else rows.write
+        writer.parquet(self._commits.new_path(part["folder"]))
+        schema = rows.schema.jsonValue()
+        self._tables[table] = {"schema": schema, "key": key, "parts": [*keep, part]}
+        written = self._scan(table, [part])
+        part["ranges"] = key_ranges(written, key) if key else []
         return written

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from blotter.incremental.ledger import Ledger
 from blotter.incremental.revisions import REVISION_ORDER, newest_per_report, superseding
 from blotter.operators.frames import no_rows, stack
-from blotter.operators.membership import rows_with_keys
 from blotter.schemas import FEED
 
 
@@ -36,11 +35,11 @@ class RevisableTotals:
     """A tally kept in a folder, in which each report counts as its newest message.
 
     Besides the totals the folder remembers the version in which each revised report is counted.
-    A delivery takes those versions out and puts the newer ones in; what is shuffled and written
+    A delivery takes those versions out and puts the newer ones in; what is read and written
     depends on the delivery, not on the history.
 
-    ``stored`` are incident rows that count from the start, until a message replaces them. They
-    must be the same rows in every run.
+    ``stored`` are incident rows that count from the start, until a message replaces them. The
+    first delivery copies the columns that the tally needs; later ones look reports up there.
     """
 
     def __init__(
@@ -52,14 +51,15 @@ class RevisableTotals:
         """Correct the totals for a delivery of feed messages, in any order and with repeats."""
         ledger = Ledger(self._spark, self._folder)
         if self._stored is not None and not ledger.parts("opening"):
-            ledger.replace("opening", self._totals_of(self._stored))
+            needed = self._stored.select("report_no", *self._tally.columns)
+            copied = ledger.replace("stored", needed, key="report_no")
+            ledger.replace("opening", self._totals_of(copied))
             ledger.commit()
 
         messages = delivery.select("report_no", *REVISION_ORDER, *self._tally.columns)
-        counted = ledger.read("counted", like=messages).select(messages.columns)
-        if ledger.parts("counted"):
-            counted = rows_with_keys(counted, messages, "report_no")
-        corrections = self._corrections(ledger.append("counted", superseding(messages, counted)))
+        counted = ledger.look_up("counted", messages, like=messages).select(messages.columns)
+        changes = ledger.append("counted", superseding(messages, counted), key="report_no")
+        corrections = self._corrections(changes, ledger)
 
         so_far = ledger.read("totals" if ledger.parts("totals") else "opening", like=corrections)
         corrected = corrections.unionByName(so_far.select(corrections.columns))
@@ -81,12 +81,12 @@ class RevisableTotals:
     def _totals_of(self, rows: DataFrame) -> DataFrame:
         return self._summed(self._signed(self._cases(rows, 1)))
 
-    def _corrections(self, changes: DataFrame) -> DataFrame:
+    def _corrections(self, changes: DataFrame, ledger: Ledger) -> DataFrame:
         """The facts of the new versions, and the negated facts of all that they displace."""
         is_first = F.col("previous").isNull()
         displaced = [changes.where(~is_first).select("previous.*")]
-        if self._stored is not None:
-            displaced.append(rows_with_keys(self._stored, changes.where(is_first), "report_no"))
+        if ledger.parts("stored"):
+            displaced.append(ledger.look_up("stored", changes.where(is_first)))
         taken_out = (self._cases(rows, -1) for rows in displaced)
         return self._signed(stack([self._cases(changes, 1), *taken_out]))
 

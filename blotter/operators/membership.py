@@ -1,10 +1,6 @@
-"""Selecting rows of a large stored table by a set of keys, shuffling as little of it as possible.
+"""Selecting rows of a large table by a set of numeric keys, moving as little of it as possible."""
 
-Keys that fit the broadcast limit are broadcast. Many times more still fit as a Bloom filter, and
-then only the rows that pass it take part in an exact join. Beyond that the table is joined whole.
-"""
-
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,49 +9,28 @@ from blotter.operators.joins import broadcast_limit, salted_join
 from blotter.runtime.workspace import checkpoint
 
 _BYTES_PER_KEY = 16
-_BYTES_PER_WORD = 24
-
-# A key sets three bits of one 64-bit word. At this load the filter still rejects half of all rows.
-_MOST_KEYS_PER_WORD = 32
 
 
-def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose numeric key occurs in ``wanted``.
+def equals_any(key: str, values: Sequence[int]) -> Column:
+    """A test for a few values that lets Parquet skip every page without one.
 
-    The range of the keys is pushed into the scan, which skips the row groups outside it.
+    A long ``IN`` list would be checked only by its least and greatest value.
     """
-    [(count, lowest, highest)] = wanted.agg(F.count(key), F.min(key), F.max(key)).collect()
-    in_range = table.where(F.col(key).between(lowest, highest))
-    return _filter(in_range, wanted.select(key), count, "left_semi")
+    return F.expr(" OR ".join(f"`{key}` = {value:d}" for value in values) or "false")
 
 
-def rows_without_keys(table: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose numeric key does not occur in ``unwanted``."""
-    return _filter(table, unwanted.select(key), unwanted.count(), "left_anti")
-
-
-def _filter(table: DataFrame, keys: DataFrame, count: int, how: str) -> DataFrame:
-    [key], limit = keys.columns, broadcast_limit(table.sparkSession)
-    if count * _BYTES_PER_KEY > limit:
-        keys = checkpoint(keys.distinct())
-        count = keys.count()
-    if count * _BYTES_PER_KEY <= limit:
-        return table.join(F.broadcast(keys), key, how)
-    words = limit // _BYTES_PER_WORD
-    if count > words * _MOST_KEYS_PER_WORD:
-        return salted_join(table, keys, key, how)
+def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``."""
+    return _filter(table, wanted.select(key), "left_semi")
+
 
-    bloom, passes = _bloom_filter(keys, key, words)
-    checked = salted_join(table.join(bloom, passes, "left_semi"), keys, key, how)
-    return checked if how == "left_semi" else checked.unionByName(table.join(bloom, passes, how))
+def rows_without_keys(table: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key does not occur in ``unwanted``."""
+    return _filter(table, unwanted.select(key), "left_anti")
 
 
-def _bloom_filter(keys: DataFrame, key: str, words: int) -> tuple[DataFrame, Column]:
-    """A filter of at most ``words`` rows, and the join condition on which a row passes it."""
-    hashed = F.xxhash64(key)
-    positions = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
-    one = F.lit(1).cast("bigint")
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in positions))
-    word = F.shiftrightunsigned(hashed, 18) % words
-    bloom = checkpoint(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    return F.broadcast(bloom), (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+def _filter(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    [key], most = keys.columns, broadcast_limit(table.sparkSession) / _BYTES_PER_KEY
+    if keys.count() > most and (keys := checkpoint(keys.distinct())).count() > most:
+        return salted_join(table, keys, key, how)
+    return table.join(F.broadcast(keys), key, how)

@@ -34,11 +34,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that comes last by name among those matching a glob pattern."""
-    system, location = _resolve(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if there is no such folder."""
+    system, location = _resolve(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
 
 
 def draft_of(path: str) -> str:
@@ -71,10 +77,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file; fail if it exists."""
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Create a small text file; fail if it exists and is not to be overwritten."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, False)
+    stream = system.create(location, overwrite)
     try:
         stream.write(bytearray(text.encode()))
     finally:

@@ -75,13 +75,14 @@ def record_messages(delivery: DataFrame, folder: str) -> None:
     ledger = Ledger(delivery.sparkSession, folder)
     messages = delivery.select(*_MESSAGE).distinct()
     if ledger.parts("messages"):
-        logged = checkpoint(rows_with_keys(ledger.read("messages"), delivery, "report_no"))
-        unseen = ledger.append("messages", messages.join(logged, "message_id", "anti"))
+        logged = checkpoint(ledger.look_up("messages", delivery))
+        unseen = messages.join(logged, "message_id", "anti").select(*_MESSAGE)
+        unseen = ledger.append("messages", unseen, key="report_no")
         changed = unseen.unionByName(rows_with_keys(logged, unseen, "report_no"))
     else:
-        changed = ledger.append("messages", messages)
+        changed = ledger.append("messages", messages, key="report_no")
     ledger.append("cases", summarize_cases(changed))
-    ledger.tidy("messages", lambda log: log.orderBy("report_no", *REVISION_ORDER))
+    ledger.tidy("messages")
     ledger.tidy("cases", _fullest_per_case)
     ledger.commit()
 

@@ -1,48 +1,58 @@
-"""Landing the feed in a Parquet folder, each message once."""
-
-from uuid import uuid4
+"""Landing the feed in Parquet, each message once, and keeping its files few."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from blotter.functions.dates import stamp_time
-from blotter.operators.membership import rows_with_keys
+from blotter.incremental.landed_feed import FILE_BYTES, LandedFeed
 from blotter.runtime import filesystem
 from blotter.runtime.workspace import output_folder
-from blotter.sources.tables import write_folder
+from blotter.sources.tables import read_table
 from blotter.streaming.feed import Pace, consume, read_feed
 
 
-def _with_report_time(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("reported_at", stamp_time(F.col("date_rptd")))
+def _landing_folder(spark: SparkSession, output_dir: str | None) -> str:
+    return filesystem.join(output_folder(spark, output_dir), "landed_feed")
 
 
-def land_messages(delivery: DataFrame, folder: str) -> None:
-    """Add the delivery's unseen messages to ``<folder>/messages``.
+def stream_incident_landing(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    compact_at: int = 0,
+) -> DataFrame:
+    """Load the feed into the Parquet folder ``landed_feed/messages``, each message exactly once.
 
-    The folder is its own record of what has landed, so a repeat is recognised however late it
-    comes and even if the stream's progress is lost. Files are written aside and moved in whole.
+    With ``compact_at``, the deliveries are merged into monthly parts whenever there are so many.
     """
-    spark, landed = delivery.sparkSession, filesystem.join(folder, "messages")
-    unseen = delivery.distinct()
-    if filesystem.last_match(spark, filesystem.join(landed, "delivery=*")):
-        stored = spark.read.schema("message_id bigint").parquet(landed)
-        unseen = unseen.join(rows_with_keys(stored, delivery, "message_id"), "message_id", "anti")
-    name = f"delivery={uuid4().hex}"
-    draft = filesystem.join(folder, "drafts", name)
-    write_folder(_with_report_time(unseen), draft)
-    filesystem.make_folder(spark, landed)
-    filesystem.publish(spark, draft, filesystem.join(landed, name))
+    folder = _landing_folder(spark, output_dir)
 
+    def store(batch: DataFrame, _: int) -> None:
+        landed = LandedFeed(batch.sparkSession, folder)
+        landed.land(batch)
+        if 0 < compact_at <= landed.loose_deliveries():
+            landed.compact()
 
-def stream_incident_landing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    consume(read_feed(spark, data_dir, pace), store, folder, pace)
+    return LandedFeed(spark, folder).read()
+
+
+def compact_landed_feed(
+    spark: SparkSession, data_dir: str, file_bytes: int = FILE_BYTES
+) -> DataFrame:
+    """Merge the deliveries landed under ``data_dir`` into monthly parts, and describe all parts.
+
+    Months without a new delivery are not touched. Do not run it while a stream lands there.
+    """
+    landed = LandedFeed(spark, _landing_folder(spark, data_dir))
+    landed.compact(file_bytes)
+    return landed.monthly_figures()
+
+
+def landed_feed_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_bytes: int = FILE_BYTES
 ) -> DataFrame:
-    """Load the feed into the Parquet folder ``landed_feed/messages``, each message exactly once."""
-    folder = filesystem.join(output_folder(spark, output_dir), "landed_feed")
-    landed = filesystem.join(folder, "messages")
-    filesystem.make_folder(spark, landed)
-    feed = read_feed(spark, data_dir, pace)
-    consume(feed, lambda batch, _: land_messages(batch, folder), folder, pace)
-    schema = _with_report_time(feed).schema
-    return spark.read.schema(schema).parquet(landed).select(schema.names)
+    """Land the feed's unseen messages as daily deliveries, then merge those into monthly parts."""
+    location = output_folder(spark, output_dir)
+    landed = LandedFeed(spark, _landing_folder(spark, location))
+    landed.land(read_table(spark, data_dir, "incident_feed"))
+    return compact_landed_feed(spark, location, file_bytes)

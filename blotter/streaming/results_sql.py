@@ -35,3 +35,11 @@ FROM (
 )
 GROUP BY 1
 """
+
+MONTHLY_PARTS = f"""
+SELECT date_trunc('month', received_at)::DATE AS received_month,
+       count(DISTINCT received_at::DATE) AS deliveries, count(*) AS messages,
+       count(DISTINCT report_no) AS reports, min(revised_at) AS first_revised_at,
+       max(revised_at) AS last_revised_at
+FROM {_MESSAGES} GROUP BY 1
+"""

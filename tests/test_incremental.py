@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from blotter.incremental import ledger
+from blotter.incremental.landed_feed import LandedFeed
 from blotter.incremental.ledger import Ledger
 from blotter.plans import history
 from blotter.runtime import filesystem
@@ -178,7 +179,7 @@ def test_one_long_case_is_summarised_across_tasks(spark, settings, make_city):
 def test_landed_folder_is_plain_parquet_and_survives_lost_progress(spark, follow, tmp_path):
     landed = follow(landing.stream_incident_landing, *overlapping_deliveries()).collect()
     folder = tmp_path / "results" / "landed_feed"
-    landing.land_messages(spark.read.parquet(str(tmp_path / "incident_feed.parquet")), str(folder))
+    LandedFeed(spark, str(folder)).land(spark.read.parquet(str(tmp_path / "incident_feed.parquet")))
     assert_rows(spark.read.parquet(str(folder / "messages")).drop("delivery"), landed)
 
 
