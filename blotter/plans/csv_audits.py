@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import is_stamp
 from blotter.functions.labels import first_label
 from blotter.functions.numbers import is_decimal, parse_integer
+from blotter.runtime import filesystem
 from blotter.runtime.workspace import output_folder
 from blotter.schemas import INCIDENT_COLUMNS, INCIDENT_TABLES, INCIDENTS
 from blotter.sources import csv_records as csv
-from blotter.sources.raw import read_csv_lines
-from blotter.sources.tables import write_table
+from blotter.sources.raw import read_csv_lines, read_first_lines, steady_blocks
+from blotter.sources.tables import table_path, write_folder
 
 # Each type can hold the values of those before it.
 WIDENING_TYPES = ("int", "bigint", "double", "string")
 
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
+
 
 def _narrowest_type(value: Column, whole: Column) -> Column:
     """The index in ``WIDENING_TYPES`` of a text, given its value as a bigint if it has one."""
@@ -41,7 +44,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(_narrowest_type(value, F.col("whole"))).alias("type"),
         )
     )
-    headings = csv.file_headers(lines).select(
+    headings = csv.file_headers(read_first_lines(spark, data_dir)).select(
         "file_id", F.posexplode("headings").alias("at", "column_name")
     )
     inferred = F.coalesce(F.get(F.lit(list(WIDENING_TYPES)), "type"), F.lit("string"))
@@ -59,7 +62,7 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Positions count from 1. A file with an unreadable header misses every column.
     """
-    headers = csv.file_headers(read_csv_lines(spark, data_dir, INCIDENT_TABLES))
+    headers = csv.file_headers(read_first_lines(spark, data_dir, INCIDENT_TABLES))
     expected, found = F.lit(list(INCIDENT_COLUMNS)), F.col("found")
 
     def position_in(names: Column) -> Column:
@@ -81,9 +84,9 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def judge_incident_lines(lines: DataFrame) -> DataFrame:
+def judge_incident_lines(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
     """Add the typed incident columns and a ``verdict`` to every line below a header."""
-    layouts = csv.file_layouts(lines, INCIDENT_COLUMNS, spaced_only=True)
+    layouts = csv.file_layouts(first_lines, INCIDENT_COLUMNS, spaced_only=True)
     below_headers = lines.where(~csv.is_header()).join(layouts, "file_id", "left")
     verdict = first_label(
         {
@@ -107,17 +110,22 @@ def incident_csv_validation(
     """Keep the sound incident lines and quarantine the others with a reason.
 
     One pass writes both outputs under ``validated_incidents.parquet``: ``outcome=accepted`` holds
-    typed rows, and ``outcome=quarantined`` holds the untouched lines with their verdicts.
+    typed rows, and ``outcome=quarantined`` holds the untouched lines with their verdicts. Either
+    can be read even if it has no rows.
     """
-    judged = judge_incident_lines(read_csv_lines(spark, data_dir, INCIDENT_TABLES))
+    path = table_path(output_folder(spark, output_dir), "validated_incidents")
+    first_lines = read_first_lines(spark, data_dir, INCIDENT_TABLES)
     sound = F.col("verdict") == "ok"
-    sorted_out = judged.withColumns(
-        {
-            "outcome": F.when(sound, "accepted").otherwise("quarantined"),
-            "line": F.when(~sound, F.col("line")),
-            **{name: F.when(sound, F.col(name)) for name in INCIDENT_COLUMNS},
-        }
-    )
-    folder = output_folder(spark, output_dir)
-    stored = write_table(sorted_out, folder, "validated_incidents", partition_by=["outcome"])
+    sorted_out = {
+        "outcome": F.when(sound, ACCEPTED).otherwise(QUARANTINED),
+        "line": F.when(~sound, F.col("line")),
+        **{name: F.when(sound, F.col(name)) for name in INCIDENT_COLUMNS},
+    }
+    with steady_blocks(spark):
+        lines = read_csv_lines(spark, data_dir, INCIDENT_TABLES, numbered=True)
+        judged = judge_incident_lines(lines, first_lines).withColumns(sorted_out)
+        stored = write_folder(judged, path, partition_by=["outcome"])
+    for output in (filesystem.join(path, f"outcome={name}") for name in (ACCEPTED, QUARANTINED)):
+        if not filesystem.exists(spark, output):
+            stored.drop("outcome").limit(0).write.parquet(output)
     return stored.select("line_id", "file_id", "verdict")

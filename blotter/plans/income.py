@@ -15,7 +15,7 @@ from blotter.functions.numbers import is_divisor, parse_dollar_marked, parse_mon
 from blotter.operators.ranking import top_overall
 from blotter.schemas import TABLES
 from blotter.sources.csv_records import file_layouts, parse_records
-from blotter.sources.raw import read_csv_lines
+from blotter.sources.raw import read_csv_lines, read_first_lines
 from blotter.sources.tables import read_table
 
 # Bands of yearly income per person, and the dollar amounts at which the upper three begin.
@@ -38,9 +38,10 @@ def read_zip_tables(
     """The census and income rows: as staged, or with ``raw`` straight from their CSV files."""
     if not raw:
         return read_table(spark, data_dir, "zip_census"), read_table(spark, data_dir, "zip_income")
-    lines = read_csv_lines(spark, data_dir, ["zip_census", "zip_income"])
+    datasets = ["zip_census", "zip_income"]
+    lines = read_csv_lines(spark, data_dir, datasets)
     needed = ["zip_code", "average_household_size", "estimated_median_income"]
-    layouts = file_layouts(lines, needed, spaced_only=True)
+    layouts = file_layouts(read_first_lines(spark, data_dir, datasets), needed, spaced_only=True)
 
     def records(dataset: str) -> DataFrame:
         schema = StructType([field for field in TABLES[dataset] if field.name in needed])

@@ -15,14 +15,17 @@ from blotter.runtime.workspace import output_folder
 from blotter.schemas import CSV_DATASETS, INCIDENT_COLUMNS, INCIDENT_TABLES, TABLES
 from blotter.sources.code_list import split_code_lines
 from blotter.sources.csv_records import file_layouts, parse_records, read_uniform_csv
-from blotter.sources.raw import read_code_lines, read_csv_lines
+from blotter.sources.raw import read_code_lines, read_csv_lines, read_first_lines
 from blotter.sources.tables import write_table
 
 
-def parse_datasets(lines: DataFrame, datasets: Sequence[str]) -> dict[str, DataFrame]:
+def parse_datasets(
+    spark: SparkSession, data_dir: str, datasets: Sequence[str]
+) -> dict[str, DataFrame]:
     """The typed records of each dataset. The headers of all their files are read once."""
     columns = sorted({name for dataset in datasets for name in TABLES[dataset].names})
-    layouts = file_layouts(lines, columns)
+    layouts = file_layouts(read_first_lines(spark, data_dir, datasets), columns)
+    lines = read_csv_lines(spark, data_dir, datasets)
     return {
         dataset: parse_records(lines.where(F.col("dataset") == dataset), layouts, TABLES[dataset])
         for dataset in datasets
@@ -43,7 +46,7 @@ def stage(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dic
 def _stage_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None, datasets: Sequence[str]
 ) -> dict[str, DataFrame]:
-    tables = parse_datasets(read_csv_lines(spark, data_dir, datasets), datasets)
+    tables = parse_datasets(spark, data_dir, datasets)
     return stage(spark, tables, output_folder(spark, output_dir))
 
 
@@ -58,7 +61,8 @@ def ingest_all_sources(
     """
     csv_lines = read_csv_lines(spark, data_dir, CSV_DATASETS)
     code_lines = read_code_lines(spark, data_dir)
-    tables = parse_datasets(csv_lines, CSV_DATASETS) | {"mo_codes": split_code_lines(code_lines)}
+    tables = parse_datasets(spark, data_dir, CSV_DATASETS)
+    tables["mo_codes"] = split_code_lines(code_lines)
     staged = stage(spark, tables, output_folder(spark, output_dir))
 
     lines = [csv_lines.select("dataset"), code_lines.select(F.lit("mo_codes").alias("dataset"))]

@@ -29,7 +29,7 @@ _PARSERS = {LongType(): parse_integer, DoubleType(): parse_decimal}
 
 def is_header() -> Column:
     """Whether a line is the first of its file."""
-    return F.col("line_no") == 1
+    return F.col("line_no").eqNullSafe(1)
 
 
 def is_blank() -> Column:
@@ -58,16 +58,16 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_header() & ~is_blank() & is_well_quoted())
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def file_headers(first_lines: DataFrame) -> DataFrame:
     """One row per file with a first line: its ``headings``, or null if they are unreadable."""
-    first_lines = lines.where(is_header()).groupBy("file_id")
     headings = F.transform(fields(), lambda field: F.replace(field, F.lit('""'), F.lit('"')))
-    return first_lines.agg(F.min_by("line", "line_id").alias("line")).select(
-        "file_id", F.when(~is_blank() & is_well_quoted(), headings).alias("headings")
-    )
+    readable = F.when(~is_blank() & is_well_quoted(), headings)
+    return first_lines.select("file_id", readable.alias("headings"))
 
 
-def file_layouts(lines: DataFrame, columns: Sequence[str], spaced_only: bool = False) -> DataFrame:
+def file_layouts(
+    first_lines: DataFrame, columns: Sequence[str], spaced_only: bool = False
+) -> DataFrame:
     """Where each file with a readable header keeps the columns, ready to be joined to its lines.
 
     The result has ``header_width`` and, for each column, ``<column>_at``: the index of the first
@@ -80,7 +80,7 @@ def file_layouts(lines: DataFrame, columns: Sequence[str], spaced_only: bool = F
     else:
         names = F.transform("headings", column_name)
         wanted = {column: column for column in columns}
-    headers = file_headers(lines).where(F.col("headings").isNotNull()).withColumn("names", names)
+    headers = file_headers(first_lines).dropna(subset="headings").withColumn("names", names)
     layouts = headers.selectExpr(
         "file_id",
         "size(names) AS header_width",
@@ -115,7 +115,14 @@ def parse_records(lines: DataFrame, layouts: DataFrame, schema: StructType) -> D
 def read_uniform_csv(spark: SparkSession, path: str) -> DataFrame:
     """Files of one layout through Spark's own reader, with inferred types and clean column names.
 
-    Inference costs an extra pass. A file with a different header fails the job.
+    Inference costs an extra pass. A file with a different header fails the job. A name that an
+    earlier heading has taken gets the column's position added.
     """
     rows = spark.read.csv(path, header=True, inferSchema=True, escape='"', enforceSchema=False)
-    return rows.toDF(*(heading.strip(" ").lower().replace(" ", "_") for heading in rows.columns))
+    names: list[str] = []
+    for position, heading in enumerate(rows.columns, start=1):
+        name = heading.strip(" ").lower().replace(" ", "_")
+        while name in names:
+            name += f"_{position}"
+        names.append(name)
+    return rows.toDF(*names)

@@ -1,72 +1,164 @@
-"""Raw deliveries as tables of numbered lines.
+"""Raw deliveries as tables of lines.
 
 A delivery is a location that holds either ready tables of lines (``csv_lines.parquet`` and
 ``mo_code_lines.parquet``) or the files themselves: ``<dataset>.csv``, which may be a folder of
-files, for each CSV dataset, and ``mo_codes.txt``.
+files, for each CSV dataset, and ``mo_codes.txt``. Files are read where they are, in parallel
+blocks, and never copied. Their ``file_id`` is the ``xxhash64`` of ``file_path``.
 """
 
-from collections.abc import Mapping, Sequence
+import codecs
+import io
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.frames import stack
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.frames import stack, with_column_once
+from blotter.operators.joins import lookup_join
 from blotter.runtime import filesystem
-from blotter.runtime.workspace import checkpoint, output_folder
+from blotter.runtime.session import default_settings, ship_with_tasks
+from blotter.runtime.workspace import checkpoint
 from blotter.schemas import CSV_DATASETS
-from blotter.sources.tables import has_table, read_table, write_folder
+from blotter.sources.tables import has_table, read_table
 
+ship_with_tasks(__name__)
 
-def read_text_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Number the lines of the files under each dataset's path.
+# Compressed formats that Hadoop frames in its own way.
+_HADOOP_ONLY = (".deflate", ".lz4", ".snappy")
 
-    Large files are read in parallel blocks. A line's number is its place in its block plus the
-    lengths of the blocks before it, so no file is sorted or read by a single task. The scan is
-    stored first because Spark may cut the same files differently a second time.
-    ``file_id`` is the ``xxhash64`` of ``file_path``.
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    block = F.struct(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_block_length").alias("length"),
+    )
+    lines = spark.read.text(path).select("value", "_metadata.file_path", block)
+    return lines.toDF("line", "file_path", "block")
+
+
+def _places_in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Count from 1 along each run of equal values, across the batches of a task."""
+    last, count = None, 0
+    for values in map(np.asarray, batches):
+        at = np.arange(len(values))
+        opens = np.append(values[0] != last, values[1:] != values[:-1])
+        places = at + 1 - np.maximum.accumulate(np.where(opens, at, -count))
+        last, count = values[-1], places[-1]
+        yield pa.array(places)
+
+
+def _lines_before_blocks(lines: DataFrame) -> DataFrame:
+    so_far = F.sum("count").over(Window.partitionBy("block.file_id").orderBy("block.start"))
+    blocks = lines.groupBy("block").count()
+    return checkpoint(blocks.select("block", (so_far - F.col("count")).alias("before")))
+
+
+def steady_blocks(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, Spark cuts files alike every time, even if executors come and go."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {"spark.sql.files.minPartitionNum": tasks})
+
+
+def read_text_files(
+    spark: SparkSession, paths: Mapping[str, str], numbered: bool = True
+) -> DataFrame:
+    """The lines of the files under each dataset's path.
+
+    A line's number is its place in its block plus the lengths of the blocks before it, which takes
+    a counting pass first. Reading fails if Spark then cuts a file differently, so use the lines of
+    large files within ``steady_blocks``. Unless ``numbered``, there is a single pass and
+    ``line_no`` is null beyond a file's first block, which is enough to tell a header.
     """
-    scans = (
-        spark.read.text(path).select(
+
+    def read(number: int, dataset: str) -> DataFrame:
+        scan = _scan(spark, paths[dataset])
+        place = F.arrow_udf(_places_in_runs, "long").asNondeterministic()(F.xxhash64("block"))
+        line_id = F.monotonically_increasing_id() * len(paths) + number
+        lines = scan.withColumn("place", place).withColumn("line_id", line_id)
+        before = F.when(F.col("block.start") == 0, 0)
+        if numbered:
+            lines = lookup_join(lines, _lines_before_blocks(scan), "block", "left")
+            before = F.coalesce(before, "before", F.raise_error("a file was cut differently"))
+        return lines.select(
+            "line_id",
+            "block.file_id",
             F.lit(dataset).alias("dataset"),
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.col("value").alias("line"),
+            (before + F.col("place")).alias("line_no"),
+            "line",
+            "file_path",
         )
-        for dataset, path in paths.items()
-    )
-    numbered = stack(scans).withColumn("line_id", F.monotonically_increasing_id())
-    lines = write_folder(numbered, output_folder(spark))
-
-    block = ["dataset", "file_path", "file_block_start"]
-    so_far = Window.partitionBy("dataset", "file_path").orderBy("file_block_start")
-    shifts = (
-        lines.groupBy(block)
-        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-        .select(*block, (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"))
-    )
-    return lines.join(broadcast_if_small(checkpoint(shifts)), block).select(
-        "line_id",
-        F.xxhash64("file_path").alias("file_id"),
-        "dataset",
-        (F.col("line_id") + F.col("shift")).alias("line_no"),
-        "line",
-        "file_path",
-    )
+
+    return stack(read(number, dataset) for number, dataset in enumerate(paths))
+
+
+def _first_line(uri: str) -> bytes | None:
+    """A file's first line as Spark would read it, or None if the file is empty."""
+    system, path = FileSystem.from_uri(uri)
+    with io.TextIOWrapper(system.open_input_stream(path), "latin-1") as text:
+        line = text.readline().encode("latin-1").removeprefix(codecs.BOM_UTF8)
+    return line.removesuffix(b"\n") if line else None
+
+
+def _opens_without_spark(uris: Sequence[str]) -> bool:
+    if not uris or any(uri.endswith(_HADOOP_ONLY) for uri in uris):
+        return False
+    try:
+        _first_line(uris[0])
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _csv_paths(spark: SparkSession, location: str, datasets: Sequence[str] | None) -> dict:
+    paths = {name: filesystem.join(location, f"{name}.csv") for name in datasets or CSV_DATASETS}
+    found = {name: path for name, path in paths.items() if filesystem.exists(spark, path)}
+    if not found:
+        raise FileNotFoundError(f"{location} holds no CSV files of {', '.join(paths)}")
+    return found
 
 
 def read_csv_lines(
-    spark: SparkSession, location: str, datasets: Sequence[str] | None = None
+    spark: SparkSession,
+    location: str,
+    datasets: Sequence[str] | None = None,
+    numbered: bool = False,
 ) -> DataFrame:
     """The lines of a delivery's CSV files: of the named datasets, or else of all."""
     if has_table(spark, location, "csv_lines"):
         lines = read_table(spark, location, "csv_lines")
         return lines if datasets is None else lines.where(F.col("dataset").isin(*datasets))
-    paths = {name: filesystem.join(location, f"{name}.csv") for name in datasets or CSV_DATASETS}
-    found = {name: path for name, path in paths.items() if filesystem.exists(spark, path)}
-    if not found:
-        raise FileNotFoundError(f"{location} holds no CSV files of {', '.join(paths)}")
-    return read_text_files(spark, found)
+    return read_text_files(spark, _csv_paths(spark, location, datasets), numbered)
+
+
+def read_first_lines(
+    spark: SparkSession, location: str, datasets: Sequence[str] | None = None
+) -> DataFrame:
+    """Each CSV file's ``file_id`` and first ``line``.
+
+    Tasks open the files and read just their start. A store that only Spark can reach is scanned.
+    """
+    if has_table(spark, location, "csv_lines"):
+        first = read_csv_lines(spark, location, datasets).where(F.col("line_no") == 1)
+        return first.groupBy("file_id").agg(F.min_by("line", "line_id").alias("line"))
+    paths = _csv_paths(spark, location, datasets)
+    files = stack(
+        spark.read.load(path, "binaryFile").select("_metadata.file_path") for path in paths.values()
+    )
+    if not _opens_without_spark(files.inputFiles()):
+        lines = read_text_files(spark, paths, numbered=False)
+        return lines.where(F.col("line_no") == 1).select("file_id", "line")
+
+    @F.arrow_udf("binary")
+    def first_line(uris: pa.Array) -> pa.Array:
+        return pa.array(map(_first_line, uris.to_pylist()), pa.binary())
+
+    opened = with_column_once(files, "line", first_line("file_path").cast("string"))
+    return opened.select(F.xxhash64("file_path").alias("file_id"), "line").dropna()
 
 
 def read_code_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Raw deliveries, from real files and from tables of lines. The damaged lines are made up."""
 
 import gzip
+import random
 from itertools import product
 from pathlib import Path
 
@@ -8,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from blotter.plans import answers, csv_audits, history, income, staging
-from blotter.sources.raw import read_csv_lines, read_text_files
+from blotter.runtime.workspace import shared_folder
+from blotter.sources import raw
+from blotter.sources.raw import read_csv_lines, read_first_lines, read_text_files
 from tests.builders import INCIDENT_HEADER, code_lines, csv_file
 from tests.compare import assert_rows, duck
 
@@ -47,6 +50,56 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, settings, tmp_pat
     assert found.select("file_id").distinct().count() == 2
 
 
+def test_lines_are_never_numbered_by_the_counts_of_other_blocks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"})
+    (tmp_path / "notes.txt").write_text("line\n" * 1_000)
+    found = read_text_files(spark, {"notes": str(tmp_path)})
+    settings({"spark.sql.files.maxPartitionBytes": "300"})
+    with pytest.raises(Exception, match="cut differently"):
+        found.collect()
+
+
+def test_large_files_are_loaded_in_blocks_without_a_copy(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "300k", "spark.sql.files.openCostInBytes": "1"})
+    header, draw = "Zip Code,Community,Estimated Median Income", random.Random(0)
+    lines = [f"{n},{draw.randbytes(40).hex()},$6" if n % 9_000 else header for n in range(30_000)]
+    (tmp_path / "zip_income.csv").write_text("\n".join(lines))
+    (tmp_path / "zip_census.csv").write_text("Zip Code,Average Household Size\n29999,2")
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("*"))
+    staged = staging.ingest_income_csv(spark, str(tmp_path), str(tmp_path / "staged"))
+    counts = staged.selectExpr("count(DISTINCT line_id)", "count(zip_code)")
+    assert counts.first() == (29_999, 29_996)
+    assert income.income_per_person_from_csv(spark, str(tmp_path)).first().income_per_person == 3
+    assert sum(path.stat().st_size for path in set(scratch.rglob("*")) - before) < 50_000
+
+
+def test_headers_are_read_without_the_rest_of_their_files(spark, tmp_path):
+    folder = tmp_path / "incidents_2010s.csv"
+    folder.mkdir()
+    # The end of this made-up file is cut off, so reading that far would fail.
+    packed = gzip.compress(f"{INCIDENT_HEADER}\n".encode() + b"1,2,3\n" * 3_000_000, 1)
+    (folder / "long.csv.gz").write_bytes(packed[:-100])
+    for name, text in (("empty", ""), ("blank", "\nx"), ("short", "a,b\n1,2")):
+        (folder / f"{name}.csv").write_text(text)
+    first_lines = read_first_lines(spark, str(tmp_path)).select("line")
+    assert_rows(first_lines, [(INCIDENT_HEADER,), ("",), ("a,b",)])
+    assert csv_audits.csv_header_audit(spark, str(tmp_path)).count() == 3 * 14 + 2
+
+
+@pytest.mark.parametrize("direct", [True, False], ids=["opened", "scanned"])
+def test_first_lines_are_the_same_either_way(spark, tmp_path, monkeypatch, direct):
+    monkeypatch.setattr(raw, "_opens_without_spark", lambda uris: direct)
+    folder = tmp_path / "a 100% odd name" / "stations.csv"
+    folder.mkdir(parents=True)
+    for name, text in enumerate(["\ufeffé,b\r\n1", "old mac\r1", "no end", "\n1", ""]):
+        (folder / f"{name}.csv").write_bytes(text.encode())
+    location = str(folder.parent)
+    lines = read_csv_lines(spark, location).where("line_no = 1").select("file_id", "line").collect()
+    assert sorted(line for _, line in lines) == ["", "no end", "old mac", "é,b"]
+    assert_rows(read_first_lines(spark, location), lines)
+
+
 def test_real_files_give_the_same_answers_as_their_lines(spark, raw_files, small_city):
     expected = answers.raw_files_to_answers(spark, small_city).collect()
     assert_rows(answers.raw_files_to_answers(spark, Path(raw_files).as_uri()), expected)
@@ -119,6 +172,12 @@ def test_other_files_keep_all_columns_with_inferred_types(spark, tmp_path):
         staging.ingest_other_csv(spark, str(tmp_path))
 
 
+def test_headings_that_clean_to_one_name_stay_apart(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("AREA ,Area,area_2\n1,2,3\n")
+    staged = staging.ingest_other_csv(spark, str(tmp_path))
+    assert staged.first().asDict() == {"area": 1, "area_2": 2, "area_2_3": 3}
+
+
 def test_very_long_lines_are_read_whole(spark, make_city):
     quotes, commas = '"' + '""a' * 100_000 + '"', "," * 100_000
     lines = csv_file(1, "zip_income", "Zip Code,Community", f"1,{quotes}", f"2,B{commas}")
@@ -152,7 +211,9 @@ def test_each_line_lands_in_one_output_and_a_rerun_replaces_both(spark, make_cit
     )
     validate(SOUND, SOUND)
     assert spark.read.parquet(str(accepted)).count() == 2
-    assert not quarantined.exists()
+    assert spark.read.parquet(str(quarantined)).select("line", "verdict").count() == 0
+    validate(*damaged)
+    assert spark.read.parquet(str(accepted)).select("report_no").count() == 0
 
 
 def test_history_aligns_columns_by_name_and_can_be_partitioned(spark, small_city, tmp_path):
