@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.text import WHITESPACE, tokens
+from blotter.operators.frames import unused_name
 from blotter.operators.joins import collect_if_few, salted_join
 
 INLINE_LIMIT = 5_000
@@ -29,13 +30,38 @@ def with_listed_tokens(
     entries = collect_if_few(dictionary.select("token", "label"), inline_limit)
     if entries is None:
         return _by_join(rows, text, dictionary, labels)
-    words = {(word, label) for word, label in entries if word and set(word).isdisjoint(WHITESPACE)}
+    words = {(word, label) for word, label in entries if _is_token(word)}
     listed = {label: sorted(word for word, under in words if under == label) for label in labels}
     if len(listed) == 1:
         return _by_pattern(rows, text, *listed.popitem())
     return _by_constant_sets(rows, text, listed)
 
 
+def rows_with_listed_token(
+    rows: DataFrame, text: str, dictionary: DataFrame, inline_limit: int = INLINE_LIMIT
+) -> DataFrame:
+    """The rows whose ``text`` has any ``token`` of the dictionary. A search ends at the first."""
+    entries = collect_if_few(dictionary.select("token"), inline_limit)
+    if entries is None:
+        label = unused_name("listed", rows)
+        listed = _by_join(rows, text, dictionary.withColumn("label", F.lit(label)), [label])
+        return listed.where(F.size(label) > 0).drop(label)
+    words = sorted({word for (word,) in entries if _is_token(word)})
+    return rows.where(_after_a_space(text).rlike(_token_pattern(words)))
+
+
+def _is_token(word: str | None) -> bool:
+    return bool(word) and set(word).isdisjoint(WHITESPACE)
+
+
+def _after_a_space(text: str) -> Column:
+    return F.concat_ws(" ", F.lit(""), text)
+
+
+def _token_pattern(words: Sequence[str]) -> str:
+    return rf"\s({_any_of(words) or '(?!)'})(?!\S)"
+
+
 def _any_of(words: Sequence[str], shared_letters: int = 3) -> str:
     """A pattern for sorted words that tests their first letters once instead of word by word."""
     if len(words) == 1 or not shared_letters:
@@ -48,8 +74,8 @@ def _any_of(words: Sequence[str], shared_letters: int = 3) -> str:
 
 def _by_pattern(rows: DataFrame, text: str, label: str, listed: Sequence[str]) -> DataFrame:
     """One regex pass, which unlike a lambda over the tokens stays in whole-stage generated code."""
-    pattern = F.lit(rf"\s({_any_of(listed) or '(?!)'})(?!\S)")
-    return rows.withColumn(label, F.regexp_extract_all(F.concat_ws(" ", F.lit(""), text), pattern))
+    found = F.regexp_extract_all(_after_a_space(text), F.lit(_token_pattern(listed)))
+    return rows.withColumn(label, found)
 
 
 def _by_constant_sets(rows: DataFrame, text: str, listed: dict[str, list[str]]) -> DataFrame:

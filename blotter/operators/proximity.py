@@ -5,15 +5,15 @@ way over the surface, so points within some distance of each other are that clos
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from blotter.operators.frames import stack
-from blotter.operators.joins import broadcast_if_small
-from blotter.runtime.workspace import checkpoint
+from blotter.operators.joins import broadcast_if_small, lookup_join
+from blotter.runtime.workspace import Store, checkpoint, scratch_tables
 
 _AXES = ("_x", "_y", "_z")
 
@@ -21,19 +21,44 @@ _AXES = ("_x", "_y", "_z")
 _SEARCH_CUBE_RADII = 5
 _ROUNDING_MARGIN = 1.000001
 
+# The spots of a cube and day are met one by one if they are at most so many, or if the cube is
+# smaller than this. Otherwise they are met as a box, which is divided by so much on each axis for
+# those who cannot tell from the box.
+_FEW_SPOTS, _LEAST_EDGE_KM, _DIVISIONS = 16, 1e-6, 4
+
+# The rounding error, and more, of a straight-line distance between two places.
+_DOUBT_KM = 1e-9
+
 
 def _grid_position(lat: str, lon: str, edge_km: float) -> list[Column]:
     return [axis * (EARTH_RADIUS_KM / edge_km) for axis in unit_vector(F.col(lat), F.col(lon))]
 
 
+def _chord_km(radius_km: float) -> float:
+    return 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
+
+
+def _close_cube_km(radius_km: float) -> float:
+    """The edge of a cube in which any two places are within the radius."""
+    return 0.999 * _chord_km(radius_km) / math.sqrt(3)
+
+
+def _km_to_other() -> Column:
+    return haversine_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
+
+
 def join_within(
-    points: DataFrame, others: DataFrame, radius_km: float, on: Sequence[str] = ()
+    points: DataFrame,
+    others: DataFrame,
+    radius_km: float,
+    on: Sequence[str] = (),
+    join: Callable[[DataFrame, DataFrame, str], DataFrame] = DataFrame.join,
 ) -> DataFrame:
     """Pair points (``lat``, ``lon``) with the others (``other_lat``, ``other_lon``) in reach.
 
     Pairs must also agree in the ``on`` columns, in type and value, and get their distance as
     ``km``. A point is copied into every cube that its reach touches, fewer than three on average;
-    the others are not copied.
+    the others are not copied. ``join`` joins the others to those copies on a named column.
     """
     edge_km, reach = _SEARCH_CUBE_RADII * radius_km, _ROUNDING_MARGIN / _SEARCH_CUBE_RADII
     copies = points.withColumns(dict(zip(_AXES, _grid_position("lat", "lon", edge_km))))
@@ -48,9 +73,8 @@ def join_within(
     degrees = _ROUNDING_MARGIN * math.degrees(radius_km / EARTH_RADIUS_KM)
     lat, other_lat = F.col("lat"), F.col("other_lat")
     level = (F.abs(lat - other_lat) <= degrees) | (F.greatest(F.abs(lat), F.abs(other_lat)) > 90)
-    km = haversine_km(lat, F.col("lon"), other_lat, F.col("other_lon"))
-    candidates = copies.join(located, "_cube").where(level).drop("_cube")
-    return candidates.withColumn("km", km).where(F.col("km") <= radius_km)
+    candidates = join(located, copies, "_cube").where(level).drop("_cube")
+    return candidates.withColumn("km", _km_to_other()).where(F.col("km") <= radius_km)
 
 
 def count_near_repeats(events: DataFrame, group: str, radius_km: float, days: int) -> DataFrame:
@@ -62,13 +86,13 @@ def count_near_repeats(events: DataFrame, group: str, radius_km: float, days: in
 
     Events are merged into spots of one place and day. Where they are dense, an aggregate per small
     cube settles the question without comparing any two; only the remaining spots, which have
-    quiet surroundings, search for neighbours.
+    quiet surroundings, search for neighbours, and they meet a dense burst box by box.
     """
     if radius_km <= 0 or days < 1:
         raise ValueError("the radius and the number of days must be positive")
     events = checkpoint(events.select(group, "lat", "lon", "day", "report_no"))
     spots = checkpoint(_spots(events, group, radius_km, days))
-    preceded = checkpoint(_find_preceded(spots.where(~F.col("crowded")), spots, radius_km, days))
+    preceded = _find_preceded(spots.where(~F.col("crowded")), spots, radius_km, days)
 
     # A spot that is preceded by a single report does not make a repeat of that report itself.
     sole = F.col("earlier_lowest")
@@ -91,8 +115,7 @@ def _spots(events: DataFrame, group: str, radius_km: float, days: int) -> DataFr
 
     A spot is ``crowded`` if it follows two different reports in a cube too small for a far pair.
     """
-    chord_km = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
-    position = _grid_position("lat", "lon", edge_km=0.999 * chord_km / math.sqrt(3))
+    position = _grid_position("lat", "lon", _close_cube_km(radius_km))
     cube = dict(zip(_AXES, map(F.floor, position)))
     reports = F.min("report_no").alias("lowest"), F.max("report_no").alias("highest")
     before = Window.partitionBy(*_AXES).orderBy("day").rangeBetween(-days, -1)
@@ -109,6 +132,74 @@ def _spots(events: DataFrame, group: str, radius_km: float, days: int) -> DataFr
     return marked.select(*spots.columns, F.col("crowded").isNotNull().alias("crowded"))
 
 
+def _boxed(
+    spots: DataFrame, edge_km: float, store: Store
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Divide each ``parent`` into cubes: its scattered spots, the other spots, and their boxes.
+
+    A box has the extent and the range of reports of one ``cube``, and the place of a spot in it.
+    """
+    cube = F.xxhash64("parent", *map(F.floor, _grid_position("lat", "lon", edge_km)))
+    spots = spots.select("lat", "lon", "day", "lowest", "highest", "parent", cube.alias("cube"))
+    counts = spots.groupBy("cube").count()
+    dense = checkpoint(counts.where((F.col("count") > _FEW_SPOTS) & (edge_km > _LEAST_EDGE_KM)))
+    if dense.isEmpty():
+        return spots, spots.limit(0), None
+    marked = store(lookup_join(spots, dense, "cube", "left"))
+    axes, packed = _grid_position("lat", "lon", 1.0), marked.dropna(subset="count")
+    boxes = packed.groupBy("parent", "cube", "day").agg(
+        F.array(*map(F.min, axes)).alias("least"),
+        F.array(*map(F.max, axes)).alias("most"),
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
+        F.min(F.struct("lat", "lon")).alias("place"),
+    )
+    return marked.where("count IS NULL"), packed, store(boxes.select("*", "place.*").drop("place"))
+
+
+def _judged_by_box(met: DataFrame, asking: Sequence[str], radius_km: float) -> DataFrame:
+    """The meetings with boxes that reach into the radius: ``within`` it wholly, or ``unsure``.
+
+    A probe that has two different reports within its radius needs to know no more.
+    """
+    nearest = farthest = F.lit(0.0)
+    for axis, at in enumerate(_grid_position("other_lat", "other_lon", 1.0)):
+        below, above = F.col("least")[axis] - at, at - F.col("most")[axis]
+        nearest = F.hypot(nearest, F.greatest(below, above, F.lit(0.0)))
+        farthest = F.hypot(farthest, F.least(below, above))
+    chord, within, own = _chord_km(radius_km), F.col("within"), Window.partitionBy(*asking)
+    lowest = F.min(F.when(within, F.col("lowest"))).over(own)
+    highest = F.max(F.when(within, F.col("highest"))).over(own)
+    return (
+        met.where(nearest <= chord + _DOUBT_KM)
+        .withColumn("within", farthest < chord - _DOUBT_KM)
+        .select(*asking, "cube", "lowest", "highest", "within")
+        .withColumn("unsure", ~within & lowest.eqNullSafe(highest))
+    )
+
+
+def _answers(
+    questions: DataFrame, spots: DataFrame, radius_km: float, store: Store
+) -> Iterator[DataFrame]:
+    """The questions, paired with spots and whole boxes of their ``day`` that lie within reach."""
+    asking, edge_km = questions.drop("day").columns, _close_cube_km(radius_km)
+    scattered, packed, boxes = _boxed(spots.withColumn("parent", F.col("day")), edge_km, store)
+    # Without a dense cube, no key of the join has many rows on either side.
+    join = DataFrame.join if boxes is None else lookup_join
+    yield join_within(scattered, questions, radius_km, ["day"], join)
+    met = boxes and join_within(boxes, questions, 2 * radius_km, ["day"], join)
+    while boxes is not None:
+        judged = store(_judged_by_box(met, asking, radius_km))
+        yield judged.where("within")
+        unsure = judged.where("unsure").select(*asking, F.col("cube").alias("parent"))
+        if unsure.isEmpty():
+            return
+        inner, edge_km = packed.withColumn("parent", F.col("cube")), edge_km / _DIVISIONS
+        scattered, packed, boxes = _boxed(inner, edge_km, store)
+        yield lookup_join(unsure, scattered, "parent").where(_km_to_other() <= radius_km)
+        met = boxes and lookup_join(unsure, boxes, "parent")
+
+
 def _find_preceded(probes: DataFrame, spots: DataFrame, radius_km: float, days: int) -> DataFrame:
     """The probes with a spot shortly before and close by, and the range of those spots' reports.
 
@@ -117,6 +208,8 @@ def _find_preceded(probes: DataFrame, spots: DataFrame, radius_km: float, days:
     asking = {name: f"other_{name}" for name in probes.columns}
     earlier_days = F.explode(F.sequence(F.col("other_day") - days, F.col("other_day") - 1))
     questions = probes.withColumnsRenamed(asking).withColumn("day", earlier_days)
-    answers = join_within(spots, questions, radius_km, on=["day"]).groupBy(*asking.values())
-    reports = answers.agg(F.min("lowest"), F.max("highest"))
-    return reports.toDF(*probes.columns, "earlier_lowest", "earlier_highest")
+    with scratch_tables(spots.sparkSession) as store:
+        answers = _answers(questions, spots, radius_km, store)
+        met = stack(rows.select(*asking.values(), "lowest", "highest") for rows in answers)
+        reports = met.groupBy(*asking.values()).agg(F.min("lowest"), F.max("highest"))
+        return checkpoint(reports.toDF(*probes.columns, "earlier_lowest", "earlier_highest"))

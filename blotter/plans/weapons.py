@@ -12,7 +12,7 @@ from blotter.functions import rules
 from blotter.functions.dates import is_stamp, stamp_date
 from blotter.functions.text import mentions_any
 from blotter.incremental.totals import Tally
-from blotter.operators.dictionary import with_listed_tokens
+from blotter.operators.dictionary import rows_with_listed_token, with_listed_tokens
 from blotter.operators.grid_clusters import with_clusters
 from blotter.operators.joins import lookup_join
 from blotter.operators.nearest import with_nearest_site
@@ -37,7 +37,8 @@ def involves_weapon() -> Column:
 
 def weapon_incidents(incidents: DataFrame, codes: DataFrame) -> DataFrame:
     """The incidents that involve a weapon, each once."""
-    return with_weapon_codes(incidents, codes).where(involves_weapon()).drop("weapon_codes")
+    dictionary = classify_codes(codes, {"weapon": rules.WEAPON_KEYWORDS})
+    return rows_with_listed_token(incidents, "mocodes", dictionary)
 
 
 def read_weapon_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +171,7 @@ def weapon_hotspot_clusters(
     cells = checkpoint(incidents.groupBy(*cell).agg(F.count("*").alias("incidents")))
     [(occupied, total)] = cells.agg(F.count("*"), F.sum("incidents")).collect()
     least_hot = -(-times_mean * total // occupied) if occupied else 0
-    hot = with_clusters(cells.where(F.col("incidents") >= least_hot))
-    cluster = ["cluster_row", "cluster_col"]
-    totals = hot.groupBy(cluster).agg(F.sum("incidents").alias("cluster_incidents"))
-    return hot.join(totals, cluster).select(*hot.columns, "cluster_incidents")
+    hot = checkpoint(with_clusters(cells.where(F.col("incidents") >= least_hot)))
+    keyed = hot.withColumn("cluster", F.struct("cluster_row", "cluster_col"))
+    totals = keyed.groupBy("cluster").agg(F.sum("incidents").alias("cluster_incidents"))
+    return lookup_join(keyed, totals, "cluster").drop("cluster")

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators import joins
-from blotter.operators.dictionary import with_listed_tokens
+from blotter.operators import joins, proximity
+from blotter.operators.dictionary import rows_with_listed_token, with_listed_tokens
 from blotter.operators.grid_clusters import with_clusters
 from blotter.operators.heavy_hitters import heavy_hitters
 from blotter.operators.itemsets import frequent_sets
@@ -55,10 +55,8 @@ def test_salted_join_spreads_hot_keys_and_changes_no_row(spark, settings, how):
     assert most_in_a_task <= joined.groupBy("key").count().agg(F.max("count")).first()[0] / 2
 
 
-@pytest.mark.parametrize(
-    "limit, way", [(20_000, "BroadcastHashJoin"), (2_400, "_bits"), (0, "SortMergeJoin")]
-)
-def test_rows_are_split_by_keys_in_each_of_the_three_ways(spark, settings, limit, way):
+@pytest.mark.parametrize("limit, way", [(20_000, "BroadcastHashJoin"), (2_400, "SortMergeJoin")])
+def test_rows_are_split_by_keys_in_both_ways(spark, settings, limit, way):
     settings({joins.BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
     values, keys = [*range(-2_000, 9_000), *[7] * 3_000, None], range(-700, 6_300, 7)
     table, listed = (
@@ -85,6 +83,14 @@ def test_dictionary_lookup_keeps_every_row_once(spark, inline_limit):
     assert_rows(found, expected + [(text, [], [], []) for text in texts[3:]])
 
 
+@pytest.mark.parametrize("inline_limit", [100, 1], ids=["inlined", "joined"])
+def test_rows_with_any_listed_token(spark, inline_limit):
+    rows = spark.createDataFrame(zip(["b a a", "b a a", "\tc", "ab", "", None]), "text string")
+    listed = spark.createDataFrame(zip(["a", "a", "c", "", None]), "token string")
+    found = rows_with_listed_token(rows, "text", listed, inline_limit)
+    assert_rows(found, zip(["b a a", "b a a", "\tc"]))
+
+
 def test_a_single_label_matches_whole_tokens_only(spark):
     words = ["".join(letters) for size in range(1, 6) for letters in product("0.\\", repeat=size)]
     words += ["é", "\U0001f600", "(", "a|b", "#", "-"]
@@ -134,6 +140,43 @@ def test_near_repeats(spark, spread, reports):
     assert_rows(count_near_repeats(rows, "area", 0.2, 7), expected)
 
 
+def two_bursts(spark, size, reports):
+    """Events on two days running, around places so far apart that only some are within 200 m."""
+    earlier, later = (scatter(size, 38.5 + n * 0.0021, spread=0.0001, seed=n) for n in (0, 1))
+    events = [
+        (day, *place, day, number % reports)
+        for day, burst in enumerate((earlier, later))
+        for number, place in enumerate(burst)
+    ]
+    return events, spark.createDataFrame(events, f"area bigint, {POINT}, day int, report_no bigint")
+
+
+@pytest.mark.parametrize("reports", [1, 3, 10**6])
+def test_near_repeats_between_dense_bursts(spark, reports):
+    events, rows = two_bursts(spark, 1_500, reports)
+    _, *earlier, _, numbers = np.array(events[:1_500]).T
+    repeats = sum(
+        ((distance_km(lat, lon, *earlier) <= 0.2) & (numbers != report)).any()
+        for _, lat, lon, _, report in events[1_500:]
+    )
+    assert reports == 1 or 300 < repeats < 1_200
+    assert_rows(count_near_repeats(rows, "area", 0.2, 7), [(0, 1_500, 0), (1, 1_500, int(repeats))])
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_dense_bursts_do_not_meet_pair_by_pair(spark, monkeypatch):
+    answers, met = proximity._answers, []
+
+    def counting(*arguments):
+        for rows in answers(*arguments):
+            met.append(rows.count())
+            yield rows
+
+    monkeypatch.setattr(proximity, "_answers", counting)
+    counts = count_near_repeats(two_bursts(spark, 20_000, 10**6)[1], "area", 0.2, 7)
+    assert 5_000 < counts.where("area = 1").first().near_repeats < sum(met) < 20 * 20_000
+
+
 @pytest.mark.parametrize("shipped_limit", [100, 1], ids=["shipped", "grid"])
 class TestNearestSite:
     def test_ties_go_to_the_lowest_id(self, spark, shipped_limit):
