@@ -15,13 +15,17 @@ from blotter.runtime.workspace import checkpoint
 from blotter.schemas import INCIDENT_COLUMNS, PERIODS
 from blotter.sources.tables import read_incidents, read_table
 
+MAX_PREVIEW_ROWS = 10_000
+
 
 def incident_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """Show a few rows of each incident table.
 
     Each table's rows are fetched on their own, which reads one file; a limit inside a larger plan
-    would open them all.
+    would open them all. Asking for more than 10,000 is an error.
     """
+    if not 0 <= rows <= MAX_PREVIEW_ROWS:
+        raise ValueError(f"a preview has at most {MAX_PREVIEW_ROWS} rows of each table")
     previews = (
         read_table(spark, data_dir, name).select(F.lit(period).alias("period"), "*").limit(rows)
         for period, name in PERIODS.items()
@@ -91,25 +95,35 @@ def area_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names stored for each area number and how they differ from its usual name.
 
     Closure rates group by name while stations match by number, so a stray name splits an area.
+    The usual name is the commonest one apart from padding and case, in its commonest spelling.
     """
     name, usual = F.col("area_name"), F.col("usual_name")
     spellings = read_incidents(spark, data_dir).groupBy("area", name)
-    by_use = Window.partitionBy("area").orderBy(name.isNull(), F.desc("incidents"), name)
+    trimmed, folded = F.trim(name), F.lower(F.trim(name))
+    uses = {
+        "name_uses": F.sum("incidents").over(Window.partitionBy("area", folded)),
+        "spelling_uses": F.sum("incidents").over(Window.partitionBy("area", trimmed)),
+    }
+    by_use = Window.partitionBy("area").orderBy(
+        name.isNull(), F.desc("name_uses"), folded, F.desc("spelling_uses"), trimmed
+    )
     verdict = first_label(
         {
             "no_number": F.col("area").isNull(),
             "no_name": name.isNull(),
             "usual": name == usual,
-            "padded": F.trim(name) == usual,
-            "other_case": F.lower(F.trim(name)) == F.lower(usual),
+            "padded": trimmed == usual,
+            "other_case": folded == F.lower(usual),
         },
         default="other_name",
     )
-    most_used = F.when(F.col("area").isNotNull(), F.trim(F.first(name).over(by_use)))
+    most_used = F.when(F.col("area").isNotNull(), F.first(trimmed).over(by_use))
     return (
         spellings.agg(F.count("*").alias("incidents"))
+        .withColumns(uses)
         .withColumn("usual_name", most_used)
         .withColumn("verdict", verdict)
+        .drop(*uses)
     )
 
 

@@ -33,9 +33,16 @@ WHERE delay >= 0 GROUP BY 1
 AREA_NAME_AUDIT = f"""
 WITH spellings AS (
     SELECT area, area_name, count(*) AS incidents FROM {STORED_INCIDENTS} GROUP BY ALL
+), trimmed AS (
+    SELECT area, trim(area_name, ' ') AS spelling, sum(incidents) AS uses
+    FROM spellings WHERE area_name IS NOT NULL GROUP BY ALL
+), names AS (
+    SELECT area, lower(spelling) AS folded, sum(uses) AS all_uses,
+           first(spelling ORDER BY uses DESC, spelling) AS commonest
+    FROM trimmed GROUP BY 1, 2
 ), usual AS (
-    SELECT area, trim(first(area_name ORDER BY incidents DESC, area_name), ' ') AS usual_name
-    FROM spellings WHERE area_name IS NOT NULL GROUP BY 1
+    SELECT area, first(commonest ORDER BY all_uses DESC, folded) AS usual_name
+    FROM names GROUP BY 1
 )
 SELECT *, CASE WHEN area IS NULL THEN 'no_number' WHEN area_name IS NULL THEN 'no_name'
                WHEN area_name = usual_name THEN 'usual'

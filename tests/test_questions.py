@@ -165,3 +165,29 @@ def test_rows_without_a_number_can_be_copies_but_are_no_report(spark, make_city)
 def test_years_are_listed_in_order(spark, small_city):
     years = [row.report_year for row in profiling.report_year_coverage(spark, small_city).collect()]
     assert years == sorted(years)
+
+
+def test_padding_and_case_do_not_split_the_vote_for_an_areas_name(spark, make_city):
+    names = ["Ash"] * 2 + ["Ash "] * 2 + ["ASH"] * 3 + ["Elm"] * 5
+    folder = make_city(incidents_2010s=[incident(area=1, area_name=name) for name in names])
+    audit = profiling.area_name_audit(spark, folder).select("area_name", "verdict")
+    verdicts = {"Ash": "usual", "Ash ": "padded", "ASH": "other_case", "Elm": "other_name"}
+    assert_rows(audit, verdicts.items())
+
+
+def test_an_oversized_preview_is_refused(spark, small_city):
+    with pytest.raises(ValueError, match="at most"):
+        profiling.incident_preview(spark, small_city, profiling.MAX_PREVIEW_ROWS + 1)
+
+
+def test_a_question_may_be_a_chain_of_named_queries(spark, make_city):
+    folder = make_city(
+        incidents_2010s=[incident(area=1), incident(area=2), incident(area=2)],
+        incidents_2020s=[incident(area=1)] * 3 + [incident(area=2)],
+    )
+    question = """
+        WITH older AS (SELECT area, count(*) AS earlier FROM incidents_2010s GROUP BY area),
+             newer AS (SELECT area, count(*) AS later FROM incidents_2020s GROUP BY area),
+             moves AS (SELECT area, later - earlier AS gain FROM older JOIN newer USING (area))
+        SELECT * FROM moves WHERE gain > 0"""
+    assert_rows(closure.closure_top_areas_sql(spark, folder, question), [(1, 2)])
