@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from blotter.models import case_closure, forecast, zip_income
 from blotter.plans import (
     answers,
     assaults,
+    caseload,
     closure,
     csv_audits,
     estimates,
@@ -33,6 +35,7 @@ _MODULES = (
     answers,
     assaults,
     closure,
+    caseload,
     income,
     weapons,
     method_codes,
@@ -83,9 +86,12 @@ def _is_job(function: object) -> bool:
     return [p.name for p in parameters if p.default is p.empty] == _JOB_PARAMETERS
 
 
-JOBS: dict[str, Job] = {
-    name: job for module in _MODULES for name, job in vars(module).items() if _is_job(job)
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs of these modules, by name."""
+    return {name: job for module in modules for name, job in vars(module).items() if _is_job(job)}
+
+
+JOBS = jobs_in(*_MODULES)
 
 
 def _add_pace_options(command: argparse.ArgumentParser) -> None:
@@ -116,23 +122,23 @@ def _add_command(commands: argparse.Action, name: str, job: Job) -> None:
     command.add_argument("--show", metavar="ROWS", type=int, default=60, help="rows to print")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
+    """The parser for the jobs."""
     parser = argparse.ArgumentParser(prog="blotter", description="Run a job and show its result.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_command(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job. The master and the resources are those given to ``spark-submit``."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("bytes_per_batch"))
     spark = SparkSession.builder.appName(f"blotter {name}").getOrCreate()
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

@@ -5,6 +5,8 @@ from blotter.plans import (
     answers_sql,
     assaults,
     assaults_sql,
+    caseload,
+    caseload_sql,
     closure,
     closure_sql,
     csv_audits,
@@ -54,6 +56,8 @@ STATED_RESULTS = {
     closure.closure_rate_change: closure_sql.CLOSURE_RATE_CHANGE,
     closure.top_offences_per_area: closure_sql.TOP_OFFENCES_PER_AREA,
     closure.status_counts: closure_sql.STATUS_COUNTS,
+    caseload.offence_spike_alerts: caseload_sql.OFFENCE_SPIKE_ALERTS,
+    caseload.open_case_backlog: caseload_sql.OPEN_CASE_BACKLOG,
     income.income_per_person: income_sql.INCOME_PER_PERSON,
     income.income_per_person_rounded: income_sql.INCOME_PER_PERSON_ROUNDED,
     income.income_per_person_from_csv: income_sql.INCOME_PER_PERSON_FROM_CSV,
