@@ -52,7 +52,7 @@ def _boilerplate(hashed: DataFrame, ratio: float, min_pages: int, store: Store)
 
 def drop_boilerplate_lines(
     pages: DataFrame,
-    ratio: float = 0.1,
+    ratio: float = 0.01,
     min_pages: int = 3,
     *,
     id_column: str = "page_id",
@@ -61,6 +61,9 @@ def drop_boilerplate_lines(
 ) -> DataFrame:
     """Remove the lines found on more than ``ratio`` of a host's pages, and at least ``min_pages``.
 
+    The default ratio is low because sites rotate their menus, advertisements and footers, so that
+    each variant is on few pages.
+
     The other lines keep their order and spelling. ``n_lines`` and ``n_dropped`` are added, or
     replaced if they are there. Lines are compared without the white space around them, and count
     once for a page however often it has them. Blank lines stay, and so does a line exactly at the
