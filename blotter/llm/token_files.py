@@ -10,6 +10,7 @@ the files that it names, so a lost executor or a stopped run cannot spoil the re
 the folder through PyArrow: it may be on a shared mount, HDFS, S3 or GCS.
 """
 
+import os
 from collections.abc import Iterator
 from typing import NamedTuple
 from uuid import uuid4
@@ -84,6 +85,8 @@ def write_token_files(
     filesystem.make_folder(spark, filesystem.join(folder, _IDS))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. The tokenizer would otherwise start a thread for each of the machine.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         part = TaskContext.get().partitionId()
         name, (system, root) = f"{part:06d}-{uuid4().hex}.bin", _opened(uri)
         with system.open_output_stream(f"{root}/{_IDS}/{name}") as sink:
