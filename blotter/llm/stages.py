@@ -20,12 +20,22 @@ from blotter.operators.joins import lookup_join
 from blotter.runtime.workspace import checkpoint
 
 
-def learn_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """Fit on those of the documents that ``labels`` rates; toxic if any of its ratings says so."""
-    labels = read_corpus_table(spark, data_dir, "labels")
-    ratings = checkpoint(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+def learn_toxicity(
+    spark: SparkSession, docs: DataFrame, data_dir: str, ids_per_class: int = 250_000
+) -> ToxicityModel:
+    """Fit on those of the documents that ``labels`` rates; toxic if any of its ratings says so.
+
+    The model's sample is drawn from about ``ids_per_class`` of them. They are picked by id alone,
+    so that however many labels there are, no text has to be shuffled to meet its label.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return fit_toxicity(lookup_join(texts, ratings, "doc_id"))
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy(F.col("doc_id").cast("long"))
+    ratings = labels.agg(F.max(F.col("toxic").cast("boolean"))).toDF("doc_id", "toxic")
+    ratings = checkpoint(ratings.join(texts.select("doc_id").distinct(), "doc_id"))
+    toxic, ordinary = ratings.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    rated = F.when(F.col("toxic"), max(toxic, 1)).otherwise(max(ordinary, 1))
+    picked = ratings.where(F.pmod(F.xxhash64("doc_id"), rated) < ids_per_class)
+    return fit_toxicity(lookup_join(texts, picked, "doc_id"))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,18 +1,17 @@
-"""The tables of a corpus. A location holds each as ``<name>.parquet``, a file or a folder."""
+"""The tables of a corpus. A location holds each as ``<name>.parquet``, a file or a folder.
+
+``documents``   doc_id, text, lang, source, n_chars
+``labels``      doc_id, toxic (0 or 1), for some of the documents
+``benchmark``   item_id, text
+``pages``       page_id, url, html
+``embeddings``  vec_id, embedding (an array of floats or doubles)
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "pages": "page_id long, url string, html string",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-}
-
 
 def read_corpus_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Scan a table with its declared schema, matching columns by name."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name))
+    """Scan a table with all its columns, so that a corpus's own metadata passes through."""
+    return spark.read.parquet(table_path(location, name))

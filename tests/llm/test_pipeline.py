@@ -3,10 +3,11 @@
 import pytest
 
 import corpus_pipeline
-from blotter.llm import recipe
-from blotter.llm.tables import SCHEMAS
+from blotter.llm import recipe, stages
+from blotter.llm.tables import read_corpus_table
+from blotter.llm.toxicity import THRESHOLD, with_toxicity
 from tests.compare import assert_rows
-from tests.llm.corpora import ODD_TEXTS, stored, text, with_clashes, without_clashes
+from tests.llm.corpora import ODD_TEXTS, TEXTS, stored, text, with_clashes, without_clashes
 from tests.llm.test_decontamination import by_searching
 from tests.llm.test_near_duplicates import by_all_pairs
 
@@ -25,10 +26,10 @@ def test_the_decisions_of_every_stage_take_effect(spark, corpus, finished):
     polite, distinct, clean, mixed, sharded = (
         {row.doc_id: row.text for row in table.collect()} for table in tables
     )
-    labels = stored(corpus, "labels")
-    toxic, ordinary = ({r["doc_id"] for r in labels if r["toxic"] == label} for label in (1, 0))
-    assert len(toxic & polite.keys()) <= 0.1 * len(toxic)
-    assert len(ordinary & polite.keys()) >= 0.99 * len(ordinary)
+    docs = read_corpus_table(spark, corpus, "documents").orderBy("doc_id")
+    scored = with_toxicity(docs, stages.learn_toxicity(spark, docs, corpus)).collect()
+    assert polite == {row.doc_id: row.text for row in scored if row.score < THRESHOLD}
+    assert len(polite) < len(scored)
 
     groups = zip(polite, by_all_pairs(list(polite.values())))
     assert list(distinct) == [doc_id for doc_id, (*_, kept) in groups if kept] != list(polite)
@@ -43,6 +44,15 @@ def test_the_decisions_of_every_stage_take_effect(spark, corpus, finished):
     assert sharded == mixed
 
 
+def test_the_first_stage_removes_toxic_documents_and_keeps_clean_ones(spark, large_corpus):
+    docs = read_corpus_table(spark, large_corpus, "documents")
+    kept = {row.doc_id for row in stages.remove_toxic(spark, docs, large_corpus).collect()}
+    labels = stored(large_corpus, "labels")
+    toxic, ordinary = ({r["doc_id"] for r in labels if r["toxic"] == label} for label in (1, 0))
+    assert len(toxic & kept) <= 0.1 * len(toxic)
+    assert len(ordinary & kept) >= 0.99 * len(ordinary)
+
+
 def test_a_second_run_resumes_the_first(spark, corpus, finished, monkeypatch):
     def stop(*_):
         raise InterruptedError("stopped for the test")
@@ -56,7 +66,8 @@ def test_a_second_run_resumes_the_first(spark, corpus, finished, monkeypatch):
 def test_no_rows_or_odd_rows_with_clashing_columns(spark, small_corpus, tmp_path, copies):
     rows = [(n, odd, None, None, None) for n, odd in enumerate(ODD_TEXTS)]
     rows += [(None, text(1, 30), "en", "src1", -5), (20, text(2, 200_000), "", "new", 0)]
-    docs = spark.createDataFrame(rows * copies, SCHEMAS["documents"])
+    schema = f"{TEXTS}, lang string, source string, n_chars long"
+    docs = spark.createDataFrame(rows * copies, schema)
     docs = with_clashes(docs, "score", "toxic", "kept", "epoch", "domain", "shard")
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES:
