@@ -125,10 +125,8 @@ def with_benchmark_overlap(
     findings = _findings(docs, key, text, benchmark, window_words)
 
     def describe(rows: DataFrame, found: Column) -> DataFrame:
-        n_words = F.coalesce(found["n_words"], F.regexp_count(text, F.lit(_WORD)), F.lit(0))
         return rows.withColumns(
             {
-                "n_words": n_words.cast("long"),
                 "n_hit": F.coalesce(found["n_hit"], F.lit(0)),
                 "spans": F.coalesce(found["spans"], F.array()),
                 "item_ids": F.coalesce(found["item_ids"], F.array()),
@@ -136,7 +134,8 @@ def with_benchmark_overlap(
             }
         )
 
-    return apply_findings(docs, key, findings, describe)
+    n_words = F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
+    return apply_findings(docs.withColumn("n_words", n_words), key, findings, describe)
 
 
 def decontaminate(
