@@ -41,6 +41,19 @@ def _support(sets: DataFrame) -> DataFrame:
     return sets.groupBy("items").agg(F.sum("weight").alias("support"))
 
 
+def _pruned(sets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep ahead of each set only the tokens that extend it to a frequent one, if two are left.
+
+    No other token can be part of a frequent set that grows from it.
+    """
+    items, last = F.col("items"), F.substring_index("items", " ", -1)
+    stem = F.left(items, F.length(items) - F.length(last) - 1)
+    followers = frequent.groupBy(stem).agg(F.sort_array(F.collect_list(last)))
+    joined = lookup_join(sets.where("size(ahead) > 1"), followers.toDF("items", "next"), "items")
+    left = with_column_once(joined, "ahead", F.array_intersect("next", "ahead"))
+    return left.where("size(ahead) > 1").drop("next")
+
+
 def token_pairs(rows: DataFrame, text: str) -> DataFrame:
     """Each pair ``first`` < ``second`` found in one text, with its ``support`` and ``lift``.
 
@@ -78,13 +91,12 @@ def frequent_sets(rows: DataFrame, text: str, min_rows: int, one_in: int) -> Dat
     common = levels[0].select(F.col("items").alias("token"), F.lit("common").alias("label"))
     sets = _singles(with_listed_tokens(texts, "text", common, ["common"]), F.col("common"))
     while True:
-        candidates = _grow(sets)
-        frequent = checkpoint(_support(candidates).where(is_frequent))
+        frequent = checkpoint(_support(_grow(sets)).where(is_frequent))
         levels.append(frequent)
         # A set of n + 1 tokens is frequent only if its n + 1 subsets of n tokens are.
         if frequent.count() <= len(levels):
             break
-        survivors = lookup_join(candidates, frequent, "items", "left_semi")
+        survivors = _grow(_pruned(sets, frequent))
         merged = survivors.where(F.size("ahead") > 0).groupBy("items", "ahead")
         sets = checkpoint(merged.agg(F.sum("weight").alias("weight")))
     return stack(

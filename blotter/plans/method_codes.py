@@ -10,6 +10,7 @@ from blotter.functions.text import mentions_any, tokens
 from blotter.operators.dictionary import with_listed_tokens
 from blotter.operators.frames import row_per_label
 from blotter.operators.itemsets import frequent_sets, token_pairs
+from blotter.operators.set_matching import best_matches
 from blotter.sources.code_list import read_codes
 from blotter.sources.tables import read_incidents
 
@@ -70,6 +71,25 @@ def mo_code_frequent_sets(
     return sets.toDF("codes", "set_size", "incidents")
 
 
+def open_case_leads(
+    spark: SparkSession, data_dir: str, min_shared: int = 3, min_similarity: float = 0.5
+) -> DataFrame:
+    """Give each open case the closed case, of any area or year, whose method codes are most alike.
+
+    A case is all rows of a report number: it has all their codes, and is closed if any of them is.
+    Two cases match if they share ``min_shared`` codes, and ``min_similarity`` of the codes that
+    either has. Equally similar leads go by number, and a case without a match is not listed.
+    """
+    incidents = read_incidents(spark, data_dir).dropna(subset="report_no")
+    held = incidents.withColumn("code", F.explode_outer(tokens(F.col("mocodes"))))
+    cases = held.groupBy(F.col("report_no").alias("id")).agg(
+        F.sort_array(F.collect_set("code")).alias("tokens"),
+        (~F.bool_or(rules.is_closed())).alias("is_probe"),
+    )
+    leads = best_matches(cases, min_shared, min_similarity)
+    return leads.toDF("report_no", "lead_report_no", "shared_codes", "similarity")
+
+
 def keyword_class_closure(
     spark: SparkSession, data_dir: str, classes: KeywordClasses = KEYWORD_CLASSES
 ) -> DataFrame:

@@ -48,3 +48,18 @@ LEFT JOIN {CODES} ON code <> '' AND regexp_matches(lower(description), keywords)
 LEFT JOIN holdings USING (code)
 GROUP BY 1
 """
+
+OPEN_CASE_LEADS = f"""
+WITH reports AS (
+    SELECT report_no, bool_or(closed) AS closed, list_distinct(flatten(list(tokens))) AS codes
+    FROM {CASES} GROUP BY 1
+), held AS MATERIALIZED (
+    SELECT report_no, closed, len(codes) AS size, unnest(codes) AS code
+    FROM reports WHERE len(codes) >= 3
+)
+SELECT own.report_no, other.report_no AS lead_report_no, count(*)::INTEGER AS shared_codes,
+       count(*) / (any_value(own.size + other.size) - count(*)) AS similarity
+FROM held own JOIN held other USING (code) WHERE other.closed AND NOT own.closed
+GROUP BY 1, 2 HAVING shared_codes >= 3 AND similarity >= 0.5
+QUALIFY row_number() OVER (PARTITION BY own.report_no ORDER BY similarity DESC, lead_report_no) = 1
+"""

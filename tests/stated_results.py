@@ -76,6 +76,7 @@ STATED_RESULTS = {
     method_codes.mo_code_frequency: method_codes_sql.MO_CODE_FREQUENCY,
     method_codes.mo_code_pairs: method_codes_sql.MO_CODE_PAIRS,
     method_codes.mo_code_frequent_sets: method_codes_sql.MO_CODE_FREQUENT_SETS,
+    method_codes.open_case_leads: method_codes_sql.OPEN_CASE_LEADS,
     method_codes.keyword_class_closure: method_codes_sql.KEYWORD_CLASS_CLOSURE,
     stations.incident_station_distances: stations_sql.INCIDENT_STATION_DISTANCES,
     stations.closure_by_distance_band: stations_sql.CLOSURE_BY_DISTANCE_BAND,

@@ -18,6 +18,7 @@ from blotter.operators.membership import rows_with_keys, rows_without_keys
 from blotter.operators.nearest import relocate_sites, with_nearest_site
 from blotter.operators.proximity import count_near_repeats, join_within
 from blotter.operators.sampling import sample_per_group
+from blotter.operators.set_matching import best_matches
 from tests.builders import distance_km
 from tests.compare import assert_rows, plan_of
 
@@ -278,6 +279,28 @@ def test_frequent_sets_have_no_size_limit(spark):
     assert_rows(frequent_sets(rows, "codes", min_rows=2, one_in=40), expected)
 
 
+@pytest.mark.parametrize("min_shared, min_similarity", [(3, 0.5), (1, 0.2), (2, 1.0)])
+def test_best_matches_of_small_and_large_sets(spark, request, min_shared, min_similarity):
+    if min_shared == 2:
+        request.getfixturevalue("nothing_is_small")
+    rng, wide = random.Random(8), [f"w{number}" for number in range(90)]
+    sets = [set(rng.choices("abcdefghijklmn", range(14, 0, -1), k=n % 9)) for n in range(1_200)]
+    sets += [{*rng.sample(wide, rng.randint(40, 88)), *rng.sample("abcde", 3)} for _ in range(40)]
+    rows = [(number, sorted(own), rng.random() < 0.7) for number, own in enumerate(sets)]
+    expected = []
+    for number in (number for number, _, is_probe in rows if is_probe):
+        matches = [
+            (number, other, shared, similarity)
+            for other, _, is_probe in rows
+            if not is_probe
+            and (shared := len(sets[number] & sets[other])) >= min_shared
+            and (similarity := shared / len(sets[number] | sets[other])) >= min_similarity
+        ]
+        expected += sorted(matches, key=lambda match: -match[3])[:1]
+    table = spark.createDataFrame(rows, "id bigint, tokens array<string>, is_probe boolean")
+    assert_rows(best_matches(table, min_shared, min_similarity), expected)
+
+
 def test_heavy_hitters_include_the_value_exactly_at_the_limit(spark):
     values = ["hot"] * 400 + ["limit"] * 100 + ["below"] * 99 + [str(n) for n in range(401)]
     rows = spark.createDataFrame([(value,) for value in values], "value string")

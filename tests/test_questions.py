@@ -1,13 +1,14 @@
 """The four questions on rows whose answers are worked out by hand."""
 
 import math
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.labels import python_rule
-from blotter.plans import assaults, closure, income, method_codes, profiling, weapons
-from tests.builders import code_lines, incident
+from blotter.plans import assaults, caseload, closure, income, method_codes, profiling, weapons
+from tests.builders import code_lines, incident, message
 from tests.compare import assert_rows
 
 KM_PER_DEGREE = math.pi * 6371 / 180
@@ -191,3 +192,28 @@ def test_a_question_may_be_a_chain_of_named_queries(spark, make_city):
              moves AS (SELECT area, later - earlier AS gain FROM older JOIN newer USING (area))
         SELECT * FROM moves WHERE gain > 0"""
     assert_rows(closure.closure_top_areas_sql(spark, folder, question), [(1, 2)])
+
+
+def test_a_week_exactly_at_the_limit_raises_no_alert(spark, make_city):
+    weeks = {"01/05/2015": (1, 1), "01/18/2015": (3, 3), "01/19/2015": (4, 5)}
+    rows = [
+        incident(number, area=area, date_rptd=f"{day} 12:00:00 AM")
+        for day, counts in weeks.items()
+        for area, count in enumerate(counts)
+        for number in range(count)
+    ]
+    folder = make_city(incidents_2010s=rows, incidents_2020s=rows)
+    alerts = caseload.offence_spike_alerts(spark, folder, baseline_weeks=2, deviations=2)
+    assert_rows(alerts, [(1, None, date(2015, 1, 19), 5, 2.0, 1.0)])
+
+
+def test_revisions_move_and_close_cases_in_the_backlog(spark, make_city):
+    filed = {"date_rptd": "06/21/2025 12:00:00 AM"}
+    feed = [message(1, 9, 0, status="CH", area=1), message(2, 1, 24, area=2, **filed)]
+    feed += [message(3, 1, 72, area=2, status="CH")]
+    folder = make_city(incidents_2020s=[incident(1, area=1, **filed)] * 2, incident_feed=feed * 2)
+    days = {1: [(2, 10.0), (0, None)], 2: [(0, None), (1, 11.0)], 4: [(0, None), (0, None)]}
+    expected = [
+        (date(2025, 7, day), area, *own) for day in days for area, own in enumerate(days[day], 1)
+    ]
+    assert_rows(caseload.open_case_backlog(spark, folder), expected)
