@@ -1,9 +1,11 @@
 """Texts as token ids, through a tokenizer of the ``tokenizers`` library."""
 
-from itertools import chain
+from array import array
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -12,7 +14,10 @@ from blotter.runtime.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_PIECES_AT_ONCE = 2048
+_PIECES_AT_ONCE = 256
+
+# An encoder remembers the ids of the words that it met last, up to so many bytes of them.
+REMEMBERED_BYTES = 8 * 2**20
 
 # The second last byte, in UTF-8, of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -38,7 +43,7 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes whole texts without special tokens; the name of one in a text is ordinary text.
 
-    A byte-level tokenizer is asked only once for each distinct word of a batch.
+    A byte-level tokenizer is asked only for the distinct words that have not come up lately.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -54,6 +59,8 @@ class Encoder:
             and self.tokenizer.normalizer is None
             and all(token.special for token in self.tokenizer.get_added_tokens_decoder().values())
         )
+        self._words = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def _pieces(self, texts: pa.Array) -> Pieces:
         data, offsets = as_bytes(texts)
@@ -61,21 +68,33 @@ class Encoder:
         starts[offsets[offsets < len(data)]] = True
         return cut_at(data, np.flatnonzero(starts), offsets)
 
-    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+    def _tokenized(self, pieces: pa.Array) -> pa.ListArray:
         # Set here because a tokenizer loses this switch on its way to a task.
         self.tokenizer.encode_special_tokens = True
         spelled = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encodings = chain.from_iterable(
-            self.tokenizer.encode_batch_fast(
-                spelled[start : start + _PIECES_AT_ONCE], add_special_tokens=False
-            )
-            for start in range(0, len(spelled), _PIECES_AT_ONCE)
-        )
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        ids, offsets = array("I"), array("i", [0])
+        for some in batched(spelled, _PIECES_AT_ONCE):
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
+
+    def _recalled(self, words: pa.Array) -> pa.ListArray:
+        recurs = pc.is_in(self._words, words)
+        known, rest = self._words.filter(recurs), pc.invert(recurs)
+        new = words.filter(pc.invert(pc.is_in(words, known)))
+        met = pa.concat_arrays([known, new])
+        spelled = pa.concat_arrays([met, self._words.filter(rest)])
+        ids = [self._ids.filter(recurs), self._tokenized(new), self._ids.filter(rest)]
+        ids = pa.concat_arrays(ids)
+        room = np.searchsorted(np.cumsum(pc.binary_length(spelled)), REMEMBERED_BYTES)
+        self._words, self._ids = spelled[:room], ids[:room]
+        return ids.take(pc.index_in(words, met))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each text has in all."""
         pieces = self._pieces(texts)
-        by_piece = self._ids_of(pieces.distinct).take(pieces.index)
+        ids_of = self._recalled if self.by_word else self._tokenized
+        by_piece = ids_of(pieces.distinct).take(pieces.index)
         bounds = by_piece.offsets.to_numpy()[pieces.bounds].astype(np.int64)
         return np.insert(by_piece.flatten().to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from blotter.llm import text_batches
+from blotter.llm import encoding, text_batches
 from blotter.llm.bit_packing import bits_for, pack, packed_bytes, unpack
 from blotter.llm.encoding import Encoder
 from blotter.llm.jobs import token_checksums
@@ -62,6 +62,13 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     assert lengths.tolist() == [len(own) + 1 for own in whole]
 
 
+def test_forgotten_words_are_encoded_again(encoder, monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 200)
+    texts = [text(seed, 40, vocabulary=90) for seed in range(20)]
+    ids = [encoder.encode(pa.array([own]), 0)[0].tolist() for own in texts]
+    assert ids == whole_text_ids(texts)
+
+
 def test_other_tokenizers_see_whole_texts():
     texts = ["Two  Words, here.", None, "é\n"]
     ids, _ = Encoder(tokenizer_file("word_bpe_49k.json")).encode(pa.array(texts), 0)
