@@ -29,7 +29,7 @@ class Pace:
         interval: look for new files this often, such as ``"5 minutes"``, until the query is
             stopped. Without it the job catches up with the files that are there and ends.
         bytes_per_batch: a backlog is taken in batches of whole files of about this size. Every
-            batch looks into what is stored, so a few large ones cost less than many small ones.
+            batch ends in a commit, so a few large ones cost less than many small ones.
     """
 
     interval: str | None = None

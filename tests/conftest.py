@@ -53,7 +53,7 @@ def nothing_is_small(settings):
 def sample_tables(scale):
     folder = os.environ.get("TEST_DATA_DIR")
     if not folder:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(folder) / scale)
 
 
