@@ -1,5 +1,7 @@
 """Each corpus operator applied to its whole table, as a function of a session and a location."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from blotter.llm.line_dedup import drop_boilerplate_lines, html_lines
 from blotter.llm.mixing import mix
 from blotter.llm.near_duplicates import near_duplicate_groups
 from blotter.llm.neighbours import nearest_neighbours
+from blotter.llm.sharding import assign_shards
 from blotter.llm.tables import read_corpus_table
 from blotter.llm.token_files import read_token_files, write_token_files
 from blotter.llm.toxicity import THRESHOLD, with_toxicity
@@ -54,15 +57,16 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 100) -
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0))
 
 
-def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's size, checksum and place, in shards of about equal bytes.
+def shard_manifest(spark: SparkSession, data_dir: str, shards: int = recipe.SHARDS) -> DataFrame:
+    """Every document's size, checksum and place, in so many ``shards`` of about equal bytes.
 
     A null text has no bytes, so its checksum is 0. Balancing bytes moves documents when a shard is
     added, so no ``grown_shard`` is promised.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     summed = docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
-    return stages.shard(spark, summed, data_dir).select(
+    dimensions = recipe.shard_dimensions()
+    return assign_shards(summed, dimensions, target_bytes=math.inf, min_shards=shards).select(
         "doc_id",
         "size",
         "text_crc32",

@@ -28,9 +28,11 @@ DOMAIN_WEIGHTS = {"web": 0.45, "books": 0.2, "news": 0.2, "encyclopedias": 0.15}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 OTHER_LANGUAGE_WEIGHT = 0.02
 
-# The share of the cleaned corpus's tokens that goes into the shards, and their number.
+# The share of the cleaned corpus's tokens that goes into the shards.
 MIXTURE_SHARE = 0.8
-SHARDS = 8
+
+# A corpus has so many shards, or more if they would otherwise exceed this size.
+SHARDS, SHARD_BYTES = 8, 2**30
 
 
 def domain() -> Column:

@@ -92,14 +92,14 @@ def assign_shards(
     docs: DataFrame,
     dimensions: Sequence[str | Column],
     *,
-    target_bytes: int = 2**30,
-    shards: int | None = None,
+    target_bytes: float = 2**30,
+    min_shards: int = 1,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Add each document's ``size``, its ``shard`` and its ``slot`` there, both counted from 0.
 
-    There are as many leaves as ``target_bytes`` calls for, or exactly ``shards`` if that is given.
+    There are as many leaves as ``target_bytes`` calls for, and no fewer than ``min_shards``.
     A node is cut at its median by bytes, or in proportion if its leaves are odd in number, along
     the dimension in which it spans most of the corpus's extent; the first such if several do.
     Equal coordinates are ordered by a hash of the text, so one value may fill many shards.
@@ -109,15 +109,15 @@ def assign_shards(
     come first, and a null text has size 1. Repeated rows get neighbouring slots. Columns that
     already have the three names are replaced.
     """
-    if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
-        raise ValueError("sharding needs a dimension, and a positive target or number of shards")
+    if not dimensions or target_bytes < 1 or min_shards < 1:
+        raise ValueError("sharding needs a dimension, a positive target and at least one shard")
     key, size = document_key(id_column, text_column), stored_size(F.col(text_column))
     key_name, place_name = unused_name("key", docs), unused_name("place", docs)
     with scratch_tables(docs.sparkSession) as store:
         points = store(_points(docs, key, size, dimensions))
         all_bytes = F.coalesce(F.sum("bytes"), F.lit(0))
         total, *full_extents = points.agg(all_bytes, *_extents(len(dimensions))).first()
-        shards = shards or max(math.ceil(total / target_bytes), 1)
+        shards = max(math.ceil(total / target_bytes), min_shards)
         points = _grouped(points, WHOLE_GROUP_SHARE * total / shards, store)
         points = store(points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
         for _ in range(math.ceil(math.log2(shards))):

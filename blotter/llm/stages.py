@@ -65,4 +65,6 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add every row's ``size``, ``shard`` and ``slot``, replacing columns of those names."""
-    return assign_shards(docs, recipe.shard_dimensions(), shards=recipe.SHARDS)
+    return assign_shards(
+        docs, recipe.shard_dimensions(), target_bytes=recipe.SHARD_BYTES, min_shards=recipe.SHARDS
+    )

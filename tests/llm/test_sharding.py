@@ -61,7 +61,8 @@ def test_leaves_equal_those_of_a_recursive_tree(spark):
 @pytest.mark.usefixtures("many_tasks", "nothing_is_small")
 def test_a_hot_text_is_divided_and_small_groups_are_not(spark):
     rows = [(n, "hot!" if n % 2 else f"{n // 6:04}", float(n % 5), 0.0) for n in range(3000)]
-    sharded = assign_shards(spark.createDataFrame(rows, POINTS), ["x", "y"], shards=4).collect()
+    docs = spark.createDataFrame(rows, POINTS)
+    sharded = assign_shards(docs, ["x", "y"], min_shards=4).collect()
     assert list(shard_bytes(sharded).values()) == pytest.approx([3750] * 4, abs=15)
     spread = Counter(text for text, _ in {(row.text, row.shard) for row in sharded})
     assert spread.pop("hot!") > 1
@@ -73,7 +74,7 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, odd, x, None) for odd, x in zip(ODD_TEXTS, places)] * 2
     rows.append((1, "long " * 500_000, 2.0, None))
     docs = with_clashes(spark.createDataFrame(rows, POINTS), "shard", "size")
-    sharded = without_clashes(assign_shards(docs, ["x", "y", "text"], shards=3))
+    sharded = without_clashes(assign_shards(docs, ["x", "y", "text"], min_shards=3))
     assert set(shard_bytes(sharded)) <= {0, 1, 2}
     sizes = [(row[1], len((row[1] or "").encode()) + 1) for row in rows]
     assert_rows([(row["text"], row["size"]) for row in sharded], sizes)
@@ -91,7 +92,7 @@ def test_the_sample_corpus_is_balanced(spark, corpus):
 
 def test_each_shard_is_one_file_in_order_of_slot(spark, tmp_path):
     docs = spark.createDataFrame([(n, str(n), float(n), 0.0) for n in range(100)], POINTS)
-    write_shards(assign_shards(docs, ["x"], shards=2), str(tmp_path / "shards"))
+    write_shards(assign_shards(docs, ["x"], min_shards=2), str(tmp_path / "shards"))
     for shard in range(2):
         [path] = (tmp_path / "shards" / f"shard={shard}").glob("*.parquet")
         slots = pq.ParquetFile(path).read()["slot"].to_pylist()
