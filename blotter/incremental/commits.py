@@ -48,8 +48,7 @@ class Commits:
     def commit(self, content: dict, folders: Sequence[str]) -> None:
         """Publish the next version, which uses these folders, and clear what is out of use."""
         version, draft = self.version + 1, filesystem.draft_of(self.path("commits", "next"))
-        if self._newest_version() != self.version:
-            raise FileExistsError(f"another writer has changed {self._folder}")
+        self._ensure_current()
         filesystem.write_text(self._spark, draft, json.dumps(content))
         filesystem.publish(self._spark, draft, self._manifest(version))
         self.version, self.content = version, content
@@ -61,6 +60,7 @@ class Commits:
 
     def clear(self, folders: Iterable[str], grace: int = 0) -> None:
         """Remove what this run made, except the ``folders`` in use and what was in use lately."""
+        self._ensure_current()
         own = _made_in_this_run[self._folder]
         for path in own.keys() - {*map(self.path, folders), self._manifest(self.version)}:
             if own[path] < self.version - grace:
@@ -69,6 +69,7 @@ class Commits:
 
     def leftovers(self, parents: Iterable[str], folders: Iterable[str]) -> list[str]:
         """The old manifests, and all within ``parents`` other than the ``folders`` in use."""
+        self._ensure_current()
         needed = {*map(self.path, folders), self._manifest(self.version), self._pointer()}
         present = (
             self.path(parent, name)
@@ -77,6 +78,10 @@ class Commits:
         )
         return sorted(set(present) - needed)
 
+    def _ensure_current(self) -> None:
+        if self._newest_version() != self.version:
+            raise FileExistsError(f"{self._folder} has a newer commit; open it again")
+
     def _manifest(self, version: int) -> str:
         return self.path("commits", f"{version:012}.json")
 

@@ -142,10 +142,15 @@ class LandedFeed:
     def _finish_moves(self) -> None:
         spark, path = self._spark, self._commits.path
         filesystem.make_folder(spark, path("messages"))
-        if draft := self._commits.content.get("draft"):
-            for name in filesystem.names_in(spark, path(draft)):
-                if name.startswith("delivery="):
-                    filesystem.publish(spark, path(draft, name), path("messages", name))
+        draft = self._commits.content.get("draft")
+        written = filesystem.names_in(spark, path(draft)) if draft else []
+        for name in (name for name in written if name.startswith("delivery=")):
+            try:
+                filesystem.publish(spark, path(draft, name), path("messages", name))
+            except OSError:
+                # A reader may have finished the same move just now.
+                if not filesystem.exists(spark, path("messages", name)):
+                    raise
 
     def _scan(self, parts: list[dict]) -> DataFrame:
         if not parts:

@@ -170,6 +170,14 @@ class TestCompaction:
         assert (names(tmp_path / "messages"), len(names(tmp_path / "months"))) == ([], 1)
         resumed()
 
+    def test_an_outdated_writer_clears_nothing(self, spark, tmp_path, monkeypatch):
+        landed = LandedFeed(spark, str(tmp_path))
+        with stopped(monkeypatch, "after"):
+            landed.land(daily(spark, range(3)))
+        with pytest.raises(FileExistsError, match="newer commit"):
+            landed.compact()
+        assert LandedFeed(spark, str(tmp_path)).read().count() == 3
+
     def test_a_part_that_lacks_a_message_replaces_nothing(self, spark, tmp_path, monkeypatch):
         landed, frame = LandedFeed(spark, str(tmp_path)), type(spark.range(0))
         landed.land(daily(spark, range(3)))
