@@ -1,5 +1,6 @@
 """Word shingles of a text, and their min-max hash signature (Ji and others, 2013)."""
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -14,6 +15,9 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Shingles are permuted so many at a time, which keeps the work on a long text in the cache.
 _SHINGLES_AT_ONCE = 512
 
+# The chance that the sketches of a pair just at the threshold are too far apart.
+_SKETCH_RISK = 1e-8
+
 
 def _folded(columns: list[np.ndarray]) -> np.ndarray:
     """One 64-bit hash for each row of these columns, in which their order matters."""
@@ -54,6 +58,7 @@ class MinMaxHash:
         self.threshold = Fraction(similarity).limit_denominator(10_000)
         drawn = np.random.default_rng(seed).integers(0, 2**32, (2, permutations, 1), np.uint32)
         self.factors, self.shifts = drawn[0] | 1, drawn[1]
+        self.sketch_words = math.ceil(2 * permutations / 64)
 
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         """The text's shingles themselves."""
@@ -89,9 +94,25 @@ class MinMaxHash:
             np.maximum(greatest, permuted.max(axis=1), out=greatest)
         return np.concatenate([least, greatest])
 
-    def buckets(self, hashes: np.ndarray) -> np.ndarray:
-        """A key for each band of the set's signature; none for an empty set."""
+    def summary(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A bucket for each band of the set's signature, and a sketch with one bit of each value.
+
+        Both are 64-bit words, and an empty set has none.
+        """
         if not len(hashes):
-            return np.empty(0, np.int64)
-        bands = self.signature(hashes).reshape(-1, self.band_values)
-        return _folded([np.arange(1, len(bands) + 1, dtype=np.uint64), *bands.T]).view(np.int64)
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        signature = self.signature(hashes)
+        bands = signature.reshape(-1, self.band_values)
+        buckets = _folded([np.arange(1, len(bands) + 1, dtype=np.uint64), *bands.T])
+        bits = np.zeros(64 * self.sketch_words, bool)
+        bits[: len(signature)] = (signature * _ODD_MULTIPLIER) >> 63
+        return buckets.view(np.int64), np.packbits(bits).view(np.int64)
+
+    def most_differing_bits(self) -> int:
+        """In how many bits the sketches of two texts that are alike differ, all but certainly."""
+        values, differs = 2 * len(self.factors), (1 - self.threshold) / 2
+        most, risk = values + 1, 0
+        while risk <= _SKETCH_RISK:
+            most -= 1
+            risk += math.comb(values, most) * differs**most * (1 - differs) ** (values - most)
+        return most

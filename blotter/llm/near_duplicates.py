@@ -3,13 +3,14 @@
 1. Documents with the same set of shingles become one node, however many they are.
 2. Nodes that agree in a band share a bucket. Each is compared with one other, the most central of
    all that it shares a bucket with. That connects most of a family of copies at one pair a node.
-3. A bucket whose nodes are then all connected is done. The nodes of the other buckets are settled
-   by an exact filter, so no bucket is capped and none is expanded into all its pairs.
+3. A bucket whose nodes are then all connected is done. A small one pairs its unconnected nodes. A
+   crowded one is neither capped nor expanded: an exact filter finds the pairs that could match.
+4. Pairs whose signatures plainly disagree are dropped before any text is fetched for them.
 
 Every link is confirmed on the texts' full sets of shingles. Groups are the connected components.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from blotter.llm.components import connected_components
 from blotter.llm.documents import apply_findings, document_key
 from blotter.llm.min_max_hash import MinMaxHash
-from blotter.llm.prefix_filter import links_between_groups
+from blotter.llm.prefix_filter import narrow_down
 from blotter.llm.text_batches import slices
 from blotter.operators.frames import stack, unused_name
 from blotter.operators.joins import lookup_join
@@ -30,28 +31,47 @@ from blotter.runtime.workspace import Store, checkpoint, scratch_tables
 
 ship_with_tasks(__name__)
 
+# A bucket with more nodes than this is crowded.
+SMALL_BUCKET = 16
 
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+_SUMMARY = "size long, digest binary, buckets array<long>, sketch array<long>"
+
+
+def _lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.array(arrays, pa.list_(pa.int64()))
 
 
 def _signed(texts: DataFrame, method: MinMaxHash) -> DataFrame:
-    """Each ``key`` with the ``size`` and 128-bit ``digest`` of its set, and its ``buckets``."""
+    """Each ``key`` with its set's ``size``, 128-bit ``digest``, ``buckets`` and ``sketch``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
             sets = [method.shingle_hashes(text or b"") for text in batch["text"].to_pylist()]
+            buckets, sketches = zip(*map(method.summary, sets))
             yield pa.record_batch(
                 {
                     "key": batch["key"],
                     "size": pa.array(map(len, sets), pa.int64()),
                     "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-                    "buckets": _lists([method.buckets(hashes) for hashes in sets]),
+                    "buckets": _lists(buckets),
+                    "sketch": _lists(sketches),
                 }
             )
 
     key_type = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"key {key_type}, size long, digest binary, buckets array<long>")
+    return texts.mapInArrow(sign, f"key {key_type}, {_SUMMARY}")
+
+
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    """A numbered ``node`` for each non-empty set, with the ``key`` of one of its ``copies``."""
+    sets = signed.where("size > 0").groupBy("digest", "size")
+    return sets.agg(
+        F.min("key").alias("key"),
+        F.min("key.id").alias("least_id"),
+        F.count("*").alias("copies"),
+        F.first("buckets").alias("buckets"),
+        F.first("sketch").alias("sketch"),
+    ).withColumn("node", F.monotonically_increasing_id())
 
 
 def _shared_buckets(nodes: DataFrame, store: Store) -> DataFrame:
@@ -92,12 +112,46 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFr
 
 
 def _unsettled(entries: DataFrame, links: DataFrame, store: Store) -> DataFrame:
-    """Each ``node`` that shares a bucket with one from outside its ``group``, its centre's star."""
+    """The ``node`` and ``group``, its centre's star, of all in a ``bucket`` with several groups."""
     group = F.coalesce("other", "node").alias("group")
     grouped = lookup_join(entries, links, "node", "left").select("bucket", "node", group)
-    buckets = grouped.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("mixed"))
-    mixed = store(buckets.where("mixed").select("bucket"))
-    return lookup_join(grouped, mixed, "bucket").select("node", "group").distinct()
+    buckets = grouped.groupBy("bucket").agg(
+        (F.min("group") != F.max("group")).alias("mixed"),
+        (F.count("*") > SMALL_BUCKET).alias("crowded"),
+    )
+    return lookup_join(grouped, store(buckets.where("mixed").drop("mixed")), "bucket")
+
+
+def _pairs_in_small_buckets(unsettled: DataFrame) -> DataFrame:
+    """Two nodes that are both in crowded buckets as well are left to the exact filter."""
+    filtered = F.max("crowded").over(Window.partitionBy("node"))
+    small = unsettled.withColumn("filtered", filtered).where("NOT crowded")
+    members = F.collect_list(F.struct("node", "group", "filtered")).alias("members")
+    return (
+        small.groupBy("bucket")
+        .agg(members)
+        .withColumn("one", F.explode("members"))
+        .withColumn("two", F.explode("members"))
+        .where("one.node < two.node AND one.group != two.group")
+        .where("NOT (one.filtered AND two.filtered)")
+        .selectExpr("one.node", "two.node AS other")
+    )
+
+
+def _plausible(pairs: DataFrame, nodes: DataFrame, method: MinMaxHash) -> DataFrame:
+    """The distinct pairs whose sketches do not rule out that they are alike."""
+    sketches = nodes.select("node", "sketch")
+    differing = sum(
+        F.bit_count(F.col("sketch")[word].bitwiseXOR(F.col("other_sketch")[word]))
+        for word in range(method.sketch_words)
+    )
+    return (
+        pairs.distinct()
+        .join(sketches, "node")
+        .join(sketches.toDF("other", "other_sketch"), "other")
+        .where(differing <= method.most_differing_bits())
+        .select("node", "other")
+    )
 
 
 def _shingles(texts: DataFrame, method: MinMaxHash, store: Store) -> DataFrame:
@@ -112,13 +166,17 @@ def _shingles(texts: DataFrame, method: MinMaxHash, store: Store) -> DataFrame:
 def _roots(nodes: DataFrame, texts: DataFrame, method: MinMaxHash, store: Store) -> DataFrame:
     """Each ``node`` that is linked to a smaller one, with the ``root`` of its component."""
     entries = store(_shared_buckets(nodes, store))
-    wanted = nodes.join(entries.select("node").distinct(), "node").select("key", "node", "size")
-    texts = store(lookup_join(texts, store(wanted), "key").drop("key").distinct())
+    sharing = nodes.join(entries.select("node").distinct(), "node")
+    sharing = store(sharing.select("key", "node", "size", "sketch"))
+    texts = store(lookup_join(texts, sharing.drop("sketch"), "key").drop("key").distinct())
     confirm = partial(_confirmed, texts=texts, method=method)
     stars = store(confirm(_central_pairs(entries, store)))
-    shingles = _shingles(texts.join(_unsettled(entries, stars, store), "node"), method, store)
-    bridges = links_between_groups(shingles, method.threshold, confirm, store)
-    return connected_components(stack([stars, *bridges]), store)
+
+    unsettled = store(_unsettled(entries, stars, store))
+    crowded = texts.join(unsettled.where("crowded").select("node", "group").distinct(), "node")
+    links, pairs = narrow_down(_shingles(crowded, method, store), method.threshold, confirm, store)
+    pairs = store(_plausible(pairs.union(_pairs_in_small_buckets(unsettled)), sharing, method))
+    return connected_components(stack([stars, *links, confirm(pairs)]), store)
 
 
 def _verdicts(docs: DataFrame, key: Column, text: Column, method: MinMaxHash) -> DataFrame:
@@ -126,13 +184,7 @@ def _verdicts(docs: DataFrame, key: Column, text: Column, method: MinMaxHash) ->
     texts = docs.select(key.alias("key"), text.cast("binary").alias("text"))
     with scratch_tables(docs.sparkSession) as store:
         signed = store(_signed(texts, method))
-        nodes = store(
-            signed.where("size > 0")
-            .groupBy("digest", "size")
-            .agg(F.min("key"), F.min("key.id"), F.count("*"), F.first("buckets"))
-            .toDF("digest", "size", "key", "least_id", "copies", "buckets")
-            .withColumn("node", F.monotonically_increasing_id())
-        )
+        nodes = store(_distinct_sets(signed))
         rooted = store(
             nodes.join(_roots(nodes, texts, method, store), "node", "left").select(
                 "digest", "least_id", "copies", F.coalesce("root", "node").alias("root")

@@ -7,7 +7,7 @@ they meet within each other's reach (Xiao and others, 2008). The bound is exact,
 passage that many texts share, or a large family of near copies, from producing pairs.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -84,38 +84,38 @@ def _merged(meetings: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     return lookup_join(rest, roots, "node", "left").select("shingle", member.alias("member"))
 
 
-def links_between_groups(
+def _pairs_in_blocks(meetings: DataFrame, is_stranger: Column) -> DataFrame:
+    """Let those from outside a hub's group meet the shingle's other members, block by block."""
+    blocks = F.ceil(F.col("crowd") / _BLOCK)
+    own_block = F.pmod(F.xxhash64("member.node"), blocks)
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    members = meetings.select("shingle", own_block.alias("block"), "member")
+    strangers = meetings.where(is_stranger).select(
+        "shingle", every_block.alias("block"), F.col("member").alias("stranger")
+    )
+    return _pairs(strangers.join(members, ["shingle", "block"]), "stranger", "member")
+
+
+def narrow_down(
     shingles: DataFrame,
     threshold: Fraction,
     confirm: Callable[[DataFrame], DataFrame],
     store: Store,
-) -> Iterator[DataFrame]:
-    """Tables of links that together connect every two groups that have a matching pair of sets.
+) -> tuple[list[DataFrame], DataFrame]:
+    """Tables of links, and of pairs still to try, that between them connect all matching groups.
 
     ``shingles`` has a row for each ``shingle`` of each set ``node``, with the set's ``size`` and
     the ``group`` of sets that it is already known to be connected to. ``confirm`` keeps those rows
     of ``node`` and ``other`` that really match.
     """
-    meetings, pairs_before = _meetings(shingles, threshold, store), float("inf")
+    meetings, links, pairs_before = _meetings(shingles, threshold, store), [], float("inf")
     is_stranger = F.col("member.group") != F.col("hub.group")
+    to_try = F.coalesce(F.sum(F.when(is_stranger, F.col("crowd").cast("double"))), F.lit(0.0))
     while True:
         meetings = store(_with_hubs(store(meetings), store))
-        to_try = F.sum(F.when(is_stranger, F.col("crowd").cast("double")))
         count, pairs_left = meetings.agg(F.count("*"), to_try).first()
-        if not pairs_left:
-            return
         if pairs_left <= PAIRS_PER_MEETING * count or pairs_left > pairs_before / 2:
-            break
-        links = store(confirm(_pairs(meetings, "member", "hub")))
-        yield links.select("node", "other")
-        meetings, pairs_before = _merged(meetings, links, store), pairs_left
-
-    blocks = F.ceil(F.col("crowd") / _BLOCK)
-    own_block = F.pmod(F.xxhash64("member.node"), blocks)
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    members = meetings.select("shingle", own_block.alias("block"), "member")
-    strangers = meetings.where(is_stranger).select(
-        "shingle", every_block.alias("block"), F.col("member").alias("stranger")
-    )
-    met = strangers.join(members, ["shingle", "block"])
-    yield confirm(store(_pairs(met, "stranger", "member"))).select("node", "other")
+            return links, _pairs_in_blocks(meetings, is_stranger).select("node", "other")
+        linked = store(confirm(_pairs(meetings, "member", "hub")))
+        links.append(linked.select("node", "other"))
+        meetings, pairs_before = _merged(meetings, linked, store), pairs_left

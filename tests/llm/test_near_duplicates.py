@@ -60,7 +60,22 @@ def test_least_and_greatest_values_estimate_the_similarity_without_bias():
     assert np.var(np.mean(agreements, axis=1)) < 0.7 * 0.25 / 192
 
 
-def test_chains_families_and_shared_passages(spark):
+@pytest.mark.parametrize("union", [4, 8, 400])
+def test_pairs_just_at_the_threshold_share_a_bucket_and_have_close_sketches(union):
+    method, distances = MinMaxHash(), []
+    for seed in range(500):
+        words = prose(seed, union + 4, vocabulary=10**9)
+        pair = (" ".join(own).encode() for own in (words, words[union // 4 :]))
+        buckets, sketches = zip(*(method.summary(method.shingle_hashes(own)) for own in pair))
+        assert np.equal(*buckets).any()
+        distances.append(np.bitwise_count(np.bitwise_xor(*sketches).view(np.uint64)).sum())
+    assert np.mean(distances) == pytest.approx(384 / 8, abs=1)
+    assert np.mean(distances) + 5.5 * np.std(distances) < method.most_differing_bits() < 384 / 4
+
+
+@pytest.mark.parametrize("small_bucket", [1, near_duplicates.SMALL_BUCKET, 1000])
+def test_chains_families_and_shared_passages(spark, monkeypatch, small_bucket):
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", small_bucket)
     texts = hard_texts()
     assert_rows(near_duplicate_groups(numbered(spark, texts)), by_all_pairs(texts))
 
@@ -72,14 +87,27 @@ def test_the_same_when_nothing_is_broadcast_and_groups_merge_by_stars(spark, mon
     assert_rows(near_duplicate_groups(numbered(spark, texts)), by_all_pairs(texts))
 
 
-def test_large_families_cost_few_comparisons_for_each_member(spark, monkeypatch):
-    confirmed, compared = near_duplicates._confirmed, []
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs of texts each step compares."""
+    confirmed, counts = near_duplicates._confirmed, []
 
     def counting(pairs, **options):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirmed(pairs, **options)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return counts
+
+
+def test_texts_made_of_common_passages_are_hardly_compared(spark, compared):
+    passages, draw = [text(seed, 80) for seed in range(100)], random.Random(0)
+    texts = [" ".join(draw.sample(passages, 6)) for _ in range(4000)]
+    assert near_duplicate_groups(numbered(spark, texts)).where("NOT kept").count() == 0
+    assert sum(compared) < len(texts)
+
+
+def test_large_families_cost_few_comparisons_for_each_member(spark, compared):
     texts = [*family(7, 3000, 150, 8), *[text(7, 150)] * 3000]
     texts += [f"{text(8, 80)} {text(seed, 5 + seed % 60)}" for seed in range(100, 3100)]
     sizes = near_duplicate_groups(numbered(spark, texts)).groupBy("component_id").count()
