@@ -20,12 +20,11 @@ from blotter.sources.tables import write_table
 
 
 def parse_datasets(
-    spark: SparkSession, data_dir: str, datasets: Sequence[str]
+    lines: DataFrame, first_lines: DataFrame, datasets: Sequence[str]
 ) -> dict[str, DataFrame]:
     """The typed records of each dataset. The headers of all their files are read once."""
     columns = sorted({name for dataset in datasets for name in TABLES[dataset].names})
-    layouts = file_layouts(read_first_lines(spark, data_dir, datasets), columns)
-    lines = read_csv_lines(spark, data_dir, datasets)
+    layouts = file_layouts(first_lines, columns)
     return {
         dataset: parse_records(lines.where(F.col("dataset") == dataset), layouts, TABLES[dataset])
         for dataset in datasets
@@ -46,7 +45,8 @@ def stage(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dic
 def _stage_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None, datasets: Sequence[str]
 ) -> dict[str, DataFrame]:
-    tables = parse_datasets(spark, data_dir, datasets)
+    lines = read_csv_lines(spark, data_dir, datasets)
+    tables = parse_datasets(lines, read_first_lines(spark, data_dir, datasets), datasets)
     return stage(spark, tables, output_folder(spark, output_dir))
 
 
@@ -60,8 +60,9 @@ def ingest_all_sources(
     empty.
     """
     csv_lines = read_csv_lines(spark, data_dir, CSV_DATASETS)
+    first_lines = read_first_lines(spark, data_dir, CSV_DATASETS)
     code_lines = read_code_lines(spark, data_dir)
-    tables = parse_datasets(spark, data_dir, CSV_DATASETS)
+    tables = parse_datasets(csv_lines, first_lines, CSV_DATASETS)
     tables["mo_codes"] = split_code_lines(code_lines)
     staged = stage(spark, tables, output_folder(spark, output_dir))
 

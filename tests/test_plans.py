@@ -135,7 +135,8 @@ def test_adaptive_execution_splits_a_huge_file_and_a_hot_zip_code(spark, setting
         "'zip_income' AS dataset",
         "if(id = 1, 'Zip Code', string(id)) AS line",
     )
-    records = staging.parse_datasets(lines, ["zip_income"])["zip_income"]
+    first_lines = lines.where("line_no = 1")
+    records = staging.parse_datasets(lines, first_lines, ["zip_income"])["zip_income"]
     pairs = income.match_incomes(
         spark.range(100).selectExpr("id AS zip_code", "2D AS average_household_size"),
         many.selectExpr("id div 19990 AS zip_code", "string(id) AS estimated_median_income"),
