@@ -31,7 +31,7 @@ def learn_toxicity(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     labels = read_corpus_table(spark, data_dir, "labels").groupBy(F.col("doc_id").cast("long"))
     ratings = labels.agg(F.max(F.col("toxic").cast("boolean"))).toDF("doc_id", "toxic")
-    ratings = checkpoint(ratings.join(texts.select("doc_id").distinct(), "doc_id"))
+    ratings = checkpoint(ratings.dropna().join(texts.select("doc_id").distinct(), "doc_id"))
     toxic, ordinary = ratings.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     rated = F.when(F.col("toxic"), max(toxic, 1)).otherwise(max(ordinary, 1))
     picked = ratings.where(F.pmod(F.xxhash64("doc_id"), rated) < ids_per_class)
