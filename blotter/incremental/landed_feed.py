@@ -1,5 +1,6 @@
 """The feed at rest: each message once, first in daily deliveries and later in monthly parts."""
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from blotter.functions.dates import stamp_time
-from blotter.incremental.commits import Commits
-from blotter.incremental.key_ranges import KeyRange, key_ranges, look_up, sorted_writer
+from blotter.incremental.key_ranges import sorted_writer
+from blotter.incremental.ledger import Ledger
 from blotter.operators.frames import no_rows
 from blotter.runtime import filesystem
 from blotter.schemas import FEED
@@ -35,22 +36,18 @@ class LandedFeed:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._commits = spark, Commits(spark, folder)
+        self._spark, self._folder = spark, folder
+        self._catch_up()
 
     def land(self, batch: DataFrame) -> None:
         """Store the unseen messages, as one delivery for each day on which some were received.
 
-        A repeat is recognised however late it comes, even if the stream's progress is lost. The
-        deliveries are written aside and committed before they are moved in, and a move that a stop
-        has cut short is finished by whoever comes next.
+        The ids of all messages are kept sorted in ``seen``, so a repeat is recognised however late
+        it comes, even if the stream's progress is lost. The deliveries are written aside and
+        committed before they are moved in; whoever comes next finishes a move that was cut short.
         """
-        self._finish_moves()
-        ranges = [
-            KeyRange(self._commits.path(part["folder"], file), lowest, highest)
-            for part in self._parts()
-            for file, lowest, highest in part["ranges"]
-        ]
-        seen = look_up(ranges, StructType([LANDED["message_id"]]), batch, "message_id")
+        self._catch_up()
+        seen = self._ledger.look_up("seen", batch, like=batch.select("message_id"))
         name, day = uuid4().hex, F.col("received_at").cast("date").cast("string")
         unseen = batch.distinct().join(seen, "message_id", "anti")
         labelled = unseen.select(
@@ -60,15 +57,15 @@ class LandedFeed:
         )
         draft = self._commits.new_path(f"drafts/{name}")
         sorted_writer(labelled, "delivery", "message_id").partitionBy("delivery").parquet(draft)
-        written, added = self._spark.read.schema(labelled.schema).parquet(draft), {}
-        for delivery, *key_range in key_ranges(written, "message_id", "delivery"):
-            part = {"folder": f"messages/delivery={delivery}", "month": delivery.rsplit("-", 1)[0]}
-            added.setdefault(delivery, part | {"deliveries": 1, "ranges": []})
-            added[delivery]["ranges"].append(key_range)
-        for part in added.values():
-            self._commits.new_path(part["folder"])
-        self._commit([*self._parts(), *added.values()], draft=f"drafts/{name}")
-        self._finish_moves()
+        written, added = self._spark.read.schema(labelled.schema).parquet(draft), []
+        self._ledger.append("seen", written.select("message_id"), key="message_id")
+        self._ledger.tidy("seen")
+        for delivery in self._deliveries_in(draft):
+            self._commits.new_path(folder := f"messages/{delivery}")
+            month = delivery.removeprefix("delivery=").rsplit("-", 1)[0]
+            added.append({"folder": folder, "month": month, "deliveries": 1})
+        self._commit([*self._parts(), *added], drafts=[f"drafts/{name}"])
+        self._catch_up()
 
     def loose_deliveries(self) -> int:
         """The number of deliveries that wait to be compacted."""
@@ -82,7 +79,7 @@ class LandedFeed:
         """
         if file_bytes < 1:
             raise ValueError("file_bytes must be positive")
-        self._finish_moves()
+        self._catch_up()
         months = sorted({part["month"] for part in filter(self._is_delivery, self._parts())})
 
         @inheritable_thread_target(self._spark)
@@ -96,8 +93,7 @@ class LandedFeed:
         self._commits.clear(self._folders())
 
     def read(self) -> DataFrame:
-        """Every landed message, once."""
-        self._finish_moves()
+        """Every message landed so far, once."""
         return self._scan(self._parts())
 
     def monthly_figures(self) -> DataFrame:
@@ -121,7 +117,7 @@ class LandedFeed:
 
     def leftovers(self) -> list[str]:
         """The paths that no longer count, to be removed once no job reads them."""
-        return self._commits.leftovers(["drafts", "messages", "months"], self._folders())
+        return self._commits.leftovers(["drafts", "messages", "months", "seen"], self._folders())
 
     @staticmethod
     def _is_delivery(part: dict) -> bool:
@@ -130,27 +126,33 @@ class LandedFeed:
     def _parts(self) -> list[dict]:
         return self._commits.content.get("parts", [])
 
-    def _folders(self, content: dict | None = None) -> list[str]:
-        content = content or self._commits.content
-        folders = [part["folder"] for part in content.get("parts", [])]
-        return [*folders, *filter(None, [content.get("draft")])]
-
-    def _commit(self, parts: list[dict], draft: str | None = None) -> None:
-        content = {"parts": parts, "draft": draft}
-        self._commits.commit(content, self._folders(content))
-
-    def _finish_moves(self) -> None:
-        spark, path = self._spark, self._commits.path
-        filesystem.make_folder(spark, path("messages"))
-        draft = self._commits.content.get("draft")
-        written = filesystem.names_in(spark, path(draft)) if draft else []
-        for name in (name for name in written if name.startswith("delivery=")):
-            try:
-                filesystem.publish(spark, path(draft, name), path("messages", name))
-            except OSError:
-                # A reader may have finished the same move just now.
-                if not filesystem.exists(spark, path("messages", name)):
-                    raise
+    def _folders(self) -> list[str]:
+        own = [part["folder"] for part in self._parts()]
+        return [*self._ledger.folders(), *own, *self._commits.content.get("drafts", [])]
+
+    def _commit(self, parts: list[dict], drafts: Sequence[str] = ()) -> None:
+        folders = [*(part["folder"] for part in parts), *drafts]
+        self._ledger.commit({"parts": parts, "drafts": drafts}, folders)
+
+    def _deliveries_in(self, draft: str) -> list[str]:
+        names = filesystem.names_in(self._spark, draft)
+        return sorted(name for name in names if name.startswith("delivery="))
+
+    def _catch_up(self) -> None:
+        """Start from the newest commit, and move in the deliveries that it has left aside."""
+        self._ledger = Ledger(self._spark, self._folder)
+        self._commits = self._ledger.commits
+        for draft in map(self._commits.path, self._commits.content.get("drafts", [])):
+            for name in self._deliveries_in(draft):
+                self._move_in(filesystem.join(draft, name), self._commits.path("messages", name))
+
+    def _move_in(self, draft: str, path: str) -> None:
+        try:
+            filesystem.publish(self._spark, draft, path)
+        except OSError:
+            # A reader may have finished the same move just now.
+            if not filesystem.exists(self._spark, path):
+                raise
 
     def _scan(self, parts: list[dict]) -> DataFrame:
         if not parts:
@@ -168,11 +170,9 @@ class LandedFeed:
             sources = [part := {"folder": f"months/{month}-{uuid4().hex}", "month": month}]
             path = self._commits.new_path(part["folder"])
             ordered.sortWithinPartitions("message_id").write.parquet(path)
-        written = self._scan([part])
-        if _checksum(written) != _checksum(self._scan(replaced)):
+        if _checksum(self._scan([part])) != _checksum(self._scan(replaced)):
             raise OSError(f"{path} does not hold the messages that it was to replace")
-        deliveries = sum(source["deliveries"] for source in replaced)
-        return part | {"deliveries": deliveries, "ranges": key_ranges(written, "message_id")}
+        return part | {"deliveries": sum(source["deliveries"] for source in replaced)}
 
     def _bytes(self, parts: list[dict]) -> int:
         folders = (self._commits.path(part["folder"]) for part in parts)

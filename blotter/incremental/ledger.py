@@ -1,6 +1,6 @@
 """A few Parquet tables that change together or not at all."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +22,13 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._commits = spark, Commits(spark, folder)
-        self._tables: dict[str, dict] = self._commits.content.get("tables", {})
+        self._spark, self.commits = spark, Commits(spark, folder)
+        self._tables: dict[str, dict] = self.commits.content.get("tables", {})
 
     @property
     def version(self) -> int:
         """The number of the last commit, counted from 0; -1 before the first."""
-        return self._commits.version
+        return self.commits.version
 
     def parts(self, table: str) -> list[dict]:
         """The ``folder``, ``generation`` and key ``ranges`` of a table's parts, oldest first."""
@@ -38,7 +38,7 @@ class Ledger:
         """A table's rows. One that was never written reads as empty if ``like`` gives its shape."""
         if not self.parts(table):
             if like is None:
-                raise FileNotFoundError(f"{self._commits.path()} holds no table of {table} yet")
+                raise FileNotFoundError(f"{self.commits.path()} holds no table of {table} yet")
             return no_rows(self._spark, like.schema)
         return self._scan(table, self.parts(table))
 
@@ -47,7 +47,7 @@ class Ledger:
         if not self.parts(table):
             return self.read(table, like)
         ranges = [
-            KeyRange(self._commits.path(part["folder"], file), lowest, highest)
+            KeyRange(self.commits.path(part["folder"], file), lowest, highest)
             for part in self.parts(table)
             for file, lowest, highest in part["ranges"]
         ]
@@ -79,22 +79,24 @@ class Ledger:
             rows = self._scan(table, newest)
             self._write(table, condense(rows) if condense else rows, key, older, generation + 1)
 
-    def commit(self) -> None:
-        """Make all changes since the last commit visible at once."""
-        self._commits.commit({"tables": self._tables}, self._folders())
+    def commit(self, notes: dict | None = None, other_folders: Sequence[str] = ()) -> None:
+        """Make all changes visible at once, along with the caller's own notes and folders."""
+        content = {"tables": self._tables, **(notes or {})}
+        self.commits.commit(content, [*self.folders(), *other_folders])
 
     def leftovers(self) -> list[str]:
         """The paths that the last commit does not need, to be removed once no job reads them."""
-        return self._commits.leftovers(self._tables, self._folders())
+        return self.commits.leftovers(self._tables, self.folders())
 
-    def _folders(self) -> list[str]:
+    def folders(self) -> list[str]:
+        """The folders of all tables' parts."""
         return [part["folder"] for table in self._tables for part in self.parts(table)]
 
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])
 
     def _scan(self, table: str, parts: list[dict]) -> DataFrame:
-        folders = (self._commits.path(part["folder"]) for part in parts)
+        folders = (self.commits.path(part["folder"]) for part in parts)
         return self._spark.read.schema(self._schema(table)).parquet(*folders)
 
     def _write(
@@ -102,7 +104,7 @@ class Ledger:
     ) -> DataFrame:
         part = {"folder": f"{table}/{self.version + 1:012}-{uuid4().hex}", "generation": generation}
         writer = sorted_writer(rows, key) if key else rows.write
-        writer.parquet(self._commits.new_path(part["folder"]))
+        writer.parquet(self.commits.new_path(part["folder"]))
         schema = rows.schema.jsonValue()
         self._tables[table] = {"schema": schema, "key": key, "parts": [*keep, part]}
         written = self._scan(table, [part])

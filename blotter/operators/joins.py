@@ -61,7 +61,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataF
     is_hot = F.xxhash64(key).isin(candidates)
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn(salt, own_salt)
+    # Spark must not broadcast the other side instead, on the word of its compressed size.
+    salted = rows.withColumn(salt, own_salt).hint("merge")
     return salted.join(lookup.withColumn(salt, every_salt), [key, salt], how).drop(salt)
 
 

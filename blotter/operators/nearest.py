@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_KM
 from blotter.operators.frames import stack, with_weights
-from blotter.operators.joins import collect_if_few
+from blotter.operators.joins import collect_if_few, lookup_join
 from blotter.operators.proximity import join_within
 from blotter.operators.sphere import nearest_index
 from blotter.runtime.workspace import checkpoint
@@ -118,5 +118,8 @@ def _by_widening_search(points: DataFrame, sites: DataFrame) -> DataFrame:
         found.append(checkpoint(pairs.groupBy("lat", "lon").agg(closest)))
         places = checkpoint(places.join(found[-1], ["lat", "lon"], "left_anti"))
         if places.isEmpty() or radius_km > math.pi * EARTH_RADIUS_KM:
-            return points.join(stack(found), ["lat", "lon"]).select(*points.columns, "site_id")
+            break
         radius_km *= 4
+    place = F.struct("lat", "lon").alias("place")
+    nearest = stack(found).select(place, "site_id")
+    return lookup_join(points.select("*", place), nearest, "place").drop("place")

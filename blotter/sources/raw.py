@@ -98,7 +98,7 @@ def read_text_files(
 
 def _first_line(uri: str) -> bytes | None:
     """A file's first line as Spark would read it, or None if the file is empty."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     with io.TextIOWrapper(system.open_input_stream(path), "latin-1") as text:
         line = text.readline().encode("latin-1").removeprefix(codecs.BOM_UTF8)
     return line.removesuffix(b"\n") if line else None

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from blotter.incremental import commits, key_ranges, landed_feed, ledger
+from blotter.incremental import commits, key_ranges, ledger
 from blotter.incremental.commits import GRACE_COMMITS, Commits
 from blotter.incremental.landed_feed import LandedFeed
 from blotter.incremental.ledger import Ledger
@@ -68,8 +68,7 @@ def test_a_delivery_reads_no_more_of_a_tenfold_state(spark, settings, tmp_path,
         opened[size] += len(found.inputFiles())
         return found
 
-    for module in (ledger, landed_feed):
-        monkeypatch.setattr(module, "look_up", counting)
+    monkeypatch.setattr(ledger, "look_up", counting)
     for size in (200, 2_000):
         folder = tmp_path / str(size)
         feed = folder / "incident_feed.parquet"
@@ -109,6 +108,13 @@ def test_a_wrong_pointer_does_not_hide_the_newest_commit(spark, tmp_path, hint):
     assert Commits(spark, str(tmp_path)).content == {"number": 8}
 
 
+def test_a_writer_that_has_missed_a_commit_clears_nothing(spark, tmp_path):
+    outdated, current = Commits(spark, str(tmp_path)), Commits(spark, str(tmp_path))
+    current.commit({}, [])
+    with pytest.raises(FileExistsError, match="newer commit"):
+        outdated.clear([])
+
+
 def test_what_another_run_made_is_listed_but_never_removed(spark, tmp_path, monkeypatch):
     writer = Ledger(spark, str(tmp_path))
     writer.replace("ids", spark.range(1))
@@ -170,13 +176,14 @@ class TestCompaction:
         assert (names(tmp_path / "messages"), len(names(tmp_path / "months"))) == ([], 1)
         resumed()
 
-    def test_an_outdated_writer_clears_nothing(self, spark, tmp_path, monkeypatch):
+    @pytest.mark.parametrize("when", ["before", "after"])
+    def test_a_writer_carries_on_after_a_failed_landing(self, spark, tmp_path, monkeypatch, when):
         landed = LandedFeed(spark, str(tmp_path))
-        with stopped(monkeypatch, "after"):
+        with stopped(monkeypatch, when):
             landed.land(daily(spark, range(3)))
-        with pytest.raises(FileExistsError, match="newer commit"):
-            landed.compact()
-        assert LandedFeed(spark, str(tmp_path)).read().count() == 3
+        landed.compact()
+        landed.land(daily(spark, range(3)))
+        assert landed.read().count() == 3
 
     def test_a_part_that_lacks_a_message_replaces_nothing(self, spark, tmp_path, monkeypatch):
         landed, frame = LandedFeed(spark, str(tmp_path)), type(spark.range(0))
