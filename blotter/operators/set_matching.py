@@ -2,12 +2,14 @@
 
 With a small vocabulary, the sets that share a token are too many to compare. So they are split
 further by the next token that they share, and the next, rarest first. Of the targets that have no
-more in common with a probe than such a ``prefix``, only the smallest can be its best. A set stops
-being split, and meets its partners one by one, once that is the cheaper way. Its cost is therefore
-bounded by its own size, however many other sets there are.
+more in common with a probe than the tokens of such a ``bucket``, only the smallest can be its best.
+A set stops being split, and meets its partners one by one, once they are few. The cost of a small
+set is therefore bounded by its own size, however many others there are. A large set is not split
+beyond its first token, and meets only the sets of its class of sizes.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,32 +18,47 @@ from blotter.operators.frames import stack, with_column_once
 from blotter.operators.joins import lookup_join
 from blotter.runtime.workspace import Store, checkpoint, scratch_tables
 
+# A class of sizes spans this factor.
+_SIZE_CLASS = 32
 
-def _rarest_first(sets: DataFrame, store: Store) -> DataFrame:
-    """Each set with all its tokens still ``ahead``, as numbers in one order for all sets."""
+# A set with more tokens ahead is not split, since its parts could double with each of them.
+_MOST_AHEAD = 16
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(float(_SIZE_CLASS), F.least(size, F.lit(2**31)) + 1))
+
+
+def _rarest_first(sets: DataFrame, min_similarity: float, store: Store) -> DataFrame:
+    """Each set with all its tokens still ``ahead``, as numbers in one order for all sets.
+
+    A target starts in the bucket of its size class, and a probe in those of all sizes it can match.
+    """
     held = sets.select("id", "is_probe", F.explode("tokens").alias("token"))
     numbered = held.groupBy("token").count().withColumn("number", F.monotonically_increasing_id())
     ahead = F.sort_array(F.collect_list(F.struct("count", "number")))["number"]
+    size, ratio = F.col("size"), F.when(F.col("is_probe"), max(min_similarity, 1e-9)).otherwise(1)
+    classes = F.sequence(_size_class(F.floor(size * ratio)), _size_class(F.ceil(size / ratio)))
     return (
         lookup_join(held, store(numbered), "token")
         .groupBy("id", "is_probe")
         .agg(F.count("*").alias("size"), ahead.alias("ahead"))
-        .withColumn("prefix", F.array().cast("array<bigint>"))
+        .withColumn("bucket", F.explode(F.transform(classes, lambda number: F.array(number))))
     )
 
 
-def _split(sets: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
-    """Extend each prefix by every token that leaves the set enough to reach both thresholds."""
-    most = F.size("prefix") + F.size("ahead") - F.col("at")
-    longer = {
-        "prefix": F.array_append("prefix", F.col("token")),
+def _split(sets: DataFrame, shared: int, min_shared: int, min_similarity: float) -> DataFrame:
+    """Take each token as the ``shared``-th in common, if that leaves enough for the thresholds."""
+    most = shared + F.size("ahead") - F.col("at") - 1
+    further = {
+        "bucket": F.array_append("bucket", F.col("token")),
         "ahead": F.slice("ahead", F.col("at") + 2, F.size("ahead")),
     }
     return (
         sets.select("*", F.posexplode("ahead").alias("at", "token"))
         .where((most >= min_shared) & (most / F.col("size") >= min_similarity))
-        .withColumns(longer)
-        .select("id", "is_probe", "size", *longer)
+        .withColumns(further)
+        .select("id", "is_probe", "size", *further)
     )
 
 
@@ -57,27 +74,29 @@ def _search(
     """Pairs that are at least as similar as stated, among them each probe's best as it is."""
     is_probe, own, other = F.col("is_probe"), F.struct("size", "id", "ahead"), F.col("other")
     partners = F.when(is_probe, F.col("targets")).otherwise(F.col("probes"))
-    stops = partners <= F.pow(2, F.size("ahead"))
-    while True:
-        sets = store(_split(sets, min_shared, min_similarity))
-        crowds = sets.groupBy("prefix").agg(
+    stops = (partners <= F.pow(F.size("ahead") + 1, 2)) | (F.size("ahead") > _MOST_AHEAD)
+    for shared in count(1):
+        sets = store(_split(sets, shared, min_shared, min_similarity))
+        crowds = sets.groupBy("bucket").agg(
             F.count_if(is_probe).alias("probes"),
             F.count_if(~is_probe).alias("targets"),
             F.min(F.when(~is_probe, F.struct("size", "id"))).alias("smallest"),
         )
         crowds = store(crowds.where("probes > 0 AND targets > 0"))
-        sets = store(lookup_join(sets, crowds, "prefix").withColumn("stops", stops))
-        yield _candidates(sets.where(is_probe), own, F.col("smallest"), F.size("prefix"))
+        sets = store(lookup_join(sets, crowds, "bucket").withColumn("stops", stops))
+        yield _candidates(sets.where(is_probe), own, F.col("smallest"), F.lit(shared))
 
         # Two sets that both stop meet once: from the target's side.
-        opposite = F.struct("prefix", (~is_probe).alias("is_probe"))
-        stopping = sets.where("stops").select(opposite.alias("side"), own.alias("other"))
-        sides = sets.withColumn("side", F.struct("prefix", is_probe))
-        met = lookup_join(sides.where("NOT (is_probe AND stops)"), stopping, "side")
+        sets, opposite = sets.where("size(ahead) > 0"), (~is_probe).alias("is_probe")
+        stopping = sets.where("stops").select(F.struct("bucket", opposite), own)
+        sides = sets.withColumn("side", F.struct("bucket", is_probe))
+        met = lookup_join(
+            sides.where("NOT (is_probe AND stops)"), stopping.toDF("side", "other"), "side"
+        )
         probe, target = (F.when(side, own).otherwise(other) for side in (is_probe, ~is_probe))
-        shared = F.size("prefix") + F.size(F.array_intersect("ahead", "other.ahead"))
-        yield _candidates(with_column_once(met, "shared", shared), probe, target, F.col("shared"))
-        if (sets := sets.where("NOT stops AND size(ahead) > 0")).isEmpty():
+        in_all = shared + F.size(F.array_intersect("ahead", "other.ahead"))
+        yield _candidates(with_column_once(met, "in_all", in_all), probe, target, F.col("in_all"))
+        if (sets := sets.where("NOT stops")).isEmpty():
             return
 
 
@@ -93,9 +112,10 @@ def best_matches(rows: DataFrame, min_shared: int, min_similarity: float) -> Dat
     with scratch_tables(rows.sparkSession) as store:
         rows = store(rows.where(F.size("tokens") >= min_shared))
         sets = store(rows.groupBy("is_probe", "tokens").agg(F.min("id").alias("id")))
+        ordered = _rarest_first(sets, min_similarity, store)
         rank = F.struct(-F.col("similarity"), "match_id")
         best = (
-            stack(_search(_rarest_first(sets, store), min_shared, min_similarity, store))
+            stack(_search(ordered, min_shared, min_similarity, store))
             .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
             .groupBy("id")
             .agg(F.min_by(F.struct("match_id", "shared", "similarity"), rank).alias("best"))
