@@ -48,7 +48,8 @@ class LandedFeed:
         """
         self._catch_up()
         seen = self._ledger.look_up("seen", batch, like=batch.select("message_id"))
-        name, day = uuid4().hex, F.col("received_at").cast("date").cast("string")
+        name = uuid4().hex
+        day = F.coalesce(F.col("received_at").cast("date").cast("string"), F.lit("0000-00-00"))
         unseen = batch.distinct().join(seen, "message_id", "anti")
         labelled = unseen.select(
             *FEED.names,
@@ -64,6 +65,7 @@ class LandedFeed:
             self._commits.new_path(folder := f"messages/{delivery}")
             month = delivery.removeprefix("delivery=").rsplit("-", 1)[0]
             added.append({"folder": folder, "month": month, "deliveries": 1})
+        filesystem.make_folder(self._spark, self._commits.path("messages"))
         self._commit([*self._parts(), *added], drafts=[f"drafts/{name}"])
         self._catch_up()
 
