@@ -14,7 +14,8 @@ from pyspark.sql.types import DataType, NumericType
 from blotter.llm.documents import document_key
 from blotter.llm.running_totals import with_running_total
 from blotter.operators.frames import unused_name
-from blotter.operators.joins import lookup_join
+from blotter.operators.joins import lookup_join, salted_join
+from blotter.runtime import filesystem
 from blotter.runtime.workspace import Store, checkpoint, scratch_tables
 
 # Equal texts always share a shard, unless together they outweigh this part of one.
@@ -88,6 +89,36 @@ def _split_level(points: DataFrame, full_extents: Sequence[float], store: Store)
     return summed.withColumns(children).select(points.columns)
 
 
+def _in_turn(repeated: DataFrame) -> DataFrame:
+    """Give the rows that share a ``shard`` and ``slot`` that slot and the ones after it."""
+    row, turn = F.struct("*"), F.monotonically_increasing_id()
+    queued = repeated.select(row, F.struct("shard", "slot"), turn, F.lit(1))
+    queued = checkpoint(queued.toDF("row", "place", "turn", "one"))
+    moved = F.col("row").withField("slot", F.col("place.slot") + F.col("running_total") - 1)
+    counted = with_running_total(queued, "place", ["turn"], "one")
+    return counted.select(moved.alias("row")).select("row.*")
+
+
+def _at_places(docs: DataFrame, key: Column, places: DataFrame) -> DataFrame:
+    """Add each document's ``shard`` and ``slot`` from the ``place`` of its ``key``.
+
+    The several ``rows`` of a key, of which there may be any number, never meet in one task.
+    """
+    key_name, place_name = unused_name("key", docs), unused_name("place", docs)
+    keyed, places = docs.withColumn(key_name, key), places.toDF(key_name, place_name)
+    place = F.col(place_name)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        results = {"shard": place["shard"], "slot": place["slot"]}
+        return rows.withColumns(results).drop(key_name, place_name)
+
+    shared = places.where(place["rows"] > 1)
+    if not shared.count():
+        return placed(keyed.join(places, key_name))
+    single = salted_join(keyed, places.where(place["rows"] == 1), key_name, "inner")
+    return placed(single).union(_in_turn(placed(lookup_join(keyed, shared, key_name))))
+
+
 def assign_shards(
     docs: DataFrame,
     dimensions: Sequence[str | Column],
@@ -112,7 +143,6 @@ def assign_shards(
     if not dimensions or target_bytes < 1 or min_shards < 1:
         raise ValueError("sharding needs a dimension, a positive target and at least one shard")
     key, size = document_key(id_column, text_column), stored_size(F.col(text_column))
-    key_name, place_name = unused_name("key", docs), unused_name("place", docs)
     with scratch_tables(docs.sparkSession) as store:
         points = store(_points(docs, key, size, dimensions))
         all_bytes = F.coalesce(F.sum("bytes"), F.lit(0))
@@ -123,23 +153,20 @@ def assign_shards(
         for _ in range(math.ceil(math.log2(shards))):
             points = store(_split_level(points, full_extents, store))
         shuffled = points.select("key", "rows", "shard", F.xxhash64("key").alias("draw"))
-        place = F.struct("shard", (F.col("running_total") - F.col("rows")).alias("slot"))
-        places = checkpoint(
-            with_running_total(shuffled, "shard", ["draw", "key"], "rows").select(
-                F.col("key").alias(key_name), place.alias(place_name)
-            )
-        )
-    place = F.col(place_name)
-    repeats_before = F.row_number().over(Window.partitionBy(key_name).orderBy(key_name)) - 1
-    return (
-        docs.withColumns({key_name: key, "size": size})
-        .join(places, key_name)
-        .withColumns({"shard": place["shard"], "slot": place["slot"] + repeats_before})
-        .drop(key_name, place_name)
-    )
+        slot = (F.col("running_total") - F.col("rows")).alias("slot")
+        places = with_running_total(shuffled, "shard", ["draw", "key"], "rows")
+        places = checkpoint(places.select("key", F.struct("shard", slot, "rows").alias("place")))
+    return _at_places(docs.withColumn("size", size), key, places)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new folder with one Parquet file per shard, under ``shard=N``, in order of slot."""
+    """Write a new folder with one Parquet file per shard, under ``shard=N``, in order of slot.
+
+    The folder appears only when it is complete, and one that is there already is refused.
+    """
+    spark, draft = sharded.sparkSession, filesystem.draft_of(filesystem.join(folder))
+    if filesystem.exists(spark, folder):
+        raise FileExistsError(folder)
     ordered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    ordered.write.partitionBy("shard").parquet(draft)
+    filesystem.publish(spark, draft, folder)

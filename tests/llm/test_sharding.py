@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.llm.jobs import shard_manifest
 from blotter.llm.sharding import assign_shards, write_shards
@@ -69,6 +70,16 @@ def test_a_hot_text_is_divided_and_small_groups_are_not(spark):
     assert set(spread.values()) == {1}
 
 
+@pytest.mark.usefixtures("many_tasks", "nothing_is_small")
+def test_a_row_repeated_very_often_is_numbered_by_several_tasks(spark):
+    docs = spark.range(3000, numPartitions=8).selectExpr("id % 2 * id AS doc_id", "id AS n")
+    sharded = assign_shards(docs.withColumn("text", F.lit("same")), ["doc_id"], min_shards=2)
+    rows = sharded.withColumn("task", F.spark_partition_id()).collect()
+    assert shard_bytes(rows).total() == 5 * 3000
+    assert sorted(row.n for row in rows) == list(range(3000))
+    assert max(Counter(row.task for row in rows if row.doc_id == 0).values()) < 1000
+
+
 def test_odd_rows_and_clashing_columns(spark):
     places = [None, math.nan, math.inf, -1e308, 1e308, 0.0, -0.0, 1.0]
     rows = [(None, odd, x, None) for odd, x in zip(ODD_TEXTS, places)] * 2
@@ -97,3 +108,14 @@ def test_each_shard_is_one_file_in_order_of_slot(spark, tmp_path):
         [path] = (tmp_path / "shards" / f"shard={shard}").glob("*.parquet")
         slots = pq.ParquetFile(path).read()["slot"].to_pylist()
         assert slots == list(range(len(slots)))
+
+
+def test_a_failed_write_can_be_repeated_and_a_finished_one_is_kept(spark, tmp_path):
+    sharded, folder = spark.range(4).selectExpr("id AS slot", "0 AS shard"), f"{tmp_path}/shards/"
+    with pytest.raises(Exception, match="stopped for the test"):
+        failing = F.raise_error(F.lit("stopped for the test")).cast("string")
+        write_shards(sharded.withColumn("text", failing), folder)
+    write_shards(sharded, folder)
+    with pytest.raises(FileExistsError):
+        write_shards(sharded.limit(1), folder)
+    assert_rows(spark.read.parquet(folder), sharded.collect())
