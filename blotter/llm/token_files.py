@@ -103,8 +103,10 @@ def write_token_files(
         "part long, file string, offset long, bits long, n_tokens long, lengths array<long>, "
         f"doc_ids array<{texts.schema['id'].dataType.simpleString()}>"
     )
+    # Equal rows may come in any order, so they can be divided by the partition they were read in.
     blocks = checkpoint(
-        texts.repartitionByRange("id", "tie")
+        texts.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange("id", "tie", "origin")
         .sortWithinPartitions("id", "tie")
         .select("id", F.make_valid_utf8("text").alias("text"))
         .mapInArrow(write, entries)

@@ -104,6 +104,16 @@ def test_round_trip_and_random_access_across_blocks_and_files(spark, tmp_path, m
         reader.read(len(reader), 1)
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_row_repeated_very_often_is_spread_over_files(spark, tmp_path):
+    docs = spark.range(4000, numPartitions=8).selectExpr("7L AS doc_id", "'same' AS text")
+    write_token_files(docs, str(tmp_path))
+    sizes = [path.stat().st_size for path in (tmp_path / "ids").iterdir()]
+    assert max(sizes) < sum(sizes) / 2
+    reader = TokenReader(tmp_path)
+    assert reader.read(0, len(reader)).tolist() == whole_text_ids(["same"])[0] * 4000
+
+
 def test_no_documents_and_no_overwriting(spark, tmp_path):
     write_token_files(numbered(spark, []), str(tmp_path))
     assert read_token_files(spark, str(tmp_path)).collect() == []
