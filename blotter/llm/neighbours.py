@@ -1,8 +1,8 @@
 """Approximate nearest neighbours: multi-index hashing of binary codes, then exact distances.
 
-The vectors are dealt into shards by a hash of their id, so that equal vectors spread evenly, and
-the queries into blocks. A task indexes one shard and searches it for one block. Only the best few
-of each shard are shuffled on.
+Repeated rows are counted, the distinct ones are dealt into shards by a hash of id and vector, so
+that neither can crowd a shard, and the queries into blocks. A task indexes one shard and searches
+it for one block. Only the best few of each shard are shuffled on.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from blotter.llm.binary_codes import Coder, MultiIndex, hamming, packed
 from blotter.llm.training import broadcast_model
-from blotter.operators.frames import no_rows
+from blotter.operators.frames import no_rows, with_weights
 from blotter.runtime.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
@@ -55,18 +55,20 @@ def _searched(shard: pa.Table, block: pa.Table, coder: Coder, k: int, share: flo
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if shard.num_rows and block.num_rows:
         ids, points, targets = shard["id"].to_numpy(), _matrix(shard), _matrix(block)
+        copies = shard["weight"].to_numpy()
         index, wanted = MultiIndex(coder.encode(points)), k + math.ceil(share * len(ids))
         for own_id, target, code in zip(block["id"].to_numpy(), targets, coder.encode(targets)):
             rows = index.nearest(code, wanted + np.count_nonzero(ids == own_id))
             rows = rows[ids[rows] != own_id]
             distances = np.sqrt(((points[rows] - target) ** 2).sum(axis=1))
             best = np.lexsort((ids[rows], distances))[:k]
+            best = np.repeat(best, np.minimum(copies[rows[best]], k))[:k]
             found.append((np.full(len(best), own_id), ids[rows[best]], distances[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
 def _dealt(count: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    return F.pmod(F.xxhash64("id", "vector"), F.lit(count)).cast("int")
 
 
 def _each_of(count: int) -> Column:
@@ -107,6 +109,7 @@ def nearest_neighbours(
     if not n_queries:
         return no_rows(spark, StructType.fromDDL(_RESULT))
 
+    indexed = with_weights(indexed, "id", "vector")
     drawn = indexed.withColumn("draw", F.xxhash64("id", "vector", F.lit(seed)))
     sample = np.unique(_matrix(drawn.orderBy("draw").limit(sample_rows).toArrow()), axis=0)
     coder = Coder.fit(sample, bits, seed)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from blotter.llm import neighbours
 from blotter.llm.binary_codes import Coder, MultiIndex
 from blotter.llm.jobs import embedding_neighbours
 from blotter.llm.neighbours import nearest_neighbours
@@ -67,6 +68,22 @@ def test_recall_over_shards_and_blocks_with_clusters_of_any_length_and_a_hot_vec
     assert recall(found.collect(), vectors, range(330)) >= 0.95
 
 
+def test_neither_a_repeated_row_nor_a_repeated_id_crowds_a_shard(spark, monkeypatch):
+    searched = neighbours._searched
+
+    def within_bounds(shard, *rest):
+        if shard.num_rows > 200:
+            raise MemoryError(f"a shard of {shard.num_rows} rows")
+        return searched(shard, *rest)
+
+    monkeypatch.setattr(neighbours, "_searched", within_bounds)
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), *[(2, [1.0, 2.0])] * 500]
+    rows += [(3, [-9.0, float(n)]) for n in range(500)]
+    table = spark.createDataFrame(rows, VECTORS)
+    found = nearest_neighbours(table, table.where("vec_id = 0"), k=3, shard_rows=100)
+    assert_rows(found, [(0, 1, 1, 1.0), (0, 2, 2, 2.0), (0, 3, 2, 2.0)])
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
     rows = [*enumerate(unusable, 10), (None, [1.0, 1.0])]
