@@ -109,9 +109,15 @@ def _matched_in_trie(placed: DataFrame) -> Column:
 
 
 def _matched_by_join(placed: DataFrame, places: DataFrame) -> DataFrame:
-    """The same trie as a table: every distinct place looks up each node on its way."""
+    """The same trie as a table: every distinct place looks up each node on its way.
+
+    The way ends where the deepest rule does, so a URL's cost is linear in its length.
+    """
+    depths = F.size(F.split("node.host", r"\.")), F.size(F.split("node.folder", "/"))
+    most_labels, most_segments = (most or 1 for most in placed.agg(*map(F.max, depths)).first())
     host, path = F.col("key.host"), F.col("key.path")
-    labels, segments = F.split(host, r"\."), F.split(path, "/")
+    labels = F.split(F.substring_index(host, ".", -most_labels), r"\.")
+    segments = F.split(path, "/", most_segments)
     domains = F.transform(
         labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), ".")
     )

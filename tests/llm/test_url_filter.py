@@ -30,6 +30,7 @@ def test_matches_its_statement_without_a_shuffle(spark, corpus):
 @pytest.mark.usefixtures("either_way")
 def test_odd_urls_and_clashing_columns(spark):
     long_path = "/es/" + "x" * 100_000
+    deep_host, deep_path = "a." * 50_000 + "com", "/de" * 50_000
     cases = [
         (None, "", "", None, "allow"),
         ("example.org/es/", "", "", None, "allow"),
@@ -43,6 +44,7 @@ def test_odd_urls_and_clashing_columns(spark):
         ("http://example.org:80/es/", "example.org:80", "/es/", None, "allow"),
         ("a://com/de/b://org/", "com", "/de/b://org/", "com/de/", "block"),
         (f"x://example.org{long_path}", "example.org", long_path, "example.org/es/", "block"),
+        (f"x://{deep_host}{deep_path}", deep_host, deep_path, "com/de/", "block"),
     ] * 2
     pages = with_clashes(spark.createDataFrame([case[:1] for case in cases], "url string"), "host")
     rules = spark.createDataFrame([*URL_RULES, (None, "block"), ("/", "block"), ("a", None)], RULES)
