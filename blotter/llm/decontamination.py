@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blotter.llm.documents import apply_findings, document_key, lower_ascii
 from blotter.operators.frames import stack, unused_name, with_column_once
 from blotter.operators.joins import broadcast_limit, lookup_join
-from blotter.runtime.workspace import checkpoint, scratch_tables
+from blotter.runtime.workspace import Store, checkpoint, scratch_tables
 
 WINDOW_WORDS = 13
 
@@ -34,7 +34,7 @@ def _words(text: Column) -> Column:
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct ``window``, an array of words, with the ``items`` that have it."""
+    """Each ``item_id`` with each distinct ``window`` of its text, an array of words."""
     words = F.col("words")
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
     windows = F.explode(F.transform(starts, lambda start: F.slice(words, start, window_words)))
@@ -42,8 +42,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         benchmark.select("item_id", _words(F.col("text")).alias("words"))
         .where(F.size(words) > 0)
         .select("item_id", windows.alias("window"))
-        .groupBy("window")
-        .agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+        .distinct()
     )
 
 
@@ -65,36 +64,45 @@ def _suspects(texts: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def _findings(
-    docs: DataFrame, key: Column, text: Column, benchmark: DataFrame, window_words: int
+def _hits(
+    docs: DataFrame, key: Column, text: Column, item_windows: DataFrame, store: Store
 ) -> DataFrame:
-    """For each ``key`` with a hit: ``n_words``, ``n_hit``, merged ``spans`` and ``item_ids``."""
+    """Each verified ``window`` in a text, with its ``start`` and the text's ``key`` and length."""
     texts = docs.select(key.alias("key"), _words(text).alias("words"))
     texts = with_column_once(texts, "key", F.col("key"))
     per_scan = max(broadcast_limit(docs.sparkSession) // _BYTES_PER_WINDOW, _LEAST_WINDOWS_PER_SCAN)
-    with scratch_tables(docs.sparkSession) as store:
-        windows = store(_windows(benchmark, window_words))
-        scans = max(math.ceil(windows.count() / per_scan), 1)
-        scan = F.pmod(F.xxhash64("window"), F.lit(scans))
-        suspects = stack(store(_suspects(texts, windows.where(scan == n))) for n in range(scans))
-        hits = lookup_join(suspects, windows, "window")
-        in_order = Window.partitionBy("key").orderBy("start", "stop")
-        covered_to = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        spans = (
-            hits.select("key", "n_words", "items", "start", F.expr("start + size(window) AS stop"))
-            .withColumn("opens", F.coalesce(F.col("start") > covered_to, F.lit(True)))
-            .withColumn("span", F.count_if("opens").over(in_order))
-            .groupBy("key", "n_words", "span")
-            .agg(F.min("start"), F.max("stop"), F.flatten(F.collect_set("items")))
-            .toDF("key", "n_words", "span", "start", "stop", "items")
-        )
-        return checkpoint(
-            spans.groupBy("key", "n_words").agg(
-                F.sum(F.col("stop") - F.col("start")).alias("n_hit"),
-                F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"),
-                F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
-            )
-        )
+    windows = store(item_windows.select("window").distinct())
+    scans = max(math.ceil(windows.count() / per_scan), 1)
+    scan = F.pmod(F.xxhash64("window"), F.lit(scans))
+    suspects = stack(store(_suspects(texts, windows.where(scan == n))) for n in range(scans))
+    return lookup_join(suspects, windows, "window")
+
+
+def _coverage(hits: DataFrame) -> DataFrame:
+    """For each ``key`` with a hit: ``n_words``, ``n_hit`` and the merged ``spans``.
+
+    Repeated rows are merged first, so no more meets in a task than the hits of one text.
+    """
+    in_order = Window.partitionBy("key").orderBy("start", "stop")
+    covered_to = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (
+        hits.groupBy("key", "n_words", "start")
+        .agg(F.max(F.col("start") + F.size("window")).alias("stop"))
+        .withColumn("opens", F.coalesce(F.col("start") > covered_to, F.lit(True)))
+        .withColumn("span", F.count_if("opens").over(in_order))
+        .groupBy("key", "n_words", "span")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    )
+    return spans.groupBy("key", "n_words").agg(
+        F.sum(F.col("stop") - F.col("start")).alias("n_hit"),
+        F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"),
+    )
+
+
+def _items_met(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """For each ``key`` with a hit, the sorted ``item_ids`` of all items that have its windows."""
+    met = lookup_join(hits.select("key", "window"), item_windows, "window")
+    return met.groupBy("key").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
 
 
 def _is_contaminated(found: Column, share: float) -> Column:
@@ -122,7 +130,10 @@ def with_benchmark_overlap(
     scan of the documents for each.
     """
     key, text = document_key(id_column, text_column), F.col(text_column)
-    findings = _findings(docs, key, text, benchmark, window_words)
+    with scratch_tables(docs.sparkSession) as store:
+        item_windows = store(_windows(benchmark, window_words))
+        hits = _hits(docs, key, text, item_windows, store)
+        findings = checkpoint(_coverage(hits).join(_items_met(hits, item_windows), "key"))
 
     def describe(rows: DataFrame, found: Column) -> DataFrame:
         return rows.withColumns(
@@ -154,7 +165,9 @@ def decontaminate(
     ``share`` above 1 then removes spans only. All other text is left as it is.
     """
     key, text = document_key(id_column, text_column), F.col(text_column)
-    findings = _findings(docs, key, text, benchmark, window_words)
+    with scratch_tables(docs.sparkSession) as store:
+        hits = _hits(docs, key, text, _windows(benchmark, window_words), store)
+        findings = checkpoint(_coverage(hits))
 
     def clean(rows: DataFrame, found: Column) -> DataFrame:
         rows = rows.where(~_is_contaminated(found, share))

@@ -68,6 +68,16 @@ def test_odd_rows_long_texts_and_clashing_columns(spark):
     assert decontaminate(table, benchmark.limit(0)).count() == len(docs)
 
 
+@pytest.mark.usefixtures("many_tasks", "nothing_is_small")
+def test_an_opening_that_all_items_share_and_a_row_repeated_very_often(spark):
+    items = [(n, f"{text(0, 15)} {text(n, 5)}") for n in range(1, 200)]
+    docs = [(0, text(0, 14))] * 300 + [(1, f"{text(0, 15)} {text(7, 5)}"), (2, text(500, 20))]
+    table, benchmark = spark.createDataFrame(docs, TEXTS), spark.createDataFrame(items, ITEMS)
+    found = with_benchmark_overlap(table, benchmark)
+    assert_rows(found.select(*FINDINGS), by_searching(docs, items))
+    assert_rows(decontaminate(table, benchmark), docs[-1:])
+
+
 def test_stretches_that_only_hash_alike_are_no_hits(spark, monkeypatch):
     suspects = decontamination._suspects
 
