@@ -46,7 +46,9 @@ def main() -> None:
     options = parser.parse_args()
     spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
     sharded = run(spark, options.data_dir, options.output_dir)
-    write_shards(sharded, filesystem.join(options.output_dir, "shards"))
+    shards = filesystem.join(options.output_dir, "shards")
+    if not filesystem.exists(spark, shards):
+        write_shards(sharded, shards)
 
 
 if __name__ == "__main__":
