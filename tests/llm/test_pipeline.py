@@ -62,6 +62,14 @@ def test_a_second_run_resumes_the_first(spark, corpus, finished, monkeypatch):
     assert_rows(again, spark.read.parquet(str(finished / NAMES[-1])).collect())
 
 
+def test_the_command_writes_the_shards_and_can_be_run_again(spark, corpus, finished, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", corpus, str(finished)])
+    corpus_pipeline.main()
+    corpus_pipeline.main()
+    last = spark.read.parquet(str(finished / NAMES[-1]))
+    assert_rows(spark.read.parquet(str(finished / "shards")).select(last.columns), last.collect())
+
+
 @pytest.mark.parametrize("copies", [0, 2])
 def test_no_rows_or_odd_rows_with_clashing_columns(spark, small_corpus, tmp_path, copies):
     rows = [(n, odd, None, None, None) for n, odd in enumerate(ODD_TEXTS)]
