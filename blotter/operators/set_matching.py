@@ -6,23 +6,32 @@ more in common with a probe than the tokens of such a ``bucket``, only the small
 A set stops being split, and meets its partners one by one, once they are few. The cost of a small
 set is therefore bounded by its own size, however many others there are. A large set is not split
 beyond its first token, and meets only the sets of its class of sizes.
+
+Spark splits a bucket only while it is too large for a task. The task does the rest in memory and
+returns one match per probe, so the many parts of a set are neither shuffled nor stored.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from blotter.operators.frames import stack, with_column_once
+from blotter.operators.bucket_search import MOST_AHEAD, best_in_buckets
+from blotter.operators.frames import stack
 from blotter.operators.joins import lookup_join
+from blotter.runtime.session import shuffle_partitions
 from blotter.runtime.workspace import Store, checkpoint, scratch_tables
 
 # A class of sizes spans this factor.
 _SIZE_CLASS = 32
 
-# A set with more tokens ahead is not split, since its parts could double with each of them.
-_MOST_AHEAD = 16
+# The tokens that a task takes on from either side of a bucket.
+BLOCK_TOKENS = 2**22
+
+# Buckets are searched in groups, this many to a task, so that tiny ones share a call.
+_GROUPS_PER_TASK = 64
 
 
 def _size_class(size: Column) -> Column:
@@ -62,64 +71,94 @@ def _split(sets: DataFrame, shared: int, min_shared: int, min_similarity: float)
     )
 
 
-def _candidates(met: DataFrame, probe: Column, target: Column, shared: Column) -> DataFrame:
-    similarity = shared / (probe["size"] + target["size"] - shared)
-    rows = met.select(probe["id"], target["id"], shared, similarity)
+def _candidates(met: DataFrame, target: Column, shared: int) -> DataFrame:
+    similarity = shared / (F.col("size") + target["size"] - shared)
+    rows = met.select("id", target["id"], F.lit(shared), similarity)
     return rows.toDF("id", "match_id", "shared", "similarity")
 
 
+def _dealt(sets: DataFrame, tasks: int) -> GroupedData:
+    """Groups in which each block of a bucket's probes is with each block of its targets."""
+
+    def blocks(side: str, is_own: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("id"), F.ceil(side)))
+        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), F.ceil(side) - 1)))
+
+    group = F.pmod(F.hash("number", "probe_block", "target_block"), tasks * _GROUPS_PER_TASK)
+    # A stated number of tasks keeps Spark from merging groups that are small but much work.
+    return (
+        sets.withColumn("probe_block", blocks("probes", F.col("is_probe")))
+        .withColumn("target_block", blocks("targets", ~F.col("is_probe")))
+        .withColumns({"group": group, "bucket": F.col("number")})
+        .select("group", "bucket", "is_probe", "size", "id", "ahead")
+        .repartition(tasks, "group")
+        .groupBy("group")
+    )
+
+
 def _search(
-    sets: DataFrame, min_shared: int, min_similarity: float, store: Store
+    sets: DataFrame, min_shared: int, min_similarity: float, block_tokens: int, store: Store
 ) -> Iterator[DataFrame]:
     """Pairs that are at least as similar as stated, among them each probe's best as it is."""
-    is_probe, own, other = F.col("is_probe"), F.struct("size", "id", "ahead"), F.col("other")
-    partners = F.when(is_probe, F.col("targets")).otherwise(F.col("probes"))
-    stops = (partners <= F.pow(F.size("ahead") + 1, 2)) | (F.size("ahead") > _MOST_AHEAD)
+    is_probe, is_large = F.col("is_probe"), F.size("ahead") > MOST_AHEAD
+    load, crowded = F.size("ahead") + 1, F.greatest("probes", "targets") > 1
+    columns, pairs = sets.columns, _candidates(sets, F.struct("size", "id"), 1).schema.toNullable()
     for shared in count(1):
-        sets = store(_split(sets, shared, min_shared, min_similarity))
+        sets = _split(sets, shared, min_shared, min_similarity)
         crowds = sets.groupBy("bucket").agg(
-            F.count_if(is_probe).alias("probes"),
-            F.count_if(~is_probe).alias("targets"),
-            F.min(F.when(~is_probe, F.struct("size", "id"))).alias("smallest"),
+            (F.sum(F.when(is_probe, load)) / block_tokens).alias("probes"),
+            (F.sum(F.when(~is_probe, load)) / block_tokens).alias("targets"),
+            F.min(F.when(is_large, F.col("size"))).alias("least_large"),
         )
-        crowds = store(crowds.where("probes > 0 AND targets > 0"))
-        sets = store(lookup_join(sets, crowds, "bucket").withColumn("stops", stops))
-        yield _candidates(sets.where(is_probe), own, F.col("smallest"), F.lit(shared))
-
-        # Two sets that both stop meet once: from the target's side.
-        sets, opposite = sets.where("size(ahead) > 0"), (~is_probe).alias("is_probe")
-        stopping = sets.where("stops").select(F.struct("bucket", opposite), own)
-        sides = sets.withColumn("side", F.struct("bucket", is_probe))
-        met = lookup_join(
-            sides.where("NOT (is_probe AND stops)"), stopping.toDF("side", "other"), "side"
+        crowds = crowds.where("probes > 0 AND targets > 0")
+        crowds = store(crowds.withColumn("number", F.monotonically_increasing_id()))
+        blocks, any_crowded = crowds.agg(F.expr("sum(probes + targets)"), F.max(crowded)).first()
+        tasks = max(shuffle_partitions(sets.sparkSession), math.ceil(blocks or 0))
+        sets = lookup_join(sets, crowds, "bucket")
+
+        # A crowded bucket sends only its large sets, and those large enough to match one.
+        sent = sets.where(~crowded | (F.col("size") / F.col("least_large") >= min_similarity))
+        yield _dealt(sent, tasks).applyInArrow(
+            lambda table: best_in_buckets(table, shared, min_shared, min_similarity), pairs
         )
-        probe, target = (F.when(side, own).otherwise(other) for side in (is_probe, ~is_probe))
-        in_all = shared + F.size(F.array_intersect("ahead", "other.ahead"))
-        yield _candidates(with_column_once(met, "in_all", in_all), probe, target, F.col("in_all"))
-        if (sets := sets.where("NOT stops")).isEmpty():
+        if not any_crowded:
             return
+        sets = store(sets.where(crowded & ~is_large).select(columns))
+        targets = sets.where(~is_probe).groupBy("bucket")
+        smallest = store(targets.agg(F.min(F.struct("size", "id")).alias("smallest")))
+        met = lookup_join(sets.where(is_probe), smallest, "bucket")
+        yield _candidates(met, F.col("smallest"), shared)
 
 
-def best_matches(rows: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
+def best_matches(
+    rows: DataFrame, min_shared: int, min_similarity: float, block_tokens: int = BLOCK_TOKENS
+) -> DataFrame:
     """For each probe with a match: its ``id``, ``match_id``, ``shared`` and ``similarity``.
 
     ``rows`` has a unique ``id``, distinct sorted ``tokens`` and ``is_probe``; the rest are targets.
     A match has ``min_shared`` tokens in common, which are ``min_similarity`` of those in either
     set. The most similar wins, and then the lowest id. Equal sets are searched once.
+    ``block_tokens`` bounds the memory of a task and has no effect on the result.
     """
     if min_shared < 1 or not 0 <= min_similarity <= 1:
         raise ValueError("a match needs a shared token, and a similarity is between 0 and 1")
     with scratch_tables(rows.sparkSession) as store:
         rows = store(rows.where(F.size("tokens") >= min_shared))
-        sets = store(rows.groupBy("is_probe", "tokens").agg(F.min("id").alias("id")))
-        ordered = _rarest_first(sets, min_similarity, store)
+        equal = rows.groupBy("is_probe", "tokens")
+        sets = store(equal.agg(F.min("id").alias("id"), (F.count("*") > 1).alias("repeats")))
+        ordered = store(_rarest_first(sets, min_similarity, store))
         rank = F.struct(-F.col("similarity"), "match_id")
         best = (
-            stack(_search(ordered, min_shared, min_similarity, store))
+            stack(_search(ordered, min_shared, min_similarity, block_tokens, store))
             .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
             .groupBy("id")
             .agg(F.min_by(F.struct("match_id", "shared", "similarity"), rank).alias("best"))
         )
-        by_tokens = store(sets.join(best, "id").select("tokens", "best"))
-        matched = lookup_join(rows.where("is_probe"), by_tokens, "tokens")
-        return checkpoint(matched.select("id", "best.*"))
+        best = store(best.select("id", "best.*"))
+
+        # Only the further copies of a set have yet to be joined with its match.
+        repeated = sets.where("is_probe AND repeats").select("tokens", "id")
+        probes = rows.where("is_probe").select("tokens", F.col("id").alias("copy"))
+        copies = store(lookup_join(probes, repeated, "tokens").where("copy != id").drop("tokens"))
+        matched = lookup_join(copies, best, "id").withColumn("id", F.col("copy")).drop("copy")
+        return checkpoint(stack([best, matched]))

@@ -6,6 +6,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from blotter.operators import joins, proximity
@@ -301,6 +302,45 @@ def test_best_matches_of_small_and_large_sets(spark, request, min_shared, min_si
     assert_rows(best_matches(table, min_shared, min_similarity), expected)
 
 
+def assert_best_matches(spark, sets, min_shared, min_similarity, **options):
+    """Compare with all pairs, taking every third set as a target."""
+    expected = []
+    for number in (number for number in range(len(sets)) if number % 3):
+        matches = [
+            (number, other, shared, similarity)
+            for other in range(0, len(sets), 3)
+            if (shared := len(sets[number] & sets[other])) >= min_shared
+            and (similarity := shared / len(sets[number] | sets[other])) >= min_similarity
+        ]
+        expected += sorted(matches, key=lambda match: -match[3])[:1]
+    rows = [(number, sorted(own), number % 3 > 0) for number, own in enumerate(sets)]
+    table = spark.createDataFrame(rows, "id bigint, tokens array<string>, is_probe boolean")
+    assert_rows(best_matches(table, min_shared, min_similarity, **options), expected)
+
+
+def test_best_matches_store_few_rows_however_much_the_sets_overlap(spark, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        stored.append(spark.read.parquet(path).count())
+        assert sum(stored) <= 5 * len(sets)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    rng = random.Random(3)
+    sets = [set(rng.sample("abcdefghijklmnopqr", rng.randint(7, 11))) for _ in range(3_000)]
+    assert_best_matches(spark, sets, 3, 0.5)
+    assert stored
+
+
+@pytest.mark.parametrize("min_shared, min_similarity", [(3, 0.5), (1, 0.0)])
+def test_best_matches_in_buckets_too_large_for_a_task(spark, min_shared, min_similarity):
+    rng, wide = random.Random(5), [f"w{number}" for number in range(50)]
+    sets = [set(rng.sample(wide[:25], rng.randint(1, 5))) for _ in range(600)]
+    sets += [set(rng.sample(wide, rng.randint(9, 40))) for _ in range(30)]
+    assert_best_matches(spark, sets + sets[-100:-20], min_shared, min_similarity, block_tokens=150)
+
+
 def test_heavy_hitters_include_the_value_exactly_at_the_limit(spark):
     values = ["hot"] * 400 + ["limit"] * 100 + ["below"] * 99 + [str(n) for n in range(401)]
     rows = spark.createDataFrame([(value,) for value in values], "value string")
