weapon_near_repeats: meet earlier spots by period, not day by day

Symptom: weapon_near_repeats shuffled 188 MB, written and read, for 63 MB of incidents.
Evidence: each searching spot was copied once for every day it looks back; that one exchange held 2.7 million rows and 102 MB.
Fix: join on grid cube and a period of several look-back spans and test the exact days in the join, so a spot is copied only where its look-back crosses into another period.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 395 -> 390 s, shuffle 2.02 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 277 -> 189 MB; at 6 GB of input CPU 1113 -> 1032 s, shuffle 9.83 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 285 -> 260 MB; with hot keys, at 1 GB of input CPU 440 -> 349 s, shuffle 2.02 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 277 -> 189 MB.

@@ -21,6 +21,9 @@ _AXES = ("_x", "_y", "_z")
 _SEARCH_CUBE_RADII = 5
 _ROUNDING_MARGIN = 1.000001
 
+# Likewise in time: a period is so many times as long as the span of days that is searched.
+_SEARCH_PERIOD_SPANS = 4
+
 # The spots of a cube and day are met one by one if they are at most so many, or if the cube is
 # smaller than this. Otherwise they are met as a box, which is divided by so much on each axis for
 # those who cannot tell from the box.
@@ -92,7 +95,8 @@ def count_near_repeats(events: DataFrame, group: str, radius_km: float, days: in
         raise ValueError("the radius and the number of days must be positive")
     events = checkpoint(events.select(group, "lat", "lon", "day", "report_no"))
     spots = checkpoint(_spots(events, group, radius_km, days))
-    preceded = _find_preceded(spots.where(~F.col("crowded")), spots, radius_km, days)
+    probes = spots.where(~F.col("crowded")).drop("crowded")
+    preceded = _find_preceded(probes, spots, radius_km, days)
 
     # A spot that is preceded by a single report does not make a repeat of that report itself.
     sole = F.col("earlier_lowest")
@@ -178,16 +182,41 @@ def _judged_by_box(met: DataFrame, asking: Sequence[str], radius_km: float) -> D
     )
 
 
+def _join_earlier(
+    points: DataFrame,
+    probes: DataFrame,
+    radius_km: float,
+    days: int,
+    join: Callable[[DataFrame, DataFrame, str], DataFrame],
+) -> DataFrame:
+    """Pair probes with the points in reach whose ``day`` is one to ``days`` before ``other_day``.
+
+    They meet by period, so a probe is copied only if the days it asks for lie in two periods.
+    """
+    day, first, last = F.col("day"), F.col("other_day") - days, F.col("other_day") - 1
+
+    def period(of: Column) -> Column:
+        return F.floor(of / (_SEARCH_PERIOD_SPANS * days))
+
+    def join_in_time(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+        """Rule out the other days of the period before any distance is worked out."""
+        return join(left, right, key).where(day.between(first, last))
+
+    points = points.withColumn("period", period(day))
+    probes = probes.withColumn("period", F.explode(F.sequence(period(first), period(last))))
+    return join_within(points, probes, radius_km, ["period"], join_in_time)
+
+
 def _answers(
-    questions: DataFrame, spots: DataFrame, radius_km: float, store: Store
+    questions: DataFrame, spots: DataFrame, radius_km: float, days: int, store: Store
 ) -> Iterator[DataFrame]:
-    """The questions, paired with spots and whole boxes of their ``day`` that lie within reach."""
-    asking, edge_km = questions.drop("day").columns, _close_cube_km(radius_km)
+    """The questions, paired with spots and whole boxes of the days before that lie within reach."""
+    asking, edge_km = questions.columns, _close_cube_km(radius_km)
     scattered, packed, boxes = _boxed(spots.withColumn("parent", F.col("day")), edge_km, store)
     # Without a dense cube, no key of the join has many rows on either side.
     join = DataFrame.join if boxes is None else lookup_join
-    yield join_within(scattered, questions, radius_km, ["day"], join)
-    met = boxes and join_within(boxes, questions, 2 * radius_km, ["day"], join)
+    yield _join_earlier(scattered, questions, radius_km, days, join)
+    met = boxes and _join_earlier(boxes, questions, 2 * radius_km, days, join)
     while boxes is not None:
         judged = store(_judged_by_box(met, asking, radius_km))
         yield judged.where("within")
@@ -201,15 +230,11 @@ def _answers(
 
 
 def _find_preceded(probes: DataFrame, spots: DataFrame, radius_km: float, days: int) -> DataFrame:
-    """The probes with a spot shortly before and close by, and the range of those spots' reports.
-
-    A probe asks for each earlier day by name, so the spots of one very busy day never meet.
-    """
+    """The probes with a spot shortly before and close by, and the range of those spots' reports."""
     asking = {name: f"other_{name}" for name in probes.columns}
-    earlier_days = F.explode(F.sequence(F.col("other_day") - days, F.col("other_day") - 1))
-    questions = probes.withColumnsRenamed(asking).withColumn("day", earlier_days)
+    questions = probes.withColumnsRenamed(asking)
     with scratch_tables(spots.sparkSession) as store:
-        answers = _answers(questions, spots, radius_km, store)
+        answers = _answers(questions, spots, radius_km, days, store)
         met = stack(rows.select(*asking.values(), "lowest", "highest") for rows in answers)
         reports = met.groupBy(*asking.values()).agg(F.min("lowest"), F.max("highest"))
         return checkpoint(reports.toDF(*probes.columns, "earlier_lowest", "earlier_highest"))

@@ -142,6 +142,47 @@ def test_near_repeats(spark, spread, reports):
     assert_rows(count_near_repeats(rows, "area", 0.2, 7), expected)
 
 
+@pytest.mark.parametrize("days", [1, 7])
+def test_near_repeats_look_back_equally_far_from_every_day(spark, days):
+    cases = list(product(range(-30, 30), {0, 1, days, days + 1}))
+    events = [
+        (gap, 38.0 + number * 0.01 + later * 0.0015, -117.0, start + later * gap, later)
+        for number, (start, gap) in enumerate(cases)
+        for later in (0, 1)
+    ]
+    rows = spark.createDataFrame(events, f"gap bigint, {POINT}, day int, report_no bigint")
+    expected = {(gap, 120, 60 * (1 <= gap <= days)) for _, gap in cases}
+    assert_rows(count_near_repeats(rows, "gap", 0.2, days), expected)
+
+
+def test_near_repeats_among_incomplete_and_repeated_events(spark):
+    course = [(0, 1), (0, 2), (1, 3)]
+    events = [(None, 38.5, -117.0, *event) for event in course]
+    events += [(1, None, -117.0, *event) for event in course]
+    events += [(2, 38.5, None, *event) for event in course]
+    events += [(3, 38.5, -117.0, None, report) for _, report in course]
+    events += [(4, 39.5, -117.0, day, 1) for day, _ in course]
+    events += [(5, 40.5, -117.0, *event) for event in ((0, None), (1, 1), (2, None))]
+    rows = spark.createDataFrame(events * 2, f"area bigint, {POINT}, day int, report_no bigint")
+    expected = [(None, 6, 2), (1, 6, 0), (2, 6, 0), (3, 6, 0), (4, 6, 0), (5, 6, 4)]
+    assert_rows(count_near_repeats(rows, "area", 0.2, 7), expected)
+    assert_rows(count_near_repeats(rows.limit(0), "area", 0.2, 7), [])
+
+
+def test_a_spot_is_not_copied_for_each_day_it_looks_back(spark, monkeypatch):
+    copies = []
+
+    def counting(points, others, *arguments):
+        copies.append(others.count())
+        return join_within(points, others, *arguments)
+
+    monkeypatch.setattr(proximity, "join_within", counting)
+    events = [(1, 38.0 + day * 0.01, -117.0, day, day) for day in range(200)]
+    rows = spark.createDataFrame(events, f"area bigint, {POINT}, day int, report_no bigint")
+    assert_rows(count_near_repeats(rows, "area", 0.2, 7), [(1, 200, 0)])
+    assert 200 <= sum(copies) < 300
+
+
 def two_bursts(spark, size, reports):
     """Events on two days running, around places so far apart that only some are within 200 m."""
     earlier, later = (scatter(size, 38.5 + n * 0.0021, spread=0.0001, seed=n) for n in (0, 1))
