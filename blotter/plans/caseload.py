offence_spike_alerts: shuffle report numbers as sets per week

Symptom: offence_spike_alerts shuffled 111 MB, written and read, for 63 MB of incidents.
Evidence: the distinct count sent the offence text with every report (2.4 million rows, 50 MB) and scattered each week over all tasks, so the partial counts hardly folded (1.9 million rows, 37 MB).
Fix: collect the report numbers of an area, offence and week into a set before the shuffle; a pass over the date column sizes the weeks, busy ones are sliced by report number to bound the sets, and slices are added up in the baseline's window. Only one row per calendar week is broadcast.
Effect: at 1 GB of input CPU 369 -> 370 s, shuffle 0.74 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.26 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 1035 -> 1038 s, shuffle 4.05 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.54 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 345 -> 334 s, shuffle 0.74 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.26 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -10,9 +10,36 @@ from blotter.functions.dates import stamp_date
 from blotter.incremental.revisions import REVISION_ORDER
 from blotter.operators.frames import stack, with_column_once
 from blotter.operators.joins import lookup_join
+from blotter.runtime.session import default_settings
 from blotter.runtime.workspace import checkpoint
 from blotter.sources.tables import read_incidents, read_table
 
+# A week is counted in slices of about so many rows at most, which bounds a set of report numbers.
+_ROWS_PER_SLICE = 100_000
+
+# Sorted rows need one set at a time. Hashing would end up sorting too, with every key held twice.
+_ONE_SET_AT_A_TIME = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+
+
+def _reports_per_slice(dated: DataFrame) -> DataFrame:
+    """Count the distinct ``reports`` of each area and offence in each slice of a week.
+
+    The numbers are shuffled as sets, so the offence text is not sent along with each of them. A
+    report's number decides its slice, so the counts of a week's slices add up. ``day`` is the day
+    number of the week's start; its slices are that number plus a fraction, to sort on one column.
+    """
+    dated = dated.withColumn("day", F.unix_date("week_start"))
+    # One row for each week of the calendar, however many reports there are.
+    weeks = dated.groupBy("day").agg(F.ceil(F.count("*") / _ROWS_PER_SLICE).alias("slices"))
+    fraction = F.pmod(F.xxhash64("report_no"), F.col("slices")) / F.col("slices")
+    return (
+        dated.join(F.broadcast(weeks), "day")
+        .withColumn("slice", F.col("day") + fraction)
+        .groupBy("slice", "area", "crm_cd_desc")
+        .agg(F.size(F.collect_set("report_no")).alias("reports"))
+        .select("area", "crm_cd_desc", F.floor("slice").cast("int").alias("day"), "reports")
+    )
+
 
 def offence_spike_alerts(
     spark: SparkSession,
@@ -31,16 +58,19 @@ def offence_spike_alerts(
         raise ValueError("the baseline needs a week, and the deviations must not be negative")
     monday = F.trunc(stamp_date(F.col("date_rptd")), "week")
     dated = with_column_once(read_incidents(spark, data_dir), "week_start", monday)
-    weekly = checkpoint(
-        dated.dropna(subset="week_start")
-        .groupBy("area", "crm_cd_desc", "week_start")
-        .agg(F.count_distinct("report_no").alias("reports"))
-    )
-    day, span = F.unix_date("week_start"), 7 * baseline_weeks
-    [(earliest,)] = weekly.agg(F.min(day)).collect()
+    with default_settings(spark, _ONE_SET_AT_A_TIME):
+        counts = checkpoint(_reports_per_slice(dated.dropna(subset="week_start")))
+    day, span = F.col("day"), 7 * baseline_weeks
+    [(earliest,)] = counts.agg(F.min(day)).collect()
+
+    # Slices are added up in the order that the baseline needs; a grouping would shuffle them again.
+    series = Window.partitionBy("area", "crm_cd_desc").orderBy(day)
+    whole_week = F.sum("reports").over(series.rangeBetween(0, 0))
+    is_last = ~F.lead(day).over(series).eqNullSafe(day)
+    weekly = counts.withColumns({"reports": whole_week, "is_last": is_last}).where("is_last")
 
     # Both sides of the test are squared and scaled to whole numbers, so that equality is exact.
-    before = Window.partitionBy("area", "crm_cd_desc").orderBy(day).rangeBetween(-span, -1)
+    before = series.rangeBetween(-span, -1)
     reports, factor = F.col("reports").cast("decimal(13, 0)"), Fraction(str(deviations)) ** 2
     total, squares = (
         F.coalesce(F.sum(power).over(before), F.lit(0)) for power in (reports, reports * reports)
@@ -48,7 +78,10 @@ def offence_spike_alerts(
     excess, spread = baseline_weeks * reports - total, baseline_weeks * squares - total * total
     stands_out = (excess > 0) & (excess * excess * factor.denominator > spread * factor.numerator)
     judged = weekly.select(
-        "*",
+        "area",
+        "crm_cd_desc",
+        F.date_from_unix_date(day).alias("week_start"),
+        "reports",
         (total.cast("double") / baseline_weeks).alias("baseline_mean"),
         (F.sqrt(spread) / baseline_weeks).alias("baseline_sd"),
         (stands_out & (reports >= min_reports) & (day - span >= earliest)).alias("alert"),

@@ -6,6 +6,7 @@ import pytest
 
 from blotter.plans import (
     assaults,
+    caseload,
     closure,
     csv_audits,
     estimates,
@@ -17,6 +18,8 @@ from blotter.plans import (
     stations,
     weapons,
 )
+from blotter.runtime.workspace import checkpoint
+from tests.builders import incident
 from tests.compare import assert_matches_sql, plan_of
 from tests.stated_results import STATED_RESULTS
 
@@ -95,6 +98,24 @@ def test_row_level_results_need_no_shuffle(spark, small_city, job):
     assert "Exchange" not in operators(plan_of(job(spark, small_city)))
 
 
+def test_alerts_shuffle_report_numbers_in_bounded_sets(spark, make_city, monkeypatch):
+    plans, set_sizes = [], []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        set_sizes.extend(row.reports for row in rows.collect())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(caseload, "checkpoint", recording)
+    one_busy_week = make_city(incidents_2010s=map(incident, range(250_000)))
+    steps = operators(plan_of(caseload.offence_spike_alerts(spark, one_busy_week)))
+    [counting] = plans
+    assert not re.search(r"hashpartitioning\(.*report_no", counting)
+    assert "ObjectHashAggregate" not in counting
+    assert sum(set_sizes) == 250_000 and max(set_sizes) <= 100_000
+    assert steps.count("Exchange") == steps.count("Sort") == 1
+
+
 def test_city_estimate_reuses_the_sketches_of_the_areas(spark, small_city):
     result = estimates.approx_distinct_locations(spark, small_city)
     result.collect()

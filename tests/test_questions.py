@@ -207,6 +207,25 @@ def test_a_week_exactly_at_the_limit_raises_no_alert(spark, make_city):
     assert_rows(alerts, [(1, None, date(2015, 1, 19), 5, 2.0, 1.0)])
 
 
+@pytest.mark.parametrize("rows_per_slice", [3, 1_000])
+def test_alerts_count_each_report_once_however_weeks_are_sliced(
+    spark, make_city, monkeypatch, rows_per_slice
+):
+    monkeypatch.setattr(caseload, "_ROWS_PER_SLICE", rows_per_slice)
+    series = [(None, None), (None, ""), (1, None), (1, "THEFT")]
+    weeks = {"12/15/1969": 1, "12/28/1969": 3, "12/29/1969": 6, "01/04/1970": 9, "02/30/1970": 20}
+    rows = [
+        incident((number - 2) * 10**17, area=area, crm_cd_desc=text, date_rptd=f"{day} 12:00:00 AM")
+        for area, text in series
+        for day, count in weeks.items()
+        for number in range(count)
+    ]
+    blanks = [row | {name: None} for row in rows for name in ("report_no", "date_rptd")]
+    folder = make_city(incidents_2010s=rows + blanks, incidents_2020s=rows)
+    alerts = caseload.offence_spike_alerts(spark, folder, baseline_weeks=2)
+    assert_rows(alerts, [(*own, date(1969, 12, 29), 9, 2.0, 1.0) for own in series])
+
+
 def test_revisions_move_and_close_cases_in_the_backlog(spark, make_city):
     filed = {"date_rptd": "06/21/2025 12:00:00 AM"}
     feed = [message(1, 9, 0, status="CH", area=1), message(2, 1, 24, area=2, **filed)]
