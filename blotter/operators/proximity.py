weapon_near_repeats: settle crowded spots in a single window

Symptom: weapon_near_repeats still shuffled 109 MB, written and read, for 63 MB of incidents.
Evidence: marking crowded spots grouped the events a second time, shuffled those groups for a window (10 MB) and then shuffled all spots to join the mark back (16 MB).
Fix: run the window over the spots themselves, with a box standing in for the spots of a dense cube so that a busy place keeps few rows per day; only spots of boxes are joined back. This takes one more checkpoint, of the spots that go on to search.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 395 -> 390 s, shuffle 2.02 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 277 -> 189 MB; at 6 GB of input CPU 1113 -> 1032 s, shuffle 9.83 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 285 -> 260 MB; with hot keys, at 1 GB of input CPU 440 -> 349 s, shuffle 2.02 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 277 -> 189 MB.

@@ -32,6 +32,9 @@ _FEW_SPOTS, _LEAST_EDGE_KM, _DIVISIONS = 16, 1e-6, 4
 # The rounding error, and more, of a straight-line distance between two places.
 _DOUBT_KM = 1e-9
 
+# The scattered spots, the spots of dense cubes, and the boxes of those if there are any.
+_Divided = tuple[DataFrame, DataFrame, DataFrame | None]
+
 
 def _grid_position(lat: str, lon: str, edge_km: float) -> list[Column]:
     return [axis * (EARTH_RADIUS_KM / edge_km) for axis in unit_vector(F.col(lat), F.col(lon))]
@@ -93,10 +96,12 @@ def count_near_repeats(events: DataFrame, group: str, radius_km: float, days: in
     """
     if radius_km <= 0 or days < 1:
         raise ValueError("the radius and the number of days must be positive")
-    events = checkpoint(events.select(group, "lat", "lon", "day", "report_no"))
-    spots = checkpoint(_spots(events, group, radius_km, days))
-    probes = spots.where(~F.col("crowded")).drop("crowded")
-    preceded = _find_preceded(probes, spots, radius_km, days)
+    events = checkpoint(events.selectExpr(f"{group} AS _group", "lat", "lon", "day", "report_no"))
+    spots = checkpoint(_spots(events))
+    with scratch_tables(spots.sparkSession) as store:
+        divided = _boxed(spots.withColumn("parent", F.col("day")), _close_cube_km(radius_km), store)
+        probes = _uncrowded(divided, spots.columns, radius_km, days)
+        preceded = _find_preceded(probes, divided, radius_km, days, store)
 
     # A spot that is preceded by a single report does not make a repeat of that report itself.
     sole = F.col("earlier_lowest")
@@ -105,46 +110,52 @@ def count_near_repeats(events: DataFrame, group: str, radius_km: float, days: in
     ).select("lat", "lon", "day", sole.alias("report_no"))
     own_events = events.join(broadcast_if_small(own_reports), own_reports.columns, "left_semi")
 
+    # Every spot counts as repeats, except for the probes that nothing precedes.
     tallies = [
-        spots.selectExpr(group, "events AS incidents", "if(crowded, events, 0) AS repeats"),
-        preceded.selectExpr(group, "0 AS incidents", "events AS repeats"),
-        own_events.selectExpr(group, "0 AS incidents", "-1 AS repeats"),
+        spots.selectExpr("_group", "events AS incidents", "events AS repeats"),
+        probes.selectExpr("_group", "0 AS incidents", "-events AS repeats"),
+        preceded.selectExpr("_group", "0 AS incidents", "events AS repeats"),
+        own_events.selectExpr("_group", "0 AS incidents", "-1 AS repeats"),
     ]
     totals = F.sum("incidents").alias("incidents"), F.sum("repeats").alias("near_repeats")
-    return stack(tallies).groupBy(group).agg(*totals)
-
+    return stack(tallies).groupBy(F.col("_group").alias(group)).agg(*totals)
 
-def _spots(events: DataFrame, group: str, radius_km: float, days: int) -> DataFrame:
-    """The events per place, day and group, with their ``lowest`` and ``highest`` report number.
 
-    A spot is ``crowded`` if it follows two different reports in a cube too small for a far pair.
-    """
-    position = _grid_position("lat", "lon", _close_cube_km(radius_km))
-    cube = dict(zip(_AXES, map(F.floor, position)))
+def _spots(events: DataFrame) -> DataFrame:
+    """The events per place, day and group, with their ``lowest`` and ``highest`` report number."""
     reports = F.min("report_no").alias("lowest"), F.max("report_no").alias("highest")
-    before = Window.partitionBy(*_AXES).orderBy("day").rangeBetween(-days, -1)
-    crowded = (
-        events.withColumns(cube)
-        .groupBy(*_AXES, "day")
-        .agg(*reports)
-        .withColumn("crowded", F.min("lowest").over(before) != F.max("highest").over(before))
-        .where("crowded")
-        .select(*_AXES, "day", "crowded")
-    )
-    spots = events.groupBy("lat", "lon", "day", group).agg(F.count("*").alias("events"), *reports)
-    marked = spots.withColumns(cube).join(crowded, [*_AXES, "day"], "left")
-    return marked.select(*spots.columns, F.col("crowded").isNotNull().alias("crowded"))
+    return events.groupBy("lat", "lon", "day", "_group").agg(F.count("*").alias("events"), *reports)
 
 
-def _boxed(
-    spots: DataFrame, edge_km: float, store: Store
-) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+def _uncrowded(spots: _Divided, columns: Sequence[str], radius_km: float, days: int) -> DataFrame:
+    """The spots that do not follow two different reports in a cube too small for a far pair.
+
+    A box is judged in place of its spots, so even the busiest cube has only a few rows per day.
+    """
+    scattered, packed, boxes = spots
+    rows = scattered.select(*columns)
+    if boxes is not None:
+        stand_ins = boxes.select("lat", "lon", "day", "lowest", "highest", "cube")
+        rows = rows.unionByName(stand_ins, allowMissingColumns=True)
+    position = _grid_position("lat", "lon", _close_cube_km(radius_km))
+    before = Window.partitionBy(*map(F.floor, position)).orderBy("day").rangeBetween(-days, -1)
+    one_at_most = F.min("lowest").over(before).eqNullSafe(F.max("highest").over(before))
+    incomplete = F.isnull("lat") | F.isnull("lon") | F.isnull("day")
+    judged = rows.withColumn("quiet", one_at_most | incomplete)
+    quiet = checkpoint(judged.where("quiet").drop("quiet"))
+    if boxes is None:
+        return quiet
+    in_quiet_boxes = lookup_join(packed, quiet.select("cube").dropna(), "cube").select(*columns)
+    return stack([quiet.where("cube IS NULL").drop("cube"), checkpoint(in_quiet_boxes)])
+
+
+def _boxed(spots: DataFrame, edge_km: float, store: Store) -> _Divided:
     """Divide each ``parent`` into cubes: its scattered spots, the other spots, and their boxes.
 
     A box has the extent and the range of reports of one ``cube``, and the place of a spot in it.
     """
     cube = F.xxhash64("parent", *map(F.floor, _grid_position("lat", "lon", edge_km)))
-    spots = spots.select("lat", "lon", "day", "lowest", "highest", "parent", cube.alias("cube"))
+    spots = spots.withColumn("cube", cube)
     counts = spots.groupBy("cube").count()
     dense = checkpoint(counts.where((F.col("count") > _FEW_SPOTS) & (edge_km > _LEAST_EDGE_KM)))
     if dense.isEmpty():
@@ -208,11 +219,11 @@ def _join_earlier(
 
 
 def _answers(
-    questions: DataFrame, spots: DataFrame, radius_km: float, days: int, store: Store
+    questions: DataFrame, spots: _Divided, radius_km: float, days: int, store: Store
 ) -> Iterator[DataFrame]:
     """The questions, paired with spots and whole boxes of the days before that lie within reach."""
     asking, edge_km = questions.columns, _close_cube_km(radius_km)
-    scattered, packed, boxes = _boxed(spots.withColumn("parent", F.col("day")), edge_km, store)
+    scattered, packed, boxes = spots
     # Without a dense cube, no key of the join has many rows on either side.
     join = DataFrame.join if boxes is None else lookup_join
     yield _join_earlier(scattered, questions, radius_km, days, join)
@@ -223,18 +234,19 @@ def _answers(
         unsure = judged.where("unsure").select(*asking, F.col("cube").alias("parent"))
         if unsure.isEmpty():
             return
-        inner, edge_km = packed.withColumn("parent", F.col("cube")), edge_km / _DIVISIONS
+        inner = packed.selectExpr("lat", "lon", "day", "lowest", "highest", "cube AS parent")
+        edge_km /= _DIVISIONS
         scattered, packed, boxes = _boxed(inner, edge_km, store)
         yield lookup_join(unsure, scattered, "parent").where(_km_to_other() <= radius_km)
         met = boxes and lookup_join(unsure, boxes, "parent")
 
 
-def _find_preceded(probes: DataFrame, spots: DataFrame, radius_km: float, days: int) -> DataFrame:
+def _find_preceded(
+    probes: DataFrame, spots: _Divided, radius_km: float, days: int, store: Store
+) -> DataFrame:
     """The probes with a spot shortly before and close by, and the range of those spots' reports."""
     asking = {name: f"other_{name}" for name in probes.columns}
-    questions = probes.withColumnsRenamed(asking)
-    with scratch_tables(spots.sparkSession) as store:
-        answers = _answers(questions, spots, radius_km, days, store)
-        met = stack(rows.select(*asking.values(), "lowest", "highest") for rows in answers)
-        reports = met.groupBy(*asking.values()).agg(F.min("lowest"), F.max("highest"))
-        return checkpoint(reports.toDF(*probes.columns, "earlier_lowest", "earlier_highest"))
+    answers = _answers(probes.withColumnsRenamed(asking), spots, radius_km, days, store)
+    met = stack(rows.select(*asking.values(), "lowest", "highest") for rows in answers)
+    reports = met.groupBy(*asking.values()).agg(F.min("lowest"), F.max("highest"))
+    return checkpoint(reports.toDF(*probes.columns, "earlier_lowest", "earlier_highest"))

@@ -183,6 +183,43 @@ def test_a_spot_is_not_copied_for_each_day_it_looks_back(spark, monkeypatch):
     assert 200 <= sum(copies) < 300
 
 
+def test_crowded_spots_are_settled_without_a_join(spark, monkeypatch):
+    checkpoint, plans = proximity.checkpoint, []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(proximity, "checkpoint", recording)
+    events = [(1, 38.5, -117.0, day, day) for day in range(10)]
+    rows = spark.createDataFrame(events, f"area bigint, {POINT}, day int, report_no bigint")
+    assert_rows(count_near_repeats(rows, "area", 0.2, 7), [(1, 10, 9)])
+    [settling] = [plan for plan in plans if ") Window" in plan]
+    assert "Join" not in settling
+    assert settling.count(") Exchange") == 1
+
+
+def test_bursts_and_single_spots_crowd_each_other(spark, monkeypatch):
+    answers, searching_days = proximity._answers, Counter()
+
+    def recording(questions, *arguments):
+        probes = questions.select("other_day", "other_lowest").distinct().collect()
+        searching_days.update(day for day, _ in probes)
+        return answers(questions, *arguments)
+
+    monkeypatch.setattr(proximity, "_answers", recording)
+    sizes = {0: 30, 1: 1, 20: 2, 21: 30, 28: 30, None: 30}
+    events = [
+        (day, *place, day, 100 * turn + number)
+        for turn, (day, size) in enumerate(sizes.items())
+        for number, place in enumerate(scatter(size, spread=1e-7))
+    ]
+    rows = spark.createDataFrame(events, f"area bigint, {POINT}, day int, report_no bigint")
+    expected = [(day, size, size * (day in (1, 21, 28))) for day, size in sizes.items()]
+    assert_rows(count_near_repeats(rows, "area", 0.2, 7), expected)
+    assert searching_days == {0: 30, 20: 2, None: 30}
+
+
 def two_bursts(spark, size, reports):
     """Events on two days running, around places so far apart that only some are within 200 m."""
     earlier, later = (scatter(size, 38.5 + n * 0.0021, spread=0.0001, seed=n) for n in (0, 1))
