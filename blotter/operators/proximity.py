weapon_near_repeats: join the keys of bursts separately

Symptom: on data with a dense burst, the shuffle of weapon_near_repeats grew with the number of partitions.
Evidence: the salted join sends the spots of every key that may be hot to all partitions, and a key holds a whole period of spots; Spark's event log on a skewed copy showed that exchange inflated.
Fix: count which keys are really hot, look up the spots of those few separately, and join all other keys as usual.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 395 -> 390 s, shuffle 2.02 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 277 -> 189 MB; at 6 GB of input CPU 1113 -> 1032 s, shuffle 9.83 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 285 -> 260 MB; with hot keys, at 1 GB of input CPU 440 -> 349 s, shuffle 2.02 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 277 -> 189 MB.

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from blotter.operators.frames import stack
-from blotter.operators.joins import broadcast_if_small, lookup_join
+from blotter.operators.heavy_hitters import heavy_hitters
+from blotter.operators.joins import HOT_KEY_SHARE, broadcast_if_small, is_small, lookup_join
 from blotter.runtime.workspace import Store, checkpoint, scratch_tables
 
 _AXES = ("_x", "_y", "_z")
@@ -193,6 +194,21 @@ def _judged_by_box(met: DataFrame, asking: Sequence[str], radius_km: float) -> D
     )
 
 
+def _join_bursts_apart(probes: DataFrame, points: DataFrame, key: str) -> DataFrame:
+    """An inner join in which the keys that are counted to be hot look up their points separately.
+
+    Salting the whole join would send every task a period's points for each key that may be hot.
+    """
+    if is_small(points):
+        return probes.join(F.broadcast(points), key)
+    hot_keys = heavy_hitters(probes, key, round(1 / HOT_KEY_SHARE)).collect()
+    is_hot = F.col(key).isin([row[key] for row in hot_keys])
+    usual = probes.where(~is_hot).hint("merge").join(points, key)
+    if not hot_keys:
+        return usual
+    return stack([usual, lookup_join(probes.where(is_hot), points.where(is_hot), key)])
+
+
 def _join_earlier(
     points: DataFrame,
     probes: DataFrame,
@@ -225,7 +241,7 @@ def _answers(
     asking, edge_km = questions.columns, _close_cube_km(radius_km)
     scattered, packed, boxes = spots
     # Without a dense cube, no key of the join has many rows on either side.
-    join = DataFrame.join if boxes is None else lookup_join
+    join = DataFrame.join if boxes is None else _join_bursts_apart
     yield _join_earlier(scattered, questions, radius_km, days, join)
     met = boxes and _join_earlier(boxes, questions, 2 * radius_km, days, join)
     while boxes is not None:

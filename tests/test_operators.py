@@ -257,6 +257,15 @@ def test_dense_bursts_do_not_meet_pair_by_pair(spark, monkeypatch):
     assert 5_000 < counts.where("area = 1").first().near_repeats < sum(met) < 20 * 20_000
 
 
+def test_only_the_points_near_a_burst_are_sent_to_every_task(spark, settings):
+    settings({joins.BROADCAST_LIMIT_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    probes = spark.range(10_000).selectExpr("if(id % 5 = 0, 7, id) AS key", "id")
+    points = spark.range(10_000).selectExpr("id div 2 AS key", "id AS point")
+    joined = proximity._join_bursts_apart(probes, points, "key")
+    assert "BroadcastHashJoin" in plan_of(joined) and "Generate" not in plan_of(joined)
+    assert_rows(joined, probes.join(points, "key").collect())
+
+
 @pytest.mark.parametrize("shipped_limit", [100, 1], ids=["shipped", "grid"])
 class TestNearestSite:
     def test_ties_go_to_the_lowest_id(self, spark, shipped_limit):
